@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
+from milepost.functions.numbers import divide_truncated
 from milepost.functions.predicates import measures_flow, present
+from milepost.operators.ordering import in_order, sum_before
 from milepost.road import FAST_LANE
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
@@ -19,6 +19,9 @@ from milepost.sources.tables import position_reports
 MIN_REPORTS = 10
 
 _TRAITS = ("mean_speed", "speed_stddev", "fast_lane_share")
+_AXES = tuple(f"scaled_{trait}" for trait in _TRAITS)
+
+Centres = list[list[float]]
 
 
 def describe_driving(reports: DataFrame) -> DataFrame:
@@ -43,17 +46,50 @@ def describe_driving(reports: DataFrame) -> DataFrame:
 
 
 def group_by_style(reports: DataFrame, styles: int = 4, seed: int = 0) -> DataFrame:
-    """Give each vehicle a ``style`` by k-means on its standardized traits; 0 is the slowest."""
+    """Give each vehicle the ``style`` of the centre nearest to its standardized traits.
+
+    The centres come from k-means. As that can settle in a poor local optimum, they are compared
+    with the centres of equally large bands of pace, and the tighter set wins. Style 0 is slowest.
+    """
     vehicles = materialize(describe_driving(reports), "driving")
-    if vehicles.isEmpty():
+    n_vehicles, means, deviations = vehicles.agg(
+        F.count("*"), F.array(*map(F.avg, _TRAITS)), F.array(*map(F.stddev_pop, _TRAITS))
+    ).first()
+    if n_vehicles == 0:
         return vehicles.withColumn("style", F.lit(0))
-    points = vehicles.withColumn("traits", array_to_vector(F.array(*_TRAITS)))
-    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    scaled = scaler.fit(points).transform(points)
-    model = KMeans(k=styles, seed=seed, maxIter=50, tol=0.01).fit(scaled)
-    paces = [centre[0] for centre in model.clusterCenters()]
-    style = F.lit(np.argsort(np.argsort(paces)).tolist())[F.col("prediction")]
-    return model.transform(scaled).select(*vehicles.columns, style.alias("style"))
+    points = vehicles.withColumns(
+        {
+            axis: (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
+            for axis, trait, mean, deviation in zip(_AXES, _TRAITS, means, deviations)
+        }
+    )
+    candidates = [_k_means_centres(points, styles, seed), _band_centres(points, styles, n_vehicles)]
+    scatters = points.agg(*(F.sum(_nearest(centres)["distance"]) for centres in candidates)).first()
+    _, tightest = min(zip(scatters, candidates))
+    return points.select(*vehicles.columns, _nearest(sorted(tightest))["style"].alias("style"))
+
+
+def _k_means_centres(points: DataFrame, styles: int, seed: int) -> Centres:
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    model = KMeans(k=styles, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _band_centres(points: DataFrame, styles: int, n_vehicles: int) -> Centres:
+    by_pace = in_order(points, keys=[], order=["mean_speed", "vid"])
+    ranked = by_pace.scan(n_slower=sum_before(F.lit(1))).rows()
+    bands = ranked.groupBy(divide_truncated(F.col("n_slower") * styles, F.lit(n_vehicles)))
+    return [centre for _, centre in bands.agg(F.array(*map(F.avg, _AXES))).collect()]
+
+
+def _nearest(centres: Centres) -> Column:
+    """The number of the nearest centre as ``style``, and the squared ``distance`` to it."""
+
+    def option(style: int, centre: list[float]) -> Column:
+        distance = sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre))
+        return F.struct(distance.alias("distance"), F.lit(style).alias("style"))
+
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))
 
 
 @query

@@ -97,5 +97,5 @@ def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _move(rows: DataFrame, label: str, moves: DataFrame) -> DataFrame:
-    moved = rows.withColumnRenamed(label, "_from").join(moves, "_from")
-    return moved.withColumnRenamed("_to", label).select(*rows.columns)
+    moved = rows.withColumnRenamed(label, "_from").join(moves, "_from", "left")
+    return moved.withColumn(label, F.coalesce("_to", "_from")).select(*rows.columns)
