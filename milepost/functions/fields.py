@@ -36,11 +36,13 @@ JOB_FIELDS = {
     "segment": (TIME, VID, SPEED, XWAY, SEG),
 }
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _INTEGER = "[+-]?[0-9]++"
 _ANYTHING = "[^,]*+"
 
 
-def split_line(line: str = "line") -> Column:
+def split_line(line: str | Column = "line") -> Column:
     """Array of a line's fields. A trailing note stays in one piece, however many commas it has."""
     return F.split(line, ",", len(ALL_FIELDS) + 1)
 

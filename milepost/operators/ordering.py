@@ -11,9 +11,11 @@ The cuts are fixed before the work starts, so a retried task puts each row in th
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,28 +27,35 @@ SAMPLES_PER_PIECE = 50
 # Bounds the sample, the cuts and the summaries, whatever the size of the input.
 MAX_PIECES = 16_384
 
-_PIECE_COLUMNS = ("_crowded", "_piece")
-
 
 @dataclass(frozen=True)
 class Fold:
-    """A value gathered from all earlier rows of a key, or from all later ones."""
+    """A value gathered from the earlier rows of a key, or from the later ones.
+
+    ``over_rows`` gathers it within an ordered window. ``over_piece`` is the aggregate that stands
+    for a whole piece, given each row's place. ``with_other_pieces`` combines what a row found in
+    its own piece with what ``over_rows`` found among the other pieces.
+    """
 
     value: Column
     over_rows: Callable[[Column, WindowSpec], Column]
     over_piece: Callable[[Column, Column], Column]
-    with_other_pieces: Callable[[Column, Column], Column]
+    with_other_pieces: Callable[[Column, Column], Column] = F.coalesce
     looks_ahead: bool = False
     counts_rows: bool = False
 
 
+def previous(value: Column) -> Fold:
+    """The value in the row before. Quicker than :func:`last_before`, but it must not be null."""
+    return Fold(value, over_rows=lambda column, rows: F.lag(column).over(rows), over_piece=F.max_by)
+
+
 def last_before(value: Column) -> Fold:
     """The nearest non-null value in an earlier row."""
     return Fold(
         value,
-        over_rows=lambda column, rows: F.last(column, ignorenulls=True).over(rows),
+        over_rows=lambda column, rows: F.last(column, ignorenulls=True).over(_earlier(rows)),
         over_piece=lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
-        with_other_pieces=F.coalesce,
     )
 
 
@@ -63,7 +72,7 @@ def max_before(value: Column) -> Fold:
     """The greatest value in earlier rows."""
     return Fold(
         value,
-        over_rows=lambda column, rows: F.max(column).over(rows),
+        over_rows=lambda column, rows: F.max(column).over(_earlier(rows)),
         over_piece=lambda column, _: F.max(column),
         with_other_pieces=F.greatest,
     )
@@ -73,9 +82,9 @@ def sum_before(value: Column) -> Fold:
     """The sum over earlier rows, 0 if there are none."""
     return Fold(
         value,
-        over_rows=lambda column, rows: F.zeroifnull(F.sum(column).over(rows)),
+        over_rows=lambda column, rows: F.zeroifnull(F.sum(column).over(_earlier(rows))),
         over_piece=lambda column, _: F.sum(column),
-        with_other_pieces=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+        with_other_pieces=lambda near, far: near + F.zeroifnull(far),
         counts_rows=True,
     )
 
@@ -87,31 +96,34 @@ class OrderedRows:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
-    has_copies: bool
+    has_copies: bool = True
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any key was crowded enough to be cut into pieces."""
+        return "_piece" in self.frame.columns
 
     def scan(self, **folds: Fold) -> OrderedRows:
-        """Add one column per fold. A further scan can use them, and needs no further shuffle."""
+        """Add one column per fold. A further scan can use them, and reuses the shuffle."""
         if self.has_copies and any(fold.counts_rows for fold in folds.values()):
             return self.scan().scan(**folds)
-        piece = [*self.keys, *_PIECE_COLUMNS] if self.is_cut else list(self.keys)
+        piece = (*self.keys, "_piece") if self.is_cut else self.keys
         added = {name: _gather(fold, fold.value, piece, self.order) for name, fold in folds.items()}
-        if self.has_copies:
-            added["_is_copy"] = self._repeats_previous_row(piece)
-        scanned = self.frame.withColumns(added)
-        if self.has_copies:
-            scanned = scanned.where(~F.col("_is_copy")).drop("_is_copy")
+        is_copy = self._repeats_previous_row(piece) if self.has_copies else F.lit(False)
+        marked = self.frame.withColumns({**added, "_is_copy": is_copy})
+        scanned = marked.where(~F.col("_is_copy")).drop("_is_copy")
         if self.is_cut and folds:
             scanned = self._add_other_pieces(scanned, folds)
         return replace(self, frame=scanned, has_copies=False)
 
     def rows(self) -> DataFrame:
         """The scanned rows."""
-        return self.frame.drop(*_PIECE_COLUMNS)
+        return self.frame.drop("_crowded", "_piece")
 
     def _repeats_previous_row(self, piece: Sequence[str]) -> Column:
         window = Window.partitionBy(*piece).orderBy(*self.order)
-        return F.row_number().over(window) > F.rank().over(window)
+        unchanged = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order)
+        return reduce(operator.and_, unchanged)
 
     def _add_other_pieces(self, scanned: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         place = F.struct(*self.order)
@@ -143,58 +155,60 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     and a scan keeps one. The input is read to count and to sample it, so materialize it first if
     it is costly to compute.
     """
-    keys, order = tuple(keys), tuple(order)
+    # Sorting is quickest with the most selective key first, and callers name it last.
+    keys, order = tuple(reversed(keys)), tuple(order)
     cuts = _find_cuts(rows, keys, order)
-    # No cut can separate copies, so a flood of them is reduced on the map side beforehand.
-    flooded = any(len(set(places)) < len(places) for places in cuts.values())
-    if flooded:
-        rows = rows.dropDuplicates([*keys, *order])
-    if cuts:
-        rows = _assign_pieces(rows, keys, order, cuts)
-    return OrderedRows(rows, keys, order, is_cut=bool(cuts), has_copies=not flooded)
+    if cuts is None:
+        return OrderedRows(rows, keys, order)
+    pieces, keys = _assign_pieces(rows, keys, order, cuts), (*keys, "_crowded")
+    if any(a == b for places in cuts["_cuts"].to_pylist() for a, b in pairwise(places)):
+        # Copies of one row fill a piece. No cut can part them, so they are merged on the map side.
+        crowded = pieces.where("_crowded").dropDuplicates([*keys, "_piece", *order])
+        pieces = pieces.where("NOT _crowded").unionByName(crowded)
+    return OrderedRows(pieces, keys, order)
+
+
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _gather(fold: Fold, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
     direction = F.desc if fold.looks_ahead else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return fold.over_rows(value, window.rowsBetween(Window.unboundedPreceding, -1))
+    return fold.over_rows(value, Window.partitionBy(*keys).orderBy(*map(direction, order)))
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[tuple, list]:
-    """For each key that fills more than one piece, the places at which its pieces begin."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """Each key that fills a piece, with the places at which to cut it; None if there is none."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(tasks * PIECES_PER_TASK, MAX_PIECES) * SAMPLES_PER_PIECE
     total = rows.count()
-    if total <= SAMPLES_PER_PIECE:
-        return {}
-    sample = rows.select(*keys, *order).sample(min(1.0, sample_size / total), seed=0).collect()
-    cuts = {}
-    for key, sampled in groupby(sorted(sample), key=lambda row: row[: len(keys)]):
-        places = [row[len(keys) :] for row in sampled]
-        if len(places) > SAMPLES_PER_PIECE:
-            cuts[key] = places[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
-    return cuts
+    if total < SAMPLES_PER_PIECE:
+        return None
+    places = F.sort_array(F.collect_list(F.struct(*order)))
+    evenly_spaced = F.filter(places, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
+    cuts = (
+        rows.sample(min(1.0, sample_size / total), seed=0)
+        .groupBy(*keys)
+        .agg(evenly_spaced.alias("_cuts"))
+        .where(F.size("_cuts") > 0)
+        .toArrow()
+    )
+    return cuts if cuts.num_rows else None
 
 
 def _assign_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[tuple, list]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
     """Number each row's piece by a binary search in its key's cuts, one projection per step."""
-    place = F.struct(*order)
-    records = [
-        {**dict(zip(keys, key)), "_cuts": [dict(zip(order, cut)) for cut in places]}
-        for key, places in cuts.items()
-    ]
-    schema = rows.select(*keys, F.array(place).alias("_cuts")).schema
-    table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(records), schema)
+    table = rows.sparkSession.createDataFrame(cuts)
     if keys:
         located = rows.join(F.broadcast(table), list(keys), "left")
     else:
         located = rows.withColumn("_cuts", table.scalar())
 
-    located = located.withColumns({"_crowded": F.col("_cuts").isNotNull(), "_piece": F.lit(0)})
-    for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
+    located = located.withColumns({"_place": F.struct(*order), "_piece": F.lit(0)})
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = F.col("_piece") + 2**bit
-        reached = F.get("_cuts", further - 1) <= place
+        reached = F.get("_cuts", further - 1) <= F.col("_place")
         located = located.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-    return located.drop("_cuts")
+    return located.select(*rows.columns, F.col("_cuts").isNotNull().alias("_crowded"), "_piece")

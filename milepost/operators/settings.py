@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from milepost.functions.predicates import eastbound, present
 from milepost.operators.joins import join_ranges, look_up
 
+ZONE_SETTINGS = ("speed_limit", "window_seconds", "start_segment", "end_segment")
+
 # Up to this many watched segments become a filter that the scan itself applies.
 MAX_LISTED_SEGMENTS = 1000
 
 
+def reason_to_refuse() -> Column:
+    """Why a zone cannot be applied: ``missing_setting``, ``window_not_positive``, or null."""
+    complete = present(*ZONE_SETTINGS)
+    no_window = F.col("window_seconds") <= 0
+    return F.when(~complete, "missing_setting").when(no_window, "window_not_positive")
+
+
 def refused_zones(zones: DataFrame) -> DataFrame:
     """The zones that cannot be applied, each with its ``reason``."""
-    return zones.withColumn("reason", _reason_to_refuse()).where(present("reason"))
+    return zones.withColumn("reason", reason_to_refuse()).where(present("reason"))
 
 
 def reports_in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Each eastbound report once for every usable zone that covers it, with the zone's settings."""
-    usable = zones.where(_reason_to_refuse().isNull())
+    usable = zones.where(reason_to_refuse().isNull())
     return join_ranges(reports.where(eastbound()), usable, "seg", "start_segment", "end_segment")
 
 
@@ -30,9 +39,3 @@ def reports_on_watched_segments(reports: DataFrame, watched: DataFrame) -> DataF
     if len(listed) > MAX_LISTED_SEGMENTS:
         return look_up(reports, segments, ["seg"])
     return reports.where(F.col("seg").isin(listed))
-
-
-def _reason_to_refuse() -> Column:
-    complete = present("speed_limit", "window_seconds", "start_segment", "end_segment")
-    no_window = F.col("window_seconds") <= 0
-    return F.when(~complete, "missing_setting").when(no_window, "window_not_positive")

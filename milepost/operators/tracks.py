@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import present
-from milepost.operators.ordering import OrderedRows, in_order, last_before
+from milepost.functions.predicates import eastbound, present
+from milepost.operators.ordering import OrderedRows, in_order, previous
 from milepost.road import MAX_STEP_SECONDS
 
 VEHICLE = ("xway", "vid")
@@ -23,8 +23,8 @@ def follow_vehicles(
     Reports that lack a time, a vehicle column or a compared column are left out of the track.
     """
     usable = reports.where(present("time_s", *vehicle, *compare))
-    previous = {f"previous_{name}": last_before(F.col(name)) for name in ("time_s", *compare)}
-    return in_order(usable, vehicle, TRACK_ORDER).scan(**previous)
+    before = {f"previous_{name}": previous(F.col(name)) for name in ("time_s", *compare)}
+    return in_order(usable, vehicle, TRACK_ORDER).scan(**before)
 
 
 def seconds_since_previous() -> Column:
@@ -32,6 +32,12 @@ def seconds_since_previous() -> Column:
     return F.col("time_s") - F.col("previous_time_s")
 
 
+def segments_advanced() -> Column:
+    """The segments covered since the report before; negative if against the direction of travel."""
+    eastward = F.col("seg").cast("bigint") - F.col("previous_seg")
+    return F.when(eastbound(), eastward).otherwise(-eastward)
+
+
 def changed(column: str) -> Column:
     """The column differs from the report before; null for the first of a track."""
     return F.col(column) != F.col(f"previous_{column}")

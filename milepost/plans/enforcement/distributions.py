@@ -1,29 +1,29 @@
-"""How speeds are spread on each segment, and which vehicles stand out from those around them.
-
-Sound speeds take only 101 values, so a histogram describes a group of any size exactly.
-"""
+"""How speeds are spread on each segment, and which vehicles stand out from those around them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
-from milepost.functions.numbers import hash_bucket
 from milepost.functions.predicates import in_valid_range, measures_flow, present
 from milepost.functions.times import MINUTE, hour_start
-from milepost.operators.joins import SALTS
+from milepost.operators.joins import look_up
 from milepost.operators.windows import vehicle_averages
 from milepost.road import ROAD_SEGMENT
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
 MIN_PEERS = 2
 
 
 def speed_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 85, 95)) -> DataFrame:
-    """Per segment and hour, the least speed that each given percent of reports do not exceed."""
+    """Per segment and hour, the least speed that each given percent of reports do not exceed.
+
+    Sound speeds take only 101 values, so a histogram describes a group of any size exactly.
+    """
     group = (*ROAD_SEGMENT, "hour_start")
     histogram = (
         reports.where(in_valid_range("speed") & present("time_s", *ROAD_SEGMENT))
@@ -46,27 +46,31 @@ def find_speed_outliers(
 ) -> DataFrame:
     """Vehicles whose average on a segment is more than ``margin`` from the mean of all others'.
 
-    The verdict depends only on a vehicle's cell and average, so it is reached on the histogram and
-    joined back. Histogram and join are salted by vehicle, which spreads a crowded cell.
+    A vehicle's peers are its cell's totals less its own share, so no pairs are formed and no task
+    needs a whole cell. Only cells whose slowest or fastest vehicle stands out are joined back.
     """
     cell = (*ROAD_SEGMENT, "window_start")
-    bar = [*cell, "avg_speed", "salt"]
     flowing = reports.where(measures_flow() & present("time_s", "vid", *ROAD_SEGMENT))
-    vehicles = vehicle_averages(flowing, window_seconds, ROAD_SEGMENT).withColumn(
-        "salt", hash_bucket(SALTS, "vid")
-    )
+    averages = vehicle_averages(flowing, window_seconds, ROAD_SEGMENT)
+    vehicles = materialize(averages.select(*cell, "vid", "avg_speed"), "cell-speeds")
 
-    whole_cell = Window.partitionBy(*cell)
-    own, n_peers, peer_sum = F.col("avg_speed"), F.col("n_peers"), F.col("peer_sum")
-    outlying = (
-        vehicles.groupBy(*bar)
-        .count()
-        .withColumn("n_peers", F.sum("count").over(whole_cell) - 1)
-        .withColumn("peer_sum", F.sum(own * F.col("count")).over(whole_cell) - own)
-        .where((n_peers >= MIN_PEERS) & (F.abs(own * n_peers - peer_sum) > n_peers * margin))
+    def peer_speed(own: str) -> Column:
+        return F.try_divide(F.col("speed_sum") - F.col(own), "n_peers")
+
+    def stands_out(own: str) -> Column:
+        return F.abs(F.col(own) - peer_speed(own)) > margin
+
+    totals = vehicles.groupBy(*cell).agg(
+        (F.count("*") - 1).alias("n_peers"),
+        F.sum("avg_speed").alias("speed_sum"),
+        F.min("avg_speed").alias("slowest"),
+        F.max("avg_speed").alias("fastest"),
     )
-    return vehicles.join(outlying, bar).select(
-        *cell, "vid", own, n_peers, (peer_sum / n_peers).alias("peer_speed")
+    has_outlier = (F.col("n_peers") >= MIN_PEERS) & (stands_out("slowest") | stands_out("fastest"))
+    return (
+        look_up(vehicles, totals.where(has_outlier).drop("slowest", "fastest"), cell)
+        .where(stands_out("avg_speed"))
+        .select(*vehicles.columns, "n_peers", peer_speed("avg_speed").alias("peer_speed"))
     )
 
 

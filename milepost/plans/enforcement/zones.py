@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from milepost.catalog import query
 from milepost.functions.predicates import has_vehicle_speed
 from milepost.functions.times import HOUR
-from milepost.operators.settings import refused_zones, reports_in_zones, reports_on_watched_segments
+from milepost.operators.settings import (
+    ZONE_SETTINGS,
+    reason_to_refuse,
+    refused_zones,
+    reports_in_zones,
+    reports_on_watched_segments,
+)
 from milepost.operators.windows import list_vehicles, over_limit, vehicle_averages
 from milepost.sources.tables import position_reports, speed_zones, watched_segments
 
@@ -24,13 +30,37 @@ def list_speeders_by_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """
     for zone in refused_zones(zones).toLocalIterator():
         _log.warning("Speed zone %s refused: %s", zone.zone_id, zone.reason)
-    in_zones = reports_in_zones(reports.where(has_vehicle_speed()), zones)
-    keys = ["zone_id", "speed_limit", "xway"]
-    averages = vehicle_averages(in_zones, F.col("window_seconds"), keys)
-    speeders = averages.where(over_limit(F.col("speed_limit")))
+    speeders = _averages_by_zone(reports, zones).where(over_limit(F.col("speed_limit")))
     return list_vehicles(speeders, ["zone_id", "xway", "window_start"])
 
 
+def audit_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    """Count each configured zone's measurements and offences, and tell why it is of no use, if so.
+
+    ``status`` is the first that applies of ``missing_setting``, ``window_not_positive``,
+    ``reversed_range``, ``duplicate``, ``no_traffic``, ``catches_nobody`` and ``active``.
+    """
+    averages = _averages_by_zone(reports, zones)
+    counts = averages.groupBy("zone_id").agg(
+        F.count("*").alias("n_measurements"),
+        F.count_if(over_limit(F.col("speed_limit"))).alias("n_offences"),
+    )
+    original = F.min("zone_id").over(Window.partitionBy(*ZONE_SETTINGS))
+    usefulness = (
+        F.when(F.col("start_segment") > F.col("end_segment"), "reversed_range")
+        .when(F.col("zone_id") > original, "duplicate")
+        .when(F.col("n_measurements") == 0, "no_traffic")
+        .when(F.col("n_offences") == 0, "catches_nobody")
+        .otherwise("active")
+    )
+    return (
+        zones.join(counts, "zone_id", "left")
+        .fillna(0, ["n_measurements", "n_offences"])
+        .withColumn("status", F.coalesce(reason_to_refuse(), usefulness))
+        .select("zone_id", "status", "n_measurements", "n_offences")
+    )
+
+
 def rank_segment_leaders(reports: DataFrame, watched: DataFrame, places: int = 3) -> DataFrame:
     """Rank the fastest vehicles per watched segment, expressway and hour; lower ids win ties.
 
@@ -49,12 +79,23 @@ def rank_segment_leaders(reports: DataFrame, watched: DataFrame, places: int = 3
     )
 
 
+def _averages_by_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    in_zones = reports_in_zones(reports.where(has_vehicle_speed()), zones)
+    return vehicle_averages(in_zones, F.col("window_seconds"), ["zone_id", "speed_limit", "xway"])
+
+
 @query
 def speeding_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speeding report for all configured zones at once."""
     return list_speeders_by_zone(position_reports(spark, data_dir), speed_zones(spark, data_dir))
 
 
+@query
+def speed_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which configured zones do their job, and which are refused, doubled or without effect."""
+    return audit_zones(position_reports(spark, data_dir), speed_zones(spark, data_dir))
+
+
 @query
 def watched_segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fastest vehicles per hour and expressway on every watched segment."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
@@ -45,36 +45,44 @@ def find_blocked_lanes(reports: DataFrame) -> DataFrame:
     )
 
 
-def warn_of_blockages(reports: DataFrame, reach: int = WARNING_SEGMENTS) -> DataFrame:
-    """Per moving vehicle and minute, the nearest segment ahead that was blocked a minute before.
+def find_approaches(reports: DataFrame, reach: int = WARNING_SEGMENTS) -> DataFrame:
+    """The segments and minutes with a lane within ``reach`` ahead that was blocked a minute before.
 
-    Each blockage is listed under the segments from which it is within ``reach``, so that reports
-    find it by equality.
+    ``segments_ahead`` and ``blocked_seg`` give the nearest. Listing each blockage under the
+    segments that lead to it lets reports find it by equality.
     """
-    travelling = _on_carriageway(reports)
-    upstream = F.when(eastbound(), -F.col("segments_ahead")).otherwise(F.col("segments_ahead"))
-    approaches = (
-        _blocked_minutes(_standing_vehicles(travelling))
+    ahead = F.col("segments_ahead")
+    return (
+        _blocked_minutes(_standing_vehicles(_on_carriageway(reports)))
         .where(in_valid_range("dir"))
+        .withColumnRenamed("seg", "blocked_seg")
         .withColumn("segments_ahead", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-        .groupBy(
-            "xway",
-            "dir",
-            F.try_add("seg", upstream).alias("seg"),
-            (F.col("minute_start") + MINUTE).alias("minute_start"),
-        )
-        .agg(F.min("segments_ahead").alias("segments_ahead"))
+        .withColumn("seg", F.try_add("blocked_seg", F.when(eastbound(), -ahead).otherwise(ahead)))
+        .withColumn("minute_start", F.col("minute_start") + MINUTE)
+        .groupBy(*ROAD_SEGMENT, "minute_start")
+        .agg(*_nearest_blockage())
     )
-    moving = travelling.where(F.col("speed") > 0).select(*ROAD_SEGMENT, "minute_start", "vid")
-    nearest = F.struct("segments_ahead", (F.col("seg") - upstream).alias("blocked_seg"))
+
+
+def warn_of_blockages(reports: DataFrame, reach: int = WARNING_SEGMENTS) -> DataFrame:
+    """Per moving vehicle and minute, the nearest segment ahead that was blocked a minute before."""
+    approaches = materialize(find_approaches(reports, reach), "approaches")
+    moving = _on_carriageway(reports).where(F.col("speed") > 0)
+    place = [*ROAD_SEGMENT, "minute_start"]
     return (
-        look_up(moving, materialize(approaches, "approaches"), [*ROAD_SEGMENT, "minute_start"])
+        look_up(moving.select(*place, "vid", "report_id"), approaches, place)
         .groupBy("xway", "dir", "vid", "minute_start")
-        .agg(F.min(nearest).alias("nearest"))
-        .select("xway", "dir", "vid", "minute_start", "nearest.*")
+        .agg(*_nearest_blockage())
     )
 
 
+def _nearest_blockage() -> list[Column]:
+    return [
+        F.min("segments_ahead").alias("segments_ahead"),
+        F.min_by("blocked_seg", F.struct("segments_ahead", "blocked_seg")).alias("blocked_seg"),
+    ]
+
+
 def _on_carriageway(reports: DataFrame) -> DataFrame:
     usable = reports.where(in_travel_lane() & present(*REPORT_COLUMNS))
     return usable.withColumn("minute_start", window_start(MINUTE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
-from milepost.functions.predicates import in_exit_lane
+from milepost.functions.predicates import in_exit_lane, present
 from milepost.operators.tracks import follow_vehicles, is_next_step
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
@@ -18,43 +18,43 @@ _TARGET = ("xway", "dir", "next_seg", "next_lane")
 def count_moves(reports: DataFrame) -> DataFrame:
     """Count the moves from each lane of a segment to each other, per carriageway.
 
-    A report that no move leads to adds a move of weight zero onto itself, so that every state
-    that occurs is listed as a target.
+    Every state that occurs has a row for the move onto itself, if need be with a count of zero.
     """
     moved = F.coalesce(is_next_step(), F.lit(False))
-    origin = (
-        F.when(moved, F.col(f"previous_{name}")).otherwise(F.col(name)).alias(name)
-        for name in ("seg", "lane")
+    origin = F.struct(F.col("previous_seg").alias("seg"), F.col("previous_lane").alias("lane"))
+    arrivals = (
+        follow_vehicles(reports, compare=["dir", "seg", "lane"])
+        .rows()
+        .groupBy(*_STATE, F.when(moved, origin).alias("origin"))
+        .count()
+    )
+    observed = F.struct("origin", F.col("count").alias("n_moves"))
+    staying = F.struct(F.struct("seg", "lane").alias("origin"), F.lit(0).alias("n_moves"))
+    return (
+        arrivals.select(*_STATE, F.inline(F.array(observed, staying)))
+        .toDF(*_TARGET, "origin", "n_moves")
+        .where(present("origin"))
+        .groupBy("xway", "dir", "origin.seg", "origin.lane", "next_seg", "next_lane")
+        .agg(F.sum("n_moves").alias("n_moves"))
     )
-    target = (F.col("seg").alias("next_seg"), F.col("lane").alias("next_lane"))
-    steps = follow_vehicles(reports, compare=["dir", "seg", "lane"]).rows()
-    return steps.groupBy("xway", "dir", *origin, *target).agg(F.count_if(moved).alias("n_moves"))
 
 
 def estimate_exit_chances(reports: DataFrame, within_reports: int = 10) -> DataFrame:
     """For each lane of each segment, the chance of reaching an exit ramp within so many reports.
 
-    The reports are read once. Each step then joins only the table of move counts with the chances
-    of the step before.
+    After the moves are counted, each step joins only those counts with the chances of the step
+    before, so its cost depends on the size of the road network and not on the traffic.
     """
     moves = materialize(count_moves(reports), "moves")
-    standing_still = moves.withColumns(
-        {"seg": F.col("next_seg"), "lane": F.col("next_lane"), "n_moves": F.lit(0)}
-    )
-    chain = moves.unionByName(standing_still)
-
-    chances = chain.select(*_STATE, in_exit_lane().cast("double").alias("chance")).distinct()
     expected = F.try_divide(F.sum(F.col("n_moves") * F.col("chance")), F.sum("n_moves"))
+    one_step_more = (
+        F.sum("n_moves").alias("n_moves"),
+        F.when(in_exit_lane(), 1.0).otherwise(F.zeroifnull(expected)).alias("chance"),
+    )
+    chances = moves.select(*_STATE, in_exit_lane().cast("double").alias("chance")).distinct()
     for _ in range(within_reports):
         at_targets = chances.select(*_STATE, "chance").toDF(*_TARGET, "chance")
-        chances = (
-            chain.join(at_targets, list(_TARGET))
-            .groupBy(*_STATE)
-            .agg(
-                F.sum("n_moves").alias("n_moves"),
-                F.when(in_exit_lane(), 1.0).otherwise(F.zeroifnull(expected)).alias("chance"),
-            )
-        )
+        chances = moves.join(at_targets, list(_TARGET)).groupBy(*_STATE).agg(*one_step_more)
     return chances.withColumnRenamed("chance", "exit_probability")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
-from milepost.functions.predicates import present
+from milepost.functions.predicates import in_valid_range, present
 from milepost.operators.ordering import first_after, in_order, last_before
 from milepost.operators.tracks import (
     TRACK_ORDER,
@@ -14,13 +14,11 @@ from milepost.operators.tracks import (
     changed,
     follow_vehicles,
     seconds_since_previous,
+    segments_advanced,
 )
-from milepost.road import EASTBOUND, MAX_SILENCE_SECONDS, MAX_STEP_SECONDS, WESTBOUND
+from milepost.road import MAX_SILENCE_SECONDS, MAX_STEP_SECONDS, MAX_STEP_SEGMENTS
 from milepost.sources.tables import position_reports
 
-# No vehicle gets further than this from one report to the next.
-MAX_STEP_SEGMENTS = 2
-
 
 def find_implausible_moves(reports: DataFrame) -> DataFrame:
     """Count each id's moves that switch expressway, jump segments or go the wrong way.
@@ -29,14 +27,11 @@ def find_implausible_moves(reports: DataFrame) -> DataFrame:
     those kinds that fits it. Ids with none of them are left out.
     """
     steps = follow_vehicles(reports, compare=["xway", "dir", "seg"], vehicle=["vid"]).rows()
-    advance = F.col("seg").cast("bigint") - F.col("previous_seg")
-    backwards = ((F.col("dir") == EASTBOUND) & (advance < 0)) | (
-        (F.col("dir") == WESTBOUND) & (advance > 0)
-    )
+    advance = segments_advanced()
     counted_in = (
         F.when(changed("xway"), "n_road_switches")
         .when(F.abs(advance) > MAX_STEP_SEGMENTS, "n_jumps")
-        .when(~changed("dir") & backwards, "n_wrong_way")
+        .when(in_valid_range("dir") & ~changed("dir") & (advance < 0), "n_wrong_way")
     )
     kinds = ("n_road_switches", "n_jumps", "n_wrong_way")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
+from milepost.functions.fields import BYTE_ORDER_MARK
 
 
 def deliver_lines(lines: DataFrame, folder: str) -> str:

@@ -23,6 +23,10 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def numbered_folders(self, column: str) -> list[int]:
         """The numbers of the ``<column>=<number>`` folders in this folder, ascending."""
         found = self._files.globStatus(self._path.suffix(f"/{column}=*")) or []

@@ -50,8 +50,9 @@ class StoredTable:
     def _scan(self, schema: str, partitions: Iterable[int] | None) -> DataFrame:
         wanted = [self.path] if partitions is None else map(self._folder, partitions)
         folders = [folder for folder in wanted if Location(self.spark, folder).exists()]
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load(folders, basePath=self.path) if folders else reader.load([])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
 
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
@@ -131,7 +132,12 @@ class RevisableTable(StoredTable):
         if not partitions:
             return
         rows = rewrite(self.read(partitions)).select(*self.columns)
-        rows.write.mode("overwrite").partitionBy(self.partition_column).parquet(self._staged.path)
+        if not inputs and set(partitions).isdisjoint(self.partitions()):
+            # Nothing stored can be lost, and a repeat does no harm, so there is no need to stage.
+            self._overwrite_folders(rows, [self.partition_column])
+            return
+        staging = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        staging.partitionBy(self.partition_column).parquet(self._staged.path)
         receipts = [*inputs, f"revision-{uuid4().hex}"]
         self._manifest.write_once(json.dumps({"partitions": partitions, "receipts": receipts}))
         self._publish(partitions, receipts)

@@ -21,7 +21,7 @@ from milepost.functions.stream_clock import STREAM_CLOCK, clock_reading, end_of_
 from milepost.road import require_integer
 from milepost.sources.storage import Location
 from milepost.sources.stored import Transform
-from milepost.streaming.feed import BatchSink, Feed, run_available
+from milepost.streaming.feed import BatchSink, Feed, run_available, state_settings
 
 
 class FeedEndedError(RuntimeError):
@@ -52,6 +52,7 @@ def run_closing_windows(
     waiting = [number for number in arrived if number not in taken]
     ending = _EndOfInput(spark, f"{feed.checkpoint}/end")
     ending.require_nothing_after(arrived)
+    state = state_settings(spark, feed)
 
     def run(deliveries: list[int], *, is_last: bool) -> StreamingQuery:
         reports = kept_reports(feed.in_one_batch(*deliveries))
@@ -60,7 +61,7 @@ def run_closing_windows(
             .unionByName(ending.marker_stream(), allowMissingColumns=True)
             .withWatermark(STREAM_CLOCK, f"{wait_seconds} seconds")
         )
-        settings = _watermark_settings(chained=chained, emit_at_once=is_last)
+        settings = state | _watermark_settings(chained=chained, emit_at_once=is_last)
         query = run_available(aggregate(timed), sink, f"{feed.checkpoint}/query", settings=settings)
         for number in set(deliveries) - taken:
             Location(spark, f"{feed.checkpoint}/taken/delivery={number}").make_folder()

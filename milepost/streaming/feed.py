@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from milepost.session import is_local
+from milepost.sources.storage import Location
 from milepost.sources.tables import POSITION_REPORTS
 from milepost.sources.text import read_lines
 
@@ -18,6 +19,7 @@ BatchSink = Callable[[DataFrame, int], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FEED_BYTES_PER_LOCAL_STORE = 16 * 2**20
 _starting = threading.Lock()
 
 
@@ -76,7 +78,7 @@ def run_available(
     """
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(sink).outputMode(mode).trigger(availableNow=True)
-    with _session_settings(spark, {**_state_settings(spark), **(settings or {})}):
+    with _session_settings(spark, settings or {}):
         running = writer.option("checkpointLocation", checkpoint).start()
     try:
         running.awaitTermination()
@@ -85,13 +87,18 @@ def run_available(
     return running
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state off the heap, unless the session chooses a store; on one machine, one per core."""
+def state_settings(spark: SparkSession, feed: Feed) -> dict[str, str]:
+    """Settings for a stateful query. Its checkpoint keeps those of the first run.
+
+    State lives in RocksDB, off the heap, unless the session chooses a store. On a cluster there is
+    one store per shuffle partition. On one machine, where committing a store costs more than
+    filling it, a small feed gets fewer.
+    """
     settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
     if is_local(spark):
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(configured, cores))
+        needed = 2 + Location(spark, feed.folder).size() // _FEED_BYTES_PER_LOCAL_STORE
+        stores = min(needed, spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
     return settings
 
 

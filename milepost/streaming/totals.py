@@ -20,7 +20,7 @@ from milepost.operators.settings import reports_in_zones, reports_on_watched_seg
 from milepost.operators.windows import count_reports
 from milepost.sources.stored import RevisableTable
 from milepost.sources.tables import speed_zones, watched_segments
-from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.feed import Feed, run_available, state_settings
 from milepost.streaming.recorded import replay_with_restart
 
 
@@ -73,8 +73,15 @@ def keep_zone_compliance(
 
 def _upsert_changes(totals: DataFrame, keys: Sequence[str], feed: Feed, path: str) -> DataFrame:
     """The rows are whole totals and not increments, so a repeated batch changes nothing."""
-    table = RevisableTable(totals.sparkSession, path, totals.schema.toDDL(), "hour_start")
-    run_available(totals, lambda rows, _: table.upsert(rows, keys), feed.checkpoint, mode="update")
+    spark = totals.sparkSession
+    table = RevisableTable(spark, path, totals.schema.toDDL(), "hour_start")
+    run_available(
+        totals,
+        lambda changed, _: table.upsert(changed, keys),
+        feed.checkpoint,
+        mode="update",
+        settings=state_settings(spark, feed),
+    )
     return table.read()
 
 

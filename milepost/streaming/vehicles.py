@@ -111,9 +111,9 @@ def _add_up_speeds(totals: DataFrame) -> DataFrame:
 def _latest(positions: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*TRACK_ORDER, "xway", "dir", "seg", "lane", "speed"))
     return (
-        positions.groupBy("bucket", "vid")
+        positions.groupBy("vid", "bucket")
         .agg(newest.alias("newest"))
-        .select("bucket", "vid", "newest.*")
+        .select("vid", "bucket", "newest.*")
         .withColumn("exited", F.coalesce(in_exit_lane(), F.lit(False)))
     )
 

@@ -21,6 +21,7 @@ SEQUENCE = "key int, at bigint, value int"
 def scan_with_every_fold(rows, keys):
     value = F.col("value")
     return ordering.in_order(rows, keys, ["at"]).scan(
+        previous_at=ordering.previous(F.col("at")),
         last=ordering.last_before(value),
         next=ordering.first_after(value),
         top=ordering.max_before(value),
@@ -35,7 +36,8 @@ def scan_by_hand(rows):
             before = [value for *_, value in sequence[:position] if value is not None]
             after = [value for *_, value in sequence[position + 1 :] if value is not None]
             nearest = (before[-1] if before else None, after[0] if after else None)
-            yield (*row, *nearest, max(before, default=None), sum(before))
+            previous_at = sequence[position - 1][1] if position else None
+            yield (*row, previous_at, *nearest, max(before, default=None), sum(before))
 
 
 def skewed_rows(copies):
