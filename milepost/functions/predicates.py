@@ -13,7 +13,7 @@ from milepost.road import EASTBOUND, EXIT_LANE, FAST_LANE, SLOW_LANE, VALID_RANG
 
 def present(*columns: str) -> Column:
     """None of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def in_valid_range(column: str) -> Column:

@@ -1,17 +1,19 @@
 """Learning each segment's normal speed and volume, and flagging periods that depart from them.
 
-Normal is the median, and spread the distance between the quartiles, so that the incidents in the
-learning period do not become the norm.
+Normal speed is the median, and its spread comes from the quartiles, so that the jams of the
+learning period do not become the norm. Normal volume is a share of the whole network's traffic,
+so an ordinary rush hour is normal, while a segment that falls silent during one is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
 from milepost.functions.times import MINUTE
 from milepost.operators.cells import flow_cells
+from milepost.operators.joins import fill_grid, look_up
 from milepost.operators.runs import merge_runs
 from milepost.road import ROAD_SEGMENT
 from milepost.sources.scratch import materialize
@@ -19,63 +21,53 @@ from milepost.sources.tables import position_reports
 
 WINDOW_SECONDS = 5 * MINUTE
 
-# A segment needs this many observed windows to have a norm.
+# A segment needs this many windows with traffic to have a norm.
 MIN_WINDOWS = 8
 
 # A window needs this many vehicles for its speed to be that of traffic, and not of one vehicle.
 MIN_VEHICLES = 3
 
 # The least spread assumed for speed, so that a very steady segment is not flagged for a trifle.
-MIN_SPEED_SPREAD = 3.0
+MIN_SPEED_SPREAD = 5.0
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
 
 def observe_segments(reports: DataFrame) -> DataFrame:
-    """Speed and vehicles per cell, and ``load``: the mean vehicles per cell on its carriageway."""
-    cells = flow_cells(reports, WINDOW_SECONDS, F.count_distinct("vid").alias("n_vehicles"))
-    carriageway = Window.partitionBy("xway", "dir", "window_start")
-    return cells.withColumn("load", F.avg("n_vehicles").over(carriageway))
+    """The mean speed and number of vehicles in each cell that has any traffic."""
+    return flow_cells(reports, WINDOW_SECONDS, F.count_distinct("vid").alias("n_vehicles"))
 
 
 def learn_norms(cells: DataFrame) -> DataFrame:
-    """Each segment's normal speed and volume, with their spreads; the table can be stored.
-
-    Volume is taken relative to the carriageway's load, so an ordinary rush hour is normal.
-    """
-    measures = {"speed": F.col("mean_speed"), "volume": F.try_divide("n_vehicles", "load")}
-    norms = []
-    for name, measure in measures.items():
-        quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
-        norms.append(quartiles[1].alias(f"normal_{name}"))
-        norms.append(((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias(f"{name}_spread"))
-    learned = cells.groupBy(*ROAD_SEGMENT).agg(F.count("*").alias("n_observed"), *norms)
-    return learned.where(F.col("n_observed") >= MIN_WINDOWS)
+    """Each segment's normal speed, its spread, and its share of traffic; a table fit to store."""
+    quartiles = F.percentile_approx("mean_speed", [0.25, 0.5, 0.75])
+    learned = cells.groupBy(*ROAD_SEGMENT).agg(
+        F.count("*").alias("n_windows"),
+        quartiles[1].alias("normal_speed"),
+        ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias("speed_spread"),
+        F.sum("n_vehicles").alias("volume"),
+    )
+    share = F.try_divide("volume", cells.agg(F.sum("n_vehicles")).scalar())
+    return learned.where(F.col("n_windows") >= MIN_WINDOWS).withColumn("normal_share", share)
 
 
 def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5) -> DataFrame:
     """One row per unbroken period in which a segment is ``slow``, ``fast``, ``busy`` or ``quiet``.
 
-    ``score`` is the period's greatest departure, in spreads. ``observed`` and ``expected`` are the
-    speed or the number of vehicles at that point. Windows without any report are not judged.
+    ``score`` is the period's greatest departure, in standard deviations. ``observed`` and
+    ``expected`` are the speed or the number of vehicles at that point. The norms may come from the
+    same cells or from an earlier recording.
     """
-    expected = F.col("normal_volume") * F.col("load")
-    # Counts vary by their square root through chance alone.
-    volume_spread = F.greatest(F.col("volume_spread") * F.col("load"), F.sqrt(expected), F.lit(1.0))
-    speed_spread = F.greatest("speed_spread", F.lit(MIN_SPEED_SPREAD))
-    speed = F.when(F.col("n_vehicles") >= MIN_VEHICLES, F.col("mean_speed"))
-    departures = F.array(
-        _departure(speed, F.col("normal_speed"), speed_spread, below="slow", above="fast"),
-        _departure(F.col("n_vehicles"), expected, volume_spread, below="quiet", above="busy"),
-    )
+    network = cells.groupBy("window_start").agg(F.sum("n_vehicles").alias("network_volume"))
     flagged = (
-        cells.join(norms, list(ROAD_SEGMENT))
+        look_up(fill_grid(cells, ROAD_SEGMENT, ["n_vehicles"]), network, ["window_start"])
+        .join(norms, list(ROAD_SEGMENT))
         .select(
             *ROAD_SEGMENT,
             F.col("window_start").alias("start_time"),
             (F.col("window_start") + WINDOW_SECONDS).alias("end_time"),
-            F.inline(departures),
+            F.inline(F.array(_speed_departure(), _volume_departure())),
         )
         .where(F.col("score") > threshold)
     )
@@ -84,13 +76,26 @@ def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5)
     return periods.select(*ROAD_SEGMENT, "kind", "start_time", "end_time", "worst.*")
 
 
-def _departure(
-    observed: Column, expected: Column, spread: Column, *, below: str, above: str
-) -> Column:
+def _speed_departure() -> Column:
+    observed = F.when(F.col("n_vehicles") >= MIN_VEHICLES, F.col("mean_speed"))
+    expected = F.col("normal_speed")
+    score = (observed - expected) / F.greatest("speed_spread", F.lit(MIN_SPEED_SPREAD))
+    return _departure(score, observed, expected, below="slow", above="fast")
+
+
+def _volume_departure() -> Column:
+    """Counts are compared after Anscombe's transform, which gives a Poisson count variance 1."""
+    observed = F.col("n_vehicles").cast("double")
+    expected = F.col("normal_share") * F.col("network_volume")
+    score = 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
+    return _departure(score, observed, expected, below="quiet", above="busy")
+
+
+def _departure(score: Column, observed: Column, expected: Column, below: str, above: str) -> Column:
     return F.struct(
-        F.when(observed < expected, below).otherwise(above).alias("kind"),
-        (F.abs(observed - expected) / spread).alias("score"),
-        observed.cast("double").alias("observed"),
+        F.when(score < 0, below).otherwise(above).alias("kind"),
+        F.abs(score).alias("score"),
+        observed.alias("observed"),
         expected.alias("expected"),
     )
 

@@ -31,14 +31,14 @@ def forecast_exits(reports: DataFrame, train_before: int = TRAIN_BEFORE) -> Data
         F.count_distinct(F.when(in_last_minute, F.col("vid"))).alias("closing_vehicles"),
         F.count_if(in_last_minute).alias("closing_reports"),
     )
-    cases = fill_grid(materialize(counts, "ramp-counts"), "xway", "window_start")
+    measures = ("actual_exits", "entries", "closing_vehicles", "closing_reports")
+    cases = fill_grid(materialize(counts, "ramp-counts"), ["xway"], measures)
 
     in_time = Window.partitionBy("xway").orderBy("window_start")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    lagged = ("actual_exits", "entries", "closing_vehicles", "closing_reports")
     features = {
         "usual_exits": F.avg("actual_exits").over(before),
-        **{f"previous_{name}": F.lag(name).over(in_time) for name in lagged},
+        **{f"previous_{name}": F.lag(name).over(in_time) for name in measures},
     }
     known = ["xway", "window_start", "actual_exits"]
     training, scored = split_cases(cases, known, features, F.col("window_start") < train_before)

@@ -58,13 +58,15 @@ def describe_faults(lines: DataFrame, fields: Sequence[Field] = ALL_FIELDS) -> D
     One more column per file job, ``stops_<job>_job``, tells whether a strict run of that job
     would fail on the line.
     """
-    faults = F.struct(*(field_fault("parts", field).alias(field.label) for field in ALL_FIELDS))
-    checked = lines.withColumn("parts", split_line()).withColumn("faults", faults)
+    fault = {field: f"_{field.label}_fault" for field in ALL_FIELDS}
+    checked = lines.withColumn("parts", split_line()).withColumns(
+        {name: field_fault("parts", field) for field, name in fault.items()}
+    )
 
     def first_fault(among: Sequence[Field]) -> Column:
-        return F.coalesce(*(F.col("faults")[field.label] for field in among))
+        return F.coalesce(*(fault[field] for field in among))
 
-    faulty_labels = (F.when(first_fault([field]).isNotNull(), field.label) for field in fields)
+    faulty_labels = (F.when(present(fault[field]), field.label) for field in fields)
     return checked.select(
         *lines.columns,
         F.coalesce(*faulty_labels).alias("bad_field"),

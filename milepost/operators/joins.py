@@ -69,16 +69,16 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, point: str, low: str, high:
     )
 
 
-def fill_grid(cells: DataFrame, series: str, step: str) -> DataFrame:
-    """Give every series a row for every step that occurs in any series; new rows hold zeros.
+def fill_grid(cells: DataFrame, series: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give every series a row for every ``window_start`` that occurs in any series.
 
-    The work is in proportion to the rows returned and is spread by series. The input is read
-    three times, so materialize it first.
+    In the new rows the ``counts`` are zero and other columns null. The work is in proportion to
+    the rows returned and is spread by series. The input is read three times, so materialize it.
     """
-    all_series = cells.select(series, hash_bucket(SALTS, series).alias("_salt")).distinct()
-    all_steps = cells.select(step).distinct().withColumn("_salt", _every_salt())
-    grid = all_series.join(all_steps, "_salt").drop("_salt")
-    return grid.join(cells, [series, step], "left").fillna(0)
+    all_series = cells.select(*series, hash_bucket(SALTS, *series).alias("_salt")).distinct()
+    all_windows = cells.select("window_start").distinct().withColumn("_salt", _every_salt())
+    grid = all_series.join(all_windows, "_salt").drop("_salt")
+    return grid.join(cells, [*series, "window_start"], "left").fillna(0, list(counts))
 
 
 def _every_salt() -> Column:

@@ -37,7 +37,7 @@ def follow_exit_counts(reports: DataFrame, step_seconds: int = 5 * MINUTE) -> Da
     counts = per_window(reports.where(present("time_s", "xway")), step_seconds, "xway").agg(
         F.count_if(in_exit_lane()).alias("n_exits")
     )
-    grid = fill_grid(materialize(counts, "exit-counts"), "xway", "window_start")
+    grid = fill_grid(materialize(counts, "exit-counts"), ["xway"], ["n_exits"])
     in_time = Window.partitionBy("xway").orderBy("window_start")
     step_before = F.max("n_exits").over(in_time.rangeBetween(-step_seconds, -step_seconds))
     return grid.withColumns(

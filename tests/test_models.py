@@ -164,12 +164,12 @@ def test_styles_are_tight_when_only_pace_varies(spark):
     assert_styles_are_tight(styles.group_by_style(reports_frame(spark, reports)).toPandas())
 
 
-def test_planted_jam_and_surge_are_flagged_but_a_rush_hour_is_not(spark):
+def test_planted_jam_surge_and_closure_are_flagged_but_a_rush_hour_is_not(spark):
     rng = random.Random(3)
     reports = []
     for seg in range(20):
         for window in range(30):
-            volume = 60 if (seg, window) == (15, 5) else 24 if window >= 24 else 8
+            volume = {(15, 5): 60, (7, 26): 0}.get((seg, window), 24 if window >= 24 else 8)
             pace = 10 if seg == 3 and window in (10, 11) else 60
             reports += [
                 Report(time_s=window * 300, vid=vid, seg=seg, speed=pace + rng.randint(-8, 8))
@@ -178,4 +178,5 @@ def test_planted_jam_and_surge_are_flagged_but_a_rush_hour_is_not(spark):
     cells = anomalies.observe_segments(reports_frame(spark, reports))
     flagged = anomalies.flag_departures(cells, anomalies.learn_norms(cells))
     periods = flagged.select("seg", "kind", "start_time", "end_time")
-    assert_rows(periods, [(3, "slow", 3000, 3600), (15, "busy", 1500, 1800)])
+    planted = [(3, "slow", 3000, 3600), (15, "busy", 1500, 1800), (7, "quiet", 7800, 8100)]
+    assert_rows(periods, planted)

@@ -134,9 +134,9 @@ def test_segment_watched_twice_counts_once(spark):
 
 
 def test_grid_is_filled_with_zeros(spark):
-    cells = frame(spark, [(1, 10, 5), (2, 30, 7)], "series int, step int, n int")
+    cells = frame(spark, [(1, 10, 5), (2, 30, 7)], "series int, window_start int, n int")
     expected = [(1, 10, 5), (1, 30, 0), (2, 10, 0), (2, 30, 7)]
-    assert_rows(joins.fill_grid(cells, "series", "step"), expected)
+    assert_rows(joins.fill_grid(cells, ["series"], ["n"]), expected)
 
 
 def flood_fill(cells):
