@@ -39,6 +39,7 @@ JOB_FIELDS = {
 BYTE_ORDER_MARK = "\ufeff"
 
 _INTEGER = "[+-]?[0-9]++"
+_SHORT_INTEGER = "[+-]?[0-9]{1,9}+"
 _ANYTHING = "[^,]*+"
 
 
@@ -52,9 +53,12 @@ def has_integers(fields: Sequence[Field], line: str = "line") -> Column:
 
     A cast alone would not do, because it accepts padding.
     """
-    needed = {field.position for field in fields}
-    shapes = [_INTEGER if at in needed else _ANYTHING for at in range(max(needed) + 1)]
-    return F.col(line).rlike(rf"\A{','.join(shapes)}(?:,|\z)")
+    return _matches(line, fields, _INTEGER)
+
+
+def has_short_integers(fields: Sequence[Field], line: str = "line") -> Column:
+    """Each of the fields is an integer too short to overflow, so the line is certainly valid."""
+    return _matches(line, fields, _SHORT_INTEGER)
 
 
 def field_value(parts: str | Column, field: Field) -> Column:
@@ -70,3 +74,9 @@ def field_fault(parts: str | Column, field: Field) -> Column:
         .when(~text.rlike(rf"\A{_INTEGER}\z"), "not_integer")
         .when(field_value(parts, field).isNull(), "overflow")
     )
+
+
+def _matches(line: str, fields: Sequence[Field], shape: str) -> Column:
+    needed = {field.position for field in fields}
+    shapes = [shape if position in needed else _ANYTHING for position in range(max(needed) + 1)]
+    return F.col(line).rlike(rf"\A{','.join(shapes)}(?:,|\z)")

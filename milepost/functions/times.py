@@ -28,6 +28,8 @@ def hour_start(time: str | Column = "time_s") -> Column:
 
 def sliding_window_starts(seconds: int, slide: int, time: str = "time_s") -> Column:
     """Array of the starts of all windows that hold ``time``, if one starts every ``slide``."""
+    if not 0 < slide <= seconds:
+        raise ValueError(f"the slide must be between 1 and {seconds} seconds, not {slide}")
     earliest = window_start(slide, F.col(time) - seconds) + slide
     return F.sequence(earliest, window_start(slide, time), F.lit(slide))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from milepost.catalog import query
 from milepost.functions.predicates import present
 from milepost.functions.times import hour_start
-from milepost.sources.replay import earlier_and_later
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.stored import RevisableTable
 from milepost.sources.tables import position_reports
@@ -50,6 +49,8 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
 def merge_resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every report, once later deliveries are merged into earlier ones."""
     table_path = f"{scratch_folder(spark, 'resends')}/reports"
-    earlier, later = earlier_and_later(position_reports(spark, data_dir))
-    merge_deliveries(earlier, table_path)
-    return merge_deliveries(later, table_path)
+    reports = position_reports(spark, data_dir)
+    first, last = reports.agg(F.min("delivery"), F.max("delivery")).fillna(0).first()
+    is_earlier = F.col("delivery") < (first + last) // 2
+    merge_deliveries(reports.where(is_earlier), table_path)
+    return merge_deliveries(reports.where(~is_earlier), table_path)

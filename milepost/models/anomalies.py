@@ -7,13 +7,14 @@ so an ordinary rush hour is normal, while a segment that falls silent during one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
 from milepost.functions.times import MINUTE
 from milepost.operators.cells import flow_cells
-from milepost.operators.joins import fill_grid, look_up
+from milepost.operators.joins import look_up
+from milepost.operators.ordering import in_order, sum_before
 from milepost.operators.runs import merge_runs
 from milepost.road import ROAD_SEGMENT
 from milepost.sources.scratch import materialize
@@ -30,9 +31,17 @@ MIN_VEHICLES = 3
 # The least spread assumed for speed, so that a very steady segment is not flagged for a trifle.
 MIN_SPEED_SPREAD = 5.0
 
+# Fewer vehicles than this, more or less than expected, may be a single convoy.
+MIN_VOLUME_CHANGE = 8
+
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
+_PERIOD = (
+    "struct<start_time bigint, end_time bigint, network_volume bigint, n_vehicles bigint, "
+    "mean_speed double>"
+)
+
 
 def observe_segments(reports: DataFrame) -> DataFrame:
     """The mean speed and number of vehicles in each cell that has any traffic."""
@@ -59,16 +68,11 @@ def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5)
     ``expected`` are the speed or the number of vehicles at that point. The norms may come from the
     same cells or from an earlier recording.
     """
-    network = cells.groupBy("window_start").agg(F.sum("n_vehicles").alias("network_volume"))
+    departures = F.array(_speed_departure(), _volume_departure())
     flagged = (
-        look_up(fill_grid(cells, ROAD_SEGMENT, ["n_vehicles"]), network, ["window_start"])
+        _periods(cells)
         .join(norms, list(ROAD_SEGMENT))
-        .select(
-            *ROAD_SEGMENT,
-            F.col("window_start").alias("start_time"),
-            (F.col("window_start") + WINDOW_SECONDS).alias("end_time"),
-            F.inline(F.array(_speed_departure(), _volume_departure())),
-        )
+        .select(*ROAD_SEGMENT, "start_time", "end_time", F.inline(departures))
         .where(F.col("score") > threshold)
     )
     worst = F.max(F.struct("score", "observed", "expected")).alias("worst")
@@ -76,6 +80,28 @@ def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5)
     return periods.select(*ROAD_SEGMENT, "kind", "start_time", "end_time", "worst.*")
 
 
+def _periods(cells: DataFrame) -> DataFrame:
+    """Each cell, and the silence since its segment's previous one, with the network's volume then.
+
+    A silence is judged as a whole, so a long one stands out even on a segment with little traffic.
+    """
+    network = cells.groupBy("window_start").agg(F.sum("n_vehicles").alias("network_volume"))
+    running = in_order(network, keys=[], order=["window_start"]).scan(
+        volume_before=sum_before(F.col("network_volume"))
+    )
+    in_time = Window.partitionBy(*ROAD_SEGMENT).orderBy("window_start")
+    start, before, during = F.col("window_start"), F.col("volume_before"), F.col("network_volume")
+    end = start + WINDOW_SECONDS
+    missed = before - F.lag(before + during).over(in_time)
+    traffic = F.struct(start, end, during, "n_vehicles", "mean_speed")
+    silence = F.struct(F.lag(end).over(in_time), start, missed, F.lit(0), F.lit(None))
+    return (
+        look_up(cells, running.rows(), ["window_start"])
+        .withColumn("periods", F.array(traffic.cast(_PERIOD), silence.cast(_PERIOD)))
+        .select(*ROAD_SEGMENT, F.inline("periods"))
+    )
+
+
 def _speed_departure() -> Column:
     observed = F.when(F.col("n_vehicles") >= MIN_VEHICLES, F.col("mean_speed"))
     expected = F.col("normal_speed")
@@ -84,10 +110,13 @@ def _speed_departure() -> Column:
 
 
 def _volume_departure() -> Column:
-    """Counts are compared after Anscombe's transform, which gives a Poisson count variance 1."""
+    """Score a count by the signed root of its Poisson deviance, with a continuity correction."""
     observed = F.col("n_vehicles").cast("double")
     expected = F.col("normal_share") * F.col("network_volume")
-    score = 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
+    side = F.signum(observed - expected)
+    count = observed - side / 2
+    deviance = 2 * (count * F.ln(F.try_divide(count, expected)) - count + expected)
+    score = F.when(F.abs(observed - expected) >= MIN_VOLUME_CHANGE, side * F.sqrt(F.abs(deviance)))
     return _departure(score, observed, expected, below="quiet", above="busy")
 
 

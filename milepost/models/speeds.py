@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
+from milepost.functions.predicates import eastbound
 from milepost.functions.times import HOUR, MINUTE
 from milepost.models.training import TRAIN_BEFORE, predict_amount, split_cases
 from milepost.operators.cells import flow_cells
 from milepost.road import ROAD_SEGMENT, VALID_RANGES
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -27,7 +29,8 @@ def forecast_speeds(reports: DataFrame, train_before: int = TRAIN_BEFORE) -> Dat
     A linear model weighs the segment's latest speed against its past hour and against the traffic
     upstream and downstream of it. It sees only windows before the one that it predicts.
     """
-    cells = flow_cells(reports, WINDOW_SECONDS).withColumnRenamed("mean_speed", "actual_speed")
+    observed = flow_cells(reports, WINDOW_SECONDS).withColumnRenamed("mean_speed", "actual_speed")
+    cells = materialize(observed, "cells")
     cases = _with_history(cells).join(_surroundings(cells), _CELL, "left")
     training, scored = split_cases(
         cases, [*_CELL, "actual_speed"], _features(), F.col("window_start") < train_before
@@ -55,7 +58,7 @@ def _surroundings(cells: DataFrame) -> DataFrame:
     """For each cell, the mean speeds upstream and downstream of it in the window before."""
     distance = F.col("distance")
     distances = F.sequence(F.lit(-DOWNSTREAM_SEGMENTS), F.lit(UPSTREAM_SEGMENTS))
-    reached = F.try_add("seg", F.when(F.col("dir") == 0, distance).otherwise(-distance))
+    reached = F.try_add("seg", F.when(eastbound(), distance).otherwise(-distance))
 
     def mean_speed(where: Column) -> Column:
         weight = F.when(where, F.col("n_reports"))

@@ -18,6 +18,7 @@ from milepost.functions.fields import (
     field_fault,
     field_value,
     has_integers,
+    has_short_integers,
     split_line,
 )
 from milepost.functions.predicates import present
@@ -48,7 +49,8 @@ def valid_reports(lines: DataFrame, fields: Sequence[Field] = ALL_FIELDS) -> Dat
 
 def bad_lines(lines: DataFrame, fields: Sequence[Field] = ALL_FIELDS) -> DataFrame:
     """The lines that :func:`valid_reports` leaves out, described by :func:`describe_faults`."""
-    rejected = decode_lines(lines, fields).where(~F.col("valid")).select(*lines.columns)
+    doubtful = lines.where(~has_short_integers(fields))
+    rejected = decode_lines(doubtful, fields).where(~F.col("valid")).select(*lines.columns)
     return describe_faults(rejected, fields)
 
 

@@ -211,4 +211,8 @@ def _assign_pieces(
         further = F.col("_piece") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col("_place")
         located = located.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-    return located.select(*rows.columns, F.col("_cuts").isNotNull().alias("_crowded"), "_piece")
+    # Catalyst expands a join key through all projections below it, which here would triple its size
+    # with every step. It does not look through a generator.
+    piece = F.explode(F.array("_piece")).alias("_piece")
+    marked = located.withColumn("_crowded", F.col("_cuts").isNotNull())
+    return marked.select(*rows.columns, "_crowded", piece)

@@ -33,11 +33,9 @@ def store_vehicle_sketches(reports: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with one HyperLogLog sketch of vehicle ids per expressway and hour."""
     sketches = (
         reports.where(present("time_s", *VEHICLE))
-        .groupBy(*VEHICLE, hour_start())
-        .count()
-        .groupBy("xway", "hour_start")
+        .groupBy("xway", hour_start())
         .agg(
-            F.sum("count").alias("n_reports"),
+            F.count("*").alias("n_reports"),
             F.hll_sketch_agg("vid", DISTINCT_SKETCH_BITS).alias("vehicles"),
         )
     )

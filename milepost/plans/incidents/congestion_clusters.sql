@@ -1,7 +1,8 @@
 WITH RECURSIVE slow AS (
   SELECT *, row_number() OVER (ORDER BY xway, dir, seg, window_start) AS cell
   FROM (
-    SELECT xway, dir, seg, time_s - (time_s % 300 + 300) % 300 AS window_start, count(*) AS n_reports
+    SELECT xway, dir, seg, time_s - (time_s % 300 + 300) % 300 AS window_start,
+      count(*) AS n_reports
     FROM position_reports
     WHERE lane BETWEEN 1 AND 3 AND speed BETWEEN 0 AND 100
       AND COLUMNS(['time_s', 'xway', 'dir', 'seg']) IS NOT NULL

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from milepost.catalog import query
 from milepost.functions.predicates import in_exit_lane, present
 from milepost.operators.tracks import follow_vehicles, is_next_step
+from milepost.road import require_integer
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
 _STATE = ("xway", "dir", "seg", "lane")
 _TARGET = ("xway", "dir", "next_seg", "next_lane")
+_STEPS_PER_PLAN = 10
 
 
 def count_moves(reports: DataFrame) -> DataFrame:
@@ -45,6 +47,7 @@ def estimate_exit_chances(reports: DataFrame, within_reports: int = 10) -> DataF
     After the moves are counted, each step joins only those counts with the chances of the step
     before, so its cost depends on the size of the road network and not on the traffic.
     """
+    require_integer("within_reports", within_reports, minimum=1)
     moves = materialize(count_moves(reports), "moves")
     expected = F.try_divide(F.sum(F.col("n_moves") * F.col("chance")), F.sum("n_moves"))
     one_step_more = (
@@ -52,7 +55,9 @@ def estimate_exit_chances(reports: DataFrame, within_reports: int = 10) -> DataF
         F.when(in_exit_lane(), 1.0).otherwise(F.zeroifnull(expected)).alias("chance"),
     )
     chances = moves.select(*_STATE, in_exit_lane().cast("double").alias("chance")).distinct()
-    for _ in range(within_reports):
+    for step in range(within_reports):
+        if step > 0 and step % _STEPS_PER_PLAN == 0:
+            chances = materialize(chances, "chances")
         at_targets = chances.select(*_STATE, "chance").toDF(*_TARGET, "chance")
         chances = moves.join(at_targets, list(_TARGET)).groupBy(*_STATE).agg(*one_step_more)
     return chances.withColumnRenamed("chance", "exit_probability")

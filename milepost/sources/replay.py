@@ -13,7 +13,9 @@ def deliver_lines(lines: DataFrame, folder: str) -> str:
 
     Every line reads back exactly as recorded. That takes CR LF endings, which protect a carriage
     return at the end of a line, and separate files for lines that begin with a byte-order mark.
+    Only a line feed cannot stand within a line; it is written as a carriage return.
     """
+    lines = lines.withColumn("line", F.replace("line", F.lit("\n"), F.lit("\r")))
     begins_with_mark = F.col("line").startswith(BYTE_ORDER_MARK)
     plain = lines.where(~begins_with_mark).select("delivery", F.lit(-1).alias("part"), "line")
     files = plain.withColumn("is_first", F.lit(False)).unionByName(
@@ -36,13 +38,6 @@ def deliver_reports(reports: DataFrame, folder: str) -> str:
     return folder
 
 
-def earlier_and_later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a recording in two, at the middle of its delivery numbers."""
-    middle = rows.agg(F.min("delivery") / 2 + F.max("delivery") / 2).first()[0] or 0
-    is_earlier = F.col("delivery") < int(middle)
-    return rows.where(is_earlier), rows.where(~is_earlier)
-
-
 def _with_signatures(lines: DataFrame) -> DataFrame:
     """Open each file with an encoding signature, which readers skip in place of the line's mark."""
     first = F.row_number().over(Window.partitionBy("delivery", "part").orderBy("line_id")) == 1

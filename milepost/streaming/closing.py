@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.stream_clock import STREAM_CLOCK, clock_reading, end_of_time
 from milepost.road import require_integer
@@ -38,44 +37,39 @@ def run_closing_windows(
     wait_seconds: int = 0,
     end_of_input: bool = False,
     chained: bool = False,
-) -> list[StreamingQuery]:
+) -> None:
     """Aggregate the deliveries that have arrived, and pass the windows that close to ``sink``.
 
     A window closes once a kept report is timed ``wait_seconds`` or more past its end; all its rows
     then reach the sink in one batch. Open windows wait in the checkpoint for the next run, unless
     ``end_of_input`` closes them for good. Set ``chained`` if ``aggregate`` aggregates twice.
-    Returns the finished queries, one per delivery.
     """
     require_integer("wait_seconds", wait_seconds, minimum=0)
-    arrived = Location(spark, feed.folder).numbered_folders("delivery")
-    taken = set(Location(spark, f"{feed.checkpoint}/taken").numbered_folders("delivery"))
-    waiting = [number for number in arrived if number not in taken]
-    ending = _EndOfInput(spark, f"{feed.checkpoint}/end")
-    ending.require_nothing_after(arrived)
+    progress = _Progress(spark, feed.checkpoint)
     state = state_settings(spark, feed)
 
-    def run(deliveries: list[int], *, is_last: bool) -> StreamingQuery:
-        reports = kept_reports(feed.in_one_batch(*deliveries))
+    def take(deliveries: list[int], *, is_last: bool) -> None:
         timed = (
-            reports.withColumn(STREAM_CLOCK, clock_reading())
-            .unionByName(ending.marker_stream(), allowMissingColumns=True)
+            kept_reports(feed.in_one_batch(*deliveries))
+            .withColumn(STREAM_CLOCK, clock_reading())
+            .unionByName(progress.end_marker_stream(), allowMissingColumns=True)
             .withWatermark(STREAM_CLOCK, f"{wait_seconds} seconds")
         )
         settings = state | _watermark_settings(chained=chained, emit_at_once=is_last)
-        query = run_available(aggregate(timed), sink, f"{feed.checkpoint}/query", settings=settings)
-        for number in set(deliveries) - taken:
-            Location(spark, f"{feed.checkpoint}/taken/delivery={number}").make_folder()
-        return query
+        run_available(aggregate(timed), sink, f"{feed.checkpoint}/query", settings=settings)
+        progress.note_taken(deliveries)
 
-    queries = [run([number], is_last=False) for number in waiting[:-1]]
+    arrived = feed.arrived(spark)
+    for number in progress.waiting(arrived)[:-1]:
+        take([number], is_last=False)
     if end_of_input:
-        ending.declare(arrived)
+        progress.declare_end(arrived)
     # The last batch looks at all folders, so a file added to an earlier delivery is not missed.
-    return [*queries, run(arrived, is_last=True)]
+    take(arrived, is_last=True)
 
 
 def _watermark_settings(*, chained: bool, emit_at_once: bool) -> dict[str, str]:
-    """Judge lateness by the current watermark, and leave emitting to the next waiting delivery.
+    """Decide lateness by the current watermark, and leave emitting to the next waiting delivery.
 
     Chained aggregates need Spark's default rule. For them, an empty batch after every delivery
     uses up the extra batch that the default allows, with the same outcome.
@@ -86,21 +80,29 @@ def _watermark_settings(*, chained: bool, emit_at_once: bool) -> dict[str, str]:
     }
 
 
-class _EndOfInput:
-    """The marker file that ends a feed. It notes how many deliveries there were."""
+class _Progress:
+    """What a checkpoint holds beside Spark's own: the deliveries taken, and the end marker."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
         self._spark = spark
-        self._folder = folder
-        self._marker = Location(spark, f"{folder}/marker")
-        Location(spark, folder).make_folder()
+        self._taken_folder, self._end_folder = f"{checkpoint}/taken", f"{checkpoint}/end"
+        self._taken = set(Location(spark, self._taken_folder).numbered_folders("delivery"))
+        self._end_marker = Location(spark, f"{self._end_folder}/marker")
+        Location(spark, self._end_folder).make_folder()
 
-    def declare(self, arrived: list[int]) -> None:
-        self._marker.write_once(str(len(arrived)))
-
-    def require_nothing_after(self, arrived: list[int]) -> None:
-        if self._marker.exists() and len(arrived) > int(self._marker.read_text()):
+    def waiting(self, arrived: list[int]) -> list[int]:
+        if self._end_marker.exists() and len(arrived) > int(self._end_marker.read_text()):
             raise FeedEndedError("this checkpoint's input has ended; start over with a new one")
+        return [number for number in arrived if number not in self._taken]
+
+    def note_taken(self, deliveries: list[int]) -> None:
+        for number in set(deliveries) - self._taken:
+            Location(self._spark, f"{self._taken_folder}/delivery={number}").make_folder()
+            self._taken.add(number)
+
+    def declare_end(self, arrived: list[int]) -> None:
+        self._end_marker.write_once(str(len(arrived)))
 
-    def marker_stream(self) -> DataFrame:
-        return self._spark.readStream.text(self._folder).select(end_of_time().alias(STREAM_CLOCK))
+    def end_marker_stream(self) -> DataFrame:
+        marker = self._spark.readStream.text(self._end_folder)
+        return marker.select(end_of_time().alias(STREAM_CLOCK))

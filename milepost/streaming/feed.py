@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from milepost.session import is_local
 from milepost.sources.storage import Location
@@ -46,9 +46,14 @@ class Feed:
         """The feed's Parquet files as a stream of typed reports."""
         return self._reader(spark).schema(POSITION_REPORTS).parquet(self._path())
 
+    def arrived(self, spark: SparkSession) -> list[int]:
+        """The numbers of the delivery folders that a run may read, ascending."""
+        present = Location(spark, self.folder).numbered_folders("delivery")
+        return [number for number in present if not self.deliveries or number in self.deliveries]
+
     def in_one_batch(self, *deliveries: int) -> Feed:
         """This feed, taking everything new at once; from the given deliveries, if there are any."""
-        return replace(self, max_bytes_per_batch=None, deliveries=deliveries)
+        return replace(self, max_bytes_per_batch=None, deliveries=deliveries or self.deliveries)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores a file that is a week older than the newest one.
@@ -70,11 +75,11 @@ def run_available(
     *,
     mode: str = "append",
     settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
+) -> None:
     """Pass everything that has arrived since the checkpoint to ``sink``, then stop.
 
     After a failure Spark calls the sink again with the same rows and batch id, so the sink must be
-    safe to repeat. ``settings`` apply to this query only. Returns the finished query.
+    safe to repeat. ``settings`` apply to this query only.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(sink).outputMode(mode).trigger(availableNow=True)
@@ -84,7 +89,6 @@ def run_available(
         running.awaitTermination()
     finally:
         running.stop()
-    return running
 
 
 def state_settings(spark: SparkSession, feed: Feed) -> dict[str, str]:

@@ -11,12 +11,10 @@ from milepost.functions.predicates import present
 from milepost.functions.times import hour_start
 from milepost.jobs.ingest import typed_reports
 from milepost.operators.decode import bad_lines
-from milepost.sources.replay import deliver_lines, earlier_and_later
 from milepost.sources.storage import require_separate
 from milepost.sources.stored import AppendTable
-from milepost.sources.tables import report_lines
 from milepost.streaming.feed import Feed, run_available
-from milepost.streaming.recorded import empty_feed, replay_with_restart
+from milepost.streaming.recorded import feed_of_lines, replay_with_restart
 
 _LEDGER = "delivery int, n_loaded bigint, n_rejected bigint, min_time bigint, max_time bigint"
 
@@ -80,11 +78,7 @@ def _add_up(entries: DataFrame) -> DataFrame:
 @query
 def stream_ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines loaded and rejected per delivery, as the recorded files arrive over two runs."""
-    feed, output = empty_feed(spark)
-    for lines in earlier_and_later(report_lines(spark, data_dir)):
-        deliver_lines(lines, feed.folder)
-        ledger = keep_loading(spark, feed, output)
-    return ledger
+    return replay_with_restart(spark, data_dir, keep_loading, feed_of_lines)
 
 
 @query

@@ -3,41 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.sources.replay import deliver_lines, deliver_reports, earlier_and_later
+from milepost.sources.replay import deliver_lines, deliver_reports
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import position_reports, report_lines
 from milepost.streaming.feed import Feed
 
 TableKeeper = Callable[[SparkSession, Feed, str], DataFrame]
-
-
-def empty_feed(spark: SparkSession) -> tuple[Feed, str]:
-    """A feed that nothing has arrived in yet, and a folder for the job's outputs."""
-    work = scratch_folder(spark, "stream")
-    return Feed(f"{work}/feed", f"{work}/checkpoint"), f"{work}/output"
+FeedMaker = Callable[[SparkSession, str], tuple[Feed, str]]
 
 
 def feed_of_lines(spark: SparkSession, data_dir: str) -> tuple[Feed, str]:
     """A feed with all recorded text deliveries waiting, and a folder for the job's outputs."""
-    feed, output = empty_feed(spark)
+    feed, output = _empty_feed(spark)
     deliver_lines(report_lines(spark, data_dir), feed.folder)
     return feed, output
 
 
 def feed_of_reports(spark: SparkSession, data_dir: str) -> tuple[Feed, str]:
     """A feed with all recorded typed deliveries waiting, and a folder for the job's outputs."""
-    feed, output = empty_feed(spark)
+    feed, output = _empty_feed(spark)
     deliver_reports(position_reports(spark, data_dir), feed.folder)
     return feed, output
 
 
-def replay_with_restart(spark: SparkSession, data_dir: str, keep_table: TableKeeper) -> DataFrame:
-    """Run a job on the earlier typed deliveries, stop, and resume it once the rest have arrived."""
-    feed, table_path = empty_feed(spark)
-    for reports in earlier_and_later(position_reports(spark, data_dir)):
-        deliver_reports(reports, feed.folder)
-        table = keep_table(spark, feed, table_path)
-    return table
+def replay_with_restart(
+    spark: SparkSession, data_dir: str, job: TableKeeper, make_feed: FeedMaker = feed_of_reports
+) -> DataFrame:
+    """Run a job on the earlier half of the deliveries, stop it, and resume it on the rest."""
+    feed, output = make_feed(spark, data_dir)
+    deliveries = feed.arrived(spark)
+    job(spark, replace(feed, deliveries=tuple(deliveries[: len(deliveries) // 2])), output)
+    return job(spark, feed, output)
+
+
+def _empty_feed(spark: SparkSession) -> tuple[Feed, str]:
+    work = scratch_folder(spark, "stream")
+    return Feed(f"{work}/feed", f"{work}/checkpoint"), f"{work}/output"

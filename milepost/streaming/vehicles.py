@@ -16,7 +16,7 @@ from milepost.functions.times import HOUR, hour_start
 from milepost.operators.runs import merge_runs
 from milepost.operators.tracks import TRACK_ORDER, VEHICLE
 from milepost.operators.windows import fastest_vehicles, per_window
-from milepost.road import MAX_SILENCE_SECONDS, MONITORED_SEGMENT
+from milepost.road import MAX_SILENCE_SECONDS, MONITORED_SEGMENT, require_integer
 from milepost.sources.stored import AppendTable, RevisableTable
 from milepost.streaming.feed import Feed, run_available
 from milepost.streaming.recorded import replay_with_restart
@@ -44,6 +44,7 @@ def keep_fastest_vehicles(
     Later reports can lower a leader's average, so every vehicle's sum and count is kept beside the
     checkpoint, and the hours that a batch touches are decided afresh.
     """
+    require_integer("segment", segment)
     totals = AppendTable(spark, f"{feed.checkpoint}/totals", _SPEED_TOTALS, "hour_start")
     leaders = RevisableTable(spark, table_path, _LEADERS, "hour_start")
 
@@ -83,6 +84,7 @@ def keep_sessions(
     Stays are filed under the hour in which they end. Those that ended too early for any report of
     a batch to reach are not read.
     """
+    require_integer("max_gap", max_gap, minimum=0)
     table = RevisableTable(spark, table_path, _SESSIONS, "end_hour")
 
     def join_sessions(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,12 @@ def write_recording(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def read_reports(recording: str, *needed: str) -> pd.DataFrame:
+    """The reports that have all the needed columns, for working out results by brute force."""
+    reports = pd.read_parquet(f"{recording}/position_reports.parquet").dropna(subset=needed)
+    return reports.astype(dict.fromkeys(needed, "int64"))
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Dense traffic around time zero, with a flooding id, a flood of copies and every fault."""
     rng = random.Random(seed)
@@ -111,7 +118,8 @@ _EXTREME_LINES = [
     "",
 ]
 
-_FIELD_FAULTS = ["", " {}", "{} ", '"{}"', "{}.0", "x", "\u0664", "9" * 20, "+{}", "000{}", "\ufeff{}"]
+_ODD_FIELDS = ["", " {}", "{} ", '"{}"', "{}.0", "x", "\u0664", "9" * 20]
+_ODD_FIELDS += ["+{}", "000{}", "\ufeff{}"]
 
 
 def _journeys(rng: random.Random) -> Iterator[Report]:
@@ -176,7 +184,7 @@ def _line(rng: random.Random, report: Report) -> str:
     fields = ["" if value is None else str(value) for value in report[2:]]
     if rng.random() < 0.1:
         position = rng.randrange(len(fields))
-        fields[position] = rng.choice(_FIELD_FAULTS).format(fields[position])
+        fields[position] = rng.choice(_ODD_FIELDS).format(fields[position])
     if rng.random() < 0.02:
         fields = fields[: rng.randrange(len(fields))]
     return ",".join(fields + rng.choice([[], [], ["123"], ["", ""], ['"fog', ' light"']]))

@@ -111,15 +111,16 @@ def test_drive_meets_the_speeds_of_the_time_it_gets_there(spark):
 
 def test_chance_of_exiting_builds_up_with_every_report(spark):
     reports = [Report(time_s=time, lane=lane) for time, lane in ((0, 3), (30, 3), (60, 4))]
-    chances = leaving.estimate_exit_chances(reports_frame(spark, reports), within_reports=3)
-    assert_rows(chances, [(0, 0, 47, 3, 2, 0.875), (0, 0, 47, 4, 0, 1.0)])
+    chances = leaving.estimate_exit_chances(reports_frame(spark, reports), within_reports=12)
+    assert_rows(chances, [(0, 0, 47, 3, 2, 1 - 0.5**12), (0, 0, 47, 4, 0, 1.0)])
 
 
 def test_warnings_go_upstream_in_the_minute_after_a_blockage(spark):
     coming = [Report(vid=seg, seg=seg, time_s=60) for seg in (45, 46, 50, 51)]
     reports = reports_frame(spark, standing([1, 2], 50) + standing([3], 52) + coming)
     assert_rows(blockages.find_blocked_lanes(reports), [(0, 0, 50, 2, 0, 60, 2)])
-    assert_rows(blockages.warn_of_blockages(reports), [(0, 0, 46, 60, 4, 50), (0, 0, 50, 60, 0, 50)])
+    warned = [(0, 0, 46, 60, 4, 50), (0, 0, 50, 60, 0, 50)]
+    assert_rows(blockages.warn_of_blockages(reports), warned)
 
 
 def test_jam_follows_a_diagonal_chain(spark):
@@ -142,6 +143,7 @@ def test_toll_is_charged_once_on_arrival_and_not_behind_an_accident(spark):
 def test_repair_never_guesses_a_value(spark):
     # Lines corrupted on purpose, made up for the test.
     mendable = ["1;2;3;4;5;6;7", ' 1,"2",3.00,\N{FULLWIDTH DIGIT FOUR},5,6,7 ']
-    lost = ["1,2,3.5,4,5,6,7", "1,2,,4,5,6,7", "1;2;3,5;4;5;6;7", '1,2,"3,4,5,6,7', "1 2,3,4,5,6,7,8"]
+    lost = ["1,2,3.5,4,5,6,7", "1,2,,4,5,6,7", "1;2;3,5;4;5;6;7", '1,2,"3,4,5,6,7']
+    lost += ["1 2,3,4,5,6,7,8", "1,2,3,4,5,6"]
     recovered = recover_reports(frame(spark, [(line,) for line in mendable + lost], "line string"))
     assert_rows(recovered.drop("event_ts"), [(1, 2, 3, 4, 5, 6, 7)] * 2)

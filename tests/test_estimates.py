@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.plans.estimates import sampling, sketches
 from milepost.sources.tables import position_reports
-from tests.support.comparing import assert_rows, run_sql
+from tests.support.comparing import assert_rows
+from tests.support.recordings import read_reports
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -17,17 +18,17 @@ def recording(request):
     return request.getfixturevalue(f"{request.param}_recording")
 
 
+def hourly_reports(recording):
+    reports = read_reports(recording, "time_s", "vid", "xway")
+    return reports.assign(hour_start=reports.time_s // 3600 * 3600)
+
+
 def test_distinct_vehicles_are_within_five_percent(spark, recording):
-    exact = run_sql(
-        """
-        SELECT xway, floor(time_s / 3600)::BIGINT * 3600 AS hour_start,
-          count(*) AS n_exact, count(DISTINCT vid) AS vehicles
-        FROM position_reports
-        WHERE COLUMNS(['time_s', 'vid', 'xway']) IS NOT NULL
-        GROUP BY CUBE (xway, hour_start)
-        """,
-        recording,
-    ).to_pandas()
+    reports = hourly_reports(recording)
+    rolled_up = [[], ["xway"], ["hour_start"], ["xway", "hour_start"]]
+    copies = pd.concat(reports.assign(**dict.fromkeys(names, np.nan)) for names in rolled_up)
+    groups = copies.groupby(["xway", "hour_start"], dropna=False).vid
+    exact = groups.agg(n_exact="size", vehicles="nunique").reset_index()
     estimates = sketches.approx_distinct_vehicles(spark, recording).toPandas()
     both = exact.merge(estimates, "outer", ["xway", "hour_start"], validate="1:1")
     assert (both.n_reports == both.n_exact).all()
@@ -44,15 +45,8 @@ def test_sketches_of_separate_runs_combine(spark, ordinary_recording, tmp_path):
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, recording):
-    values = run_sql(
-        """
-        SELECT xway, sum(speed) / count(*) AS speed
-        FROM position_reports
-        WHERE speed BETWEEN 0 AND 100 AND COLUMNS(['time_s', 'vid', 'xway']) IS NOT NULL
-        GROUP BY xway, vid, floor(time_s / 3600)
-        """,
-        recording,
-    ).to_pandas()
+    sound = hourly_reports(recording).query("0 <= speed <= 100")
+    values = sound.groupby(["xway", "vid", "hour_start"]).speed.mean().reset_index()
     estimates = sketches.approx_vehicle_speed_quantiles(spark, recording).collect()
     assert len(estimates) == 4 * (values.xway.nunique() + 1)
     for xway, pct, n_values, estimate in estimates:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from milepost.models import anomalies, exits, speeders, speeds, styles
 from milepost.models.training import TRAIN_BEFORE
 from milepost.sources.tables import position_reports
-from tests.support.comparing import assert_rows, run_sql
-from tests.support.recordings import Report, reports_frame
+from tests.support.comparing import assert_rows
+from tests.support.recordings import Report, read_reports, reports_frame
+
+FLOWING = "1 <= lane <= 3 and 0 <= speed <= 100"
 
 
 @pytest.fixture(params=["ordinary", "large"])
@@ -30,77 +32,90 @@ def area_under_curve(outcome, score):
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def beside(result, statement, recording, keys):
-    expected = run_sql(statement, recording).to_pandas()
+def beside(result, expected, keys):
+    """Put a result next to the expected cases, of which it must have exactly one row each."""
     both = expected.merge(result.toPandas(), "outer", keys, validate="1:1")
     assert len(both) > 0 and not both.isna().any(axis=None)
     return both
 
 
-def test_speed_forecast_beats_the_mean_and_the_latest_speed(spark, recording):
-    baselines = f"""
-        WITH cells AS (
-          SELECT xway, dir, seg, time_s // 300 * 300 AS window_start, avg(speed) AS speed
-          FROM position_reports
-          WHERE lane BETWEEN 1 AND 3 AND speed BETWEEN 0 AND 100
-            AND COLUMNS(['time_s', 'xway', 'dir', 'seg']) IS NOT NULL
-          GROUP BY ALL
-        )
-        SELECT *, avg(speed) FILTER (window_start < {TRAIN_BEFORE}) OVER () AS usual,
-          coalesce(lag(speed) OVER (PARTITION BY xway, dir, seg ORDER BY window_start), usual)
-            AS latest
-        FROM cells QUALIFY window_start >= {TRAIN_BEFORE}
-    """
-    forecast = speeds.forecast_segment_speeds(spark, recording)
-    both = beside(forecast, baselines, recording, ["xway", "dir", "seg", "window_start"])
+def checked_speed_forecast(spark, recording):
+    reports = read_reports(recording, "time_s", "xway", "dir", "seg").query(FLOWING)
+    keys = ["xway", "dir", "seg", "window_start"]
+    windowed = reports.assign(window_start=reports.time_s // 300 * 300)
+    cells = windowed.groupby(keys).speed.mean().reset_index()
+    training = cells.window_start < TRAIN_BEFORE
+    cells["usual"] = cells.speed[training].mean()
+    cells["latest"] = cells.groupby(keys[:3]).speed.shift().fillna(cells.usual)
+    both = beside(speeds.forecast_segment_speeds(spark, recording), cells[~training], keys)
     np.testing.assert_allclose(both.actual_speed, both.speed)
     assert both.predicted_speed.between(0, 100).all()
-    best_baseline = min(error(both.speed, both.usual), error(both.speed, both.latest))
-    assert error(both.speed, both.predicted_speed) <= best_baseline
+    return both
 
 
-def test_exit_forecast_beats_the_mean_and_the_latest_count(spark, recording):
-    baselines = f"""
-        WITH counts AS (
-          SELECT xway, time_s // 900 * 900 AS window_start, count(*) FILTER (lane = 4) AS n
-          FROM position_reports WHERE time_s IS NOT NULL AND xway IS NOT NULL GROUP BY ALL
-        ), cases AS (
-          SELECT xway, window_start, coalesce(n, 0) AS n
-          FROM (SELECT DISTINCT xway, unnest(range(0, 14400, 900)) AS window_start FROM counts)
-          LEFT JOIN counts USING (xway, window_start)
-        )
-        SELECT *, avg(n) FILTER (window_start < {TRAIN_BEFORE}) OVER (PARTITION BY xway) AS usual,
-          lag(n) OVER (PARTITION BY xway ORDER BY window_start) AS latest
-        FROM cases QUALIFY window_start >= {TRAIN_BEFORE}
-    """
-    forecast = exits.forecast_exit_counts(spark, recording)
-    both = beside(forecast, baselines, recording, ["xway", "window_start"])
+def checked_exit_forecast(spark, recording):
+    reports = read_reports(recording, "time_s", "xway")
+    keys = ["xway", "window_start"]
+    windowed = reports.assign(window_start=reports.time_s // 900 * 900, n=reports.lane == 4)
+    cases = windowed.groupby(keys).n.sum().unstack(fill_value=0).stack().reset_index(name="n")
+    training = cases.window_start < TRAIN_BEFORE
+    cases["usual"] = cases.n.where(training).groupby(cases.xway).transform("mean")
+    cases["latest"] = cases.groupby("xway").n.shift()
+    both = beside(exits.forecast_exit_counts(spark, recording), cases[~training], keys)
     assert (both.actual_exits == both.n).all() and (both.predicted_exits >= 0).all()
-    best_baseline = min(error(both.n, both.usual), error(both.n, both.latest))
-    assert error(both.n, both.predicted_exits) <= best_baseline
+    return both
+
+
+def checked_speeder_prediction(spark, recording):
+    reports = read_reports(recording, "time_s", "vid", "speed", "xway").query("dir == 0")
+    keys = ["xway", "vid", "hour_start"]
+    in_zone = reports.assign(hour_start=reports.time_s // 3600 * 3600).query("45 <= seg <= 60")
+    visits = in_zone.groupby(keys).agg(began=("time_s", "min"), pace=("speed", "mean"))
+    pairs = visits.reset_index().merge(reports.query("35 <= seg <= 44"), on=["xway", "vid"])
+    scored = pairs.query(f"1 <= began - time_s <= 900 and hour_start >= {TRAIN_BEFORE}")
+    cases = scored.groupby([*keys, "pace"]).speed.mean().reset_index(name="approach")
+    both = beside(speeders.predict_zone_speeding(spark, recording), cases, keys)
+    assert (both.sped == (both.pace >= 46)).all() and both.speeding_probability.between(0, 1).all()
+    return both
+
+
+def checked_styles(spark, recording):
+    reports = read_reports(recording, "vid").query(FLOWING)
+    groups = reports.assign(fast=reports.lane == 1).groupby("vid")
+    traits = pd.DataFrame(
+        {"pace": groups.speed.mean(), "spread": groups.speed.std(0), "share": groups.fast.mean()}
+    )
+    described = traits[groups.size() >= 10].reset_index()
+    both = beside(styles.cluster_driving_styles(spark, recording), described, ["vid"])
+    computed = both[["mean_speed", "speed_stddev", "fast_lane_share"]]
+    np.testing.assert_allclose(computed, both[traits.columns], atol=1e-9)
+    return both
+
+
+@pytest.mark.parametrize(
+    "check",
+    [checked_speed_forecast, checked_exit_forecast, checked_speeder_prediction, checked_styles],
+)
+def test_cases_and_outcomes_are_exact_on_awkward_input(spark, awkward_recording, check):
+    check(spark, awkward_recording)
+
+
+def test_speed_forecast_beats_the_mean_and_the_latest_speed(spark, recording):
+    cells = checked_speed_forecast(spark, recording)
+    best_baseline = min(error(cells.speed, cells.usual), error(cells.speed, cells.latest))
+    assert error(cells.speed, cells.predicted_speed) <= best_baseline
+
+
+def test_exit_forecast_beats_the_mean_and_the_latest_count(spark, recording):
+    cases = checked_exit_forecast(spark, recording)
+    best_baseline = min(error(cases.n, cases.usual), error(cases.n, cases.latest))
+    assert error(cases.n, cases.predicted_exits) <= best_baseline
 
 
 def test_speeder_prediction_ranks_as_well_as_the_mean_approach_speed(spark, recording):
-    baseline = f"""
-        WITH reports AS (
-          FROM position_reports
-          WHERE dir = 0 AND COLUMNS(['time_s', 'vid', 'speed', 'xway']) IS NOT NULL
-        ), visits AS (
-          SELECT xway, vid, time_s // 3600 * 3600 AS hour_start, min(time_s) AS began,
-            sum(speed) // count(*) > 45 AS outcome
-          FROM reports WHERE seg BETWEEN 45 AND 60 GROUP BY ALL
-        )
-        SELECT xway, vid, hour_start, outcome, avg(speed) AS approach
-        FROM visits JOIN reports USING (xway, vid)
-        WHERE seg BETWEEN 35 AND 44 AND began - time_s BETWEEN 1 AND 900
-          AND hour_start >= {TRAIN_BEFORE}
-        GROUP BY ALL
-    """
-    predicted = speeders.predict_zone_speeding(spark, recording)
-    both = beside(predicted, baseline, recording, ["xway", "vid", "hour_start"])
-    assert (both.sped == both.outcome).all() and both.speeding_probability.between(0, 1).all()
-    plain = area_under_curve(both.outcome, both.approach)
-    assert area_under_curve(both.outcome, both.speeding_probability) >= plain - 0.02
+    visits = checked_speeder_prediction(spark, recording)
+    plain = area_under_curve(visits.sped, visits.approach)
+    assert area_under_curve(visits.sped, visits.speeding_probability) >= plain - 0.02
 
 
 @pytest.mark.parametrize("forecast", [speeds.forecast_speeds, exits.forecast_exits])
@@ -147,16 +162,7 @@ def assert_styles_are_tight(vehicles):
 
 
 def test_styles_are_tighter_than_quarters_by_speed(spark, recording):
-    traits = """
-        SELECT vid, avg(speed) AS pace, stddev_pop(speed) AS spread, avg((lane = 1)::INT) AS share
-        FROM position_reports
-        WHERE lane BETWEEN 1 AND 3 AND speed BETWEEN 0 AND 100 AND vid IS NOT NULL
-        GROUP BY vid HAVING count(*) >= 10
-    """
-    both = beside(styles.cluster_driving_styles(spark, recording), traits, recording, ["vid"])
-    computed = both[["mean_speed", "speed_stddev", "fast_lane_share"]]
-    np.testing.assert_allclose(computed, both[["pace", "spread", "share"]], atol=1e-9)
-    assert_styles_are_tight(both)
+    assert_styles_are_tight(checked_styles(spark, recording))
 
 
 def test_styles_are_tight_when_only_pace_varies(spark):

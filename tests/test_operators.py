@@ -80,6 +80,16 @@ def test_scan_is_exact_wherever_the_cuts_fall(spark, values):
     assert_rows(scanned.rows(), list(scan_by_hand(rows)))
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_scan_plans_and_runs_with_the_most_pieces_a_cluster_would_use(spark, monkeypatch, keys):
+    monkeypatch.setattr(ordering, "PIECES_PER_TASK", ordering.MAX_PIECES)
+    rows = spark.range(1_000_000).select((F.col("id") < 0).alias("key"), "id")
+    scanned = ordering.in_order(rows, keys, ["id"]).scan(n=ordering.sum_before(F.lit(1)))
+    wrong = F.count_if(F.col("n") != F.col("id"))
+    n_wrong, pieces = scanned.frame.agg(wrong, F.max("_piece")).first()
+    assert n_wrong == 0 and pieces > 16_000
+
+
 def test_no_piece_is_large_when_one_key_and_one_row_each_hold_a_third(spark):
     third = F.col("id") % 3
     rows = spark.range(300_000).select(

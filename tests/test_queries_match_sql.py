@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from milepost.catalog import named_queries, plain_sql
+from milepost.operators import joins
 from tests.support.comparing import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -21,6 +22,27 @@ def test_query_matches_its_sql(spark, request, kind, name):
     assert_same_table(query(spark, recording), run_sql(plain_sql(query), recording))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "blockage_warnings",
+        "blocked_lanes",
+        "lateness_tradeoff",
+        "speed_outliers",
+        "speeding_by_zone",
+        "stream_stopped_vehicles",
+        "stream_zone_compliance",
+        "vehicle_toll_bills",
+    ],
+)
+def test_query_is_the_same_when_nothing_fits_a_broadcast(
+    spark, monkeypatch, awkward_recording, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
+    query = QUERIES[name]
+    assert_same_table(query(spark, awkward_recording), run_sql(plain_sql(query), awkward_recording))
+
+
 @pytest.mark.parametrize("name", ESTIMATED)
 def test_estimate_stays_finite_on_awkward_input(spark, awkward_recording, name):
     result = QUERIES[name](spark, awkward_recording)
