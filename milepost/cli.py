@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,26 +27,45 @@ from milepost.streaming import breakdowns, loading, ramps, stragglers, totals, v
 from milepost.streaming.feed import Feed
 from milepost.streaming.file_jobs import run_on_feed
 
-Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-_TABLE_JOBS = {"export": export_reports, "merge": merge_deliveries, "refresh": apply_deliveries}
+class _TableJob(NamedTuple):
+    """A job that writes a folder, with the integer and settings-table parameters that it takes."""
+
+    run: Callable[..., DataFrame]
+    summary: str
+    integers: tuple[str, ...] = ()
+    tables: tuple[str, ...] = ()
+
+
+_UPKEEP = {
+    "export": _TableJob(export_reports, "write typed reports to hourly text folders"),
+    "merge": _TableJob(merge_deliveries, "merge deliveries into one version of each report"),
+    "refresh": _TableJob(apply_deliveries, "add deliveries to stored hourly vehicle averages"),
+}
 
-# Each live table, with the option that its job needs besides a feed and a folder.
 _LIVE_TABLES = {
-    "loaded": (loading.keep_loading, None),
-    "distinct-reports": (loading.keep_distinct_reports, None),
-    "closed-hours": (stragglers.keep_closed_hours, "wait-seconds"),
-    "late-reports": (stragglers.keep_late_reports, None),
-    "exit-counts": (totals.keep_exit_counts, None),
-    "sliding-speeds": (totals.keep_sliding_speeds, "watched"),
-    "zone-compliance": (totals.keep_zone_compliance, "zones"),
-    "fastest-vehicles": (vehicles.keep_fastest_vehicles, "segment"),
-    "positions": (vehicles.keep_latest_positions, None),
-    "sessions": (vehicles.keep_sessions, None),
-    "breakdowns": (breakdowns.keep_breakdown_alerts, None),
-    "ramp-matches": (ramps.keep_ramp_matches, None),
+    "loaded": _TableJob(loading.keep_loading, "text files as typed reports, quarantine and ledger"),
+    "distinct-reports": _TableJob(loading.keep_distinct_reports, "reports without their copies"),
+    "late-reports": _TableJob(stragglers.keep_late_reports, "what the speeding stream drops"),
+    "exit-counts": _TableJob(totals.keep_exit_counts, "hourly exit counts, revised at any time"),
+    "positions": _TableJob(vehicles.keep_latest_positions, "each vehicle's last known position"),
+    "sessions": _TableJob(vehicles.keep_sessions, "each vehicle's unbroken stays"),
+    "breakdowns": _TableJob(breakdowns.keep_breakdown_alerts, "one alert per stopped vehicle"),
+    "ramp-matches": _TableJob(ramps.keep_ramp_matches, "entries with the exits that follow them"),
+    "closed-hours": _TableJob(
+        stragglers.keep_closed_hours, "final hourly exit counts", integers=("wait_seconds",)
+    ),
+    "fastest-vehicles": _TableJob(
+        vehicles.keep_fastest_vehicles, "each hour's leader on a segment", integers=("segment",)
+    ),
+    "sliding-speeds": _TableJob(
+        totals.keep_sliding_speeds, "five-minute speeds on watched segments", tables=("watched",)
+    ),
+    "zone-compliance": _TableJob(
+        totals.keep_zone_compliance, "hourly readings over each zone's limit", tables=("zones",)
+    ),
 }
-_SETTINGS_TABLES = ("watched", "zones")
+
 _PATH_OPTIONS = ("input", "output", "quarantine", "checkpoint")
 
 
@@ -69,105 +89,110 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_file_jobs(commands, streaming=False)
-    _add_file_jobs(_group(commands, "stream", "Run a file job on arriving files."), streaming=True)
-    _add_table_jobs(commands)
-    _add_live_tables(_group(commands, "keep", "Bring a live table up to date with a feed."))
-    _add_queries(_group(commands, "query", "Answer a named query from a recording."))
-    return parser
+class _Commands:
+    """The subcommands of a parser."""
 
+    def __init__(self, parser: ArgumentParser) -> None:
+        self._choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def _group(commands, name: str, summary: str):
-    return commands.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
-
+    def add(self, name: str, summary: str, **defaults: object) -> ArgumentParser:
+        parser = self._choices.add_parser(name, help=summary, description=summary)
+        parser.set_defaults(**defaults)
+        return parser
 
-def _command(commands, name: str, documented: object, handler: Handler) -> argparse.ArgumentParser:
-    description = inspect.getdoc(documented)
-    parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    parser.set_defaults(handler=handler, function=documented)
+    def group(self, name: str, summary: str) -> _Commands:
+        return _Commands(self.add(name, summary))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="milepost", description=__doc__)
+    commands = _Commands(parser)
+    _add_file_jobs(commands, _run_file_job)
+    _add_upkeep(commands)
+    streams = commands.group("stream", "run a file job on arriving files")
+    for stream in _add_file_jobs(streams, _stream_file_job):
+        _add_checkpoint(stream)
+        stream.add_argument("--end-of-input", action="store_true", help="close all windows")
+    _add_live_tables(commands.group("keep", "bring a live table up to date with a feed"))
+    _add_queries(commands.group("query", "answer a named query from a recording"))
     return parser
 
 
-def _add_file_jobs(commands, *, streaming: bool) -> None:
-    def add(name: str, job: Callable, define: Callable[..., WindowJob]) -> argparse.ArgumentParser:
-        handler = _stream_file_job if streaming else _run_file_job
-        parser = _command(commands, name, inspect.getmodule(job), handler)
-        parser.set_defaults(define=define)
+def _add_file_jobs(commands: _Commands, handler: Callable) -> list[ArgumentParser]:
+    exits = commands.add("exits", "count exit-lane reports per hour", define=_define_exit_job)
+    speeding = commands.add("speeding", "list speeders per window", define=_define_speeding_job)
+    segment = commands.add("segment", "average speeds on one segment", define=_define_segment_job)
+    for parser in (exits, speeding, segment):
+        parser.set_defaults(handler=handler)
         _add_text_input(parser)
-        if streaming:
-            _add_checkpoint(parser)
-            parser.add_argument("--end-of-input", action="store_true", help="close all windows")
-        return parser
 
-    exits = add("exits", exit_job, lambda given: exit_job(given.output))
     exits.add_argument("--output", help="CSV folder for the counts")
 
-    speeding = add("speeding", speeding_job, _define_speeding_job)
     speeding.add_argument("--output", help="CSV folder for the lists of speeders")
     speeding.add_argument("--speed-limit", type=integer, required=True)
     speeding.add_argument("--window-seconds", type=positive_integer, required=True)
     speeding.add_argument("--start-segment", type=integer, required=True)
     speeding.add_argument("--end-segment", type=integer, required=True)
 
-    segment = add("segment", segment_job, _define_segment_job)
     segment.add_argument("--averages", help="CSV folder for every vehicle's hourly average")
     segment.add_argument("--fastest", help="CSV folder for each hour's fastest vehicle")
     segment.add_argument("--segment", type=integer, required=True)
+    return [exits, speeding, segment]
 
 
-def _add_table_jobs(commands) -> None:
-    load = _command(commands, "load", load_reports, _load)
+def _add_upkeep(commands: _Commands) -> None:
+    load = commands.add("load", "decode text files into a typed table", handler=_load)
     _add_text_input(load)
     load.add_argument("--output", required=True, help="folder of the typed table")
-    for name, job in _TABLE_JOBS.items():
-        parser = _command(commands, name, job, _run_table_job)
+    for name, job in _UPKEEP.items():
+        parser = commands.add(name, job.summary, handler=_run_upkeep, job=job)
         parser.add_argument("--input", required=True, help="Parquet files of typed reports")
         parser.add_argument("--output", required=True, help="folder to write or bring up to date")
 
 
-def _add_live_tables(commands) -> None:
-    for name, (job, option) in _LIVE_TABLES.items():
-        parser = _command(commands, name, job, _keep_live_table)
+def _add_live_tables(commands: _Commands) -> None:
+    for name, job in _LIVE_TABLES.items():
+        parser = commands.add(name, job.summary, handler=_keep_live_table, job=job)
         parser.add_argument("--input", required=True, help="folder that files arrive in")
         parser.add_argument("--output", required=True, help="folder of the table")
         parser.add_argument("--max-bytes-per-batch", type=int, help="take a backlog in portions")
         _add_checkpoint(parser)
-        parser.set_defaults(number=None, settings=None)
-        if option in _SETTINGS_TABLES:
-            parser.add_argument(f"--{option}", dest="settings", required=True, help="Parquet table")
-        elif option is not None:
-            parser.add_argument(f"--{option}", dest="number", type=integer, required=True)
+        for parameter in job.integers:
+            parser.add_argument(f"--{parameter.replace('_', '-')}", type=integer, required=True)
+        for parameter in job.tables:
+            parser.add_argument(f"--{parameter}", required=True, help="Parquet table of settings")
 
 
-def _add_queries(commands) -> None:
-    for name, function in named_queries().items():
-        parser = _command(commands, name, function, _answer_query)
+def _add_queries(commands: _Commands) -> None:
+    for name, query in named_queries().items():
+        parser = commands.add(name, inspect.getdoc(query), handler=_answer_query, query=query)
         parser.add_argument("--input", required=True, help="folder with the recording's tables")
         parser.add_argument("--output", help="Parquet folder to replace with the answer")
 
 
-def _add_text_input(parser: argparse.ArgumentParser) -> None:
+def _add_text_input(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="text files of reports")
     parser.add_argument("--quarantine", help="folder for bad lines; without it they fail the job")
 
 
-def _add_checkpoint(parser: argparse.ArgumentParser) -> None:
+def _add_checkpoint(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder in which progress is kept")
 
 
-def _define_speeding_job(given: argparse.Namespace) -> WindowJob:
+def _define_exit_job(given: Namespace) -> WindowJob:
+    return exit_job(given.output)
+
+
+def _define_speeding_job(given: Namespace) -> WindowJob:
     settings = (given.speed_limit, given.window_seconds, given.start_segment, given.end_segment)
     return speeding_job(SpeedCheck(*settings), given.output)
 
 
-def _define_segment_job(given: argparse.Namespace) -> WindowJob:
+def _define_segment_job(given: Namespace) -> WindowJob:
     return segment_job(given.segment, given.averages, given.fastest)
 
 
-def _run_file_job(spark: SparkSession, given: argparse.Namespace) -> None:
+def _run_file_job(spark: SparkSession, given: Namespace) -> None:
     job = given.define(given)
     results = run_on_files(spark, job, given.input, given.quarantine)
     if not any(job.paths):
@@ -175,27 +200,28 @@ def _run_file_job(spark: SparkSession, given: argparse.Namespace) -> None:
             _preview(result)
 
 
-def _stream_file_job(spark: SparkSession, given: argparse.Namespace) -> None:
+def _stream_file_job(spark: SparkSession, given: Namespace) -> None:
     feed = Feed(given.input, given.checkpoint)
     run_on_feed(spark, given.define(given), feed, given.quarantine, given.end_of_input)
 
 
-def _load(spark: SparkSession, given: argparse.Namespace) -> None:
+def _load(spark: SparkSession, given: Namespace) -> None:
     load_reports(read_lines(spark.read, given.input), given.output, quarantine=given.quarantine)
 
 
-def _run_table_job(spark: SparkSession, given: argparse.Namespace) -> None:
-    given.function(spark.read.schema(POSITION_REPORTS).parquet(given.input), given.output)
+def _run_upkeep(spark: SparkSession, given: Namespace) -> None:
+    given.job.run(spark.read.schema(POSITION_REPORTS).parquet(given.input), given.output)
 
 
-def _keep_live_table(spark: SparkSession, given: argparse.Namespace) -> None:
+def _keep_live_table(spark: SparkSession, given: Namespace) -> None:
     feed = Feed(given.input, given.checkpoint, given.max_bytes_per_batch)
-    option = spark.read.parquet(given.settings) if given.settings else given.number
-    given.function(spark, feed, given.output, *([] if option is None else [option]))
+    integers = {name: getattr(given, name) for name in given.job.integers}
+    tables = {name: spark.read.parquet(getattr(given, name)) for name in given.job.tables}
+    given.job.run(spark, feed, given.output, **integers, **tables)
 
 
-def _answer_query(spark: SparkSession, given: argparse.Namespace) -> None:
-    answer = given.function(spark, given.input)
+def _answer_query(spark: SparkSession, given: Namespace) -> None:
+    answer = given.query(spark, given.input)
     if given.output is None:
         _preview(answer)
     else:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.times import HOUR, hour_start
+
 
 def number_runs(periods: DataFrame, keys: Sequence[str], max_gap: int = 0) -> DataFrame:
     """Add ``run``, which is equal for periods of a key that gaps of at most ``max_gap`` link.
@@ -28,3 +30,14 @@ def merge_runs(
     span = (F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
     runs = number_runs(periods, keys, max_gap).groupBy(*keys, "run")
     return runs.agg(*span, *aggregates).drop("run")
+
+
+def hours_spanned(margin: int = 0) -> Column:
+    """Array of the starts of the hours that a period covers, once widened by ``margin`` seconds."""
+    first, last = hour_start(F.col("start_time") - margin), hour_start(F.col("end_time") + margin)
+    return F.sequence(first, last, F.lit(HOUR))
+
+
+def within_reach_of(hours: Sequence[int], max_gap: int) -> Column:
+    """A report from one of the hours could fall in the period, or close enough to extend it."""
+    return F.arrays_overlap(hours_spanned(max_gap), F.lit(list(hours)))

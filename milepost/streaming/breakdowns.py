@@ -11,9 +11,10 @@ from milepost.functions.predicates import present
 from milepost.functions.times import HOUR, hour_start
 from milepost.jobs.resends import READING, REPORT_IDENTITY
 from milepost.operators.joins import narrow_to
+from milepost.operators.runs import hours_spanned, within_reach_of
 from milepost.operators.tracks import VEHICLE
 from milepost.road import MAX_SILENCE_SECONDS
-from milepost.sources.stored import AppendTable, RevisableTable, StoredTable
+from milepost.sources.stored import AppendTable, RevisableTable
 from milepost.streaming.feed import Feed, run_available
 from milepost.streaming.recorded import replay_with_restart
 
@@ -60,7 +61,7 @@ def keep_breakdown_alerts(spark: SparkSession, feed: Feed, table_path: str) -> D
     """Keep a table with one alert per stop, and return it.
 
     A late report can begin, lengthen, split or cancel a stop, so the reports are kept by hour
-    beside the checkpoint. Each batch revises the alerts from its earliest report onward.
+    beside the checkpoint. Each batch revises the alerts around the hours that it touches.
     """
     complete = feed.reports(spark).where(present(*REPORT_COLUMNS))
     reports = complete.select("report_id", *REPORT_COLUMNS, hour_start())
@@ -68,35 +69,32 @@ def keep_breakdown_alerts(spark: SparkSession, feed: Feed, table_path: str) -> D
     alerts = RevisableTable(spark, table_path, _ALERTS, "end_hour")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("time_s")).first()[0]
-        if earliest is not None:
+        hours = history.partitions_of(batch)
+        if hours:
             history.append(batch, batch_id)
-            _revise_alerts(alerts, history, ending_from=earliest - MAX_SILENCE_SECONDS)
+            _revise_alerts(alerts, history, hours)
 
     run_available(reports, take_batch, f"{feed.checkpoint}/query")
     return alerts.read().drop("end_hour")
 
 
-def _revise_alerts(alerts: RevisableTable, history: AppendTable, ending_from: int) -> None:
-    """Work out anew all stops that end at or after a time."""
-    alerts.recover()
-    affected = F.col("end_time") >= ending_from
-    hours = _hours_from(history, ending_from)
-
-    # Such a stop began with a stored alert, or with a run too short to have raised one.
-    short_run_start = F.lit(ending_from - REPORTS_TO_ALERT * MAX_SILENCE_SECONDS)
-    stored = alerts.read(hours).where(affected)
-    since = stored.agg(F.least(F.min("start_time"), short_run_start)).first()[0]
+def _revise_alerts(alerts: RevisableTable, history: AppendTable, hours: list[int]) -> None:
+    """Work out anew every stop that a report from one of the hours could have changed.
 
-    recent = history.read(_hours_from(history, since)).where(F.col("time_s") >= since)
-    ever_standing = recent.where(F.col("speed") == 0).select(*VEHICLE).distinct()
-    stops = find_stops(narrow_to(recent, ever_standing)).where(affected)
+    Such a stop may stretch beyond those hours: as far as a stored alert does, or by a run too
+    short to have raised one, which ends within a neighbouring hour.
+    """
+    alerts.recover()
+    affected = within_reach_of(hours, MAX_SILENCE_SECONDS)
+    spanned = alerts.read().where(affected).select(F.explode(hours_spanned()).alias("hour_start"))
+    neighbouring = [hour + step for hour in hours for step in (-HOUR, 0, HOUR)]
+    needed = {*neighbouring, *history.partitions_of(spanned)}
+
+    reports = history.read(needed)
+    ever_standing = reports.where(F.col("speed") == 0).select(*VEHICLE).distinct()
+    stops = find_stops(narrow_to(reports, ever_standing)).where(affected)
     filed = stops.withColumn("end_hour", hour_start("end_time"))
-    alerts.revise(hours, lambda kept: kept.where(~affected).unionByName(filed))
-
-
-def _hours_from(table: StoredTable, time: int) -> list[int]:
-    return [hour for hour in table.partitions() if hour + HOUR > time]
+    alerts.revise(needed, lambda stored: stored.where(~affected).unionByName(filed))
 
 
 @query

@@ -13,7 +13,7 @@ from milepost.catalog import query
 from milepost.functions.numbers import hash_bucket, mean_of_totals
 from milepost.functions.predicates import has_vehicle_speed, in_exit_lane, on_segment, present
 from milepost.functions.times import HOUR, hour_start
-from milepost.operators.runs import merge_runs
+from milepost.operators.runs import merge_runs, within_reach_of
 from milepost.operators.tracks import TRACK_ORDER, VEHICLE
 from milepost.operators.windows import fastest_vehicles, per_window
 from milepost.road import MAX_SILENCE_SECONDS, MONITORED_SEGMENT, require_integer
@@ -81,8 +81,8 @@ def keep_sessions(
     """Keep each vehicle's unbroken stays on an expressway, and return the table.
 
     Reports at most ``max_gap`` apart share a stay, and a late report can join two stays into one.
-    Stays are filed under the hour in which they end. Those that ended too early for any report of
-    a batch to reach are not read.
+    Stays are filed under the hour in which they end. A batch rewrites its own hours, and those
+    that hold a stay within reach of them.
     """
     require_integer("max_gap", max_gap, minimum=0)
     table = RevisableTable(spark, table_path, _SESSIONS, "end_hour")
@@ -91,10 +91,11 @@ def keep_sessions(
         hours = table.partitions_of(batch.select(hour_start().alias("end_hour")))
         if not hours or table.has_applied(f"batch-{batch_id}"):
             return
-        within_reach = [hour for hour in table.partitions() if hour + HOUR + max_gap > hours[0]]
+        not_earlier = [hour for hour in table.partitions() if hour + HOUR + max_gap > hours[0]]
+        reachable = table.read(not_earlier).where(within_reach_of(hours, max_gap))
         arrived = _short_stays(batch, max_gap)
         table.revise(
-            [*hours, *within_reach],
+            [*hours, *table.partitions_of(reachable)],
             lambda stored: _join_stays(stored.drop("end_hour").unionByName(arrived), max_gap),
             inputs=[f"batch-{batch_id}"],
         )

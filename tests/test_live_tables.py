@@ -135,6 +135,22 @@ def test_alert_is_raised_lengthened_cut_and_withdrawn(arrive):
     assert_rows(run(3120, speed=5), [])
 
 
+def test_stop_that_lasts_for_hours_is_split_by_a_report_from_its_middle(arrive):
+    run = partial(arrive, breakdowns.keep_breakdown_alerts)
+    run(*(Report(time_s=time, speed=0) for time in range(0, 36_000, 120)))
+    alerts = run(Report(time_s=18_010)).select("start_time", "end_time", "n_reports")
+    assert_rows(alerts, [(0, 18_000, 151), (18_120, 35_880, 149)])
+
+
+def test_very_late_report_finds_its_long_stay_and_leaves_later_hours_alone(arrive, tmp_path):
+    run = partial(arrive, vehicles.keep_sessions)
+    run(*(Report(time_s=time) for time in [*range(0, 12_000, 120), 36_000]))
+    later_files = sorted((tmp_path / "table" / "end_hour=36000").iterdir())
+    stays = run(Report(time_s=-120)).select("start_time", "end_time", "n_reports")
+    assert_rows(stays, [(-120, 11_880, 101), (36_000, 36_000, 1)])
+    assert sorted((tmp_path / "table" / "end_hour=36000").iterdir()) == later_files
+
+
 def test_exit_may_come_first_and_an_earlier_one_takes_over(arrive):
     def run(*reports):
         return arrive(ramps.keep_ramp_matches, *reports).select("entry_time", "exit_time")
