@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import hash_bucket
+from milepost.sources.scratch import materialize
 
 # The most values (rows times numeric columns) to broadcast: 32 MB of data.
 MAX_BROADCAST_VALUES = 4_000_000
 
-# The number of tasks over which a salted join spreads each key.
+# The number of tasks over which the series of a grid are spread.
 SALTS = 32
 
 # Ranges are matched by blocks of 2**0, 2**8, 2**16 or 2**24 neighbouring values.
@@ -25,25 +26,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of rows, whose keys may be skewed, with a table that has few rows per key.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, whose keys may be skewed, with a numeric table that has few rows per key.
 
-    The table is broadcast if it is small. Otherwise each key's rows are salted over many tasks.
+    The table is counted, so materialize it if it is costly to compute. A small one is broadcast.
+    Otherwise both sides are shuffled once, and adaptive execution splits the crowded partitions of
+    the rows, which copies only the part of the table that those need.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys))
-    salted = rows.withColumn("_salt", hash_bucket(SALTS, *rows.columns))
-    return salted.join(table.withColumn("_salt", _every_salt()), [*keys, "_salt"]).drop("_salt")
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
 
 
 def narrow_to(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Drop rows that match no candidate on its columns, if that can be done without a shuffle.
-
-    This only saves work for what follows. With too many candidates, all rows are returned.
-    """
-    if not fits_broadcast(candidates):
-        return rows
-    return rows.join(F.broadcast(candidates), candidates.columns, "left_semi")
+    """Keep the rows that match a candidate on its columns. The candidates are computed once."""
+    return look_up(rows, materialize(candidates, "candidates"), candidates.columns, "left_semi")
 
 
 def join_ranges(rows: DataFrame, ranges: DataFrame, point: str, low: str, high: str) -> DataFrame:

@@ -67,8 +67,9 @@ def find_speed_outliers(
         F.max("avg_speed").alias("fastest"),
     )
     has_outlier = (F.col("n_peers") >= MIN_PEERS) & (stands_out("slowest") | stands_out("fastest"))
+    suspect = materialize(totals.where(has_outlier).drop("slowest", "fastest"), "cell-totals")
     return (
-        look_up(vehicles, totals.where(has_outlier).drop("slowest", "fastest"), cell)
+        look_up(vehicles, suspect, cell)
         .where(stands_out("avg_speed"))
         .select(*vehicles.columns, "n_peers", peer_speed("avg_speed").alias("peer_speed"))
     )

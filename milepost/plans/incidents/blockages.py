@@ -39,7 +39,7 @@ def find_blocked_lanes(reports: DataFrame) -> DataFrame:
         F.max("end_time").over(whole_run).alias("end_time"),
     )
     return (
-        look_up(standing, runs, _PLACE_MINUTE)
+        look_up(standing, materialize(runs, "runs"), _PLACE_MINUTE)
         .groupBy(*_PLACE, "start_time", "end_time")
         .agg(F.count_distinct("vid").alias("n_vehicles"))
     )
@@ -70,7 +70,7 @@ def warn_of_blockages(reports: DataFrame, reach: int = WARNING_SEGMENTS) -> Data
     moving = _on_carriageway(reports).where(F.col("speed") > 0)
     place = [*ROAD_SEGMENT, "minute_start"]
     return (
-        look_up(moving.select(*place, "vid", "report_id"), approaches, place)
+        look_up(moving.select(*place, "vid"), approaches, place)
         .groupBy("xway", "dir", "vid", "minute_start")
         .agg(*_nearest_blockage())
     )
