@@ -1,0 +1,89 @@
+"""Connected components of a graph of any size, shape and skew.
+
+Two steps alternate until every node points straight at the smallest node that it can reach: links
+are contracted within buckets of bounded size, and then lifted from each node to its parent. This is
+the small-star and large-star scheme of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014), with a whole bucket contracted at once in place of a single star.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milepost.functions.numbers import hash_bucket
+from milepost.sources.scratch import materialize
+
+LINKS = "node bigint, other bigint"
+LINKS_PER_TASK = 250_000
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Reduce links (``node``, ``other``) to one from each node to the smallest that it reaches.
+
+    The smallest node of a component gets no row. Direction, repeats and loops do not matter.
+    """
+    links = materialize(links.select("node", "other").mapInArrow(_contract_each, LINKS), "links")
+    while True:
+        buckets = max(1, ceil(links.count() / links_per_task))
+        dealt = links.withColumn("bucket", hash_bucket(buckets, "node")).groupBy("bucket")
+        links = materialize(dealt.applyInArrow(_contract, LINKS), "links")
+        if buckets == 1 or _are_stars(links):
+            return links
+        parents = links.groupBy(F.col("node").alias("child")).agg(F.min("other").alias("parent"))
+        lifted = links.join(materialize(parents, "parents"), F.expr("other = child"), "left")
+        links = materialize(
+            lifted.select("node", F.coalesce("parent", "other").alias("other")), "links"
+        )
+
+
+def with_component(rows: DataFrame, key: str, components: DataFrame, name: str) -> DataFrame:
+    """Add the component of each row's key as ``name``. A key without links is its own."""
+    known = components.select(F.col("node").alias(key), F.col("other").alias(name))
+    return rows.join(known, key, "left").withColumn(name, F.coalesce(name, key))
+
+
+def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """At most one link per node, connecting all that the pairs of positions in ``nodes`` do."""
+    return links_to_roots(nodes, join_roots(np.arange(len(nodes)), left, right))
+
+
+def links_to_roots(nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
+    """A link from every node to the node at the position of its root, unless that is itself."""
+    moved = nodes != nodes[roots]
+    return pa.table({"node": nodes[moved], "other": nodes[roots[moved]]})
+
+
+def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least position that each position reaches, once some pairs are joined as well."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    ends = np.concatenate([links["node"].to_numpy(), links["other"].to_numpy()])
+    nodes, positions = np.unique(ends, return_inverse=True)
+    return spanning_links(nodes, *np.split(positions, 2))
+
+
+def _contract_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave a node one link per batch, so that a hub does not crowd its bucket."""
+    for batch in batches:
+        yield from _contract(pa.table(batch)).to_batches()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Tell whether no node has two parents, and no parent has a parent."""
+    claims = links.union(links.select("other", "other"))
+    nodes = claims.groupBy("node").agg((F.min("other") < F.max("other")).alias("torn"))
+    return nodes.where("torn").isEmpty()
