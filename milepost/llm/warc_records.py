@@ -1,0 +1,68 @@
+"""The bytes of WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
+
+from __future__ import annotations
+
+import zlib
+from base64 import b32encode
+from collections.abc import Iterator, Mapping
+from hashlib import sha1
+from typing import BinaryIO, NamedTuple
+
+_GZIP = 16 + zlib.MAX_WBITS
+_BLANK_LINE = b"\r\n\r\n"
+_READ_BYTES = 16 << 10
+
+
+class DamagedArchiveError(ValueError):
+    """An archive does not hold what its headers or its manifest say."""
+
+
+class Record(NamedTuple):
+    """A record as read, with the place of its gzip member in the file."""
+
+    offset: int
+    length: int
+    headers: dict[str, str]
+    block: bytes
+
+    @property
+    def payload(self) -> bytes:
+        """What follows the HTTP headers."""
+        return self.block.partition(_BLANK_LINE)[2]
+
+
+def digest_of(content: bytes) -> str:
+    """The SHA-1 of some bytes as headers give it: in base 32, after the name of the algorithm."""
+    return f"sha1:{b32encode(sha1(content).digest()).decode()}"
+
+
+def compress_record(headers: Mapping[str, str], block: bytes) -> bytes:
+    """One record, with its length and block digest added. Equal input gives equal bytes."""
+    headers = {**headers, "WARC-Block-Digest": digest_of(block), "Content-Length": len(block)}
+    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items())])
+    member = zlib.compressobj(wbits=_GZIP)
+    return member.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE) + member.flush()
+
+
+def read_records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of a file, one in memory at a time, with lengths and block digests checked."""
+    offset, unread = 0, b""
+    while unread := unread or stream.read(_READ_BYTES):
+        member, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not (unread := unread or stream.read(_READ_BYTES)):
+                raise DamagedArchiveError(f"the record at byte {offset} is cut off")
+            parts.append(member.decompress(unread))
+            length += len(unread) - len(member.unused_data)
+            unread = member.unused_data
+        yield Record(offset, length, *_parse(b"".join(parts), offset))
+        offset += length
+
+
+def _parse(record: bytes, offset: int) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    block = rest[: int(headers["Content-Length"])]
+    if rest[len(block) :] != _BLANK_LINE or headers["WARC-Block-Digest"] != digest_of(block):
+        raise DamagedArchiveError(f"the record at byte {offset} does not match its headers")
+    return headers, block
