@@ -47,7 +47,8 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, point: str, low: str, high:
     """Pair each row, of a batch or a stream, with every range that has ``low <= point <= high``.
 
     The three are 32-bit integers. Each range is listed under the few blocks of values that it
-    overlaps, wider ranges under wider blocks, which turns the match into a hash join.
+    overlaps, wider ranges under wider blocks, which turns the match into a hash join. The span of
+    all ranges together becomes a filter for the scan.
     """
     width = F.col(high).cast("bigint") - F.col(low)
     finest = F.coalesce(*(F.when(width < _MAX_BLOCKS_PER_RANGE << b, b) for b in _BLOCK_BITS))
@@ -56,11 +57,15 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, point: str, low: str, high:
         .withColumn("_bits", finest)
         .withColumn("_block", F.explode(F.sequence(_block_of(low), _block_of(high))))
     )
-    sizes_in_use = [row[0] for row in blocks.select("_bits").distinct().collect()] or [0]
+    extent = F.collect_set("_bits"), F.min(low), F.max(high), F.count("*")
+    sizes_in_use, lowest, highest, n_blocks = blocks.agg(*extent).first()
+    if n_blocks * len(blocks.columns) <= MAX_BROADCAST_VALUES:
+        blocks = F.broadcast(blocks)
     return (
-        rows.withColumn("_bits", F.explode(F.lit(sizes_in_use)))
+        rows.where(F.col(point).between(F.lit(lowest), F.lit(highest)))
+        .withColumn("_bits", F.explode(F.lit(sizes_in_use or [0])))
         .withColumn("_block", _block_of(point))
-        .transform(look_up, blocks, ["_bits", "_block"])
+        .join(blocks, ["_bits", "_block"])
         .where(F.col(point).between(F.col(low), F.col(high)))
         .drop("_bits", "_block")
     )

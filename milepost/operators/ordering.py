@@ -1,10 +1,11 @@
 """Looking at earlier and later rows of a key, without giving a crowded key to a single task.
 
 A plain window function sorts all rows of a key in one task, which fails when a default vehicle id
-holds a large share of the feed. Here a sample finds the crowded keys and cuts each into pieces of
-about equal size. Windows run within pieces. What a row needs from beyond its piece comes from a
-summary with one row per piece, which is broadcast. Results are exact wherever the cuts fall, and
-the rows are shuffled once, as they would be for the plain window.
+holds a large share of the feed. Here a sample finds the crowded keys. All other keys go through the
+plain window, with one shuffle and one sort. The rows of crowded keys are stored once and cut into
+pieces of about equal size, and windows run within pieces. What a row needs from beyond its piece
+comes from a summary with one row per piece, which is broadcast. Results are exact wherever the cuts
+fall.
 
 The cuts are fixed before the work starts, so a retried task puts each row in the same piece.
 """
@@ -91,9 +92,10 @@ def sum_before(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in order within each key. Made by :func:`in_order`."""
+    """Rows in order within each key, with the crowded keys apart. Made by :func:`in_order`."""
 
-    frame: DataFrame
+    ordinary: DataFrame
+    crowded: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_copies: bool = True
@@ -101,24 +103,36 @@ class OrderedRows:
     @property
     def is_cut(self) -> bool:
         """Whether any key was crowded enough to be cut into pieces."""
-        return "_piece" in self.frame.columns
+        return self.crowded is not None
+
+    @property
+    def frame(self) -> DataFrame:
+        """All rows. If any key is cut they have a ``_piece``, which is null for the other keys."""
+        if not self.is_cut:
+            return self.ordinary
+        return self.ordinary.unionByName(self.crowded, allowMissingColumns=True)
 
     def scan(self, **folds: Fold) -> OrderedRows:
         """Add one column per fold. A further scan can use them, and reuses the shuffle."""
         if self.has_copies and any(fold.counts_rows for fold in folds.values()):
             return self.scan().scan(**folds)
-        piece = (*self.keys, "_piece") if self.is_cut else self.keys
-        added = {name: _gather(fold, fold.value, piece, self.order) for name, fold in folds.items()}
-        is_copy = self._repeats_previous_row(piece) if self.has_copies else F.lit(False)
-        marked = self.frame.withColumns({**added, "_is_copy": is_copy})
-        scanned = marked.where(~F.col("_is_copy")).drop("_is_copy")
-        if self.is_cut and folds:
-            scanned = self._add_other_pieces(scanned, folds)
-        return replace(self, frame=scanned, has_copies=False)
+        ordinary, crowded = self._scan_within(self.ordinary, self.keys, folds), self.crowded
+        if self.is_cut:
+            crowded = self._scan_within(crowded, (*self.keys, "_piece"), folds)
+            crowded = self._add_other_pieces(crowded, folds) if folds else crowded
+        return replace(self, ordinary=ordinary, crowded=crowded, has_copies=False)
 
     def rows(self) -> DataFrame:
         """The scanned rows."""
-        return self.frame.drop("_crowded", "_piece")
+        return self.frame.drop("_piece")
+
+    def _scan_within(
+        self, rows: DataFrame, group: Sequence[str], folds: dict[str, Fold]
+    ) -> DataFrame:
+        added = {name: _gather(fold, fold.value, group, self.order) for name, fold in folds.items()}
+        is_copy = self._repeats_previous_row(group) if self.has_copies else F.lit(False)
+        marked = rows.withColumns({**added, "_is_copy": is_copy})
+        return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
     def _repeats_previous_row(self, piece: Sequence[str]) -> Column:
         window = Window.partitionBy(*piece).orderBy(*self.order)
@@ -159,13 +173,30 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     keys, order = tuple(reversed(keys)), tuple(order)
     cuts = _find_cuts(rows, keys, order)
     if cuts is None:
-        return OrderedRows(rows, keys, order)
-    pieces, keys = _assign_pieces(rows, keys, order, cuts), (*keys, "_crowded")
+        return OrderedRows(rows, None, keys, order)
+    table = rows.sparkSession.createDataFrame(cuts)
+    if keys:
+        ordinary = rows.join(F.broadcast(table), list(keys), "left_anti").select(*rows.columns)
+        crowded = rows.join(F.broadcast(table), list(keys))
+    else:
+        ordinary, crowded = rows.limit(0), rows.withColumn("_cuts", table.scalar())
+    piece = cuts_passed("_cuts", order, most_cuts=max(map(len, cuts["_cuts"])))
+    pieces = crowded.withColumn("_piece", piece).drop("_cuts")
     if any(a == b for places in cuts["_cuts"].to_pylist() for a, b in pairwise(places)):
         # Copies of one row fill a piece. No cut can part them, so they are merged on the map side.
-        crowded = pieces.where("_crowded").dropDuplicates([*keys, "_piece", *order])
-        pieces = pieces.where("NOT _crowded").unionByName(crowded)
-    return OrderedRows(pieces, keys, order)
+        pieces = pieces.dropDuplicates([*keys, "_piece", *order])
+    return OrderedRows(ordinary, materialize(pieces, "crowded"), keys, order)
+
+
+def cuts_passed(cuts: str, order: Sequence[str], most_cuts: int) -> Column:
+    """How many places in a sorted array lie at or before a row's own, by binary search."""
+
+    def advance(piece: Column, stride: Column) -> Column:
+        reached = F.get(cuts, piece + stride - 1) <= F.struct(*order)
+        return F.when(reached, piece + stride).otherwise(piece)
+
+    strides = F.lit([2**bit for bit in reversed(range(most_cuts.bit_length()))])
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _earlier(rows: WindowSpec) -> WindowSpec:
@@ -194,25 +225,3 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa
         .toArrow()
     )
     return cuts if cuts.num_rows else None
-
-
-def _assign_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
-) -> DataFrame:
-    """Number each row's piece by a binary search in its key's cuts, one projection per step."""
-    table = rows.sparkSession.createDataFrame(cuts)
-    if keys:
-        located = rows.join(F.broadcast(table), list(keys), "left")
-    else:
-        located = rows.withColumn("_cuts", table.scalar())
-
-    located = located.withColumns({"_place": F.struct(*order), "_piece": F.lit(0)})
-    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        further = F.col("_piece") + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.col("_place")
-        located = located.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
-    # Catalyst expands a join key through all projections below it, which here would triple its size
-    # with every step. It does not look through a generator.
-    piece = F.explode(F.array("_piece")).alias("_piece")
-    marked = located.withColumn("_crowded", F.col("_cuts").isNotNull())
-    return marked.select(*rows.columns, "_crowded", piece)

@@ -28,8 +28,24 @@ def spark(tmp_path_factory):
     return start_session(settings)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of recordings")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

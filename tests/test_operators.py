@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from milepost.operators import joins, ordering, regions
+from milepost.operators import components, joins, ordering, regions
 from milepost.operators import settings as configured
 from tests.support.comparing import assert_rows
 from tests.support.recordings import frame
@@ -116,9 +116,9 @@ def test_look_up_keeps_repeated_rows_and_all_matches(spark):
 
 
 @pytest.mark.usefixtures("either_way")
-def test_narrowing_never_loses_a_candidate(spark):
+def test_narrowing_keeps_exactly_the_candidates(spark):
     narrowed = joins.narrow_to(spark.range(5), spark.range(3, 9))
-    assert_rows(narrowed.where("id >= 3"), [(3,), (4,)])
+    assert_rows(narrowed, [(3,), (4,)])
 
 
 @pytest.mark.usefixtures("either_way")
@@ -170,3 +170,19 @@ def test_regions_equal_a_flood_fill(spark, monkeypatch, tile_bits):
     labelled = regions.label_regions(frame(spark, cells, "k int, x int, y bigint"), ["k"], "x", "y")
     found = labelled.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("k", "x", "y"))))
     assert sorted(list(map(tuple, row[1])) for row in found.collect()) == sorted(flood_fill(cells))
+
+
+@pytest.mark.usefixtures("either_way")
+def test_look_up_does_not_multiply_its_table(spark, capsys):
+    joins.look_up(spark.range(9), spark.range(5), ["id"]).explain()
+    assert "explode" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("links_per_task", [150, components.LINKS_PER_TASK])
+def test_components_of_a_long_chain_a_hub_and_loops(spark, links_per_task):
+    chain = random.Random(5).sample(range(-300, 300), 600)
+    hub = [(2**63 - 1, node) for node in range(1000, 1300)]
+    links = [*zip(chain, chain[1:]), *hub, *hub, (7000, 7000), (8000, 8001), (8001, 8000)]
+    found = components.connected_components(frame(spark, links, components.LINKS), links_per_task)
+    expected = [(node, -300) for node in range(-299, 300)] + [(8001, 8000)]
+    assert_rows(found, expected + [(node, 1000) for node in [*range(1001, 1300), 2**63 - 1]])

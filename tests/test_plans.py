@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from milepost.catalog import named_queries
+from milepost.catalog import named_queries, plain_sql
 from milepost.jobs.exits import run_exit_job
 from milepost.jobs.segments import run_segment_job
 from milepost.jobs.speeding import run_speeding_job
 from milepost.road import CONTROLLED_ZONE
+from tests.support.comparing import assert_same_table, run_sql
 from tests.support.worked_example import LINES, write_lines
 
 QUERIES = named_queries()
@@ -54,6 +55,7 @@ def test_file_jobs_parse_each_line_once_and_aggregate_before_shuffling(spark, tm
         ("peak_exit_hour", "EqualTo(lane,4)", {"time_s", "xway", "lane"}),
         ("window_argmax", "EqualTo(seg,47)", {"time_s", "vid", "speed", "xway", "seg"}),
         ("watched_segment_leaders", "In(seg", {"time_s", "vid", "speed", "xway", "seg"}),
+        ("speeding_by_zone", "OrEqual(seg", {"time_s", "vid", "speed", "xway", "dir", "seg"}),
         ("feed_outages", "IsNotNull(xway)", {"time_s", "xway"}),
     ],
 )
@@ -77,3 +79,15 @@ def test_trips_take_one_shuffle_when_no_id_is_crowded(spark, ordinary_recording,
 def test_leaders_are_cut_down_before_the_shuffle(spark, ordinary_recording, plan_of):
     plan = plan_of(QUERIES["watched_segment_leaders"](spark, ordinary_recording))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["vehicle_trips", "origin_destination_flows", "lane_usage"])
+def test_reports_are_scanned_once_with_many_partitions_and_a_crowded_id(
+    spark, configure, awkward_recording, plan_of, name
+):
+    configure("spark.sql.shuffle.partitions", "200")
+    result = QUERIES[name](spark, awkward_recording)
+    scans = re.findall("Location: .*", plan_of(result, "formatted"))
+    assert sum("position_reports" in scan for scan in scans) == 1
+    assert any("milepost-crowded" in scan for scan in scans)
+    assert_same_table(result, run_sql(plain_sql(QUERIES[name]), awkward_recording))
