@@ -23,15 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
-from milepost.llm.components import (
+from milepost.llm.minhash import Similarity, differing_bits, shingle_set, sketch_texts
+from milepost.llm.tiles import in_tiles, plan_blocks, sides
+from milepost.operators.components import (
     LINKS,
     connected_components,
     join_roots,
     links_to_roots,
     with_component,
 )
-from milepost.llm.minhash import Similarity, differing_bits, shingle_set, sketch_texts
-from milepost.llm.tiles import in_tiles, plan_blocks, sides
 from milepost.operators.joins import look_up
 from milepost.sources.scratch import materialize
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.ordering import cuts_passed
+
 # Bounds the sample and the cuts. Beyond this many, ranges grow heavier instead.
 MAX_RANGES = 16_384
 
@@ -36,11 +38,5 @@ def with_range(rows: DataFrame, order: Sequence[str], cuts: pa.Table, name: str)
         return rows.withColumn(name, F.lit(0))
     table = rows.sparkSession.createDataFrame(cuts)
     listed = table.agg(F.sort_array(F.collect_list(F.struct(*order)))).scalar()
-    strides = F.lit([2**bit for bit in reversed(range(cuts.num_rows.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get("_cuts", passed + stride - 1) <= F.struct(*order)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    numbered = F.aggregate(strides, F.lit(0), advance)
+    numbered = cuts_passed("_cuts", order, cuts.num_rows)
     return rows.withColumn("_cuts", listed).withColumn(name, numbered).drop("_cuts")

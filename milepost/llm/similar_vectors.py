@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
-from milepost.llm.components import connected_components, join_roots, with_component
 from milepost.llm.quantizer import Quantizer, fit_quantizer
+from milepost.operators.components import connected_components, join_roots, with_component
 from milepost.operators.joins import look_up
 from milepost.sources.scratch import materialize
 
