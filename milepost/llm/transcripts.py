@@ -34,8 +34,14 @@ _MARKER = re.compile(
 
 # Transitions are counted like a feature, whose value is the state before.
 _AFTER = "after"
+
+# What every possible transition counts before it is seen.
 _SMOOTHING = 0.1
 
+# The part of each emission that is the same for all states. It bounds what one line can prove, so
+# that layout, whose features overlap, cannot outvote the markers.
+_POOLED_SHARES = {"marker": 1e-9, "speaker": 1e-3, "before": 0.1, "shape": 0.1, "length": 0.1}
+
 
 class Line(NamedTuple):
     """A line, the length of its marker, and the ``(feature, value)`` pairs that are seen of it."""
@@ -213,6 +219,14 @@ def _estimate(
     for feature in totals.keys() - {_AFTER}:
         values = {key: n for key, n in counts.items() if key[0] == feature}
         values[feature, None] = totals[feature] - sum(values.values())
-        total = totals[feature] + _SMOOTHING * len(values)
-        emissions |= {key: np.log((n + _SMOOTHING) / total) for key, n in values.items()}
+        by_state = _shares_by_state(np.array(list(values.values())), _POOLED_SHARES[feature])
+        emissions |= zip(values, np.log(by_state))
     return TranscriptModel(roles, transitions, emissions)
+
+
+def _shares_by_state(counts: np.ndarray, pooled_share: float) -> np.ndarray:
+    """Mix in each value's overall share, so that a value never seen speaks for no state."""
+    pooled = counts.sum(axis=1, keepdims=True) + 1
+    pooled = pooled / pooled.sum()
+    own = np.where(counts.any(axis=0), counts / np.maximum(counts.sum(axis=0), 1), pooled)
+    return (1 - pooled_share) * own + pooled_share * pooled
