@@ -72,15 +72,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the result of :func:`measure_documents`; all its rows are the unlabelled set.
 
-    ``prior`` is estimated unless it is given. ``penalty`` weighs the squared weights, and the risk
-    is evaluated at most ``passes`` times. Texts without words are left out and repeated rows count
-    each time. With nothing trusted there is nothing to learn, and every text scores 0.5.
+    ``prior`` is estimated unless it is given. The squared weights cost ``penalty`` divided by the
+    number of trusted documents, and the risk is evaluated at most ``passes`` times. Texts without
+    words are left out and repeated rows count each time. With nothing trusted there is nothing to
+    learn, and every text scores 0.5.
     """
     measured = measured.where(F.col("statistics").isNotNull()).select("statistics", "trusted")
-    model = _centre_on_trusted(measured)
-    if model is None:
-        return QualityModel(np.zeros(_MEASURES), np.ones(_MEASURES), np.zeros(_INPUTS), 0.5)
-    return _minimise_risk(measured, _first_model(measured, model, prior), penalty, passes)
+    values = [F.col("statistics")[i] for i in range(_MEASURES)]
+    summary = F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values)), F.count("*")
+    centre, spread, n_trusted = measured.where("trusted").agg(*summary).first()
+    model = QualityModel(np.zeros(_MEASURES), np.ones(_MEASURES), np.zeros(_INPUTS), 0.5)
+    if not n_trusted:
+        return model
+    model = replace(model, centre=np.array(centre), spread=np.maximum(spread, _LEAST_SPREAD))
+    model = _first_model(measured, model, prior)
+    return _minimise_risk(measured, model, penalty / n_trusted, passes)
 
 
 def quality_score(statistics: Column, model: QualityModel) -> Column:
@@ -115,15 +121,6 @@ def non_negative_risk(prior: float, trusted_score: float, unlabelled_score: floa
     return prior * (1 - trusted_score) + max(0.0, unlabelled_score - prior * trusted_score)
 
 
-def _centre_on_trusted(measured: DataFrame) -> QualityModel | None:
-    values = [F.col("statistics")[i] for i in range(_MEASURES)]
-    summary = F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values)), F.count("*")
-    centre, spread, count = measured.where("trusted").agg(*summary).first()
-    if not count:
-        return None
-    return QualityModel(np.array(centre), np.maximum(spread, _LEAST_SPREAD), np.zeros(_INPUTS), 1.0)
-
-
 def _first_model(measured: DataFrame, model: QualityModel, prior: float | None) -> QualityModel:
     """Rank the documents, estimate the prior from that, and cut where the risk is least.
 
