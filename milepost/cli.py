@@ -20,6 +20,7 @@ from milepost.jobs.speeding import speeding_job
 from milepost.jobs.windowed import WindowJob, run_on_files
 from milepost.road import SpeedCheck, require_integer
 from milepost.session import start_session
+from milepost.sources.revisable import compact_table
 from milepost.sources.storage import require_separate
 from milepost.sources.tables import POSITION_REPORTS
 from milepost.sources.text import read_lines
@@ -144,6 +145,8 @@ def _add_upkeep(commands: _Commands) -> None:
     load = commands.add("load", "decode text files into a typed table", handler=_load)
     _add_text_input(load)
     load.add_argument("--output", required=True, help="folder of the typed table")
+    compact = commands.add("compact", "work a table's patches into its files", handler=_compact)
+    compact.add_argument("--output", required=True, help="folder of the table")
     for name, job in _UPKEEP.items():
         parser = commands.add(name, job.summary, handler=_run_upkeep, job=job)
         parser.add_argument("--input", required=True, help="Parquet files of typed reports")
@@ -209,6 +212,10 @@ def _load(spark: SparkSession, given: Namespace) -> None:
     load_reports(read_lines(spark.read, given.input), given.output, quarantine=given.quarantine)
 
 
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    compact_table(spark, given.output)
+
+
 def _run_upkeep(spark: SparkSession, given: Namespace) -> None:
     given.job.run(spark.read.schema(POSITION_REPORTS).parquet(given.input), given.output)
 

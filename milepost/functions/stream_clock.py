@@ -1,25 +1,67 @@
 """Report time as a timestamp that Spark's watermark can follow.
 
-The watermark starts at 1970 and would drop any earlier report as late, and a timestamp cannot
-hold every 64-bit second. So the clock runs a fixed span ahead of report time, and stands still
-beyond that span, some 126,000 years either side of 1970. Results never show it.
+A timestamp cannot hold every 64-bit second, and the watermark would drop any time before 1970. But
+the watermark only has to tell open windows from closed ones. So the clock runs with report time
+while that creeps, and when report time leaps past all open windows, the clock leaps just far enough
+to close them. Every window thus closes at exactly the right report. Results never show the clock.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STREAM_CLOCK = "stream_clock"
 
-_SPAN_SECONDS = 4 * 10**12
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 _END_OF_TIME_SECONDS = 9 * 10**12
 
 
-def clock_reading(time: str = "time_s") -> Column:
-    """What the clock shows at a report's time."""
-    within_span = F.least(F.greatest(time, F.lit(-_SPAN_SECONDS)), F.lit(_SPAN_SECONDS))
-    return F.timestamp_seconds(within_span + _SPAN_SECONDS)
+@dataclass(frozen=True)
+class StreamClock:
+    """The ``latest`` report time so far, and the ``shift`` from report time to the clock's reading.
+
+    The shift is a whole number of windows, so the windows of both are aligned.
+    """
+
+    window_seconds: int
+    wait_seconds: int
+    latest: int
+    shift: int
+
+    @classmethod
+    def before_any_report(cls, window_seconds: int, wait_seconds: int) -> StreamClock:
+        """A clock for which no time is late."""
+        shift = (1 - _EARLIEST // window_seconds) * window_seconds
+        return cls(window_seconds, wait_seconds, _EARLIEST, shift)
+
+    @property
+    def open_from(self) -> int:
+        """The earliest time whose window has not closed."""
+        waited = self.latest - self.wait_seconds
+        return max(waited - waited % self.window_seconds, _EARLIEST)
+
+    def advanced_to(self, time: int) -> StreamClock:
+        """The clock once a report of this time has been seen."""
+        needless = max(0, time - self.latest - self.wait_seconds - 2 * self.window_seconds)
+        skipped = needless - needless % self.window_seconds
+        return replace(self, latest=max(time, self.latest), shift=self.shift - skipped)
+
+    def readings_until(self, later: StreamClock, time: str = "time_s") -> Column:
+        """The clock's second for each report on time, in a batch that ends at the later clock.
+
+        Windows that are open before or after the batch keep their places. Those in a stretch that
+        is skipped open and close within the batch, and share the place after the earlier ones.
+        """
+        after_open = self.latest - self.latest % self.window_seconds + self.window_seconds
+        before_leap = F.least(time, _time_literal(after_open))
+        after_leap = F.greatest(time, _time_literal(self.open_from + self.shift - later.shift))
+        return F.greatest(self._read(before_leap), later._read(after_leap))
+
+    def _read(self, time: Column) -> Column:
+        return time - _time_literal(self.latest) + (self.latest + self.shift)
 
 
 def end_of_time() -> Column:
@@ -28,8 +70,12 @@ def end_of_time() -> Column:
 
 
 def clock_window(seconds: int, clock: str = STREAM_CLOCK) -> Column:
-    """Spark's tumbling window on the clock, aligned to the epoch of report time.
+    """Spark's tumbling window on the clock.
 
     Pass the ``window`` column of an aggregate as ``clock`` to aggregate its results again.
     """
-    return F.window(clock, f"{seconds} seconds", startTime=f"{_SPAN_SECONDS % seconds} seconds")
+    return F.window(clock, f"{seconds} seconds")
+
+
+def _time_literal(time: int) -> Column:
+    return F.lit(min(time, _LATEST)).cast("bigint")

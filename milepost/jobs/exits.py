@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +24,11 @@ def exit_job(output_path: str | None) -> WindowJob:
     hour's earliest such report, and an hour without any gives no row.
     """
     return WindowJob(
+        settings={"job": "exits"},
         fields=JOB_FIELDS["exit"],
         keep=in_exit_lane(),
-        aggregate=partial(count_reports, seconds=HOUR),
+        window_seconds=HOUR,
+        per_window=count_reports,
         outputs=[Output(_exit_rows, output_path)],
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
+from milepost.functions.fields import REPORT_COLUMNS
 from milepost.functions.numbers import mean_of_totals
 from milepost.functions.predicates import present
 from milepost.functions.times import hour_start
+from milepost.sources.revisable import RevisableTable
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.stored import RevisableTable
 from milepost.sources.tables import position_reports
 
 # A refresh of a recording treats this delivery and all later ones as new.
@@ -23,18 +26,40 @@ _SCHEMA = (
 )
 
 
+class ChangedDeliveryError(ValueError):
+    """A delivery differs from what was applied under its number, other than by later reports."""
+
+
+class _Receipt(NamedTuple):
+    """How much of a delivery the table holds: all reports up to ``last_id``."""
+
+    delivery: int
+    last_id: int
+    n_reports: int
+    checksum: int
+
+    @property
+    def content(self) -> tuple[int, int]:
+        return self.n_reports, self.checksum
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, ("delivery", *self)))
+
+
 def apply_deliveries(reports: DataFrame, table_path: str) -> DataFrame:
-    """Add whole deliveries to the averages at ``table_path``, and return the table.
+    """Add deliveries, each as far as it has landed, to the averages at ``table_path``.
 
     Rows hold their sum and count, so the result equals a full rebuild while only the hours that
-    the deliveries touch are read. A delivery that the table already holds is skipped.
-    ``old_avg_speed`` is a row's average before it last changed.
+    the deliveries touch are read. Of a delivery that was applied before, only reports with a later
+    ``report_id`` are added; if it has changed in any other way, nothing is applied and
+    :class:`ChangedDeliveryError` is raised. ``old_avg_speed`` is a row's average before reports
+    were last added to it.
     """
-    table = RevisableTable(reports.sparkSession, table_path, _SCHEMA, "hour_start")
-    offered = [row.delivery for row in reports.select("delivery").distinct().collect()]
-    new = [number for number in offered if not table.has_applied(f"delivery-{number}")]
+    table = RevisableTable(reports.sparkSession, table_path, _SCHEMA, "hour_start", keys=_KEYS)
+    is_new, receipts = _new_part(reports, table.applied_inputs())
     usable = present("time_s", "vid", "speed", "xway", "seg")
-    additions = reports.where(F.col("delivery").isin(new) & usable).select(
+    additions = reports.where(is_new & usable).select(
         hour_start(),
         "xway",
         "seg",
@@ -43,7 +68,7 @@ def apply_deliveries(reports: DataFrame, table_path: str) -> DataFrame:
         F.col("speed").alias("speed_sum"),
         F.col("delivery").alias("last_delivery"),
     )
-    table.merge(additions, _add_up, inputs=[f"delivery-{number}" for number in new])
+    table.merge(additions, _add_up, inputs=[receipt.name for receipt in receipts])
     return table.read()
 
 
@@ -61,12 +86,37 @@ def describe_refresh(averages: DataFrame, first_new_delivery: int) -> DataFrame:
     )
 
 
+def _new_part(reports: DataFrame, applied: list[str]) -> tuple[Column, list[_Receipt]]:
+    """The condition for reports that the table lacks, and the receipts for adding them."""
+    parts = (name.split("_")[1:] for name in applied if name.startswith("delivery_"))
+    held = {r.delivery: r for r in sorted(_Receipt(*map(int, numbers)) for numbers in parts)}
+    last_ids = [F.lit(value).cast("bigint") for receipt in held.values() for value in receipt[:2]]
+    last_id = F.create_map(*last_ids)[F.col("delivery")] if held else F.lit(None)
+    was_held = F.coalesce(F.col("report_id") <= last_id, F.lit(False))
+
+    content = F.hash(*REPORT_COLUMNS)
+    whole = F.max("report_id"), F.count("*"), F.sum(content)
+    held_part = F.struct(F.count_if(was_held), F.sum(F.when(was_held, content)))
+    receipts = []
+    for *numbers, beginning in reports.groupBy("delivery").agg(*whole, held_part).collect():
+        offered = _Receipt(*numbers)
+        before = held.get(offered.delivery)
+        if before and before.content == offered.content:
+            continue
+        if before and before.content != beginning:
+            raise ChangedDeliveryError(f"delivery {offered.delivery} is not the one applied before")
+        receipts.append(offered)
+    return F.col("delivery").isin([r.delivery for r in receipts]) & ~was_held, receipts
+
+
 def _add_up(stored_and_new: DataFrame) -> DataFrame:
     # Only the stored row of a key has an average.
+    grows = F.bool_or(~present("avg_speed"))
+    before = F.when(grows, F.max("avg_speed")).otherwise(F.max("old_avg_speed"))
     totals = stored_and_new.groupBy(*_KEYS).agg(
         F.sum("n_reports").alias("n_reports"),
         F.sum("speed_sum").alias("speed_sum"),
-        F.max("avg_speed").alias("old_avg_speed"),
+        before.alias("old_avg_speed"),
         F.max("last_delivery").alias("last_delivery"),
     )
     return totals.withColumn("avg_speed", mean_of_totals())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from milepost.catalog import query
 from milepost.functions.predicates import present
 from milepost.functions.times import hour_start
+from milepost.sources.revisable import RevisableTable
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.stored import RevisableTable
 from milepost.sources.tables import position_reports
 
 REPORT_IDENTITY = ("xway", "vid", "time_s")
@@ -26,9 +26,10 @@ def merge_deliveries(reports: DataFrame, table_path: str) -> DataFrame:
 
     Expressway, vehicle and time identify a report. Its version with the greatest ``report_id``
     wins whole, and ``first_report_id`` remembers the least. Deliveries may therefore be merged in
-    any order and any number of times. Only the hours that they touch are rewritten.
+    any order and any number of times. Only the hours that they touch are read.
     """
-    table = RevisableTable(reports.sparkSession, table_path, _SCHEMA, "hour_start")
+    spark = reports.sparkSession
+    table = RevisableTable(spark, table_path, _SCHEMA, "hour_start", keys=REPORT_IDENTITY)
     arrivals = reports.where(present(*REPORT_IDENTITY)).withColumns(
         {"first_report_id": F.col("report_id"), "hour_start": hour_start()}
     )

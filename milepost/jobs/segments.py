@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +42,11 @@ def segment_job(segment: int, averages_path: str | None, fastest_path: str | Non
     """
     require_integer("segment", segment)
     return WindowJob(
+        settings={"job": "segment", "segment": segment},
         fields=JOB_FIELDS["segment"],
         keep=on_segment(segment),
-        aggregate=partial(vehicle_averages, seconds=HOUR),
+        window_seconds=HOUR,
+        per_window=vehicle_averages,
         outputs=[Output(_average_rows, averages_path), Output(_fastest_rows, fastest_path)],
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,11 @@ def speeding_job(check: SpeedCheck, output_path: str | None) -> WindowJob:
     of any of them, and ``vids`` lists them all, as in ``[ 9 - 10 ]``.
     """
     return WindowJob(
+        settings={"job": "speeding", **asdict(check)},
         fields=JOB_FIELDS["speeding"],
         keep=covered_by(check),
-        aggregate=partial(vehicle_averages, seconds=check.window_seconds),
+        window_seconds=check.window_seconds,
+        per_window=vehicle_averages,
         outputs=[Output(partial(_speeder_rows, speed_limit=check.speed_limit), output_path)],
     )
 

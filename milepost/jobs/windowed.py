@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.fields import Field
 from milepost.operators.decode import decode_lines, describe_faults
-from milepost.sources.scratch import cached
+from milepost.sources.scratch import cached, materialize
 from milepost.sources.storage import require_separate
 from milepost.sources.stored import Transform
 from milepost.sources.text import read_lines, write_csv
@@ -27,11 +27,16 @@ class Output(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowJob:
-    """A report on text files, defined once for both batch and streaming runs."""
+    """A report on text files, defined once for both batch and streaming runs.
 
+    ``settings`` names the job and all that changes its rows.
+    """
+
+    settings: Mapping[str, object]
     fields: Sequence[Field]
     keep: Column
-    aggregate: Transform
+    window_seconds: int
+    per_window: Callable[[DataFrame, int], DataFrame]
     outputs: Sequence[Output]
 
     @property
@@ -44,10 +49,9 @@ class WindowJob:
         """The folders of the outputs."""
         return [output.path for output in self.outputs]
 
-    def kept_reports(self, lines: DataFrame, *, strict: bool) -> DataFrame:
-        """The reports to aggregate. Bad lines are skipped, or with ``strict`` fail the job."""
-        decoded = decode_lines(lines, self.fields, strict=strict)
-        return decoded.where(F.col("valid") & self.keep).select(*self.columns)
+    def aggregate(self, reports: DataFrame) -> DataFrame:
+        """What the outputs are made from, given the kept reports."""
+        return self.per_window(reports, self.window_seconds)
 
 
 def run_on_files(
@@ -59,8 +63,17 @@ def run_on_files(
     was. With one, bad lines are stored there as Parquet and the run goes on.
     """
     require_separate(spark, input_path, quarantine, *job.paths)
-    with _screened(read_lines(spark.read, input_path), job, quarantine) as reports:
-        return write_outputs(job.aggregate(reports), job.outputs)
+
+    def store(rejected: DataFrame) -> None:
+        rejected.write.mode("overwrite").parquet(quarantine)
+
+    lines = read_lines(spark.read, input_path)
+    with screened(lines, job, None if quarantine is None else store) as reports:
+        aggregate = job.aggregate(reports)
+        if quarantine is None and any(job.paths):
+            # Every line must have passed before the first output is replaced.
+            aggregate = materialize(aggregate, "checked")
+        return write_outputs(aggregate, job.outputs)
 
 
 def write_outputs(aggregate: DataFrame, outputs: Sequence[Output]) -> list[DataFrame]:
@@ -81,18 +94,20 @@ def computed_once(
 
 
 @contextmanager
-def _screened(lines: DataFrame, job: WindowJob, quarantine: str | None) -> Iterator[DataFrame]:
-    """Yield the kept reports, having stored the bad lines, from a single pass over the text.
+def screened(
+    lines: DataFrame, job: WindowJob, set_aside: Callable[[DataFrame], None] | None
+) -> Iterator[DataFrame]:
+    """Yield the kept reports, having set the bad lines aside, from a single pass over the text.
 
-    Only bad lines and the typed fields of kept reports are cached, a small part of the input.
+    Only bad lines and the typed fields of kept reports are cached, a small part of the input. With
+    nowhere to set it aside, a bad line fails whatever reads the reports.
     """
-    if quarantine is None:
-        yield job.kept_reports(lines, strict=True)
+    decoded = decode_lines(lines, job.fields, strict=set_aside is None)
+    bad, typed = ~F.col("valid"), ["delivery", *job.columns]
+    if set_aside is None:
+        yield decoded.where(job.keep).select(*typed)
         return
-    bad = ~F.col("valid")
-    origin_if_bad = [F.when(bad, F.col(name)).alias(name) for name in lines.columns]
-    relevant = decode_lines(lines, job.fields).where(bad | job.keep)
-    with cached(relevant.select("valid", *job.columns, *origin_if_bad)) as screened:
-        rejected = describe_faults(screened.where(bad).select(*lines.columns), job.fields)
-        rejected.write.mode("overwrite").parquet(quarantine)
-        yield screened.where(~bad).select(*job.columns)
+    origin_if_bad = [F.when(bad, F.col(name)).alias(name) for name in ("file_name", "line")]
+    with cached(decoded.where(bad | job.keep).select("valid", *typed, *origin_if_bad)) as relevant:
+        set_aside(describe_faults(relevant.where(bad).select(*lines.columns), job.fields))
+        yield relevant.where(~bad).select(*typed)

@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.fields import BYTE_ORDER_MARK
-
 
 def deliver_lines(lines: DataFrame, folder: str) -> str:
     """Add recorded lines to ``folder`` as text files under ``delivery=<n>``; return the folder.
 
     Every line reads back exactly as recorded. That takes CR LF endings, which protect a carriage
-    return at the end of a line, and separate files for lines that begin with a byte-order mark.
-    Only a line feed cannot stand within a line; it is written as a carriage return.
+    return at the end of a line. Only a line feed cannot stand within a line; it is written as a
+    carriage return.
     """
-    lines = lines.withColumn("line", F.replace("line", F.lit("\n"), F.lit("\r")))
-    begins_with_mark = F.col("line").startswith(BYTE_ORDER_MARK)
-    plain = lines.where(~begins_with_mark).select("delivery", F.lit(-1).alias("part"), "line")
-    files = plain.withColumn("is_first", F.lit(False)).unionByName(
-        _with_signatures(lines.where(begins_with_mark))
-    )
-    (
-        files.sortWithinPartitions("delivery", "part", F.desc("is_first"))
-        .drop("is_first")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("delivery", "part")
-        .text(folder, lineSep="\r\n")
-    )
+    files = lines.select("delivery", F.replace("line", F.lit("\n"), F.lit("\r")).alias("line"))
+    files.write.mode("append").partitionBy("delivery").text(folder, lineSep="\r\n")
     return folder
 
 
@@ -36,14 +22,3 @@ def deliver_reports(reports: DataFrame, folder: str) -> str:
     """Add typed reports to ``folder`` as Parquet under ``delivery=<n>``; return the folder."""
     reports.write.mode("append").partitionBy("delivery").parquet(folder)
     return folder
-
-
-def _with_signatures(lines: DataFrame) -> DataFrame:
-    """Open each file with an encoding signature, which readers skip in place of the line's mark."""
-    first = F.row_number().over(Window.partitionBy("delivery", "part").orderBy("line_id")) == 1
-    signature = F.when(F.col("is_first"), BYTE_ORDER_MARK).otherwise("")
-    return (
-        lines.withColumn("part", F.spark_partition_id())
-        .withColumn("is_first", first)
-        .select("delivery", "part", F.concat(signature, "line").alias("line"), "is_first")
-    )

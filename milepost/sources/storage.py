@@ -12,7 +12,8 @@ class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -23,9 +24,11 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def names(self) -> list[str]:
+        """What this folder holds, apart from hidden drafts; nothing if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if not name.startswith(".")]
 
     def numbered_folders(self, column: str) -> list[int]:
         """The numbers of the ``<column>=<number>`` folders in this folder, ascending."""
@@ -40,6 +43,15 @@ class Location:
         if remove_at_exit:
             self._files.deleteOnExit(self._path)
 
+    def move_files_to(self, folder: str) -> None:
+        """Move what this folder holds into another. Repeating it finishes an interrupted move."""
+        target = Location(self._spark, folder)
+        for name in self.names():
+            target.make_folder()
+            old, new = (place._path.suffix(f"/{name}") for place in (self, target))
+            if not self._files.rename(old, new):
+                raise OSError(f"could not move {name} to {folder}")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -62,6 +74,29 @@ class Location:
             raise OSError(f"could not create {self.uri()}")
 
 
+class FileHeads:
+    """The first bytes of the files that ``DataFrame.inputFiles`` names, decompressed if need be."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._uri = getattr(spark._jvm, "java.net.URI")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+        self._open = streams.createInputStream
+
+    def read(self, uri: str, count: int) -> bytes:
+        """Up to ``count`` bytes from the start of a file."""
+        stream = self._open(self._settings, self._path(self._uri(uri)))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def scanned_name(self, uri: str) -> str:
+        """The file as a scan spells it in ``_metadata.file_path``."""
+        return self._path(self._path(self._uri(uri)).toString()).toUri().toString()
+
+
 def require_separate(spark: SparkSession, *paths: str | None) -> None:
     """Refuse paths of which one lies in another, since writing one would wipe or pollute it."""
     folders = [Location(spark, path).uri().rstrip("/") + "/" for path in paths if path is not None]

@@ -5,16 +5,14 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.sources.scratch import cached
+from milepost.operators.joins import fits_broadcast
 from milepost.sources.storage import Location
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -57,10 +55,6 @@ class StoredTable:
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
 
-    def _overwrite_folders(self, rows: DataFrame, folder_columns: Sequence[str]) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folder_columns).format(self.file_format).save(self.path)
-
 
 class AppendTable(StoredTable):
     """A table that a stream appends to.
@@ -73,7 +67,8 @@ class AppendTable(StoredTable):
         """Store the rows of one micro-batch."""
         folder_columns = [self.partition_column, "batch"] if self.partition_column else ["batch"]
         numbered = rows.select(*self.columns, F.lit(batch_id).alias("batch"))
-        self._overwrite_folders(numbered, folder_columns)
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folder_columns).format(self.file_format).save(self.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one micro-batch stored in a table without a partition column."""
@@ -83,9 +78,14 @@ class AppendTable(StoredTable):
         """Store one copy of each row that no earlier batch stored; nulls count as equal.
 
         Copies always share a partition, so only the partitions that the batch touches are read.
+        If the batch fits a broadcast, only the stored rows that look like its own are shuffled.
         """
         stored = self._scan(f"{self.schema}, batch bigint", self.partitions_of(rows))
         seen = stored.where(F.col("batch") < batch_id).select(*self.columns, "batch")
+        hashes = rows.select(F.xxhash64(*self.columns).alias("_hash"))
+        if self.partitions() and fits_broadcast(hashes):
+            looks_alike = F.xxhash64(*self.columns) == F.col("_hash")
+            seen = seen.join(F.broadcast(hashes), looks_alike, "left_semi")
         unseen = (
             seen.unionByName(rows.select(*self.columns, F.lit(batch_id).alias("batch")))
             .groupBy(*self.columns)
@@ -95,82 +95,8 @@ class AppendTable(StoredTable):
         self.append(unseen, batch_id)
 
 
-class RevisableTable(StoredTable):
-    """A partitioned table whose rows change. A revision rewrites only the partitions it touches.
-
-    The new content is first written in full to ``_revision``, and only then copied over the
-    partitions. If the job dies while copying, the next revision finishes the copy before it reads
-    anything, so it never builds on a half-written table.
-    """
-
-    def merge(self, changes: DataFrame, combine: Transform, inputs: Sequence[str] = ()) -> None:
-        """Pool changes with the stored rows of their partitions, and keep ``combine`` of that."""
-        self.revise(
-            self.partitions_of(changes),
-            lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
-            inputs,
-        )
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing stored rows with the same keys. The keys fix the partition."""
-        with cached(changes.select(*self.columns)) as rows:
-            self.revise(
-                self.partitions_of(rows),
-                lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
-            )
-
-    def revise(
-        self, partitions: Iterable[int], rewrite: Transform, inputs: Sequence[str] = ()
-    ) -> None:
-        """Replace some partitions with ``rewrite`` of their rows, which must stay within them.
-
-        A revision that would do harm if made twice names its ``inputs``. They are recorded along
-        with the rows, for :meth:`has_applied`.
-        """
-        partitions = sorted(set(partitions))
-        self.recover()
-        if not partitions:
-            return
-        rows = rewrite(self.read(partitions)).select(*self.columns)
-        if not inputs and set(partitions).isdisjoint(self.partitions()):
-            # Nothing stored can be lost, and a repeat does no harm, so there is no need to stage.
-            self._overwrite_folders(rows, [self.partition_column])
-            return
-        staging = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        staging.partitionBy(self.partition_column).parquet(self._staged.path)
-        receipts = [*inputs, f"revision-{uuid4().hex}"]
-        self._manifest.write_once(json.dumps({"partitions": partitions, "receipts": receipts}))
-        self._publish(partitions, receipts)
-
-    def has_applied(self, name: str) -> bool:
-        """Tell whether a revision has taken in the input of this name."""
-        self.recover()
-        return self._receipt(name).exists()
-
-    def recover(self) -> None:
-        """Publish the staged revision, if it is complete and was not yet published."""
-        if self._manifest.exists():
-            revision = json.loads(self._manifest.read_text())
-            if not self._receipt(revision["receipts"][-1]).exists():
-                self._publish(**revision)
-
-    def _publish(self, partitions: Sequence[int], receipts: Sequence[str]) -> None:
-        rows = self._staged.read()
-        self._overwrite_folders(rows, [self.partition_column])
-        nothing = rows.drop(self.partition_column).limit(0)
-        for emptied in (set(partitions) - set(self._staged.partitions())) & set(self.partitions()):
-            nothing.write.mode("overwrite").format(self.file_format).save(self._folder(emptied))
-        for name in receipts:
-            self._receipt(name).write_once()
-
-    @property
-    def _staged(self) -> StoredTable:
-        path = f"{self.path}/_revision/rows"
-        return StoredTable(self.spark, path, self.schema, self.partition_column)
-
-    @property
-    def _manifest(self) -> Location:
-        return Location(self.spark, f"{self._staged.path}/_manifest.json")
-
-    def _receipt(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/_applied/{name}")
+def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    """Save a table without rows over an output that is to be replaced piece by piece."""
+    nothing = spark.sql("SELECT 0 AS batch, '' AS line WHERE false")
+    writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("batch").text(folder)

@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+
+from milepost.functions.fields import BYTE_ORDER_MARK
+from milepost.sources.storage import FileHeads
+
+LINES = "delivery int, file_name string, line string"
+
+_FILES_PROBED_AT_ONCE = 32
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a file, folder or glob of text, in batch or as a stream.
+def read_lines(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
+    """Read files, folders or globs of text.
 
     Gives ``file_name``, ``line`` and ``delivery``, the number of the ``delivery=<n>`` folder that
     holds the file, if any. Lines end in LF or CR LF; any other carriage return is part of its
-    line. A byte-order mark that opens a file is taken for its encoding signature and skipped.
+    line, and so is a byte-order mark, even one that opens a file.
     """
     files = reader.option("lineSep", "\n").text(path)
     text = F.col("value")
     delivery = F.col("delivery") if "delivery" in files.columns else F.lit(None)
-    return files.select(
+    columns = (
         delivery.cast("int").alias("delivery"),
         F.col("_metadata.file_path").alias("file_name"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
+    if not (marked := _files_opening_with_mark(files)):
+        return files.select(*columns)
+    is_marked = F.col("_metadata.file_path").isin(marked)
+    stripped = files.where(is_marked).select(*columns, "_metadata.file_block_start")
+    restored = stripped.withColumn("line", F.make_valid_utf8("line")).mapInArrow(_put_back, LINES)
+    return files.where(~is_marked).select(*columns).union(restored)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -31,3 +48,24 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").csv(path)
     return rows.sparkSession.read.schema(rows.schema).csv(path)
+
+
+def _files_opening_with_mark(files: DataFrame) -> list[str]:
+    """Spark's reader skips such a mark without a trace, so each file's first bytes are read."""
+    heads, mark = FileHeads(files.sparkSession), BYTE_ORDER_MARK.encode()
+    uris = files.inputFiles()
+    with ThreadPoolExecutor(_FILES_PROBED_AT_ONCE) as pool:
+        found = pool.map(lambda uri: heads.read(uri, len(mark)), uris)
+        return [heads.scanned_name(uri) for uri, head in zip(uris, found) if head == mark]
+
+
+def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Restore the mark to the first line of the first block of each file."""
+    blocks = [None]
+    for batch in batches:
+        rows = batch.to_pydict()
+        blocks = [blocks[-1], *zip(rows["file_name"], rows["file_block_start"])]
+        for number, (previous, block) in enumerate(pairwise(blocks)):
+            if block != previous and block[1] == 0:
+                rows["line"][number] = BYTE_ORDER_MARK + rows["line"][number]
+        yield batch.select(["delivery", "file_name"]).append_column("line", pa.array(rows["line"]))

@@ -10,12 +10,15 @@ from milepost.functions.fields import REPORT_COLUMNS
 from milepost.functions.predicates import present
 from milepost.functions.times import HOUR, hour_start
 from milepost.jobs.resends import READING, REPORT_IDENTITY
-from milepost.operators.joins import narrow_to
+from milepost.operators.joins import look_up, narrow_to
 from milepost.operators.runs import hours_spanned, within_reach_of
 from milepost.operators.tracks import VEHICLE
 from milepost.road import MAX_SILENCE_SECONDS
-from milepost.sources.stored import AppendTable, RevisableTable
+from milepost.sources.revisable import RevisableTable
+from milepost.sources.scratch import materialize
+from milepost.sources.stored import AppendTable, Transform
 from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import replay_with_restart
 
 # The report of a stop that raises the alert.
@@ -61,25 +64,28 @@ def keep_breakdown_alerts(spark: SparkSession, feed: Feed, table_path: str) -> D
     """Keep a table with one alert per stop, and return it.
 
     A late report can begin, lengthen, split or cancel a stop, so the reports are kept by hour
-    beside the checkpoint. Each batch revises the alerts around the hours that it touches.
+    beside the checkpoint. Each batch revises its vehicles' alerts around the hours that it touches.
     """
+    claim_run(spark, feed, {"job": "breakdowns"}, table_path)
     complete = feed.reports(spark).where(present(*REPORT_COLUMNS))
     reports = complete.select("report_id", *REPORT_COLUMNS, hour_start())
     history = AppendTable(spark, f"{feed.checkpoint}/history", reports.schema.toDDL(), "hour_start")
-    alerts = RevisableTable(spark, table_path, _ALERTS, "end_hour")
+    alerts = RevisableTable(spark, table_path, _ALERTS, "end_hour", keys=VEHICLE)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         hours = history.partitions_of(batch)
         if hours:
             history.append(batch, batch_id)
-            _revise_alerts(alerts, history, hours)
+            _revise_alerts(alerts, history, batch, hours)
 
     run_available(reports, take_batch, f"{feed.checkpoint}/query")
     return alerts.read().drop("end_hour")
 
 
-def _revise_alerts(alerts: RevisableTable, history: AppendTable, hours: list[int]) -> None:
-    """Work out anew every stop that a report from one of the hours could have changed.
+def _revise_alerts(
+    alerts: RevisableTable, history: AppendTable, batch: DataFrame, hours: list[int]
+) -> None:
+    """Work out anew every stop of the batch's vehicles that its hours could have changed.
 
     Such a stop may stretch beyond those hours: as far as a stored alert does, or by a run too
     short to have raised one, which ends within a neighbouring hour.
@@ -90,11 +96,18 @@ def _revise_alerts(alerts: RevisableTable, history: AppendTable, hours: list[int
     neighbouring = [hour + step for hour in hours for step in (-HOUR, 0, HOUR)]
     needed = {*neighbouring, *history.partitions_of(spanned)}
 
-    reports = history.read(needed)
+    vehicles = materialize(batch.select(*VEHICLE).distinct(), "vehicles")
+    reports = look_up(history.read(needed), vehicles, VEHICLE, "left_semi")
     ever_standing = reports.where(F.col("speed") == 0).select(*VEHICLE).distinct()
     stops = find_stops(narrow_to(reports, ever_standing)).where(affected)
     filed = stops.withColumn("end_hour", hour_start("end_time"))
-    alerts.revise(needed, lambda stored: stored.where(~affected).unionByName(filed))
+
+    def exchange(stored: DataFrame, _: Transform) -> DataFrame:
+        marked = look_up(stored, vehicles.withColumn("reported", F.lit(True)), VEHICLE, "left")
+        unchanged = marked.where(~(affected & present("reported")))
+        return unchanged.drop("reported").unionByName(filed)
+
+    alerts.revise(needed, exchange, vehicles)
 
 
 @query

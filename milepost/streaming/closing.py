@@ -1,108 +1,150 @@
 """Windows that close: each is emitted once, and reports that come after that are dropped.
 
-Spark's watermark and state store do the work. Three things make the outcome depend on the data
-alone, and not on when the job happens to run:
-
-* Each ``delivery=<n>`` folder is one micro-batch, in ascending order, even if several are waiting.
-* A report is late against the watermark left by the delivery just before it. By default Spark
-  would allow one batch more.
-* At the end of the input, a marker moves the watermark past every window. It comes from a second
-  source inside the checkpoint, so nothing is written to the feed. Its own window never closes.
+A run has two streaming queries, however many deliveries are waiting:
+
+* The first reads the new files. It takes their ``delivery=<n>`` folders in ascending order and
+  admits a report unless an earlier delivery has closed its window. That is judged on the integers,
+  so the outcome depends on the data alone and not on when the job happens to run.
+* The second aggregates the admitted reports in Spark's state store, and its watermark emits the
+  windows that have closed. At the end of the input, a marker from inside the checkpoint moves the
+  watermark past every window.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass
+from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.functions.stream_clock import STREAM_CLOCK, clock_reading, end_of_time
+from milepost.functions.stream_clock import STREAM_CLOCK, StreamClock, end_of_time
 from milepost.road import require_integer
+from milepost.sources.scratch import cached
 from milepost.sources.storage import Location
-from milepost.sources.stored import Transform
-from milepost.streaming.feed import BatchSink, Feed, run_available, state_settings
+from milepost.sources.stored import AppendTable, Transform
+from milepost.streaming.feed import BatchSink, run_available, state_settings
 
 
 class FeedEndedError(RuntimeError):
-    """A delivery arrived after the end of the input was declared, so all of it would be late."""
+    """A file arrived after the end of the input was declared, so all of it would be late."""
+
+
+@dataclass(frozen=True)
+class Intake:
+    """A stream, and how to ``open`` a batch of it as kept reports of ``schema``, to read twice."""
+
+    stream: DataFrame
+    schema: str
+    open: Callable[[DataFrame, int], AbstractContextManager[DataFrame]]
+
+    @classmethod
+    def of_reports(cls, reports: DataFrame) -> Intake:
+        """A stream that already holds the kept reports, with their ``delivery`` and ``time_s``."""
+        return cls(reports, reports.schema.toDDL(), lambda batch, _: cached(batch))
+
+
+@dataclass(frozen=True)
+class ClosingWindows:
+    """An aggregate by windows, each of which closes with a report ``wait_seconds`` past its end."""
+
+    aggregate: Transform
+    seconds: int
+    wait_seconds: int = 0
+
+    def __post_init__(self) -> None:
+        require_integer("wait_seconds", self.wait_seconds, minimum=0)
 
 
 def run_closing_windows(
-    spark: SparkSession,
-    feed: Feed,
-    kept_reports: Callable[[Feed], DataFrame],
-    aggregate: Transform,
+    intake: Intake,
+    windows: ClosingWindows,
     sink: BatchSink,
+    checkpoint: str,
     *,
-    wait_seconds: int = 0,
     end_of_input: bool = False,
-    chained: bool = False,
 ) -> None:
     """Aggregate the deliveries that have arrived, and pass the windows that close to ``sink``.
 
-    A window closes once a kept report is timed ``wait_seconds`` or more past its end; all its rows
-    then reach the sink in one batch. Open windows wait in the checkpoint for the next run, unless
-    ``end_of_input`` closes them for good. Set ``chained`` if ``aggregate`` aggregates twice.
+    All rows of a window reach the sink in one batch. Open windows wait in the checkpoint for the
+    next run, unless ``end_of_input`` closes them for good; after that, any new file is refused.
     """
-    require_integer("wait_seconds", wait_seconds, minimum=0)
-    progress = _Progress(spark, feed.checkpoint)
-    state = state_settings(spark, feed)
-
-    def take(deliveries: list[int], *, is_last: bool) -> None:
-        timed = (
-            kept_reports(feed.in_one_batch(*deliveries))
-            .withColumn(STREAM_CLOCK, clock_reading())
-            .unionByName(progress.end_marker_stream(), allowMissingColumns=True)
-            .withWatermark(STREAM_CLOCK, f"{wait_seconds} seconds")
-        )
-        settings = state | _watermark_settings(chained=chained, emit_at_once=is_last)
-        run_available(aggregate(timed), sink, f"{feed.checkpoint}/query", settings=settings)
-        progress.note_taken(deliveries)
-
-    arrived = feed.arrived(spark)
-    for number in progress.waiting(arrived)[:-1]:
-        take([number], is_last=False)
+    spark = intake.stream.sparkSession
+    progress = _Progress(spark, checkpoint, intake.schema, windows)
+    has_ended = progress.end_marker.exists()
+    if not has_ended:
+        run_available(intake.stream, partial(_admit, intake, progress), f"{checkpoint}/intake")
     if end_of_input:
-        progress.declare_end(arrived)
-    # The last batch looks at all folders, so a file added to an earlier delivery is not missed.
-    take(arrived, is_last=True)
-
-
-def _watermark_settings(*, chained: bool, emit_at_once: bool) -> dict[str, str]:
-    """Decide lateness by the current watermark, and leave emitting to the next waiting delivery.
-
-    Chained aggregates need Spark's default rule. For them, an empty batch after every delivery
-    uses up the extra batch that the default allows, with the same outcome.
-    """
-    return {
-        "spark.sql.streaming.statefulOperator.allowMultiple": str(chained),
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(chained or emit_at_once),
-    }
+        progress.end_marker.write_once("ended")
+    timed = progress.stream().withWatermark(STREAM_CLOCK, f"{windows.wait_seconds} seconds")
+    settings = state_settings(spark) | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    run_available(windows.aggregate(timed), sink, f"{checkpoint}/query", settings=settings)
+    if has_ended:
+        _refuse_new_files(intake.stream, f"{checkpoint}/intake")
 
 
 class _Progress:
-    """What a checkpoint holds beside Spark's own: the deliveries taken, and the end marker."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
-        self._spark = spark
-        self._taken_folder, self._end_folder = f"{checkpoint}/taken", f"{checkpoint}/end"
-        self._taken = set(Location(spark, self._taken_folder).numbered_folders("delivery"))
-        self._end_marker = Location(spark, f"{self._end_folder}/marker")
-        Location(spark, self._end_folder).make_folder()
-
-    def waiting(self, arrived: list[int]) -> list[int]:
-        if self._end_marker.exists() and len(arrived) > int(self._end_marker.read_text()):
-            raise FeedEndedError("this checkpoint's input has ended; start over with a new one")
-        return [number for number in arrived if number not in self._taken]
-
-    def note_taken(self, deliveries: list[int]) -> None:
-        for number in set(deliveries) - self._taken:
-            Location(self._spark, f"{self._taken_folder}/delivery={number}").make_folder()
-            self._taken.add(number)
-
-    def declare_end(self, arrived: list[int]) -> None:
-        self._end_marker.write_once(str(len(arrived)))
-
-    def end_marker_stream(self) -> DataFrame:
-        marker = self._spark.readStream.text(self._end_folder)
-        return marker.select(end_of_time().alias(STREAM_CLOCK))
+    """What a checkpoint holds beside Spark's own: admitted reports, clocks and the end marker."""
+
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, schema: str, windows: ClosingWindows
+    ) -> None:
+        self._spark, self._checkpoint, self._windows = spark, checkpoint, windows
+        stamped = f"{schema}, {STREAM_CLOCK} bigint"
+        self.admitted = AppendTable(spark, f"{checkpoint}/admitted", stamped)
+        self.end_marker = Location(spark, f"{checkpoint}/end/marker")
+
+    def clock_after(self, batch_id: int) -> StreamClock:
+        if batch_id < 0:
+            return StreamClock.before_any_report(self._windows.seconds, self._windows.wait_seconds)
+        return StreamClock(**json.loads(self._clock_file(batch_id).read_text()))
+
+    def note_clock(self, clock: StreamClock, batch_id: int) -> None:
+        self._clock_file(batch_id).write_once(json.dumps(asdict(clock)))
+
+    def stream(self) -> DataFrame:
+        for folder in (self.admitted.path, f"{self._checkpoint}/end"):
+            Location(self._spark, folder).make_folder()
+        reader = self._spark.readStream.schema(self.admitted.schema)
+        reports = reader.parquet(self.admitted.path, recursiveFileLookup=True)
+        marker = self._spark.readStream.text(f"{self._checkpoint}/end")
+        return reports.withColumn(STREAM_CLOCK, F.timestamp_seconds(STREAM_CLOCK)).unionByName(
+            marker.select(end_of_time().alias(STREAM_CLOCK)), allowMissingColumns=True
+        )
+
+    def _clock_file(self, batch_id: int) -> Location:
+        return Location(self._spark, f"{self._checkpoint}/clock/{batch_id}")
+
+
+def _admit(intake: Intake, progress: _Progress, batch: DataFrame, batch_id: int) -> None:
+    """Store the reports of a batch that are on time, each with its reading of the clock."""
+    clock = before = progress.clock_after(batch_id - 1)
+    delivery = F.zeroifnull("delivery")
+    with intake.open(batch, batch_id) as reports:
+        open_from = []
+        for number, latest in sorted(reports.groupBy(delivery).agg(F.max("time_s")).collect()):
+            open_from += [F.lit(number), F.lit(clock.open_from).cast("bigint")]
+            clock = before.advanced_to(max(latest, clock.latest))
+        if open_from:
+            on_time = reports.where(F.col("time_s") >= F.create_map(*open_from)[delivery])
+            stamped = on_time.withColumn(STREAM_CLOCK, before.readings_until(clock))
+            progress.admitted.append(stamped, batch_id)
+    progress.note_clock(clock, batch_id)
+
+
+def _refuse_new_files(stream: DataFrame, checkpoint: str) -> None:
+    complaint = "this checkpoint's input has ended; start over with a new one"
+
+    def refuse(_batch: DataFrame, _batch_id: int) -> None:
+        raise FeedEndedError(complaint)
+
+    try:
+        run_available(stream, refuse, checkpoint)
+    except StreamingQueryException as failure:
+        if complaint in str(failure):
+            raise FeedEndedError(complaint) from None
+        raise

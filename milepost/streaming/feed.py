@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,16 +11,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from milepost.session import is_local
 from milepost.sources.storage import Location
 from milepost.sources.tables import POSITION_REPORTS
-from milepost.sources.text import read_lines
+from milepost.sources.text import LINES, read_lines
 
 BatchSink = Callable[[DataFrame, int], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_FEED_BYTES_PER_LOCAL_STORE = 16 * 2**20
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_SIGNS = r"[\\*?\[\]{}]"
 _starting = threading.Lock()
 
 
@@ -28,7 +29,7 @@ class Feed:
     """Where files arrive, and where one job remembers how far it has read them.
 
     Files lie in ``folder`` itself, or all in ``delivery=<n>`` folders within it. A checkpoint
-    belongs with the job's settings and outputs: to start over, take new folders for all of them.
+    belongs to one run, with its settings and outputs: to start over, take a new one.
     ``max_bytes_per_batch`` works off a backlog in portions, for jobs to which order means nothing.
     ``deliveries`` restricts a run to some of the delivery folders.
     """
@@ -38,9 +39,17 @@ class Feed:
     max_bytes_per_batch: int | None = None
     deliveries: tuple[int, ...] = ()
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """The feed's text files as a stream of lines."""
-        return read_lines(self._reader(spark), self._path())
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The feed's text files as a stream with one ``path`` each; see :meth:`lines_of`."""
+        return self._reader(spark).load(self._path(), "binaryFile", _FILES).select("path")
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of one batch of :meth:`files`, read exactly as the batch jobs read them."""
+        spark = files.sparkSession
+        paths = [re.sub(_GLOB_SIGNS, r"\\\g<0>", row.path) for row in files.collect()]
+        if not paths:
+            return spark.createDataFrame([], LINES).limit(0)
+        return read_lines(spark.read.option("basePath", self.folder), paths)
 
     def reports(self, spark: SparkSession) -> DataFrame:
         """The feed's Parquet files as a stream of typed reports."""
@@ -51,9 +60,9 @@ class Feed:
         present = Location(spark, self.folder).numbered_folders("delivery")
         return [number for number in present if not self.deliveries or number in self.deliveries]
 
-    def in_one_batch(self, *deliveries: int) -> Feed:
-        """This feed, taking everything new at once; from the given deliveries, if there are any."""
-        return replace(self, max_bytes_per_batch=None, deliveries=deliveries or self.deliveries)
+    def in_one_batch(self) -> Feed:
+        """This feed, taking everything new at once, so that no delivery is split."""
+        return replace(self, max_bytes_per_batch=None)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores a file that is a week older than the newest one.
@@ -91,19 +100,9 @@ def run_available(
         running.stop()
 
 
-def state_settings(spark: SparkSession, feed: Feed) -> dict[str, str]:
-    """Settings for a stateful query. Its checkpoint keeps those of the first run.
-
-    State lives in RocksDB, off the heap, unless the session chooses a store. On a cluster there is
-    one store per shuffle partition. On one machine, where committing a store costs more than
-    filling it, a small feed gets fewer.
-    """
-    settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
-    if is_local(spark):
-        needed = 2 + Location(spark, feed.folder).size() // _FEED_BYTES_PER_LOCAL_STORE
-        stores = min(needed, spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(stores)
-    return settings
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state in RocksDB, off the heap, unless the session chooses a store."""
+    return {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
 
 
 @contextmanager

@@ -6,19 +6,24 @@ already held a kept report from a later window. Each window is appended to CSV o
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.catalog import query
 from milepost.jobs.exits import exit_job
 from milepost.jobs.segments import SegmentResults, segment_job
 from milepost.jobs.speeding import speeding_job
-from milepost.jobs.windowed import WindowJob, computed_once
-from milepost.operators.decode import bad_lines
+from milepost.jobs.windowed import WindowJob, computed_once, screened
 from milepost.road import CONTROLLED_ZONE, MONITORED_SEGMENT, SpeedCheck
-from milepost.sources.storage import require_separate
+from milepost.sources.replay import deliver_lines
+from milepost.sources.scratch import materialize, scratch_folder
 from milepost.sources.stored import AppendTable
-from milepost.streaming.closing import run_closing_windows
-from milepost.streaming.feed import Feed, run_available
+from milepost.sources.tables import report_lines
+from milepost.streaming.closing import ClosingWindows, Intake, run_closing_windows
+from milepost.streaming.feed import Feed
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import feed_of_lines
 
 
@@ -70,17 +75,21 @@ def run_on_feed(
 ) -> list[DataFrame | None]:
     """Run a job over the files that are new, and return what each output folder now holds.
 
+    A new checkpoint starts a fresh run, which replaces all earlier output. A used checkpoint
+    resumes its run, even one that stopped between two outputs, and refuses other settings.
     A bad line fails the run, unless a ``quarantine`` takes it. ``end_of_input`` also emits the
-    windows that are still open. A run that was stopped, even between two outputs, can be repeated.
+    windows that are still open.
     """
-    require_separate(spark, feed.folder, feed.checkpoint, quarantine, *job.paths)
-    if quarantine is not None:
-        _quarantine_new_files(spark, job, feed, quarantine)
+    claim_run(spark, feed, job.settings, quarantine, *job.paths, replace=True)
+
+    def kept_reports(files: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
+        def store(rejected: DataFrame) -> None:
+            AppendTable(spark, quarantine, rejected.schema.toDDL()).append(rejected, batch_id)
 
-    def kept_reports(arrivals: Feed) -> DataFrame:
-        return job.kept_reports(arrivals.lines(spark), strict=quarantine is None)
+        return screened(feed.lines_of(files), job, None if quarantine is None else store)
 
-    aggregate = job.aggregate(kept_reports(feed))
+    schema = ", ".join(["delivery int", *(f"{f.column} {f.sql_type}" for f in job.fields)])
+    aggregate = job.aggregate(spark.createDataFrame([], schema))
     tables = {
         path: AppendTable(spark, path, shape(aggregate).schema.toDDL(), file_format="csv")
         for shape, path in job.outputs
@@ -95,18 +104,12 @@ def run_on_feed(
                 if path in tables:
                     tables[path].append(shape(shared), batch_id)
 
-    run_closing_windows(
-        spark, feed, kept_reports, job.aggregate, append_closed, end_of_input=end_of_input
-    )
+    intake = Intake(feed.in_one_batch().files(spark), schema, kept_reports)
+    windows = ClosingWindows(job.aggregate, job.window_seconds)
+    run_closing_windows(intake, windows, append_closed, feed.checkpoint, end_of_input=end_of_input)
     return [tables[path].read() if path in tables else None for path in job.paths]
 
 
-def _quarantine_new_files(spark: SparkSession, job: WindowJob, feed: Feed, path: str) -> None:
-    rejected = bad_lines(feed.lines(spark), job.fields)
-    table = AppendTable(spark, path, rejected.schema.toDDL())
-    run_available(rejected, table.append, f"{feed.checkpoint}/quarantine")
-
-
 @query
 def stream_exit_lane_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly exit-lane counts as the recorded files arrive, without reports that come too late."""
@@ -143,3 +146,18 @@ def stream_segment_speed_outputs(spark: SparkSession, data_dir: str) -> DataFram
         quarantine=f"{output}/quarantine",
         end_of_input=True,
     ).combined()
+
+
+@query
+def stream_replace_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the segment stream's folders hold after a run, and after a fresh one has replaced it."""
+    work, lines = scratch_folder(spark, "stream"), report_lines(spark, data_dir)
+
+    def run(number: int, arriving: DataFrame, segment: int) -> DataFrame:
+        feed = Feed(deliver_lines(arriving, f"{work}/feed-{number}"), f"{work}/checkpoint-{number}")
+        job = segment_job(segment, f"{work}/averages", f"{work}/fastest")
+        held = SegmentResults(*run_on_feed(spark, job, feed, f"{work}/quarantine", True))
+        return held.combined().select(F.lit(number).alias("run_no"), "*")
+
+    mistaken = materialize(run(1, lines, MONITORED_SEGMENT + 1), "first-run")
+    return mistaken.union(run(2, lines.withColumn("delivery", F.lit(0)), MONITORED_SEGMENT))

@@ -11,9 +11,10 @@ from milepost.functions.predicates import present
 from milepost.functions.times import hour_start
 from milepost.jobs.ingest import typed_reports
 from milepost.operators.decode import bad_lines
-from milepost.sources.storage import require_separate
 from milepost.sources.stored import AppendTable
+from milepost.sources.text import LINES
 from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import feed_of_lines, replay_with_restart
 
 _LEDGER = "delivery int, n_loaded bigint, n_rejected bigint, min_time bigint, max_time bigint"
@@ -25,13 +26,14 @@ def keep_loading(spark: SparkSession, feed: Feed, output_path: str) -> DataFrame
     ``output_path`` gets three Parquet tables: ``reports``, ``quarantine`` and ``ledger``. The
     ledger counts what each batch has actually stored in the other two, and is written last.
     """
-    require_separate(spark, feed.folder, feed.checkpoint, output_path)
-    lines = feed.lines(spark)
+    claim_run(spark, feed, {"job": "loaded"}, output_path)
+    lines = spark.createDataFrame([], LINES)
     reports = AppendTable(spark, f"{output_path}/reports", typed_reports(lines).schema.toDDL())
     quarantine = AppendTable(spark, f"{output_path}/quarantine", bad_lines(lines).schema.toDDL())
     ledger = AppendTable(spark, f"{output_path}/ledger", _LEDGER)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(files: DataFrame, batch_id: int) -> None:
+        batch = feed.lines_of(files)
         reports.append(typed_reports(batch), batch_id)
         quarantine.append(bad_lines(batch), batch_id)
         stored = reports.read_batch(batch_id).unionByName(
@@ -39,7 +41,7 @@ def keep_loading(spark: SparkSession, feed: Feed, output_path: str) -> DataFrame
         )
         ledger.append(_tally(stored), batch_id)
 
-    run_available(lines, load, feed.checkpoint)
+    run_available(feed.files(spark), load, feed.checkpoint)
     return _add_up(ledger.read())
 
 
@@ -50,6 +52,7 @@ def keep_distinct_reports(spark: SparkSession, feed: Feed, table_path: str) -> D
     could never forget a report. The table itself serves as the memory instead, and a batch reads
     only the hours that it touches.
     """
+    claim_run(spark, feed, {"job": "distinct-reports"}, table_path)
     reports = feed.reports(spark).where(present("time_s", "vid"))
     values = reports.select(*REPORT_COLUMNS, hour_start())
     table = AppendTable(spark, table_path, values.schema.toDDL(), "hour_start")

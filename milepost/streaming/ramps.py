@@ -10,8 +10,10 @@ from milepost.functions.predicates import in_exit_lane, present
 from milepost.functions.times import HOUR, hour_start
 from milepost.operators.asof import with_next_exit
 from milepost.road import ENTRY_LANE, EXIT_LANE
-from milepost.sources.stored import AppendTable, RevisableTable
+from milepost.sources.revisable import RevisableTable
+from milepost.sources.stored import AppendTable
 from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import replay_with_restart
 
 _JOURNEY = ("xway", "vid", "dir")
@@ -29,16 +31,19 @@ def keep_ramp_matches(spark: SparkSession, feed: Feed, table_path: str) -> DataF
 
     A join of two streams could neither take back a match when an earlier exit turns up nor wait
     without limit. So exits are kept by hour beside the checkpoint, and each batch matches anew the
-    entries of the hours that it touches and of the hours just before them.
+    entries of its own vehicles, in the hours that it touches and the hours just before them.
     """
+    claim_run(spark, feed, {"job": "ramp-matches"}, table_path)
     exits = AppendTable(spark, f"{feed.checkpoint}/exits", _EXITS, "hour_start")
-    matches = RevisableTable(spark, table_path, _MATCHES, "hour_start")
+    matches = RevisableTable(spark, table_path, _MATCHES, "hour_start", keys=_JOURNEY)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         exits.append(batch.where(in_exit_lane()), batch_id)
         entry_hours = {hour - back for hour in matches.partitions_of(batch) for back in (0, HOUR)}
         candidates = exits.read({hour + ahead for hour in entry_hours for ahead in (0, HOUR)})
-        matches.revise(entry_hours, lambda stored: _match(stored, batch, candidates))
+        matches.revise(
+            entry_hours, lambda stored, narrow: _match(stored, batch, narrow(candidates)), batch
+        )
 
     on_ramp = F.col("lane").isin(ENTRY_LANE, EXIT_LANE) & present("time_s", "seg", *_JOURNEY)
     reports = feed.reports(spark).where(on_ramp).withColumn("hour_start", hour_start())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +20,22 @@ from milepost.functions.stream_clock import clock_window
 from milepost.functions.times import HOUR, event_timestamp
 from milepost.operators.windows import count_reports, fastest_vehicles, vehicle_averages
 from milepost.road import CONTROLLED_ZONE, MONITORED_SEGMENT
-from milepost.sources.stored import AppendTable, Transform
-from milepost.streaming.closing import run_closing_windows
+from milepost.sources.stored import AppendTable
+from milepost.streaming.closing import ClosingWindows, Intake, run_closing_windows
 from milepost.streaming.feed import run_available
 from milepost.streaming.recorded import feed_of_reports
 
 _COUNTS = "window_start bigint, xway bigint, first_time bigint, n_reports bigint"
 _AVERAGES = "window_start bigint, xway bigint, vid bigint, avg_speed int"
 
-_count_by_hour = partial(count_reports, seconds=HOUR)
-_count_by_check_window = partial(count_reports, seconds=CONTROLLED_ZONE.window_seconds)
-_average_by_hour = partial(vehicle_averages, seconds=HOUR)
+
+def _counting(seconds: int, keys: Sequence[str] = ("xway",)) -> ClosingWindows:
+    return ClosingWindows(partial(count_reports, seconds=seconds, keys=keys), seconds)
+
+
+_count_by_hour = _counting(HOUR)
+_count_by_check_window = _counting(CONTROLLED_ZONE.window_seconds)
+_average_by_hour = ClosingWindows(partial(vehicle_averages, seconds=HOUR), HOUR)
 
 
 @query
@@ -66,11 +72,12 @@ def stream_chained_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's fastest vehicle, from a second windowed aggregate on the results of the first."""
 
     def fastest_by_hour(reports: DataFrame) -> DataFrame:
-        same_hour = clock_window(HOUR, "window")
-        return fastest_vehicles(_average_by_hour(reports), [same_hour, "window_start", "xway"])
+        same_hour = [clock_window(HOUR, "window"), "window_start", "xway"]
+        return fastest_vehicles(vehicle_averages(reports, HOUR), same_hour)
 
-    playback = _Playback(spark, data_dir, _on_monitored_segment(), fastest_by_hour, _AVERAGES)
-    return playback.run(end_of_input=True, chained=True)
+    windows = ClosingWindows(fastest_by_hour, HOUR)
+    playback = _Playback(spark, data_dir, _on_monitored_segment(), windows, _AVERAGES)
+    return playback.run(end_of_input=True)
 
 
 @query
@@ -82,7 +89,7 @@ def stream_final_results(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivery adds to each window of the controlled zone; a closed one gets nothing."""
-    by_delivery = partial(_count_by_check_window, keys=["delivery"])
+    by_delivery = _counting(CONTROLLED_ZONE.window_seconds, keys=["delivery"])
     schema = "window_start bigint, delivery int, n_reports bigint"
     playback = _Playback(spark, data_dir, measured_by(CONTROLLED_ZONE), by_delivery, schema)
     return playback.run(end_of_input=True)
@@ -104,23 +111,17 @@ class _Playback:
     """A windowed aggregate of the kept reports of a recording, delivery by delivery."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, keep: Column, aggregate: Transform, schema: str
+        self, spark: SparkSession, data_dir: str, keep: Column, windows: ClosingWindows, schema: str
     ) -> None:
-        self._spark = spark
+        self._spark, self._windows, self._schema = spark, windows, schema
         self._feed, self._output = feed_of_reports(spark, data_dir)
         self._keep = keep & present("time_s", "xway")
-        self._aggregate = aggregate
-        self._schema = schema
 
-    def run(self, table_name: str = "closed", **options: bool) -> DataFrame:
+    def run(self, table_name: str = "closed", *, end_of_input: bool = False) -> DataFrame:
         """Take what is waiting, and return the windows that this closes."""
         table = AppendTable(self._spark, f"{self._output}/{table_name}", self._schema)
+        intake = Intake.of_reports(self._feed.reports(self._spark).where(self._keep))
         run_closing_windows(
-            self._spark,
-            self._feed,
-            lambda arrivals: arrivals.reports(self._spark).where(self._keep),
-            self._aggregate,
-            table.append,
-            **options,
+            intake, self._windows, table.append, self._feed.checkpoint, end_of_input=end_of_input
         )
         return table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from milepost.operators.windows import count_reports
 from milepost.road import CONTROLLED_ZONE, SpeedCheck
 from milepost.sources.scratch import cached
 from milepost.sources.stored import AppendTable
-from milepost.streaming.closing import run_closing_windows
+from milepost.streaming.closing import ClosingWindows, Intake, run_closing_windows
 from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import feed_of_reports, replay_with_restart
 
 DEFAULT_WAIT_SECONDS = 10 * MINUTE
@@ -34,17 +37,16 @@ def keep_closed_hours(
     An hour closes with the first delivery that has an exit report ``wait_seconds`` past its end.
     Hours that are still open are carried over to the next run.
     """
-    table = AppendTable(spark, table_path, _CLOSED_HOURS)
-
-    def exit_reports(arrivals: Feed) -> DataFrame:
-        return arrivals.reports(spark).where(in_exit_lane() & present("time_s", "xway"))
 
     def hourly_counts(reports: DataFrame) -> DataFrame:
         return count_reports(reports, HOUR).withColumnRenamed("window_start", "hour_start")
 
-    run_closing_windows(
-        spark, feed, exit_reports, hourly_counts, table.append, wait_seconds=wait_seconds
-    )
+    windows = ClosingWindows(hourly_counts, HOUR, wait_seconds)
+    claim_run(spark, feed, {"job": "closed-hours", "wait_seconds": wait_seconds}, table_path)
+    table = AppendTable(spark, table_path, _CLOSED_HOURS)
+    exits = feed.in_one_batch().reports(spark).where(in_exit_lane() & present("time_s", "xway"))
+    intake = Intake.of_reports(exits.select("delivery", "time_s", "xway"))
+    run_closing_windows(intake, windows, table.append, feed.checkpoint)
     return table.read()
 
 
@@ -53,9 +55,10 @@ def keep_late_reports(
 ) -> DataFrame:
     """Append the reports that the streaming speeding job drops as late; return the table.
 
-    Spark counts such rows but does not hand them over. So this job notes each delivery's latest
-    time beside its checkpoint, and judges every report by the deliveries below its own.
+    The job notes each delivery's latest time beside its checkpoint, and judges every report by the
+    deliveries below its own.
     """
+    claim_run(spark, feed, {"job": "late-reports", **asdict(check)}, table_path)
     table = AppendTable(spark, table_path, _LATE_REPORTS, "delivery")
     clock = AppendTable(spark, f"{feed.checkpoint}/clock", "delivery int, latest_time bigint")
     window_end = window_start(check.window_seconds) + check.window_seconds

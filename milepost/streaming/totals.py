@@ -18,14 +18,16 @@ from milepost.functions.predicates import in_exit_lane, present
 from milepost.functions.times import HOUR, MINUTE, hour_start, sliding_window_starts
 from milepost.operators.settings import reports_in_zones, reports_on_watched_segments
 from milepost.operators.windows import count_reports
-from milepost.sources.stored import RevisableTable
+from milepost.sources.revisable import RevisableTable
 from milepost.sources.tables import speed_zones, watched_segments
 from milepost.streaming.feed import Feed, run_available, state_settings
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import replay_with_restart
 
 
 def keep_exit_counts(spark: SparkSession, feed: Feed, table_path: str) -> DataFrame:
     """Keep a table of exit-lane reports per expressway and hour current, and return it."""
+    claim_run(spark, feed, {"job": "exit-counts"}, table_path)
     exits = feed.reports(spark).where(in_exit_lane() & present("time_s", "xway"))
     counts = count_reports(exits, HOUR).select(
         "xway", F.col("window_start").alias("hour_start"), "first_time", "n_reports"
@@ -42,6 +44,8 @@ def keep_sliding_speeds(
     slide_seconds: int = MINUTE,
 ) -> DataFrame:
     """Keep a table of sliding mean speeds on the watched segments current, and return it."""
+    settings = {"job": "sliding-speeds", "window": window_seconds, "slide": slide_seconds}
+    claim_run(spark, feed, settings, table_path)
     keys = ["xway", "dir", "seg", "window_start"]
     usable = feed.reports(spark).where(present("time_s", "speed", "xway", "dir"))
     speeds = (
@@ -58,6 +62,7 @@ def keep_zone_compliance(
     spark: SparkSession, feed: Feed, table_path: str, zones: DataFrame
 ) -> DataFrame:
     """Keep hourly counts of single readings over each zone's limit current, and return them."""
+    claim_run(spark, feed, {"job": "zone-compliance"}, table_path)
     usable = feed.reports(spark).where(present("time_s", "speed", "xway"))
     totals = (
         reports_in_zones(usable, zones)
@@ -80,7 +85,7 @@ def _upsert_changes(totals: DataFrame, keys: Sequence[str], feed: Feed, path: st
         lambda changed, _: table.upsert(changed, keys),
         feed.checkpoint,
         mode="update",
-        settings=state_settings(spark, feed),
+        settings=state_settings(spark),
     )
     return table.read()
 

@@ -1,7 +1,7 @@
 """Live tables about single vehicles: leaders, last positions and stays.
 
 A report counts however late it is, so nothing here could ever leave a state store. The stored
-tables are the state instead: each batch is merged into the partitions that it touches.
+tables are the state instead: each batch revises the vehicles that it brings.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from milepost.operators.runs import merge_runs, within_reach_of
 from milepost.operators.tracks import TRACK_ORDER, VEHICLE
 from milepost.operators.windows import fastest_vehicles, per_window
 from milepost.road import MAX_SILENCE_SECONDS, MONITORED_SEGMENT, require_integer
-from milepost.sources.stored import AppendTable, RevisableTable
+from milepost.sources.revisable import RevisableTable
+from milepost.sources.stored import AppendTable
 from milepost.streaming.feed import Feed, run_available
+from milepost.streaming.ownership import claim_run
 from milepost.streaming.recorded import replay_with_restart
 
 # Positions are stored in this many folders by vehicle id. It is fixed for the life of a table.
@@ -45,6 +47,7 @@ def keep_fastest_vehicles(
     checkpoint, and the hours that a batch touches are decided afresh.
     """
     require_integer("segment", segment)
+    claim_run(spark, feed, {"job": "fastest-vehicles", "segment": segment}, table_path)
     totals = AppendTable(spark, f"{feed.checkpoint}/totals", _SPEED_TOTALS, "hour_start")
     leaders = RevisableTable(spark, table_path, _LEADERS, "hour_start")
 
@@ -52,7 +55,7 @@ def keep_fastest_vehicles(
         totals.append(_add_up_speeds(batch), batch_id)
         hours = leaders.partitions_of(batch)
         averages = _add_up_speeds(totals.read(hours)).withColumn("avg_speed", mean_of_totals())
-        leaders.revise(hours, lambda _: fastest_vehicles(averages, ["xway", "hour_start"]))
+        leaders.revise(hours, lambda *_: fastest_vehicles(averages, ["xway", "hour_start"]))
 
     reports = feed.reports(spark).where(on_segment(segment) & has_vehicle_speed())
     speeds = reports.select(
@@ -68,7 +71,8 @@ def keep_latest_positions(spark: SparkSession, feed: Feed, table_path: str) -> D
     The report with the greatest time wins, then the last to arrive, so a late report never
     overwrites a newer one and a repeated batch changes nothing.
     """
-    table = RevisableTable(spark, table_path, _POSITIONS, "bucket")
+    claim_run(spark, feed, {"job": "positions"}, table_path)
+    table = RevisableTable(spark, table_path, _POSITIONS, "bucket", keys=["vid"])
     reports = feed.reports(spark).where(present("time_s", "vid", "xway", "seg"))
     positions = reports.withColumn("bucket", hash_bucket(POSITION_BUCKETS, "vid"))
     run_available(positions, lambda batch, _: table.merge(batch, _latest), feed.checkpoint)
@@ -81,22 +85,24 @@ def keep_sessions(
     """Keep each vehicle's unbroken stays on an expressway, and return the table.
 
     Reports at most ``max_gap`` apart share a stay, and a late report can join two stays into one.
-    Stays are filed under the hour in which they end. A batch rewrites its own hours, and those
-    that hold a stay within reach of them.
+    Stays are filed under the hour in which they end. A batch revises its vehicles in its own hours,
+    and in those that hold a stay within reach of them.
     """
     require_integer("max_gap", max_gap, minimum=0)
-    table = RevisableTable(spark, table_path, _SESSIONS, "end_hour")
+    claim_run(spark, feed, {"job": "sessions", "max_gap": max_gap}, table_path)
+    table = RevisableTable(spark, table_path, _SESSIONS, "end_hour", keys=VEHICLE)
 
     def join_sessions(batch: DataFrame, batch_id: int) -> None:
         hours = table.partitions_of(batch.select(hour_start().alias("end_hour")))
-        if not hours or table.has_applied(f"batch-{batch_id}"):
+        if not hours or f"batch-{batch_id}" in table.applied_inputs():
             return
         not_earlier = [hour for hour in table.partitions() if hour + HOUR + max_gap > hours[0]]
         reachable = table.read(not_earlier).where(within_reach_of(hours, max_gap))
         arrived = _short_stays(batch, max_gap)
         table.revise(
             [*hours, *table.partitions_of(reachable)],
-            lambda stored: _join_stays(stored.drop("end_hour").unionByName(arrived), max_gap),
+            lambda stored, _: _join_stays(stored.drop("end_hour").unionByName(arrived), max_gap),
+            batch,
             inputs=[f"batch-{batch_id}"],
         )
 

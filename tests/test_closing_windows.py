@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from milepost.sources.replay import deliver_reports
 from milepost.sources.stored import AppendTable
 from milepost.streaming.closing import FeedEndedError
 from milepost.streaming.file_jobs import stream_exit_job, stream_segment_job, stream_speeding_job
+from milepost.streaming.ownership import MixedRunsError
 from milepost.streaming.stragglers import keep_closed_hours
 from tests.support import worked_example as example
 from tests.support.comparing import assert_rows
@@ -86,7 +89,7 @@ def test_stop_between_the_two_outputs_loses_and_repeats_nothing(spark, feed, del
     def run():
         stream_segment_job(spark, feed, str(averages), str(fastest), segment=47, end_of_input=True)
 
-    with crashing(AppendTable, "append", before_call=6):
+    with crashing(AppendTable, "append", before_call=5):
         with pytest.raises(StreamingQueryException, match=Crash.__name__):
             run()
     assert csv_lines(averages) and not csv_lines(fastest)
@@ -140,3 +143,73 @@ def test_session_settings_are_left_as_they_were(spark, feed, deliver, tmp_path):
     before = spark.conf.getAll
     stream_exit_job(spark, feed, str(tmp_path / "out"))
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("first", "late"),
+    [(9 * 10**12, 5 * 10**12), (-5 * 10**12, -9 * 10**12), (2**63 - 1, -(2**63))],
+)
+def test_lateness_holds_beyond_all_timestamps(spark, feed, deliver, tmp_path, first, late):
+    deliver(0, exits_at(first))
+    deliver(1, exits_at(late))
+    counts = stream_exit_job(spark, feed, str(tmp_path / "out"), end_of_input=True)
+    assert_rows(counts, [(first, 0, 4, 1)])
+
+
+def test_hours_close_at_the_right_report_across_leaps_in_time(spark, feed, tmp_path):
+    def run(delivery, *times):
+        reports = [Report(delivery=delivery, time_s=time, lane=4) for time in times]
+        deliver_reports(reports_frame(spark, reports), feed.folder)
+        closed = keep_closed_hours(spark, feed, str(tmp_path / "out"), wait_seconds=100)
+        return closed.select("first_time", "n_reports")
+
+    far = 3600 * 10**15
+    assert_rows(run(0, -far - 1, -far + 99), [])
+    skipped = [(-far - 2, 2), (-far + 99, 1), (0, 1), (far - 3601, 1)]
+    assert_rows(run(1, -far - 2, 0, far - 3601, far - 1, far + 99), skipped)
+    assert_rows(run(2, 1, far - 2, far + 100), [*skipped, (far - 2, 2)])
+
+
+def test_file_after_the_end_is_refused_in_a_flat_feed(spark, feed, tmp_path):
+    write_lines(tmp_path / "feed" / "a.csv", exits_at(10))
+    stream_exit_job(spark, feed, str(tmp_path / "out"), end_of_input=True)
+    write_lines(tmp_path / "feed" / "b.csv", exits_at(3600, 7200))
+    for _ in range(2):
+        with pytest.raises(FeedEndedError):
+            stream_exit_job(spark, feed, str(tmp_path / "out"), end_of_input=True)
+    assert csv_lines(tmp_path / "out") == ["10,0,4,1"]
+
+
+def test_fresh_run_replaces_the_output_and_the_old_one_must_stop(spark, feed, deliver, tmp_path):
+    output = str(tmp_path / "out")
+    deliver(0, exits_at(10, 3600))
+    stream_exit_job(spark, feed, output)
+    deliver(0, exits_at(20), name="b.csv")
+    stream_exit_job(spark, replace(feed, checkpoint=str(tmp_path / "second")), output)
+    with pytest.raises(MixedRunsError, match="another run"):
+        stream_exit_job(spark, feed, output, end_of_input=True)
+    assert csv_lines(tmp_path / "out") == ["10,0,4,2"]
+
+
+def test_fresh_run_without_rows_still_replaces_the_output(spark, feed, deliver, tmp_path):
+    write_lines(tmp_path / "out" / "batch=7" / "old.csv", example.SPEEDERS)
+    deliver(0, example.LINES)
+    nobody = replace(CONTROLLED_ZONE, speed_limit=500)
+    stream_speeding_job(spark, feed, str(tmp_path / "out"), check=nobody, end_of_input=True)
+    assert csv_lines(tmp_path / "out") == []
+
+
+def test_fresh_run_on_a_missing_feed_leaves_the_output(spark, feed, tmp_path):
+    write_lines(tmp_path / "out" / "batch=7" / "old.csv", example.EXIT_COUNTS)
+    with pytest.raises(FileNotFoundError):
+        stream_exit_job(spark, feed, str(tmp_path / "out"))
+    assert csv_lines(tmp_path / "out") == sorted(example.EXIT_COUNTS)
+
+
+def test_resuming_with_other_settings_is_refused(spark, feed, deliver, tmp_path):
+    deliver(0, example.LINES)
+    stream_segment_job(spark, feed, str(tmp_path / "out"), segment=47)
+    with pytest.raises(MixedRunsError, match="47.*48"):
+        stream_segment_job(spark, feed, str(tmp_path / "out"), segment=48)
+    with pytest.raises(MixedRunsError, match="exits"):
+        stream_exit_job(spark, feed, str(tmp_path / "out"))

@@ -6,11 +6,16 @@ import gzip
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from milepost.functions.fields import BYTE_ORDER_MARK
 from milepost.jobs.exits import run_exit_job
+from milepost.jobs.ingest import BadLineError, check_files, load_reports
 from milepost.jobs.segments import run_segment_job
 from milepost.jobs.speeding import run_speeding_job
 from milepost.road import CONTROLLED_ZONE, SpeedCheck
+from milepost.sources.text import read_lines
+from milepost.streaming.file_jobs import stream_exit_job
 from tests.support import worked_example as example
 from tests.support.comparing import assert_rows
 from tests.support.worked_example import csv_lines, write_lines
@@ -104,7 +109,9 @@ def test_strict_run_fails_on_a_bad_line(spark, tmp_path, line):
         run_exit_job(spark, reports).count()
 
 
-def test_failed_run_leaves_earlier_output(spark, reports, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_failed_run_leaves_earlier_output(spark, configure, reports, tmp_path, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     run_exit_job(spark, reports, str(tmp_path / "out"))
     with pytest.raises(PySparkException, match="Bad report line"):
         run_exit_job(spark, write_lines(tmp_path / "bad.csv", REJECTED), str(tmp_path / "out"))
@@ -136,3 +143,21 @@ def test_window_must_be_positive():
 def test_output_may_not_contain_the_input(spark, reports, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         run_exit_job(spark, reports, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["a [1] 100%.csv", "a.csv.gz"])
+def test_mark_that_opens_a_file_is_a_fault_for_every_reader(spark, feed, tmp_path, name):
+    line = "10,1,50,0,4,0,47"
+    content = f"{BYTE_ORDER_MARK}{line}\n{line}\n".encode()
+    write_lines(tmp_path / "feed" / "sound.csv", [line])
+    (tmp_path / "feed" / name).write_bytes(gzip.compress(content) if ".gz" in name else content)
+    lines = read_lines(spark.read, feed.folder)
+    assert_rows(lines.select("line"), [(BYTE_ORDER_MARK + line,), (line,), (line,)])
+    verdicts = check_files(lines.withColumn("line_id", F.lit(0))).where("job = 'exit'")
+    assert_rows(verdicts.select("n_lines", "n_bad"), [(2, 1), (1, 0)])
+    with pytest.raises(PySparkException, match="Bad report line"):
+        run_exit_job(spark, feed.folder, str(tmp_path / "out"))
+    with pytest.raises(BadLineError):
+        load_reports(lines, str(tmp_path / "table"))
+    with pytest.raises(PySparkException, match="Bad report line"):
+        stream_exit_job(spark, feed, str(tmp_path / "live"))

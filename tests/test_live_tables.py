@@ -14,12 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.catalog import plain_sql
 from milepost.functions.numbers import hash_bucket
+from milepost.sources import revisable
 from milepost.sources.replay import deliver_reports
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import position_reports, speed_zones, watched_segments
 from milepost.streaming import breakdowns, loading, ramps, stragglers, totals, vehicles
+from milepost.streaming.ownership import MixedRunsError
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.failures import Crash, crashing
+from tests.support.files import rows_written
 from tests.support.recordings import Report, numbered, reports_frame
 from tests.support.worked_example import write_lines
 
@@ -54,9 +57,11 @@ def every_batch_twice():
         yield
 
 
-@pytest.fixture
-def arrive(spark, feed, tmp_path):
+@pytest.fixture(params=["rewritten", "patched"])
+def arrive(spark, feed, tmp_path, request, monkeypatch):
     """Deliver some reports, run a job on the feed, and return its table."""
+    if request.param == "patched":
+        monkeypatch.setattr(revisable, "MAX_PATCH_SHARE", 1000)
     deliveries = count()
 
     def deliver_and_run(job, *reports):
@@ -173,3 +178,39 @@ def test_loading_resumes_between_its_writes_and_takes_only_new_files(spark, feed
     write_lines(tmp_path / "feed" / "delivery=1" / "a.csv", [cut_off])
     assert_rows(run(), [(0, 2, 1, 5, 10), (1, 0, 1, None, None)])
     assert spark.read.parquet(str(tmp_path / "out" / "reports")).count() == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.stream_dedup_reports,
+        vehicles.stream_latest_positions,
+        vehicles.stream_vehicle_sessions,
+        ramps.stream_entry_exit_match,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_small_batch_writes_a_small_part_of_the_table(
+    spark, feed, tmp_path, ordinary_recording, query
+):
+    (job,) = ORDER_FREE[query]
+    reports = position_reports(spark, ordinary_recording)
+    on_ramp = F.col("lane").isin(0, 4) & F.col("vid").between(1, 999_999_998)
+    few = (hash_bucket(200, "report_id") == 0) & on_ramp.eqNullSafe(True)
+    deliver_reports(reports.where(~few), feed.folder)
+    job(spark, feed, str(tmp_path / "table"))
+    deliver_reports(reports.where(few), feed.folder)
+    with rows_written(tmp_path / "table") as written:
+        table = job(spark, feed, str(tmp_path / "table"))
+    assert 0 < sum(written) < table.count() / 15
+    assert_same_table(table, run_sql(plain_sql(query), ordinary_recording))
+
+
+def test_new_checkpoint_may_not_add_to_an_old_table(spark, feed, tmp_path):
+    deliver_reports(reports_frame(spark, [Report()]), feed.folder)
+    vehicles.keep_sessions(spark, feed, str(tmp_path / "table"))
+    with pytest.raises(MixedRunsError, match="max_gap"):
+        vehicles.keep_sessions(spark, feed, str(tmp_path / "table"), max_gap=5)
+    anew = replace(feed, checkpoint=str(tmp_path / "second"))
+    with pytest.raises(MixedRunsError, match="another run"):
+        vehicles.keep_sessions(spark, anew, str(tmp_path / "table"))

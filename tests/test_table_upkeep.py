@@ -9,14 +9,16 @@ from milepost.catalog import plain_sql
 from milepost.functions.fields import REPORT_COLUMNS
 from milepost.jobs.export import export_reports
 from milepost.jobs.ingest import BadLineError, load_reports
-from milepost.jobs.refresh import apply_deliveries, describe_refresh
+from milepost.jobs.refresh import ChangedDeliveryError, apply_deliveries, describe_refresh
 from milepost.jobs.resends import merge_deliveries, merge_resent_reports
+from milepost.sources import revisable
+from milepost.sources.revisable import RevisableTable, compact_table, read_current
 from milepost.sources.storage import Location
-from milepost.sources.stored import RevisableTable
 from milepost.sources.tables import position_reports, report_lines
 from milepost.sources.text import read_lines
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.failures import Crash, crashing
+from tests.support.files import rows_written
 from tests.support.recordings import Report, frame, reports_frame
 
 
@@ -90,3 +92,63 @@ def test_refresh_counts_each_delivery_once_wherever_it_dies(spark, tmp_path, mar
             describe_refresh(table, 5).drop("hour_start", "xway", "seg"),
             [(1, 1, 10, 10, "untouched"), (2, 2, 30, 20, "updated"), (3, 1, 30, None, "inserted")],
         )
+
+
+def test_refresh_adds_the_rest_of_a_delivery_that_was_still_landing(spark, tmp_path):
+    first, rest = [Report(1, speed=10)], [Report(2, speed=90)]
+    apply_deliveries(reports_frame(spark, first), str(tmp_path))
+    for _ in range(2):
+        table = apply_deliveries(reports_frame(spark, first + rest), str(tmp_path))
+        assert_rows(table.select("n_reports", "avg_speed", "old_avg_speed"), [(2, 50, 10)])
+
+
+def test_refresh_refuses_a_delivery_that_changed_otherwise(spark, tmp_path):
+    apply_deliveries(reports_frame(spark, [Report(5)]), str(tmp_path))
+    for changed in ([Report(4), Report(5)], [Report(5, speed=7)], [Report(6, vid=2)]):
+        with pytest.raises(ChangedDeliveryError):
+            apply_deliveries(reports_frame(spark, changed), str(tmp_path))
+
+
+def test_refresh_keeps_the_old_average_of_rows_that_it_does_not_change(spark, tmp_path):
+    for number, report in enumerate([Report(speed=10), Report(speed=30), Report(vid=2)]):
+        delivery = reports_frame(spark, [report._replace(delivery=number)])
+        table = apply_deliveries(delivery, str(tmp_path))
+    assert_rows(table.select("vid", "avg_speed", "old_avg_speed"), [(1, 20, 10), (2, 50, None)])
+
+
+@pytest.mark.parametrize("job", [merge_deliveries, apply_deliveries])
+def test_small_delivery_writes_only_its_own_rows(spark, ordinary_recording, tmp_path, job):
+    reports = position_reports(spark, ordinary_recording)
+    few = F.abs(F.hash("report_id")) % 2000 == 0
+    reports = reports.withColumn("delivery", F.when(few, 9).otherwise(F.col("delivery")))
+    path = str(tmp_path / "table")
+    job(reports.where(~few), path)
+    with rows_written(tmp_path / "table") as written:
+        job(reports.where(few), path)
+    assert 0 < sum(written) <= 2 * reports.where(few).count()
+
+    rebuilt = job(reports, str(tmp_path / "rebuilt")).drop("old_avg_speed").toArrow()
+    assert_same_table(read_current(spark, path).select(*rebuilt.column_names), rebuilt)
+    compact_table(spark, path)
+    plain = spark.read.schema(read_current(spark, path).schema).parquet(path)
+    assert_same_table(plain.select(*rebuilt.column_names), rebuilt)
+
+
+def test_patch_that_died_half_moved_is_completed_and_old_patches_are_worked_in(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(revisable, "MAX_PATCH_REVISIONS", 2)
+
+    def add(delivery, vids):
+        reports = [Report(delivery=delivery, vid=v, time_s=t) for v in vids for t in (0, 3600)]
+        table = apply_deliveries(reports_frame(spark, reports), str(tmp_path))
+        return table.where("n_reports > 1").select("vid", "n_reports")
+
+    add(0, range(100))
+    with crashing(Location, "move_files_to", before_call=2), pytest.raises(Crash):
+        add(1, [7])
+    assert_rows(add(1, [7]), [(7, 2)] * 2)
+    assert_rows(add(2, [7]), [(7, 3)] * 2)
+    assert list(tmp_path.glob("*/_patches"))
+    assert_rows(add(3, [7]), [(7, 4)] * 2)
+    assert not list(tmp_path.glob("*/_patches"))
