@@ -70,7 +70,7 @@ def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5)
     """
     departures = F.array(_speed_departure(), _volume_departure())
     flagged = (
-        _periods(cells)
+        _periods(cells, norms.select(*ROAD_SEGMENT))
         .join(norms, list(ROAD_SEGMENT))
         .select(*ROAD_SEGMENT, "start_time", "end_time", F.inline(departures))
         .where(F.col("score") > threshold)
@@ -80,23 +80,31 @@ def flag_departures(cells: DataFrame, norms: DataFrame, threshold: float = 3.5)
     return periods.select(*ROAD_SEGMENT, "kind", "start_time", "end_time", "worst.*")
 
 
-def _periods(cells: DataFrame) -> DataFrame:
-    """Each cell, and the silence since its segment's previous one, with the network's volume then.
+def _periods(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each cell, and each silence of a segment, with the network's volume during it.
 
     A silence is judged as a whole, so a long one stands out even on a segment with little traffic.
+    It may have begun before the first cell. An empty cell after the network's last window ends the
+    silences that are still going on.
     """
     network = cells.groupBy("window_start").agg(F.sum("n_vehicles").alias("network_volume"))
-    running = in_order(network, keys=[], order=["window_start"]).scan(
+    network = materialize(network, "network")
+    first, last = network.agg(F.min("window_start"), F.max("window_start")).first()
+    closing = segments.withColumn("window_start", F.lit(last).cast("bigint") + WINDOW_SECONDS)
+    windows = network.union(closing.select("window_start", F.lit(0)).limit(1))
+    running = in_order(windows, keys=[], order=["window_start"]).scan(
         volume_before=sum_before(F.col("network_volume"))
     )
     in_time = Window.partitionBy(*ROAD_SEGMENT).orderBy("window_start")
     start, before, during = F.col("window_start"), F.col("volume_before"), F.col("network_volume")
     end = start + WINDOW_SECONDS
-    missed = before - F.lag(before + during).over(in_time)
+    missed = before - F.lag(before + during, default=0).over(in_time)
     traffic = F.struct(start, end, during, "n_vehicles", "mean_speed")
-    silence = F.struct(F.lag(end).over(in_time), start, missed, F.lit(0), F.lit(None))
+    since = F.lag(end, default=first).over(in_time)
+    silence = F.struct(since, start, missed, F.lit(0), F.lit(None))
     return (
-        look_up(cells, running.rows(), ["window_start"])
+        cells.unionByName(closing, allowMissingColumns=True)
+        .transform(look_up, materialize(running.rows(), "volumes"), ["window_start"])
         .withColumn("periods", F.array(traffic.cast(_PERIOD), silence.cast(_PERIOD)))
         .select(*ROAD_SEGMENT, F.inline("periods"))
     )

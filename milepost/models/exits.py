@@ -32,7 +32,8 @@ def forecast_exits(reports: DataFrame, train_before: int = TRAIN_BEFORE) -> Data
         F.count_if(in_last_minute).alias("closing_reports"),
     )
     measures = ("actual_exits", "entries", "closing_vehicles", "closing_reports")
-    cases = fill_grid(materialize(counts, "ramp-counts"), ["xway"], measures)
+    counts = materialize(counts, "ramp-counts")
+    cases = fill_grid(counts, ["xway"], measures)
 
     in_time = Window.partitionBy("xway").orderBy("window_start")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +42,10 @@ def forecast_exits(reports: DataFrame, train_before: int = TRAIN_BEFORE) -> Data
         **{f"previous_{name}": F.lag(name).over(in_time) for name in measures},
     }
     known = ["xway", "window_start", "actual_exits"]
-    training, scored = split_cases(cases, known, features, F.col("window_start") < train_before)
+    is_training = F.col("window_start") < train_before
+    training, scored = split_cases(cases, known, features, is_training)
+    # The zeros of an expressway that first reports later would let the future into the fit.
+    training = training.join(counts.where(is_training), "xway", "left_semi")
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_exits")
     return predict_amount(training, scored, "actual_exits").select(*known, predicted)
 

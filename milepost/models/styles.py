@@ -18,6 +18,9 @@ from milepost.sources.tables import position_reports
 # Fewer reports than this say too little about a vehicle.
 MIN_REPORTS = 10
 
+# A trait that varies by no more than this is constant but for rounding.
+_ROUNDING = 1e-11
+
 _TRAITS = ("mean_speed", "speed_stddev", "fast_lane_share")
 _AXES = tuple(f"scaled_{trait}" for trait in _TRAITS)
 
@@ -30,14 +33,15 @@ def describe_driving(reports: DataFrame) -> DataFrame:
     The deviation comes from exact integer sums, so it does not depend on the order of the rows.
     """
     speed = F.col("speed")
-    variance = F.avg(speed * speed) - F.avg(speed) ** 2
+    n, total, squares = (F.sum(v).cast("decimal(18)") for v in (F.lit(1), speed, speed * speed))
+    variance = (n * squares - total * total).cast("double") / (n * n).cast("double")
     return (
         reports.where(measures_flow() & present("vid"))
         .groupBy("vid")
         .agg(
             F.count("*").alias("n_reports"),
             F.avg(speed).alias("mean_speed"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("speed_stddev"),
+            F.sqrt(variance).alias("speed_stddev"),
             F.avg((F.col("lane") == FAST_LANE).cast("int")).alias("fast_lane_share"),
         )
         .where(F.col("n_reports") >= MIN_REPORTS)
@@ -59,7 +63,7 @@ def group_by_style(reports: DataFrame, styles: int = 4, seed: int = 0) -> DataFr
         return vehicles.withColumn("style", F.lit(0))
     points = vehicles.withColumns(
         {
-            axis: (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
+            axis: (F.col(trait) - mean) / deviation if deviation > _ROUNDING else F.lit(0.0)
             for axis, trait, mean, deviation in zip(_AXES, _TRAITS, means, deviations)
         }
     )

@@ -186,3 +186,34 @@ def test_planted_jam_surge_and_closure_are_flagged_but_a_rush_hour_is_not(spark)
     periods = flagged.select("seg", "kind", "start_time", "end_time")
     planted = [(3, "slow", 3000, 3600), (15, "busy", 1500, 1800), (7, "quiet", 7800, 8100)]
     assert_rows(periods, planted)
+
+
+def test_later_report_on_a_new_expressway_changes_no_earlier_forecast(spark, ordinary_recording):
+    reports = position_reports(spark, ordinary_recording)
+    extended = reports.union(reports_frame(spark, [Report(time_s=14_000, xway=999)]))
+    earlier = "window_start = 10800 AND xway != 999"
+    results = [exits.forecast_exits(r).where(earlier).toPandas() for r in (reports, extended)]
+    both = pd.merge(*results, "outer", "xway")
+    np.testing.assert_allclose(both.predicted_exits_x, both.predicted_exits_y, atol=1e-6)
+
+
+def test_styles_are_tight_when_steadiness_differs_only_by_rounding(spark):
+    reports = [Report(vid=pace, speed=pace + (n == 0)) for pace in range(100) for n in range(10)]
+    vehicles = styles.group_by_style(reports_frame(spark, reports)).toPandas()
+    assert set(vehicles.speed_stddev) == {0.3}
+    assert_styles_are_tight(vehicles.assign(speed_stddev=0.0))
+
+
+def test_closure_is_flagged_if_it_lasts_to_the_end_or_throughout(spark):
+    usual = [
+        Report(time_s=window * 300, vid=vid, seg=seg)
+        for seg in range(20)
+        for window in range(30)
+        for vid in range(8)
+    ]
+    norms = anomalies.learn_norms(anomalies.observe_segments(reports_frame(spark, usual)))
+    today = [r for r in usual if r.seg != 9 and not (r.seg == 7 and r.time_s >= 6600)]
+    cells = anomalies.observe_segments(reports_frame(spark, today))
+    flagged = anomalies.flag_departures(cells, norms)
+    periods = flagged.select("seg", "kind", "start_time", "end_time")
+    assert_rows(periods, [(7, "quiet", 6600, 9000), (9, "quiet", 0, 9000)])
