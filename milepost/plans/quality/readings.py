@@ -17,8 +17,14 @@ from milepost.operators.tracks import (
     segments_advanced,
 )
 from milepost.road import MAX_SILENCE_SECONDS, MAX_STEP_SECONDS, MAX_STEP_SEGMENTS
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
+# An id is shared if it makes this many impossible moves, and one in so many of all its moves. A
+# single stray reading makes two.
+MIN_IMPOSSIBLE_MOVES = 5
+MOVES_PER_IMPOSSIBLE_MOVE = 10
+
 
 def find_implausible_moves(reports: DataFrame) -> DataFrame:
     """Count each id's moves that switch expressway, jump segments or go the wrong way.
@@ -45,6 +51,14 @@ def find_implausible_moves(reports: DataFrame) -> DataFrame:
     )
 
 
+def find_shared_ids(reports: DataFrame) -> DataFrame:
+    """Each ``vid`` that is in two places so often that several vehicles must be using it."""
+    impossible = F.col("n_road_switches") + F.col("n_jumps")
+    often = impossible * MOVES_PER_IMPOSSIBLE_MOVE >= F.col("n_moves")
+    shared = find_implausible_moves(reports).where((impossible >= MIN_IMPOSSIBLE_MOVES) & often)
+    return materialize(shared.select("vid"), "shared-ids")
+
+
 def interpolate_speeds(reports: DataFrame, reach: int = MAX_SILENCE_SECONDS) -> DataFrame:
     """Estimate each missing speed from the vehicle's nearest readings within ``reach`` seconds.
 

@@ -9,6 +9,7 @@ from milepost.catalog import query
 from milepost.functions.numbers import divide_truncated
 from milepost.functions.predicates import in_valid_range
 from milepost.functions.times import HOUR
+from milepost.operators.joins import look_up
 from milepost.operators.tracks import (
     VEHICLE,
     follow_vehicles,
@@ -16,6 +17,7 @@ from milepost.operators.tracks import (
     seconds_since_previous,
     segments_advanced,
 )
+from milepost.plans.quality.readings import find_shared_ids
 from milepost.road import MAX_SILENCE_SECONDS, MAX_STEP_SEGMENTS
 from milepost.sources.tables import position_reports
 
@@ -25,10 +27,11 @@ def estimate_losses(reports: DataFrame) -> DataFrame:
 
     Each vehicle has its own rhythm: its most frequent pause, the longest on a tie. A pause of
     about three times that means two lost reports. Longer silences are not losses but absences.
+    An id that several vehicles share has no rhythm and is left out.
     """
     pause = seconds_since_previous().alias("pause")
     pauses = (
-        follow_vehicles(reports, compare=[])
+        follow_vehicles(_of_single_vehicles(reports), compare=[])
         .rows()
         .where(pause.between(1, MAX_SILENCE_SECONDS))
         .groupBy(*VEHICLE, pause)
@@ -54,11 +57,12 @@ def check_speedometers(
 
     Positions are whole segments, so a vehicle is judged only on ``min_seconds`` or more of
     consecutive reports. Jumps in position are left out; they are not the speedometer's fault.
+    Neither is an id judged that several vehicles share.
     """
     seconds, advance = seconds_since_previous(), segments_advanced()
     step_speed = (F.col("speed").cast("bigint") + F.col("previous_speed")) / 2
     return (
-        follow_vehicles(reports, compare=["dir", "seg", "speed"])
+        follow_vehicles(_of_single_vehicles(reports), compare=["dir", "seg", "speed"])
         .rows()
         .where(is_next_step() & in_valid_range("dir") & (F.abs(advance) <= MAX_STEP_SEGMENTS))
         .groupBy(*VEHICLE)
@@ -72,6 +76,10 @@ def check_speedometers(
     )
 
 
+def _of_single_vehicles(reports: DataFrame) -> DataFrame:
+    return look_up(reports, find_shared_ids(reports), ["vid"], "left_anti")
+
+
 @query
 def lost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports each expressway loses in transit, judged by each vehicle's own rhythm."""

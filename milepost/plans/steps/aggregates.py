@@ -98,8 +98,9 @@ def window_vehicle_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def format_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of all vehicles on the monitored segment per hour and expressway, as one text."""
-    return list_vehicles(_segment_averages(spark, data_dir)).select("window_start", "xway", "vids")
+    """The ids of the speeders on the monitored segment per window and expressway, as one text."""
+    reports = position_reports(spark, data_dir).where(on_segment(MONITORED_SEGMENT))
+    return list_vehicles(find_offences(reports)).select("window_start", "xway", "vids")
 
 
 def _exit_reports(spark: SparkSession, data_dir: str) -> DataFrame:

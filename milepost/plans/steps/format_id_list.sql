@@ -1,11 +1,10 @@
-WITH averages AS (
-  SELECT time_s - (time_s % 3600 + 3600) % 3600 AS window_start, xway, vid,
-    min(time_s) AS first_time, count(*) AS n_reports,
-    (sum(speed) // count(speed))::INTEGER AS avg_speed
+WITH speeders AS (
+  SELECT time_s - (time_s % 30 + 30) % 30 AS window_start, xway, vid
   FROM position_reports
-  WHERE seg = 47 AND COLUMNS(['time_s', 'vid', 'speed', 'xway']) IS NOT NULL
-  GROUP BY ALL
+  WHERE seg = 47 AND dir = 0 AND COLUMNS(['time_s', 'vid', 'speed', 'xway']) IS NOT NULL
+  GROUP BY window_start, xway, vid
+  HAVING sum(speed) // count(speed) > 45
 )
 SELECT window_start, xway, '[ ' || string_agg(vid::VARCHAR, ' - ' ORDER BY vid) || ' ]' AS vids
-FROM averages
+FROM speeders
 GROUP BY ALL

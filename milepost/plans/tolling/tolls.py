@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.catalog import query
-from milepost.functions.predicates import in_exit_lane
+from milepost.functions.predicates import in_exit_lane, in_valid_range, present
 from milepost.functions.times import MINUTE, window_start
 from milepost.operators.cells import flow_cells
 from milepost.operators.joins import look_up
-from milepost.operators.tracks import VEHICLE, changed, follow_vehicles, seconds_since_previous
+from milepost.operators.ordering import last_before
+from milepost.operators.tracks import (
+    VEHICLE,
+    follow_vehicles,
+    seconds_since_previous,
+    segments_advanced,
+)
 from milepost.plans.incidents.blockages import find_approaches
-from milepost.road import MAX_SILENCE_SECONDS, ROAD_SEGMENT
+from milepost.plans.quality.readings import find_shared_ids
+from milepost.road import MAX_SILENCE_SECONDS, MAX_STEP_SECONDS, MAX_STEP_SEGMENTS, ROAD_SEGMENT
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
@@ -64,21 +71,30 @@ def bill_vehicles(reports: DataFrame, tolls: DataFrame) -> DataFrame:
     """Add up the tolls of :func:`price_segments` per vehicle and expressway.
 
     A vehicle pays once per segment, at the price of the minute in which it first reports from
-    there, unless it is already on the exit ramp.
+    there, unless it is already on the exit ramp. A report that jumps further than a vehicle can is
+    no evidence of where it is. A bill with ``shared_id`` is that of several vehicles and must not
+    be sent to any one of them.
     """
-    arrives = changed("seg") | changed("dir") | (seconds_since_previous() > MAX_SILENCE_SECONDS)
+    seconds, place = seconds_since_previous(), F.struct("dir", "seg")
+    starts_stay = F.coalesce(seconds > MAX_SILENCE_SECONDS, F.lit(True))
+    reach = MAX_STEP_SEGMENTS * (F.floor(seconds / MAX_STEP_SECONDS) + 1)
+    credible = starts_stay | (F.abs(segments_advanced()) <= reach)
     arrivals = (
-        follow_vehicles(reports, compare=["dir", "seg", "lane"])
+        follow_vehicles(reports.where(in_valid_range("dir")), compare=["seg", "lane"])
+        .scan(last_place=last_before(F.when(credible, place)))
         .rows()
-        .where(F.coalesce(arrives, F.lit(True)) & ~in_exit_lane())
-        .select(*ROAD_SEGMENT, window_start(MINUTE).alias("minute_start"), "vid", "report_id")
+        .where(credible & (starts_stay | (place != F.col("last_place"))) & ~in_exit_lane())
+        .select(*ROAD_SEGMENT, window_start(MINUTE).alias("minute_start"), "vid")
     )
     prices = materialize(tolls.select(*_SEGMENT_MINUTE, "toll"), "tolls")
-    return (
+    bills = (
         look_up(arrivals, prices, _SEGMENT_MINUTE)
         .groupBy(*VEHICLE)
         .agg(F.count("*").alias("n_charges"), F.sum("toll").alias("total_toll"))
     )
+    shared = find_shared_ids(reports).withColumn("shared", F.lit(True))
+    marked = look_up(bills, shared, ["vid"], "left")
+    return marked.select(*bills.columns, present("shared").alias("shared_id"))
 
 
 @query

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from milepost.jobs.repair import recover_reports
-from milepost.plans.enforcement import distributions, offences, passages, zones
+from milepost.plans.enforcement import corrections, distributions, offences, passages, zones
 from milepost.plans.incidents import blockages, congestion
 from milepost.plans.journeys import corridor, leaving, trips
 from milepost.plans.quality import readings, senders, timing
@@ -137,7 +141,7 @@ def test_toll_is_charged_once_on_arrival_and_not_behind_an_accident(spark):
     reports = reports_frame(spark, crawling + standing([1, 2], 50) + arriving + leaving_now)
     prices = tolls.price_segments(reports)
     assert_rows(prices, [(0, 0, 10, 60, 5, 10.0, 8)])
-    assert_rows(tolls.bill_vehicles(reports, prices), [(0, 99, 1, 8)])
+    assert_rows(tolls.bill_vehicles(reports, prices), [(0, 99, 1, 8, False)])
 
 
 def test_repair_never_guesses_a_value(spark):
@@ -147,3 +151,42 @@ def test_repair_never_guesses_a_value(spark):
     lost += ["1 2,3,4,5,6,7,8", "1,2,3,4,5,6"]
     recovered = recover_reports(frame(spark, [(line,) for line in mendable + lost], "line string"))
     assert_rows(recovered.drop("event_ts"), [(1, 2, 3, 4, 5, 6, 7)] * 2)
+
+
+def flooding_id(rng):
+    times = (rng.randrange(20_000) for _ in range(4000))
+    return [Report(vid=0, time_s=time, seg=rng.randrange(100)) for time in times]
+
+
+def test_stray_reading_causes_no_second_charge_and_a_shared_id_is_marked(spark):
+    def drive(vid, *segments):
+        return [Report(vid=vid, seg=seg, time_s=5 * n) for n, seg in enumerate(segments)]
+
+    reports = drive(1, 10, 77, 10, 10) + drive(2, 10, 77, 11, 11) + drive(3, *[10, 50] * 4)
+    priced = [(0, 0, seg, 0, 8) for seg in (10, 11, 77)]
+    prices = frame(spark, priced, "xway bigint, dir int, seg int, minute_start bigint, toll bigint")
+    expected = [(0, 1, 1, 8, False), (0, 2, 2, 16, False), (0, 3, 1, 8, True)]
+    assert_rows(tolls.bill_vehicles(reports_frame(spark, reports), prices), expected)
+
+
+@pytest.mark.parametrize("flooded", [False, True])
+def test_planted_loss_rate_is_recovered(spark, flooded):
+    sent = [Report(vid=v, time_s=30 * n) for v in range(1, 6) for n in range(101) if n % 10 != 5]
+    reports = reports_frame(spark, sent + flooding_id(random.Random(1)) * flooded)
+    assert_rows(senders.estimate_losses(reports), [(0, 450, 50, 0.1)])
+
+
+def test_shared_id_is_not_taken_for_a_faulty_speedometer(spark):
+    stuck = [Report(time_s=30 * n) for n in range(31)]
+    reports = reports_frame(spark, stuck + flooding_id(random.Random(2)))
+    assert_rows(senders.check_speedometers(reports, min_seconds=300), [(0, 1, 900, 50.0, 0.0)])
+
+
+def test_verdicts_are_withdrawn_added_and_revised(spark):
+    live = [Report(vid=vid, speed=60) for vid in (1, 2, 3, 4)] + [Report(vid=9, time_s=30)]
+    late = [Report(vid=1, speed=45), Report(vid=2, speed=70), Report(vid=3, seg=61)]
+    late += [Report(vid=4, speed=60), Report(vid=5), Report(vid=6, time_s=59)]
+    reports = reports_frame(spark, live + [report._replace(delivery=1) for report in late])
+    expected = [(1, 60, 45, "withdraw"), (2, 60, 70, "revise"), (3, 60, None, "withdraw")]
+    found = corrections.reconcile_verdicts(reports).drop("window_start", "xway")
+    assert_rows(found, [*expected, (5, None, 50, "add")])
