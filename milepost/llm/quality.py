@@ -68,7 +68,7 @@ def measure_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    measured: DataFrame, prior: float | None = None, penalty: float = 1e-5, passes: int = 10
+    measured: DataFrame, prior: float | None = None, penalty: float = 0.01, passes: int = 10
 ) -> QualityModel:
     """Learn from the result of :func:`measure_documents`; all its rows are the unlabelled set.
 
