@@ -143,10 +143,8 @@ class OrderedRows:
 
     def _add_other_pieces(self, scanned: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         place = F.struct(*self.order)
-        summaries = (
-            self.frame.where("_crowded")
-            .groupBy(*self.keys, "_piece")
-            .agg(*(fold.over_piece(fold.value, place).alias(name) for name, fold in folds.items()))
+        summaries = self.crowded.groupBy(*self.keys, "_piece").agg(
+            *(fold.over_piece(fold.value, place).alias(name) for name, fold in folds.items())
         )
         beyond = summaries.select(
             *self.keys,
