@@ -20,6 +20,9 @@ from milepost.llm.bpe.vocabulary import NO_TOKEN, Vocabulary, read_vocabulary
 from milepost.llm.bpe.words import character_classes, cut_bytes, flat_bytes, word_offsets
 from milepost.llm.texts import whole_text
 
+# How ids are stored as bytes: little-endian, unsigned, 32 bits.
+ID_TYPE = np.dtype("<u4")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -73,3 +76,19 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """
     lists = F.col(ids) if isinstance(ids, str) else ids
     return map_slices(lists, tokenizer.decode_batch, pa.string())
+
+
+def round_trip(text: Column | str, tokenizer: Tokenizer) -> Column:
+    """A struct of the ``ids`` of a text, as ``ID_TYPE`` in a row, and the text ``decoded`` again.
+
+    This is :func:`encode` and then :func:`decode` within one Python worker per task.
+    """
+    result = pa.struct({"ids": pa.binary(), "decoded": pa.string()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_batch(texts)
+        offsets = ids.offsets.to_numpy().astype(np.int64) * ID_TYPE.itemsize
+        packed = cut_bytes(ids.values.to_numpy().astype(ID_TYPE), offsets).cast(pa.binary())
+        return pa.StructArray.from_arrays([packed, tokenizer.decode_batch(ids)], type=result)
+
+    return map_slices(whole_text(text), there_and_back, result)

@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.batches import SLICE_BYTES, slices
-from milepost.llm.bpe.codec import Tokenizer
+from milepost.llm.bpe.codec import ID_TYPE, Tokenizer
 from milepost.llm.texts import whole_text
 
-ID_TYPE = np.dtype("<u4")
-
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import tables
-from milepost.llm.batches import map_slices
-from milepost.llm.bpe.codec import decode, encode, load_tokenizer
+from milepost.llm.bpe.codec import ID_TYPE, load_tokenizer, round_trip
 from milepost.llm.language import fit_profiles, identify_language
 from milepost.llm.licenses import scan_licenses
 from milepost.llm.near_duplicates import group_near_duplicates
-from milepost.llm.packing import ID_TYPE
 from milepost.llm.quality import fit_quality_model, measure_documents, quality_score
 from milepost.llm.similar_vectors import group_similar_vectors
 from milepost.llm.stages import MIN_QUALITY, pack
@@ -47,12 +42,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they spell."""
-    docs, tokenizer = tables.documents(spark, data_dir), load_tokenizer()
-    return docs.select("doc_id", encode("text", tokenizer).alias("ids")).select(
+    trip = round_trip("text", load_tokenizer()).alias("trip")
+    docs = tables.documents(spark, data_dir).select("doc_id", trip)
+    return docs.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _sha256_of_ids(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.floor(F.length("trip.ids") / ID_TYPE.itemsize).alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -79,11 +75,3 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(tables.pages(spark, data_dir), folder)
     records = resolve_revisits(read_archive(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-
-
-def _sha256_of_ids(ids: Column) -> Column:
-    def digest_all(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().astype(ID_TYPE) for row in lists)
-        return pa.array([sha256(row).hexdigest() for row in rows])
-
-    return map_slices(ids, digest_all, pa.string())
