@@ -12,6 +12,9 @@ from milepost.sources.storage import Location, require_separate
 from milepost.sources.stored import overwrite_with_nothing
 from milepost.streaming.feed import Feed
 
+# How the names begin that a job leaves in an output folder.
+_OUTPUT_NAMES = ("batch=", "part-", "_run-", "_SUCCESS", "_temporary")
+
 
 class MixedRunsError(RuntimeError):
     """Going on would mix the rows of two runs, or of two settings."""
@@ -26,8 +29,8 @@ def claim_run(
 ) -> None:
     """Begin a run if the feed's checkpoint is new, and otherwise check that it may be resumed.
 
-    A new run needs empty outputs, unless it is to ``replace`` what they hold. A resumed run must
-    have the same ``settings``, and outputs that are its own or still empty.
+    A new run needs empty outputs, unless it is to ``replace`` the output of an earlier one. A
+    resumed run must have the same ``settings``, and outputs that are its own or still empty.
     """
     require_separate(spark, feed.folder, feed.checkpoint, *outputs)
     folders = [folder for folder in outputs if folder is not None]
@@ -42,9 +45,8 @@ def claim_run(
         raise FileNotFoundError(f"there is no feed at {feed.folder}")
     else:
         run = {"id": uuid4().hex, "settings": settings}
-        for folder in folders:
-            if replace and Location(spark, folder).names():
-                overwrite_with_nothing(spark, folder)
+        if replace:
+            _replace_earlier_output(spark, folders)
 
     marker = f"_run-{run['id']}"
     for folder in folders:
@@ -54,3 +56,13 @@ def claim_run(
     record.write_once(json.dumps(run))
     for folder in folders:
         Location(spark, f"{folder}/{marker}").write_once()
+
+
+def _replace_earlier_output(spark: SparkSession, folders: list[str]) -> None:
+    """Touch no folder unless all of them hold nothing but the output of a job."""
+    held = {folder: Location(spark, folder).names() for folder in folders}
+    for folder, names in held.items():
+        if strange := [name for name in names if not name.startswith(_OUTPUT_NAMES)]:
+            raise MixedRunsError(f"{folder} holds {strange[0]}, which is not the output of a job")
+    for folder in filter(held.get, held):
+        overwrite_with_nothing(spark, folder)

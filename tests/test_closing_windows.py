@@ -213,3 +213,11 @@ def test_resuming_with_other_settings_is_refused(spark, feed, deliver, tmp_path)
         stream_segment_job(spark, feed, str(tmp_path / "out"), segment=48)
     with pytest.raises(MixedRunsError, match="exits"):
         stream_exit_job(spark, feed, str(tmp_path / "out"))
+
+
+def test_fresh_run_refuses_a_folder_that_holds_other_files(spark, feed, deliver, tmp_path):
+    write_lines(tmp_path / "out" / "notes.csv", ["keep me"])
+    deliver(0, exits_at(10))
+    with pytest.raises(MixedRunsError, match="notes.csv"):
+        stream_exit_job(spark, feed, str(tmp_path / "out"))
+    assert csv_lines(tmp_path / "out") == ["keep me"]
