@@ -25,8 +25,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_QUALITY = 0.3
 
-# Text that is less close than this to every profile is in none of the learned languages.
-MIN_LANGUAGE_SCORE = 0.2
+# Text that is less close than this to every profile is in none of the learned languages. Random
+# letters of a learned script come to about 0.3.
+MIN_LANGUAGE_SCORE = 0.4
 
 PACKING = Packing(end_id=1)
 

@@ -129,7 +129,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of an archive, with the file and offset of each.
 
-    ``payload`` is null for a revisit. A file that fails any of its digests fails the job.
+    ``payload`` is null for a revisit. A missing record, or one that fails a digest, fails the job.
     """
     uri = _uri_of(spark, folder)
 

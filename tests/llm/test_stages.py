@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -46,6 +47,14 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
     assert_rows(packed.select("doc_id"), [(doc_id,) for doc_id, *_ in clean + odd])
 
 
+def test_random_letters_of_a_known_script_are_no_known_language(spark):
+    rng = random.Random(1)
+    known = [(n, prose(rng, 5, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    noise = (99, "".join(rng.choices(ascii_lowercase + "    ", k=2000)), None)
+    docs = table(spark, [*known, noise], DOCUMENTS)
+    assert_rows(stages.keep_known_languages(spark, docs, ""), known)
+
+
 def test_without_language_labels_all_texts_with_letters_stay(spark):
     docs = table(spark, [(1, "abc", None), (2, "123", None), (3, None, None)], DOCUMENTS)
     assert_rows(stages.keep_known_languages(spark, docs, ""), [(1, "abc", None)])
