@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import look_up
@@ -38,14 +38,14 @@ class RevisableTable(StoredTable):
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows. If partitions are named, no other folder is even listed."""
-        partitions = None if partitions is None else list(partitions)
-        rows, patches = super().read(partitions), self._patches(partitions)
-        if patches is None:
-            return rows
-        newest = patches.groupBy(*self._unit).agg(F.max("_number").alias("_number"))
-        patched = patches.join(newest, newest.columns, "left_semi").where("NOT _is_void")
-        unpatched = rows.join(newest, self._unit, "left_anti")
-        return patched.select(*self.columns).unionByName(unpatched)
+        return self._current(None if partitions is None else list(partitions), lambda rows: rows)
+
+    def partitions_with(self, condition: Column, among: Sequence[int]) -> list[int]:
+        """The partitions in which a row meets a condition, or did before it was patched."""
+        rows, patches = super().read(among), self._patches(among)
+        if patches is not None:
+            rows = rows.unionByName(patches.where("NOT _is_void").select(*self.columns))
+        return self.partitions_of(rows.where(condition))
 
     def merge(self, changes: DataFrame, combine: Transform, inputs: Sequence[str] = ()) -> None:
         """Pool changes with the stored rows of their keys, and keep ``combine`` of that."""
@@ -112,6 +112,15 @@ class RevisableTable(StoredTable):
             if not self._receipt(revision["receipts"][-1]).exists():
                 self._publish(**revision)
 
+    def _current(self, partitions: Sequence[int] | None, narrow: Transform) -> DataFrame:
+        rows, patches = narrow(super().read(partitions)), self._patches(partitions)
+        if patches is None:
+            return rows
+        newest = narrow(patches).groupBy(*self._unit).agg(F.max("_number").alias("_number"))
+        patched = patches.join(newest, newest.columns, "left_semi").where("NOT _is_void")
+        unpatched = rows.join(newest, self._unit, "left_anti")
+        return patched.select(*self.columns).unionByName(unpatched)
+
     def _takes_patch(self, partitions: list[int], arrivals: DataFrame) -> bool:
         if set(partitions).isdisjoint(self.partitions()):
             return False
@@ -128,7 +137,7 @@ class RevisableTable(StoredTable):
         def narrow(rows: DataFrame) -> DataFrame:
             return look_up(rows, keys, self.keys, "left_semi")
 
-        stored = materialize(narrow(self.read(partitions)), "affected")
+        stored = materialize(self._current(partitions, narrow), "affected")
         revised = rewrite(stored, narrow).select(*self.columns, F.lit(False).alias("_is_void"))
         voids = stored.select(*self._unit, F.lit(True).alias("_is_void")).distinct()
         patch = revised.unionByName(voids, allowMissingColumns=True)

@@ -97,10 +97,10 @@ def keep_sessions(
         if not hours or f"batch-{batch_id}" in table.applied_inputs():
             return
         not_earlier = [hour for hour in table.partitions() if hour + HOUR + max_gap > hours[0]]
-        reachable = table.read(not_earlier).where(within_reach_of(hours, max_gap))
+        reachable = table.partitions_with(within_reach_of(hours, max_gap), not_earlier)
         arrived = _short_stays(batch, max_gap)
         table.revise(
-            [*hours, *table.partitions_of(reachable)],
+            [*hours, *reachable],
             lambda stored, _: _join_stays(stored.drop("end_hour").unionByName(arrived), max_gap),
             batch,
             inputs=[f"batch-{batch_id}"],
