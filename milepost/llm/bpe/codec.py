@@ -63,7 +63,8 @@ def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
     """The token ids of a whole text, as ``array<int>``, with no token added.
 
     A null or empty text has no ids. A special token that is spelled out in the text gets its own
-    id. Each row is encoded by itself, so repeated rows and other columns make no difference.
+    id, and of equal pairs the leftmost merges first. Each row is encoded by itself, however long,
+    so repeated rows, other columns and empty tables need no care.
     """
     return map_slices(whole_text(text), tokenizer.encode_batch, pa.list_(pa.int32()))
 

@@ -45,7 +45,8 @@ def fingerprint(text: Column | str, scaling: Scaling = Scaling()) -> Column:
     Words are parted by white space and lower-cased, and a text with too few words is one shingle.
     If no hash is below the threshold the least one stands in, so that short texts can be told
     apart. A text that is null or has no word has an empty fingerprint. Equal texts have equal
-    fingerprints, whatever else their rows hold.
+    fingerprints, and a long text a long one. Each row stands by itself, so repeated rows, other
+    columns and empty tables need no care.
     """
 
     def hash_shingles(words: Column) -> Column:

@@ -96,7 +96,7 @@ def identify_language(
     Gives a struct: ``lang_pred``, its closeness ``score`` from 0 to 1, and the ``margin`` by which
     it beats the next language. A tie goes to the language that sorts first. A text that is null or
     has no letter is ``und`` with score 0, as is every text if no language was learned. Each row is
-    judged by itself, so repeated rows and other columns make no difference.
+    judged by itself, however long, so repeated rows, other columns and empty tables need no care.
     """
     kinds, kept = character_kinds(), min(document_size, profiles.size)
 

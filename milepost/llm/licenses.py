@@ -45,7 +45,7 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
 
     A text that is null, empty or without a notice has no licences and null terms. Of rules that
     match at the same place the earlier wins. Every row gives one row, also if it is repeated or has
-    a null id; other columns are ignored.
+    a null id, and an empty table gives none. Texts may have any length; other columns are ignored.
     """
     keywords = "|".join(map(re.escape, rulebook.keywords))
     sentences = F.split(F.lower(whole_text("text")), _SENTENCE_END)

@@ -61,6 +61,7 @@ def measure_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Store ``doc_id``, the ``statistics`` of its ``text``, and whether ``trusted`` lists the id.
 
     Every row of ``docs`` gives one row, however often it is listed. A null id is never trusted.
+    Texts of any length are measured whole, other columns are ignored, and no rows give no rows.
     """
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     measured = docs.select("doc_id", text_statistics("text").alias("statistics"))

@@ -13,7 +13,8 @@ from milepost.llm.near_duplicates import group_near_duplicates
 from milepost.llm.quality import fit_quality_model, measure_documents, quality_score
 from milepost.llm.similar_vectors import group_similar_vectors
 from milepost.llm.stages import MIN_QUALITY, pack
-from milepost.llm.warc import read_archive, resolve_revisits, write_archive
+from milepost.llm.warc.reading import read_archive, resolve_revisits
+from milepost.llm.warc.writing import write_archive
 from milepost.sources.scratch import scratch_folder
 
 

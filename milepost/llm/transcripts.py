@@ -120,8 +120,8 @@ def parse_transcript(transcript: Column | str, model: TranscriptModel) -> Column
 
     Only the markers that open turns are taken off, and the blank lines around each turn. A
     transcript that is null or blank has no turns, and the first line opens a turn even without a
-    marker. Of equally probable roles the one listed first wins. Each row is parsed by itself, so
-    repeated rows and other columns make no difference.
+    marker. Of equally probable roles the one listed first wins. Each row is parsed by itself,
+    however long, so repeated rows, other columns and empty tables need no care.
     """
 
     def parse(content: str) -> list[tuple[str, str]]:

@@ -8,6 +8,12 @@ from collections.abc import Iterator, Mapping
 from hashlib import sha1
 from typing import BinaryIO, NamedTuple
 
+# The one header that is not part of the standard.
+PAGE_ID_HEADER = "Milepost-Page-ID"
+
+# About what the headers of a record take, which is all that a revisit takes.
+HEADER_BYTES = 512
+
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 16 << 10

@@ -1,4 +1,4 @@
-"""Writing pages to sorted, sharded WARC archives, and reading those back.
+"""Writing pages to sorted, sharded WARC archives.
 
 The same pages and settings give the same files, byte for byte, however the input is partitioned.
 Records are in order of URL and page id across all files. A payload is stored once, in a response
@@ -22,56 +22,22 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.llm.batches import SLICE_BYTES, slices
+from milepost.llm.batches import slices
 from milepost.llm.ranges import find_cuts, with_range
-from milepost.llm.warc_records import (
-    DamagedArchiveError,
-    Record,
-    compress_record,
-    digest_of,
-    read_records,
-)
+from milepost.llm.warc.manifest import MANIFEST, commit, is_committed, read_manifest, uri_for_tasks
+from milepost.llm.warc.records import HEADER_BYTES, PAGE_ID_HEADER, compress_record, digest_of
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 
-_MANIFEST = pa.schema(
-    {
-        "file": pa.string(),
-        "bytes": pa.int64(),
-        "sha256": pa.string(),
-        "n_pages": pa.int64(),
-        "first_url": pa.string(),
-        "last_url": pa.string(),
-    }
-)
-_RECORDS = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "record_type": pa.string(),
-        "record_id": pa.string(),
-        "refers_to_record": pa.string(),
-        "payload_digest": pa.string(),
-        "payload": pa.binary(),
-        "file": pa.string(),
-        "offset": pa.int64(),
-        "length": pa.int64(),
-    }
-)
-
-_PAGE_ID_HEADER = "Milepost-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 
-# About what the headers of a record take, which is all that a revisit takes.
-_HEADER_BYTES = 512
-
 
 @dataclass(frozen=True)
 class ArchiveLayout:
@@ -100,63 +66,22 @@ def write_archive(
     empty manifest. A folder that already holds a committed archive is refused.
     """
     spark = pages.sparkSession
-    if Location(spark, _commit_marker(folder)).exists():
+    if is_committed(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
     Location(spark, folder).make_folder()
-    uri = _uri_of(spark, folder)
+    uri = uri_for_tasks(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches))
         for shard, own in groupby(rows, itemgetter("shard")):
             entries = _write_files(_page_records(own, layout), uri, shard, layout)
-            yield pa.RecordBatch.from_pylist(list(entries), _MANIFEST)
+            yield pa.RecordBatch.from_pylist(list(entries), MANIFEST)
 
-    manifest = _sorted_shards(pages, layout).mapInArrow(write_shards, from_arrow_schema(_MANIFEST))
-    manifest_folder = f"_manifest-{uuid4().hex}"
-    manifest.write.json(f"{folder}/{manifest_folder}")
-    Location(spark, _commit_marker(folder)).write_once(manifest_folder)
+    shards = _sorted_shards(pages, layout)
+    commit(shards.mapInArrow(write_shards, from_arrow_schema(MANIFEST)), folder)
     return read_manifest(spark, folder)
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` of an archive with its ``bytes``, ``sha256``, ``n_pages`` and range of URLs."""
-    marker = Location(spark, _commit_marker(folder))
-    if not marker.exists():
-        raise FileNotFoundError(f"{folder} holds no committed archive")
-    return spark.read.json(f"{folder}/{marker.read_text()}", from_arrow_schema(_MANIFEST))
-
-
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The response and revisit records of an archive, with the file and offset of each.
-
-    ``payload`` is null for a revisit. A missing record, or one that fails a digest, fails the job.
-    """
-    uri = _uri_of(spark, folder)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_file(uri, entry)
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = read_manifest(spark, folder).repartition(tasks)
-    return entries.mapInArrow(read_files, from_arrow_schema(_RECORDS))
-
-
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Replace ``payload`` with its size, ``payload_bytes``, which revisits get from their response.
-
-    ``refers_to`` is the page id of that response.
-    """
-    sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload")
-    sized = materialize(sized, "records")
-    responses = sized.where("record_type = 'response'")
-    targets = responses.select("record_id", "page_id", "payload_bytes")
-    targets = targets.toDF("refers_to_record", "refers_to", "payload_bytes")
-    revisits = sized.where("record_type = 'revisit'").drop("payload_bytes")
-    resolved = revisits.join(targets, "refers_to_record", "left")
-    return responses.unionByName(resolved, allowMissingColumns=True)
-
-
 def _sorted_shards(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     """The pages in order within each shard. One that shares its payload follows a note about it.
 
@@ -179,7 +104,7 @@ def _sorted_shards(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
         .where("n > 1")
     )
     notes = index.join(materialize(responses, "responses"), "content").select(*order, "response")
-    cuts = find_cuts(index, order, F.col("size") + _HEADER_BYTES, layout.shard_bytes)
+    cuts = find_cuts(index, order, F.col("size") + HEADER_BYTES, layout.shard_bytes)
     rows = pages.unionByName(materialize(notes, "notes"), allowMissingColumns=True)
     return (
         with_range(rows, order, cuts, "shard")
@@ -190,35 +115,39 @@ def _sorted_shards(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
 def _page_records(rows: Iterable[dict], layout: ArchiveLayout) -> Iterator[tuple[str, bytes]]:
     """The URL and compressed record of each page."""
-    for (url, page_id, content), same in groupby(rows, itemgetter("url", "page_id", "content")):
+    for _, same_page in groupby(rows, itemgetter("url", "page_id", "content")):
         response, repeats = None, count()
-        for row in same:
+        for row in same_page:
             if row["response"]:
                 response = row["response"]
-                continue
-            payload = row["payload"]
-            headers = {
-                "WARC-Type": "response",
-                "WARC-Record-ID": _record_id(url, page_id, content.hex(), next(repeats)),
-                "WARC-Date": layout.date,
-                "WARC-Target-URI": _header_safe(url),
-                "WARC-Payload-Digest": digest_of(payload),
-                "Content-Type": "application/http; msgtype=response",
-                **({} if page_id is None else {_PAGE_ID_HEADER: page_id}),
-            }
-            block = _HTTP_HEAD % len(payload)
-            target = response and _record_id(response["url"], response["page_id"], content.hex(), 0)
-            if target in (None, headers["WARC-Record-ID"]):
-                block += payload
             else:
-                headers |= {
-                    "WARC-Type": "revisit",
-                    "WARC-Profile": _REVISIT_PROFILE,
-                    "WARC-Refers-To": target,
-                    "WARC-Refers-To-Target-URI": _header_safe(response["url"]),
-                    "WARC-Refers-To-Date": layout.date,
-                }
-            yield url, compress_record(headers, block)
+                yield row["url"], _page_record(row, next(repeats), response or row, layout.date)
+
+
+def _page_record(page: dict, repeat: int, response: dict, date: str) -> bytes:
+    """The response for a payload if this is that page's first record, and otherwise a revisit."""
+    payload, content = page["payload"], page["content"].hex()
+    own_id = _record_id(page["url"], page["page_id"], content, repeat)
+    response_id = _record_id(response["url"], response["page_id"], content, 0)
+    headers = {
+        "WARC-Type": "response" if response_id == own_id else "revisit",
+        "WARC-Record-ID": own_id,
+        "WARC-Date": date,
+        "WARC-Target-URI": _header_safe(page["url"]),
+        "WARC-Payload-Digest": digest_of(payload),
+        "Content-Type": "application/http; msgtype=response",
+    }
+    if page["page_id"] is not None:
+        headers[PAGE_ID_HEADER] = str(page["page_id"])
+    if response_id == own_id:
+        return compress_record(headers, _HTTP_HEAD % len(payload) + payload)
+    headers |= {
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": response_id,
+        "WARC-Refers-To-Target-URI": _header_safe(response["url"]),
+        "WARC-Refers-To-Date": date,
+    }
+    return compress_record(headers, _HTTP_HEAD % len(payload))
 
 
 def _write_files(
@@ -258,41 +187,6 @@ def _info_record(stem: str, first_record: bytes, layout: ArchiveLayout) -> bytes
     return compress_record(headers, b"software: milepost\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _read_file(uri: str, entry: dict) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
-    rows, held, n_pages = [], 0, 0
-    with files.open_input_stream(f"{folder}/{entry['file']}", None, 1 << 20) as stream:
-        for record in read_records(stream):
-            if record.headers["WARC-Type"] != "warcinfo":
-                rows.append({**_describe(record), "file": entry["file"]})
-                held += len(record.block) + _HEADER_BYTES
-                n_pages += 1
-            if held >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                rows, held = [], 0
-    if n_pages != entry["n_pages"]:
-        raise DamagedArchiveError(f"{entry['file']} has {n_pages} of {entry['n_pages']} pages")
-    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-
-
-def _describe(record: Record) -> dict:
-    headers = record.headers
-    payload = record.payload if headers["WARC-Type"] == "response" else None
-    if payload is not None and digest_of(payload) != headers["WARC-Payload-Digest"]:
-        raise DamagedArchiveError(f"the payload at byte {record.offset} does not match its digest")
-    return {
-        "page_id": int(headers[_PAGE_ID_HEADER]) if _PAGE_ID_HEADER in headers else None,
-        "url": headers["WARC-Target-URI"],
-        "record_type": headers["WARC-Type"],
-        "record_id": headers["WARC-Record-ID"],
-        "refers_to_record": headers.get("WARC-Refers-To"),
-        "payload_digest": headers["WARC-Payload-Digest"].partition(":")[2],
-        "payload": payload,
-        "offset": record.offset,
-        "length": record.length,
-    }
-
-
 def _record_id(*parts: object) -> str:
     return f"<{uuid5(NAMESPACE_URL, ' '.join(map(str, parts))).urn}>"
 
@@ -300,12 +194,3 @@ def _record_id(*parts: object) -> str:
 def _header_safe(url: str) -> str:
     """Percent-encode blanks and control characters, which could end the header."""
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
-
-
-def _commit_marker(folder: str) -> str:
-    return f"{folder}/_COMMITTED"
-
-
-def _uri_of(spark: SparkSession, folder: str) -> str:
-    """The folder as a URI that PyArrow opens on the executors."""
-    return quote(Location(spark, folder).uri(), safe="/:@").replace("s3a://", "s3://", 1)

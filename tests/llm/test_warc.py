@@ -13,13 +13,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from milepost.llm.queries import archived_pages
-from milepost.llm.warc import (
-    ArchiveLayout,
-    read_archive,
-    read_manifest,
-    resolve_revisits,
-    write_archive,
-)
+from milepost.llm.warc.manifest import read_manifest
+from milepost.llm.warc.reading import read_archive, resolve_revisits
+from milepost.llm.warc.writing import ArchiveLayout, write_archive
 from milepost.sources.storage import Location
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.comparing import assert_rows
