@@ -28,18 +28,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The smallest node of a component gets no row. Direction, repeats and loops do not matter.
     """
-    links = materialize(links.select("node", "other").mapInArrow(_contract_each, LINKS), "links")
-    while True:
-        buckets = max(1, ceil(links.count() / links_per_task))
+    links = materialize(links.select("node", "other"), "links")
+    while buckets := ceil(links.count() / links_per_task):
+        if buckets > 1:
+            links = links.mapInArrow(_contract_each, LINKS)
         dealt = links.withColumn("bucket", hash_bucket(buckets, "node")).groupBy("bucket")
         links = materialize(dealt.applyInArrow(_contract, LINKS), "links")
         if buckets == 1 or _are_stars(links):
-            return links
+            break
         parents = links.groupBy(F.col("node").alias("child")).agg(F.min("other").alias("parent"))
-        lifted = links.join(materialize(parents, "parents"), F.expr("other = child"), "left")
-        links = materialize(
-            lifted.select("node", F.coalesce("parent", "other").alias("other")), "links"
-        )
+        joined = links.join(materialize(parents, "parents"), F.expr("other = child"), "left")
+        lifted = joined.select("node", F.coalesce("parent", "other").alias("other"))
+        links = materialize(lifted, "links")
+    return links
 
 
 def with_component(rows: DataFrame, key: str, components: DataFrame, name: str) -> DataFrame:
