@@ -25,7 +25,8 @@ _SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
-        "set_key": pa.binary(),
+        "set_high": pa.int64(),
+        "set_low": pa.int64(),
         "buckets": pa.list_(pa.int64()),
         "parity": pa.list_(pa.int64()),
     }
@@ -94,8 +95,8 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
 def sketch_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Summarise the binary ``text`` of each ``doc_id``.
 
-    Gives ``n_shingles``, a ``set_key`` that is equal for equal sets, one of ``buckets`` per band,
-    and the odd sketch ``parity``. The last three are null for a text without words.
+    Gives ``n_shingles``, a 128-bit hash of the set as ``set_high`` and ``set_low``, one of
+    ``buckets`` per band, and the odd sketch ``parity``. All but the first are null without words.
     """
     salts = np.array([xxh3_64_intdigest(b"%d" % n) for n in range(similarity.samples)], np.uint64)
 
@@ -116,13 +117,14 @@ def differing_bits(parity: str, other: str) -> Column:
 def _sketch(text: bytes, salts: np.ndarray, similarity: Similarity) -> tuple:
     shingles = shingle_set(text, similarity.shingle_words)
     if not len(shingles):
-        return 0, None, None, None
+        return 0, None, None, None, None
     samples = _scramble(_scramble(_min_hashes(shingles, salts) + salts))
     banded = samples[: similarity.bands * similarity.band_rows].reshape(similarity.bands, -1)
     bits = (samples >> np.uint64(32)).astype(np.int64) % similarity.sketch_bits
     parity = np.packbits(np.bincount(bits, minlength=similarity.sketch_bits) & 1)
     buckets = banded.sum(axis=1).view(np.int64)
-    return len(shingles), xxh3_128_digest(shingles), buckets, parity.view(np.int64)
+    set_hash = np.frombuffer(xxh3_128_digest(shingles), ">i8").tolist()
+    return len(shingles), *set_hash, buckets, parity.view(np.int64)
 
 
 def _min_hashes(shingles: np.ndarray, salts: np.ndarray) -> np.ndarray:

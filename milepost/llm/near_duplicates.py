@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
@@ -41,6 +42,15 @@ BLOCK_SIZE = 1000
 # A text counts as one more for every so many shingles, so that blocks of long texts are smaller.
 _SHINGLES_PER_UNIT = 500
 
+_SET_KEY = ["set_high", "set_low"]
+
+
+class _Candidates(NamedTuple):
+    """What is needed of the documents that share a bucket with any other."""
+
+    texts: DataFrame
+    sketches: DataFrame
+
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
@@ -60,14 +70,14 @@ def group_near_duplicates(
     sketches = materialize(sketch_texts(texts, similarity), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    copies = _with_pivots(linkable.select("doc_id", F.col("set_key").alias("group")))
-    copied = copies.select("doc_id", F.col("group").alias("set_key"))
-    originals = linkable.join(copied, ["doc_id", "set_key"], "left_anti")
-    members = _with_pivots(originals.select("doc_id", F.explode("buckets").alias("group")))
+    copies = _with_pivots(linkable.select("doc_id", *_SET_KEY), _SET_KEY)
+    originals = look_up(linkable, copies.drop("pivot"), ["doc_id", *_SET_KEY], "left_anti")
+    in_buckets = originals.select("doc_id", F.explode("buckets").alias("group"))
+    members = _with_pivots(in_buckets, ["group"])
 
     pairs = materialize(members.select("doc_id", "pivot").distinct(), "pairs")
     candidates = _fetch_candidates(pairs, texts, linkable)
-    components = connected_components(_link_to_pivots(pairs, candidates, similarity))
+    components = _connect_to_pivots(pairs, candidates, similarity)
     overlooked = _link_the_rest(members, components, candidates, similarity, block_size)
     links = components.union(overlooked).union(copies.select("doc_id", "pivot"))
 
@@ -96,46 +106,70 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(repeated.groupBy("doc_id").agg(chosen).select("row.*"))
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members of each ``group`` but its ``pivot``, the one with the least ``doc_id``."""
-    spans = members.groupBy("group").agg(F.min("doc_id"), F.max("doc_id"))
-    shared = spans.toDF("group", "pivot", "last").where("pivot < last")
+def _with_pivots(members: DataFrame, group: list[str]) -> DataFrame:
+    """The members of each group but its ``pivot``, the one with the least ``doc_id``."""
+    spans = members.groupBy(*group).agg(F.min("doc_id"), F.max("doc_id"))
+    shared = spans.toDF(*group, "pivot", "last").where("pivot < last")
     pivots = materialize(shared.drop("last"), "pivots")
-    return materialize(look_up(members, pivots, ["group"]).where("doc_id > pivot"), "members")
+    return materialize(look_up(members, pivots, group).where("doc_id > pivot"), "members")
 
 
-def _fetch_candidates(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Store the text and sketch of each document in a pair, so that the corpus is read no more."""
+def _fetch_candidates(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> _Candidates:
+    """Store the texts and sketches of the documents in pairs, so the corpus is read no more."""
     ids = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     ids = materialize(ids, "candidate-ids")
-    own_texts, own_sketches = (
-        look_up(rows, ids, ["doc_id"], "left_semi")
-        for rows in (texts, sketches.select("doc_id", "n_shingles", "parity"))
-    )
-    return materialize(own_texts.distinct().join(own_sketches.distinct(), "doc_id"), "candidates")
+
+    def fetch(rows: DataFrame) -> DataFrame:
+        return materialize(look_up(rows, ids, ["doc_id"], "left_semi").distinct(), "candidates")
+
+    return _Candidates(fetch(texts), fetch(sketches.select("doc_id", "n_shingles", "parity")))
+
+
+def _connect_to_pivots(
+    pairs: DataFrame, candidates: _Candidates, similarity: Similarity
+) -> DataFrame:
+    """The components that the confirmed pairs form.
+
+    A text in a large group has a different pivot in many bands, and must travel to each. So its
+    closest and its first pivot are tried ahead of the others, most of which that already connects.
+    """
+    bits, own = differing_bits("parity", "of_pivot"), Window.partitionBy("doc_id")
+    sketched = _with_both(pairs, candidates.sketches.select("doc_id", "parity"))
+    likely = sketched.select("doc_id", "pivot", bits.alias("bits"))
+    likely = likely.where(F.col("bits") <= similarity.max_differing_bits)
+    best = F.min("pivot").over(own), F.min_by("pivot", F.struct("bits", "pivot")).over(own)
+    likely = materialize(likely.withColumn("ahead", F.col("pivot").isin(*best)), "pairs")
+    components = connected_components(_confirm(likely.where("ahead"), candidates, similarity))
+
+    others = with_component(likely.where("NOT ahead"), "doc_id", components, "here")
+    others = with_component(others, "pivot", components, "there").where("here != there")
+    if (others := materialize(others, "pairs")).isEmpty():
+        return components
+    return connected_components(components.union(_confirm(others, candidates, similarity)))
+
+
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    ends = pairs.select("doc_id", "pivot")
+    return ends.join(values, "doc_id").join(values.toDF("pivot", "of_pivot"), "pivot")
 
 
-def _link_to_pivots(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        own = candidates.select("doc_id", column)
-        return rows.join(own, "doc_id").join(own.toDF("pivot", f"pivot_{column}"), "pivot")
+def _confirm(pairs: DataFrame, candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    """The pairs that reach the threshold on their full sets, as links."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             set_of = cache(lambda text: shingle_set(text, similarity.shingle_words))
-            sets = (map(set_of, batch[name].to_pylist()) for name in ("text", "pivot_text"))
+            sets = (map(set_of, batch[name].to_pylist()) for name in ("text", "of_pivot"))
             alike = [similarity.is_reached(_shared(a, b), len(a) + len(b)) for a, b in zip(*sets)]
             yield pa.record_batch({"node": batch["doc_id"], "other": batch["pivot"]}).filter(alike)
 
-    look_alike = differing_bits("parity", "pivot_parity") <= similarity.max_differing_bits
-    likely = with_both(pairs, "parity").where(look_alike).select("doc_id", "pivot")
-    return with_both(materialize(likely, "pairs"), "text").mapInArrow(confirm, LINKS)
+    return _with_both(pairs, candidates.texts).mapInArrow(compare, LINKS)
 
 
 def _link_the_rest(
     members: DataFrame,
     components: DataFrame,
-    candidates: DataFrame,
+    candidates: _Candidates,
     similarity: Similarity,
     block_size: int,
 ) -> DataFrame:
@@ -143,7 +177,7 @@ def _link_the_rest(
     labelled = materialize(with_component(members, "doc_id", components, "component"), "members")
     plan = plan_blocks(labelled.withColumn("weight", F.lit(1)), block_size)
     unsettled = materialize(labelled.join(plan, "group"), "members")
-    in_buckets = unsettled.join(candidates.select("doc_id", "parity"), "doc_id")
+    in_buckets = unsettled.join(candidates.sketches.drop("n_shingles"), "doc_id")
     suspected = connected_components(
         in_tiles(in_buckets, "doc_id").applyInArrow(lambda t: _link_by_sketch(t, similarity), LINKS)
     )
@@ -153,7 +187,8 @@ def _link_the_rest(
     neighbours = suspected.union(suspected.select("other", "other").distinct())
     weighed = (
         with_component(neighbours.toDF("doc_id", "group"), "doc_id", components, "component")
-        .join(candidates, "doc_id")
+        .join(candidates.sketches, "doc_id")
+        .join(candidates.texts, "doc_id")
         .withColumn("weight", F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT))
     )
     weighed = materialize(weighed, "neighbours")
