@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
