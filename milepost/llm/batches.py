@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are a few dozen times their input, so this bounds the memory of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
