@@ -32,6 +32,11 @@ _FOUND = "node bigint, other bigint, n_links bigint"
 
 _SAMPLES_PER_LIST = 16
 
+# Filed vectors are copied for each block of queries, and queries for each block of filed vectors.
+# So query blocks are the larger, and shards are planned with room to spare.
+_QUERIES_PER_FILED = 8
+_SHARD_FILL = 0.75
+
 # Bounds the lookup tables that a task holds at a time.
 _TABLE_ENTRIES = 2_000_000
 
@@ -45,7 +50,7 @@ class VectorIndex:
 
     It is fitted on at most ``sample_size`` distinct vectors, chosen by hash, and then holds all.
     It has as many lists as the root of their number, as far as the sample allows. A task compares
-    about ``block_size`` filed vectors with as many probing ones.
+    up to about ``block_size`` filed vectors with up to eight times as many probing ones.
     """
 
     probes: int = 16
@@ -151,14 +156,15 @@ def _indexed(batch: pa.RecordBatch, quantizer: Quantizer, probes: int) -> pa.Rec
 
 def _in_tiles(indexed: DataFrame, block_size: int) -> GroupedData:
     """Let every vector meet, as a query, all that are filed in the shards that it probes."""
-    sizes = indexed.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("shards"))
+    needed = F.ceil(F.count("*") / (block_size * _SHARD_FILL))
+    sizes = indexed.groupBy("group").agg(needed.alias("shards"))
     shards = F.transform("probes", lambda probe: probe % F.col("shards"))
     visits = look_up(indexed, materialize(sizes, "shards"), ["group"]).select(
         *indexed.columns, F.posexplode(F.array_distinct(shards)).alias("visit", "shard")
     )
     is_home = F.col("visit") == 0
     grids = visits.groupBy("group", "shard").agg(
-        F.ceil(F.count("*") / block_size).alias("rows"),
+        F.ceil(F.count("*") / (block_size * _QUERIES_PER_FILED)).alias("rows"),
         F.ceil(F.count_if(is_home) / block_size).alias("columns"),
     )
     placed = look_up(visits, materialize(grids.where("columns > 0"), "grids"), ["group", "shard"])

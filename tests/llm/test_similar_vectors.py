@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from milepost.llm.quantizer import fit_quantizer
+from milepost.llm.queries import near_duplicate_embeddings
 from milepost.llm.similar_vectors import VectorIndex, group_similar_vectors
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
 from tests.support.comparing import assert_rows
@@ -44,7 +46,7 @@ def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_is_lin
     assert found.n_links.sum() / expected.sum() >= 0.98
 
 
-@pytest.mark.parametrize("block_size", [60, 8192])
+@pytest.mark.parametrize("block_size", [25, 8192])
 def test_counts_and_groups_are_exact_with_crowds_and_copies(spark, block_size):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(200, 18)))
@@ -88,3 +90,10 @@ def test_cosine_equal_to_the_threshold_links(spark):
 
 def test_empty_table_has_no_groups(spark):
     assert_rows(group_similar_vectors(table(spark, [], VECTORS)), [])
+
+
+def test_corpus_matches_brute_force(spark, corpus):
+    rows = pd.read_parquet(f"{corpus}/embeddings.parquet")
+    expected = links_by_hand(np.stack(rows.embedding).astype(float), rows.label.to_numpy())
+    found = near_duplicate_embeddings(spark, corpus).select("vec_id", "n_links")
+    assert_rows(found, list(zip(rows.vec_id, expected.sum(axis=1))))
