@@ -3,11 +3,16 @@
 A vector is filed in the list of its nearest coarse centroid. What remains after subtracting that
 centroid is cut into subspaces, each stored as the number of its nearest codeword (Jégou, Douze and
 Schmid, "Product Quantization for Nearest Neighbor Search", 2011).
+
+A coarse centroid is the sum of a cell's centre and one of the offsets that all cells share, so a
+bounded sample trains millions of lists (Babenko and Lempitsky, "Efficient Indexing of Billion-Scale
+Datasets of Deep Descriptors", 2016).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -15,33 +20,62 @@ import numpy as np
 CODEWORDS = 256
 
 _KMEANS_STEPS = 8
+_POINTS_PER_CELL = 16
+_POINTS_PER_OFFSET = 256
 _POINTS_PER_CODEWORD = 32
-_POINTS_PER_STEP = 2048
+_POINTS_PER_STEP = 512
+
+# The number of probes grows by this factor until it is sufficient.
+_PROBE_GROWTH = 1.25
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """``centroids`` has a row per list, and ``codebooks`` a matrix of codewords per subspace."""
+    """There is a list for each row of ``cells`` with each row of ``offsets``.
 
-    centroids: np.ndarray
+    ``codebooks`` has a matrix of codewords per subspace.
+    """
+
+    cells: np.ndarray
+    offsets: np.ndarray
     codebooks: np.ndarray
 
+    @property
+    def n_lists(self) -> int:
+        """The number of inverted lists."""
+        return len(self.cells) * len(self.offsets)
+
+    def centroids(self, lists: np.ndarray) -> np.ndarray:
+        """The coarse centroids of some lists."""
+        cell, offset = np.divmod(lists, len(self.offsets))
+        return self.cells[cell] + self.offsets[offset]
+
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` nearest lists of each vector, the one that it is filed in first."""
-        distances = _relative_distances(self._fitted(vectors), self.centroids)
-        return np.argsort(distances, axis=1, kind="stable")[:, :count].astype(np.int32)
+        """The ``count`` nearest lists in each vector's nearest cells; it is filed in the first."""
+        crossed = 2 * self.cells @ self.offsets.T
+
+        def choose(points: np.ndarray) -> np.ndarray:
+            to_cells = _relative_distances(points, self.cells)
+            rows, cells = np.arange(len(points))[:, None], _least(to_cells, count)
+            to_offsets = _relative_distances(points, self.offsets)
+            to_lists = to_cells[rows, cells, None] + crossed[cells] + to_offsets[:, None]
+            best = _least(to_lists.reshape(len(points), -1), count)
+            cell, offset = np.divmod(best, len(self.offsets))
+            return cells[rows, cell] * len(self.offsets) + offset
+
+        return np.vstack(list(map(choose, _steps(self._fitted(vectors))))).astype(np.int32)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in their lists, and how far each is from its decoded form."""
         vectors = self._fitted(vectors)
-        residuals = _subspaces(vectors - self.centroids[lists], len(self.codebooks))
+        residuals = _subspaces(vectors - self.centroids(lists), len(self.codebooks))
         codes = np.column_stack(list(map(_nearest, residuals, self.codebooks))).astype(np.uint8)
         return codes, np.linalg.norm(vectors - self.decode(codes, lists), axis=1)
 
     def decode(self, codes: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """The vectors that codes stand for."""
         codewords = self.codebooks[np.arange(len(self.codebooks)), codes]
-        return self.centroids[lists] + codewords.reshape(len(codes), -1)
+        return self.centroids(lists) + codewords.reshape(len(codes), -1)
 
     def distance_tables(self, queries: np.ndarray) -> DistanceTables:
         """Prepare to measure exact queries against coded vectors."""
@@ -50,7 +84,7 @@ class Quantizer:
         return DistanceTables(self, queries, products)
 
     def _fitted(self, vectors: np.ndarray) -> np.ndarray:
-        return _to_width(vectors, self.centroids.shape[1])
+        return _to_width(vectors, self.cells.shape[1])
 
 
 @dataclass(frozen=True)
@@ -64,7 +98,7 @@ class DistanceTables:
     def squared_distances(self, rows: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """The asymmetric distances from the queries in ``rows`` to the codes of list ``home``."""
         queries = self.queries[rows]
-        dots = (queries @ self.quantizer.centroids[home])[:, None]
+        dots = (queries @ self.quantizer.centroids(home))[:, None]
         for table, column in zip(self.products, codes.T):
             dots = dots + table[rows[:, None], column]
         coded = self.quantizer.decode(codes, home)
@@ -72,13 +106,40 @@ class DistanceTables:
 
 
 def fit_quantizer(sample: np.ndarray, lists: int, subspace_width: int) -> Quantizer:
-    """Find the centroids and codebooks by k-means, starting from the first rows of the sample."""
-    subspaces = -(-sample.shape[1] // subspace_width)
+    """Train about ``lists`` lists and the codebooks by k-means, starting from the first rows."""
+    subspaces = ceil(sample.shape[1] / subspace_width)
     sample = _to_width(sample, subspaces * subspace_width)
-    centroids = _kmeans(sample, lists)
-    few = sample[: CODEWORDS * _POINTS_PER_CODEWORD]
-    residuals = _subspaces(few - centroids[_nearest(few, centroids)], subspaces)
-    return Quantizer(centroids, np.stack([_kmeans(part, CODEWORDS) for part in residuals]))
+    most = max(1, len(sample) // _POINTS_PER_CELL)
+    per_cell = min(ceil(lists / most), most)
+    cells = _kmeans(sample, min(ceil(lists / per_cell), most))
+    in_cell = _residuals(sample, cells)
+    offsets = _kmeans(in_cell[: per_cell * _POINTS_PER_OFFSET], per_cell)
+    in_list = _residuals(in_cell[: CODEWORDS * _POINTS_PER_CODEWORD], offsets)
+    codebooks = [_kmeans(part, CODEWORDS) for part in _subspaces(in_list, subspaces)]
+    return Quantizer(cells, offsets, np.stack(codebooks))
+
+
+def sufficient_probes(
+    quantizer: Quantizer, unseen: np.ndarray, cosine: float, recall: float, at_least: int
+) -> int:
+    """How many lists to probe so that a share ``recall`` of the pairs at exactly ``cosine`` meet.
+
+    It is measured on vectors that the quantiser was not fitted on. Each gets a partner by turning
+    it towards another one, which is how the vectors at hand differ. Closer pairs meet more often.
+    """
+    probes, partners = at_least, _turned(unseen, np.roll(unseen, 1, axis=0), cosine)
+    while probes < quantizer.n_lists:
+        own, other = (quantizer.nearest_lists(side, probes) for side in (unseen, partners))
+        if ((own == other[:, :1]) | (other == own[:, :1])).any(axis=1).mean() >= recall:
+            break
+        probes = ceil(probes * _PROBE_GROWTH)
+    return min(probes, quantizer.n_lists)
+
+
+def _turned(vectors: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    sideways = towards - vectors * (vectors * towards).sum(axis=1, keepdims=True)
+    lengths = np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), np.finfo(float).tiny)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * sideways / lengths
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -93,9 +154,23 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _residuals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return points - centres[_nearest(points, centres)]
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    steps = np.split(points, range(_POINTS_PER_STEP, len(points), _POINTS_PER_STEP))
-    return np.concatenate([_relative_distances(step, centres).argmin(axis=1) for step in steps])
+    return np.hstack([_relative_distances(step, centres).argmin(axis=1) for step in _steps(points)])
+
+
+def _least(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of the ``count`` least values of each row, the least first."""
+    columns = np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
+    order = np.lexsort((columns, np.take_along_axis(values, columns, axis=1)))
+    return np.take_along_axis(columns, order, axis=1)
+
+
+def _steps(points: np.ndarray) -> list[np.ndarray]:
+    return np.split(points, range(_POINTS_PER_STEP, len(points), _POINTS_PER_STEP))
 
 
 def _relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
-from milepost.llm.quantizer import Quantizer, fit_quantizer
+from milepost.llm.quantizer import Quantizer, fit_quantizer, sufficient_probes
 from milepost.operators.components import connected_components, join_roots, with_component
 from milepost.operators.joins import look_up
 from milepost.sources.scratch import materialize
@@ -30,7 +30,8 @@ from milepost.sources.scratch import materialize
 _INDEXED = "probes array<int>, code array<tinyint>, error float"
 _FOUND = "node bigint, other bigint, n_links bigint"
 
-_SAMPLES_PER_LIST = 16
+# One in so many sampled vectors is kept from the fit, to measure the recall with.
+_HELD_OUT = 16
 
 # Filed vectors are copied for each block of queries, and queries for each block of filed vectors.
 # So query blocks are the larger, and shards are planned with room to spare.
@@ -49,15 +50,22 @@ class VectorIndex:
     """How the index is built and searched.
 
     It is fitted on at most ``sample_size`` distinct vectors, chosen by hash, and then holds all.
-    It has as many lists as the root of their number, as far as the sample allows. A task compares
-    up to about ``block_size`` filed vectors with up to eight times as many probing ones.
+    It has as many lists as the root of their number. A vector probes ``min_probes`` of them, or as
+    many more as it takes to find the share ``recall`` of the pairs right at the threshold. A task
+    compares up to about ``block_size`` filed vectors with up to eight times as many probing ones.
     """
 
-    probes: int = 16
+    recall: float = 0.995
+    min_probes: int = 16
     subspace_width: int = 4
     sample_size: int = 32_768
     block_size: int = 8192
 
+    def __post_init__(self) -> None:
+        sizes = self.min_probes, self.subspace_width, self.sample_size, self.block_size
+        if min(sizes) < 1 or not 0 < self.recall <= 1:
+            raise ValueError(f"sizes must be positive, and the recall a share: {self}")
+
 
 def group_similar_vectors(
     vectors: DataFrame, min_cosine: float = 0.93, index: VectorIndex = VectorIndex()
@@ -72,6 +80,8 @@ def group_similar_vectors(
     equal to ``min_cosine`` links, and repeated rows link with each other. Other columns are
     ignored, and an empty table gives no rows.
     """
+    if not -1 <= min_cosine <= 1:
+        raise ValueError(f"{min_cosine} is not a cosine")
     rows = _keyed(vectors)
     distinct = rows.where("key IS NOT NULL").groupBy("key", "group")
     distinct = materialize(
@@ -120,27 +130,29 @@ def _keyed(vectors: DataFrame) -> DataFrame:
 def _search(vectors: DataFrame, min_cosine: float, index: VectorIndex) -> DataFrame:
     if not (count := vectors.count()):
         return vectors.sparkSession.createDataFrame([], _FOUND)
-    quantizer = _fit(vectors, count, index)
+    sample = _sample(vectors, count, index.sample_size)
+    unseen, seen = np.split(sample, [len(sample) // _HELD_OUT])
+    quantizer = fit_quantizer(seen, isqrt(count), index.subspace_width)
+    probes = sufficient_probes(quantizer, unseen, min_cosine, index.recall, index.min_probes)
 
     def file_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             widths = pc.list_value_length(batch["embedding"])
             for width in widths.unique():
-                yield _indexed(batch.filter(pc.equal(widths, width)), quantizer, index.probes)
+                yield _indexed(batch.filter(pc.equal(widths, width)), quantizer, probes)
 
     indexed = vectors.mapInArrow(file_in_lists, f"{vectors.schema.toDDL()}, {_INDEXED}")
     tiles = _in_tiles(materialize(indexed, "index"), index.block_size)
     return tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, min_cosine), _FOUND)
 
 
-def _fit(vectors: DataFrame, count: int, index: VectorIndex) -> Quantizer:
+def _sample(vectors: DataFrame, count: int, size: int) -> np.ndarray:
+    """The directions of up to ``size`` vectors of the most usual length."""
     draw = F.pmod(F.xxhash64("node"), F.lit(count))
-    drawn = vectors.where(draw < 2 * index.sample_size).orderBy(draw, "node")
-    sample = drawn.limit(index.sample_size).select("embedding").toArrow()[0].combine_chunks()
+    drawn = vectors.where(draw < 2 * size).orderBy(draw, "node")
+    sample = drawn.limit(size).select("embedding").toArrow()[0].combine_chunks()
     widths = pc.list_value_length(sample)
-    usual = sample.filter(pc.equal(widths, pc.mode(widths)[0]["mode"]))
-    lists = max(1, min(isqrt(count), len(usual) // _SAMPLES_PER_LIST))
-    return fit_quantizer(_directions(usual), lists, index.subspace_width)
+    return _directions(sample.filter(pc.equal(widths, pc.mode(widths)[0]["mode"])))
 
 
 def _indexed(batch: pa.RecordBatch, quantizer: Quantizer, probes: int) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from milepost.llm.quantizer import fit_quantizer
+from milepost.llm.quantizer import fit_quantizer, sufficient_probes
 from milepost.llm.queries import near_duplicate_embeddings
 from milepost.llm.similar_vectors import VectorIndex, group_similar_vectors
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
@@ -46,20 +46,51 @@ def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_is_lin
     assert found.n_links.sum() / expected.sum() >= 0.98
 
 
-@pytest.mark.parametrize("block_size", [25, 8192])
-def test_counts_and_groups_are_exact_with_crowds_and_copies(spark, block_size):
+@pytest.mark.parametrize(("sample_size", "block_size"), [(400, 25), (400, 8192), (100, 8192)])
+def test_counts_and_groups_are_exact_with_crowds_and_copies(spark, sample_size, block_size):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(200, 18)))
     crowd = turned(rng, base[[0] * 200], rng.uniform(0.94, 0.99, (200, 1)))
     vectors = np.vstack([base, crowd, base[[0] * 100], 5 * turned(rng, base[:100], 0.99)])
     labels = rng.choice(2, len(vectors), p=[0.8, 0.2])
-    index = VectorIndex(sample_size=400, block_size=block_size)
+    index = VectorIndex(sample_size=sample_size, block_size=block_size)
     linked = links_by_hand(vectors, labels)
     first = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum(), first[n], first[n] == n) for n in first]
     assert_rows(group_similar_vectors(as_table(spark, vectors, labels), index=index), expected)
 
 
+def test_lower_threshold_gets_more_probes(spark):
+    rng = np.random.default_rng(3)
+    base = unit(rng.normal(size=(3000, 64)))
+    vectors = as_table(spark, np.vstack([base, turned(rng, base, 0.7001)]), np.zeros(6000, int))
+    found = group_similar_vectors(vectors, 0.7, VectorIndex(min_probes=2)).toPandas()
+    assert found.n_links.max() == 1 and found.n_links.mean() >= 0.98
+
+
+def test_lists_outgrow_the_sample_and_probes_keep_the_recall():
+    rng = np.random.default_rng(4)
+    seen, unseen, base = unit(rng.normal(size=(3, 2000, 64)))
+    quantizer = fit_quantizer(seen, lists=10_000, subspace_width=4)
+    assert quantizer.n_lists == 10_000
+
+    def recall(probes):
+        sides = base, turned(rng, base, 0.93)
+        own, other = (quantizer.nearest_lists(side, probes).tolist() for side in sides)
+        return np.mean([a[0] in b or b[0] in a for a, b in zip(own, other)])
+
+    assert recall(4) < 0.9
+    assert recall(sufficient_probes(quantizer, unseen, 0.93, recall=0.995, at_least=4)) >= 0.98
+
+
+def test_lists_are_probed_from_the_nearest_on():
+    vectors = unit(np.random.default_rng(5).normal(size=(160, 8)))
+    quantizer = fit_quantizer(vectors, lists=40, subspace_width=4)
+    lists = quantizer.nearest_lists(vectors, 40)
+    distances = np.linalg.norm(vectors[:, None] - quantizer.centroids(lists), axis=2)
+    assert (np.sort(lists) == np.arange(40)).all() and (np.diff(distances) > -1e-5).all()
+
+
 def test_table_lookups_give_the_distance_to_the_decoded_vector():
     vectors = unit(np.random.default_rng(2).normal(size=(1000, 16)))
     quantizer = fit_quantizer(vectors, lists=4, subspace_width=4)
