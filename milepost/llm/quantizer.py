@@ -16,6 +16,8 @@ from math import ceil
 
 import numpy as np
 
+from milepost.llm.batches import ranges
+
 # Each code is one byte.
 CODEWORDS = 256
 
@@ -63,11 +65,11 @@ class Quantizer:
             cell, offset = np.divmod(best, len(self.offsets))
             return cells[rows, cell] * len(self.offsets) + offset
 
-        return np.vstack(list(map(choose, _steps(self._fitted(vectors))))).astype(np.int32)
+        return np.vstack(list(map(choose, _steps(self.fitted(vectors))))).astype(np.int32)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in their lists, and how far each is from its decoded form."""
-        vectors = self._fitted(vectors)
+        vectors = self.fitted(vectors)
         residuals = _subspaces(vectors - self.centroids(lists), len(self.codebooks))
         codes = np.column_stack(list(map(_nearest, residuals, self.codebooks))).astype(np.uint8)
         return codes, np.linalg.norm(vectors - self.decode(codes, lists), axis=1)
@@ -75,34 +77,41 @@ class Quantizer:
     def decode(self, codes: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """The vectors that codes stand for."""
         codewords = self.codebooks[np.arange(len(self.codebooks)), codes]
-        return self.centroids(lists) + codewords.reshape(len(codes), -1)
-
-    def distance_tables(self, queries: np.ndarray) -> DistanceTables:
-        """Prepare to measure exact queries against coded vectors."""
-        queries = self._fitted(queries)
-        products = _subspaces(queries, len(self.codebooks)) @ self.codebooks.transpose(0, 2, 1)
-        return DistanceTables(self, queries, products)
+        return self.centroids(lists) + codewords.reshape(-1, self.cells.shape[1])
 
-    def _fitted(self, vectors: np.ndarray) -> np.ndarray:
+    def fitted(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors in the width and precision of the index."""
         return _to_width(vectors, self.cells.shape[1])
 
 
-@dataclass(frozen=True)
-class DistanceTables:
-    """The products of some queries with all codewords. They serve for every list."""
-
-    quantizer: Quantizer
-    queries: np.ndarray
-    products: np.ndarray
-
-    def squared_distances(self, rows: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """The asymmetric distances from the queries in ``rows`` to the codes of list ``home``."""
-        queries = self.queries[rows]
-        dots = (queries @ self.quantizer.centroids(home))[:, None]
-        for table, column in zip(self.products, codes.T):
-            dots = dots + table[rows[:, None], column]
-        coded = self.quantizer.decode(codes, home)
-        return np.square(queries).sum(axis=1)[:, None] + np.square(coded).sum(axis=1) - 2 * dots
+class InvertedLists:
+    """Coded vectors, laid out so that exact queries can be measured against whole lists."""
+
+    def __init__(self, quantizer: Quantizer, homes: np.ndarray, codes: np.ndarray) -> None:
+        self._quantizer = quantizer
+        self._order = np.argsort(homes, kind="stable")
+        self._homes, codes = homes[self._order], codes[self._order]
+        self._codes = codes.T.astype(np.int32, order="C")
+        self._squares = np.square(quantizer.decode(codes, self._homes)).sum(axis=1)
+
+    def scan(self, queries: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each query with each member of the lists that it probes, and their squared distance.
+
+        A query's products with all codewords form lookup tables that serve for every list.
+        """
+        queries, codebooks = self._quantizer.fitted(queries), self._quantizer.codebooks
+        first = np.searchsorted(self._homes, probes)
+        sizes = np.searchsorted(self._homes, probes, side="right") - first
+        rows = np.repeat(np.arange(len(queries), dtype=np.int32), sizes.sum(axis=1))
+        members = ranges(first.ravel(), sizes.ravel())
+
+        dots = np.repeat(self._quantizer.centroids(probes) @ queries[..., None], sizes.ravel())
+        tables = _subspaces(queries, len(codebooks)) @ codebooks.transpose(0, 2, 1)
+        starts = rows * tables.shape[2]
+        for table, codes in zip(tables, self._codes):
+            dots += table.take(starts + codes.take(members))
+        squares = np.square(queries).sum(axis=1)[rows] + self._squares[members]
+        return rows, self._order[members], squares - 2 * dots
 
 
 def fit_quantizer(sample: np.ndarray, lists: int, subspace_width: int) -> Quantizer:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
-from milepost.llm.quantizer import Quantizer, fit_quantizer, sufficient_probes
+from milepost.llm.quantizer import InvertedLists, Quantizer, fit_quantizer, sufficient_probes
 from milepost.operators.components import connected_components, join_roots, with_component
 from milepost.operators.joins import look_up
 from milepost.sources.scratch import materialize
@@ -38,8 +38,8 @@ _HELD_OUT = 16
 _QUERIES_PER_FILED = 8
 _SHARD_FILL = 0.75
 
-# Bounds the lookup tables that a task holds at a time.
-_TABLE_ENTRIES = 2_000_000
+# Bounds the lookup tables and the candidates that a task holds at a time.
+_QUERIES_PER_STEP = 64
 
 # Covers the rounding of distances in single precision.
 _ROUNDING = 1e-4
@@ -210,31 +210,26 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.
 def _similar_pairs(
     tile: pa.RecordBatch, quantizer: Quantizer, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked rows, one list and one step of queries at a time, with no pair given twice."""
+    """The linked rows, one step of queries at a time, with no pair given twice."""
     directions, probes = _directions(tile["embedding"]), _matrix(tile["probes"])
-    codes = _matrix(tile["code"]).view(np.uint8)
-    reach = (np.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()) ** 2 + _ROUNDING
     queries, filed = (np.flatnonzero(tile[role]) for role in ("is_query", "is_filed"))
-    lists = {home: filed[probes[filed, 0] == home] for home in np.unique(probes[filed, 0])}
-
-    per_step = max(1, _TABLE_ENTRIES // quantizer.codebooks[..., 0].size)
-    for start in range(0, len(queries), per_step):
-        step = queries[start : start + per_step]
-        tables, probed = quantizer.distance_tables(directions[step]), probes[step]
-        for home, members in lists.items():
-            if not len(probing := np.nonzero(probed == home)[0]):
-                continue
-            near = tables.squared_distances(probing, home, codes[members]) <= reach[members]
-            near &= step[probing, None] != members
-            rows, columns = near.any(axis=1), near.any(axis=0)
-            if not rows.any():
-                continue
-            left, right = step[probing[rows]], members[columns]
-            linked = near[rows][:, columns] & (directions[left] @ directions[right].T >= min_cosine)
+    lists = InvertedLists(quantizer, probes[filed, 0], _matrix(tile["code"])[filed].view(np.uint8))
+    reach = (np.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[filed]) ** 2 + _ROUNDING
+
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        step = queries[start : start + _QUERIES_PER_STEP]
+        rows, members, distances = lists.scan(directions[step], probes[step])
+        near = (distances <= reach[members]) & (step[rows] != filed[members])
+        rows, members = rows[near], members[near]
+        wanted = np.bincount(members, minlength=len(filed)) > 0
+        cosines = directions[step] @ directions[filed[wanted]].T
+        linked = cosines[rows, wanted.cumsum()[members] - 1] >= min_cosine
+        if linked.any():
+            left, right = step[rows[linked]], filed[members[linked]]
             # If each probes the list of the other, the pair is left to the one with the lower id.
-            mutual = (probes[left, :1, None] == probes[right]).any(axis=2)
-            rows, columns = np.nonzero(linked & (~mutual | (left[:, None] < right)))
-            yield left[rows], right[columns]
+            own = left < right
+            own[~own] = (probes[left[~own], :1] != probes[right[~own]]).all(axis=1)
+            yield left[own], right[own]
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

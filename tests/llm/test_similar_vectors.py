@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from milepost.llm.quantizer import fit_quantizer, sufficient_probes
+from milepost.llm.quantizer import InvertedLists, fit_quantizer, sufficient_probes
 from milepost.llm.queries import near_duplicate_embeddings
 from milepost.llm.similar_vectors import VectorIndex, group_similar_vectors
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
@@ -96,13 +96,23 @@ def test_table_lookups_give_the_distance_to_the_decoded_vector():
     quantizer = fit_quantizer(vectors, lists=4, subspace_width=4)
     homes = quantizer.nearest_lists(vectors, 1)[:, 0]
     codes, errors = (part[homes == 2] for part in quantizer.encode(vectors, homes))
-    looked_up = quantizer.distance_tables(vectors).squared_distances(np.arange(50), 2, codes)
+    lists = InvertedLists(quantizer, homes, quantizer.encode(vectors, homes)[0])
+    scanned = lists.scan(vectors[:50], np.full((50, 1), 2))
+    rows, members, looked_up = (part.reshape(50, -1) for part in scanned)
+    assert (rows.T == np.arange(50)).all() and (members == np.flatnonzero(homes == 2)).all()
     to_decoded = np.linalg.norm(vectors[:50, None] - quantizer.decode(codes, 2), axis=2)
     exact = np.linalg.norm(vectors[:50, None] - vectors[homes == 2], axis=2)
     np.testing.assert_allclose(looked_up, to_decoded**2, atol=1e-5)
     assert (to_decoded <= exact + errors + 1e-5).all() and errors.mean() < 0.4
 
 
+def test_lists_without_members_give_no_candidates():
+    vectors = unit(np.random.default_rng(6).normal(size=(64, 8)))
+    quantizer = fit_quantizer(vectors, lists=4, subspace_width=4)
+    lists = InvertedLists(quantizer, np.empty(0, int), np.empty((0, 2), np.uint8))
+    assert not any(map(len, lists.scan(vectors, quantizer.nearest_lists(vectors, 2))))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)]
