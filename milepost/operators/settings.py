@@ -26,15 +26,25 @@ def refused_zones(zones: DataFrame) -> DataFrame:
     return zones.withColumn("reason", reason_to_refuse()).where(present("reason"))
 
 
+def usable_zones(zones: DataFrame) -> DataFrame:
+    """The zones that can be applied."""
+    return zones.where(reason_to_refuse().isNull())
+
+
+def distinct_segments(watched: DataFrame) -> DataFrame:
+    """Each watched ``seg`` once."""
+    return watched.select("seg").where(present("seg")).distinct()
+
+
 def reports_in_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Each eastbound report once for every usable zone that covers it, with the zone's settings."""
-    usable = zones.where(reason_to_refuse().isNull())
+    usable = usable_zones(zones)
     return join_ranges(reports.where(eastbound()), usable, "seg", "start_segment", "end_segment")
 
 
 def reports_on_watched_segments(reports: DataFrame, watched: DataFrame) -> DataFrame:
     """The reports from watched segments, each once however often its segment was requested."""
-    segments = watched.select("seg").where(present("seg")).distinct()
+    segments = distinct_segments(watched)
     listed = [row.seg for row in segments.take(MAX_LISTED_SEGMENTS + 1)]
     if len(listed) > MAX_LISTED_SEGMENTS:
         return look_up(reports, segments, ["seg"])

@@ -16,7 +16,13 @@ from milepost.catalog import query
 from milepost.functions.numbers import truncated_mean
 from milepost.functions.predicates import in_exit_lane, present
 from milepost.functions.times import HOUR, MINUTE, hour_start, sliding_window_starts
-from milepost.operators.settings import reports_in_zones, reports_on_watched_segments
+from milepost.operators.digests import table_digest
+from milepost.operators.settings import (
+    distinct_segments,
+    reports_in_zones,
+    reports_on_watched_segments,
+    usable_zones,
+)
 from milepost.operators.windows import count_reports
 from milepost.sources.revisable import RevisableTable
 from milepost.sources.tables import speed_zones, watched_segments
@@ -43,8 +49,12 @@ def keep_sliding_speeds(
     window_seconds: int = 5 * MINUTE,
     slide_seconds: int = MINUTE,
 ) -> DataFrame:
-    """Keep a table of sliding mean speeds on the watched segments current, and return it."""
+    """Keep a table of sliding mean speeds on the watched segments current, and return it.
+
+    A run cannot be resumed with other segments, whose windows would lack the earlier reports.
+    """
     settings = {"job": "sliding-speeds", "window": window_seconds, "slide": slide_seconds}
+    settings["segments"] = table_digest(distinct_segments(watched))
     claim_run(spark, feed, settings, table_path)
     keys = ["xway", "dir", "seg", "window_start"]
     usable = feed.reports(spark).where(present("time_s", "speed", "xway", "dir"))
@@ -61,8 +71,12 @@ def keep_sliding_speeds(
 def keep_zone_compliance(
     spark: SparkSession, feed: Feed, table_path: str, zones: DataFrame
 ) -> DataFrame:
-    """Keep hourly counts of single readings over each zone's limit current, and return them."""
-    claim_run(spark, feed, {"job": "zone-compliance"}, table_path)
+    """Keep hourly counts of single readings over each zone's limit current, and return them.
+
+    A run cannot be resumed with other zones, limits or ranges, which would mix in the counts.
+    """
+    limits = usable_zones(zones).select("zone_id", "speed_limit", "start_segment", "end_segment")
+    claim_run(spark, feed, {"job": "zone-compliance", "zones": table_digest(limits)}, table_path)
     usable = feed.reports(spark).where(present("time_s", "speed", "xway"))
     totals = (
         reports_in_zones(usable, zones)

@@ -17,13 +17,19 @@ from milepost.functions.numbers import hash_bucket
 from milepost.sources import revisable
 from milepost.sources.replay import deliver_reports
 from milepost.sources.stored import AppendTable
-from milepost.sources.tables import position_reports, speed_zones, watched_segments
+from milepost.sources.tables import (
+    SPEED_ZONES,
+    WATCHED_SEGMENTS,
+    position_reports,
+    speed_zones,
+    watched_segments,
+)
 from milepost.streaming import breakdowns, loading, ramps, stragglers, totals, vehicles
 from milepost.streaming.ownership import MixedRunsError
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.failures import Crash, crashing
 from tests.support.files import rows_written
-from tests.support.recordings import Report, numbered, reports_frame
+from tests.support.recordings import Report, frame, numbered, reports_frame
 from tests.support.worked_example import write_lines
 
 # Each query, with its job and the settings tables that the job takes.
@@ -214,3 +220,27 @@ def test_new_checkpoint_may_not_add_to_an_old_table(spark, feed, tmp_path):
     anew = replace(feed, checkpoint=str(tmp_path / "second"))
     with pytest.raises(MixedRunsError, match="another run"):
         vehicles.keep_sessions(spark, anew, str(tmp_path / "table"))
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "first", "without_effect", "changed"),
+    [
+        (totals.keep_sliding_speeds, WATCHED_SEGMENTS, (1, 47), (2, 47), (1, 48)),
+        (
+            totals.keep_zone_compliance,
+            SPEED_ZONES,
+            (1, 45, 30, 45, 60),
+            (2, None, 30, 45, 60),
+            (1, 55, 30, 45, 60),
+        ),
+    ],
+)
+def test_changed_settings_table_is_refused(
+    spark, feed, tmp_path, job, schema, first, without_effect, changed
+):
+    deliver_reports(reports_frame(spark, [Report()]), feed.folder)
+    run = partial(job, spark, feed, str(tmp_path / "table"))
+    assert (stored := run(frame(spark, [first], schema)).collect())
+    with pytest.raises(MixedRunsError):
+        run(frame(spark, [changed], schema))
+    assert_rows(run(frame(spark, [without_effect, first], schema)), list(map(tuple, stored)))
