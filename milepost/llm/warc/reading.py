@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import pyarrow as pa
@@ -38,17 +39,23 @@ _RECORDS = pa.schema(
     }
 )
 
+_CHUNK_BYTES = 16 << 10
+
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of an archive, with the file and offset of each.
 
-    ``payload`` is null for a revisit. A missing record, or one that fails a digest, fails the job.
+    ``payload`` is null for a revisit. A record that fails a digest, or a file that is not the
+    one in the manifest, fails the job with an error that names the file.
     """
     uri = uri_for_tasks(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_file(uri, entry)
+            try:
+                yield from _read_file(uri, entry)
+            except DamagedArchiveError as error:
+                raise DamagedArchiveError(f"{entry['file']}: {error}") from error
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = read_manifest(spark, folder).repartition(tasks)
@@ -71,22 +78,34 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _read_file(uri: str, entry: dict) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
     rows, held, n_pages = [], 0, 0
-    with files.open_input_stream(f"{folder}/{entry['file']}", None, 1 << 20) as stream:
-        for record in read_records(stream):
-            if record.headers["WARC-Type"] != "warcinfo":
-                rows.append({**_describe(record), "file": entry["file"]})
-                held += len(record.block) + HEADER_BYTES
-                n_pages += 1
-            if held >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                rows, held = [], 0
+    for record in read_records(_checked_chunks(uri, entry)):
+        if record.headers["WARC-Type"] != "warcinfo":
+            rows.append({**_describe(record), "file": entry["file"]})
+            held += len(record.block) + HEADER_BYTES
+            n_pages += 1
+        if held >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            rows, held = [], 0
     if n_pages != entry["n_pages"]:
-        raise DamagedArchiveError(f"{entry['file']} has {n_pages} of {entry['n_pages']} pages")
+        raise DamagedArchiveError(f"it has {n_pages} of {entry['n_pages']} pages")
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _checked_chunks(uri: str, entry: dict) -> Iterator[bytes]:
+    files, folder = FileSystem.from_uri(uri)
+    checksum, size = sha256(), 0
+    with files.open_input_stream(f"{folder}/{entry['file']}", None, 1 << 20) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            checksum.update(chunk)
+            size += len(chunk)
+            yield chunk
+    if size < entry["bytes"]:
+        raise DamagedArchiveError(f"it is cut off after {size} of {entry['bytes']} bytes")
+    if checksum.hexdigest() != entry["sha256"]:
+        raise DamagedArchiveError("its checksum is not the one in the manifest")
+
+
 def _describe(record: Record) -> dict:
     headers = record.headers
     payload = record.payload if headers["WARC-Type"] == "response" else None

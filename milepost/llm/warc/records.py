@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha1
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 # The one header that is not part of the standard.
 PAGE_ID_HEADER = "Milepost-Page-ID"
@@ -16,7 +16,6 @@ HEADER_BYTES = 512
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_READ_BYTES = 16 << 10
 
 
 class DamagedArchiveError(ValueError):
@@ -50,15 +49,18 @@ def compress_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return member.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE) + member.flush()
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
+def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
     """The records of a file, one in memory at a time, with lengths and block digests checked."""
-    offset, unread = 0, b""
-    while unread := unread or stream.read(_READ_BYTES):
+    offset, unread, chunks = 0, b"", iter(chunks)
+    while unread := unread or next(chunks, b""):
         member, parts, length = zlib.decompressobj(_GZIP), [], 0
         while not member.eof:
-            if not (unread := unread or stream.read(_READ_BYTES)):
+            if not (unread := unread or next(chunks, b"")):
                 raise DamagedArchiveError(f"the record at byte {offset} is cut off")
-            parts.append(member.decompress(unread))
+            try:
+                parts.append(member.decompress(unread))
+            except zlib.error as error:
+                raise DamagedArchiveError(f"the record at byte {offset} is garbled") from error
             length += len(unread) - len(member.unused_data)
             unread = member.unused_data
         yield Record(offset, length, *_parse(b"".join(parts), offset))

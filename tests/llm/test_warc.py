@@ -123,6 +123,18 @@ def test_cut_off_file_fails_the_read(spark, tmp_path):
         read_archive(spark, str(tmp_path)).count()
 
 
+def test_garbled_or_swapped_file_fails_the_read_by_name(spark, tmp_path):
+    for html in "aa", "bcdefghijklmnopqrstuvwxyz":
+        write_archive(table(spark, [(1, "u", html)], PAGES), str(tmp_path / html))
+    file, other = sorted(tmp_path.glob("*/*.warc.gz"))
+    # Corrupted on purpose, for the test.
+    damaged = {"garbled": file.read_bytes()[:-8] + bytes(8), "checksum": other.read_bytes()}
+    for complaint, content in damaged.items():
+        file.write_bytes(content)
+        with pytest.raises(PythonException, match=f"{file.name}: .*{complaint}"):
+            read_archive(spark, str(file.parent)).count()
+
+
 def test_pages_of_a_corpus_make_the_round_trip(spark, corpus):
     pages = pd.read_parquet(f"{corpus}/pages.parquet").itertuples(index=False)
     assert_rows(archived_pages(spark, corpus), list(summary_by_hand(pages)))
