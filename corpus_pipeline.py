@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.llm import stages
+from milepost.llm.packing import assemble_sequences
+from milepost.llm.runs import run_stages
+from milepost.session import start_session
 
 STAGES = [
     ("quality", stages.keep_good_quality),
@@ -16,4 +22,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all training sequences that the documents in the folder ``sf_dir`` give."""
-    return stages.run_stages(spark, STAGES, sf_dir)
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the padded training sequences of a corpus as Parquet."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with the corpus's tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result, to resume from")
+    given = parser.parse_args(argv)
+    pieces = run_stages(start_session(), STAGES, given.input, given.work_dir)
+    assemble_sequences(pieces, stages.PACKING).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

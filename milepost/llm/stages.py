@@ -1,4 +1,4 @@
-"""The steps from raw documents to training sequences, and a way to run them in turn.
+"""The steps from raw documents to training sequences.
 
 A stage takes ``(spark, docs, data_dir)`` and learns what it needs from the documents that it is
 given. The filtering stages return some of their rows unchanged, with whatever columns those have.
@@ -7,8 +7,6 @@ Every stage turns an empty table into an empty table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from milepost.llm.near_duplicates import drop_near_duplicates
 from milepost.llm.packing import Packing, pack_documents
 from milepost.llm.quality import fit_quality_model, measure_documents, quality_score
 from milepost.llm.text_statistics import text_statistics
-from milepost.sources.scratch import materialize
-
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_QUALITY = 0.3
 
@@ -63,13 +58,3 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay all documents into sequences with the default tokenizer; see :func:`pack_documents`."""
     return pack_documents(docs, load_tokenizer(), PACKING)
-
-
-def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
-) -> DataFrame:
-    """Apply named stages to the documents, storing each result as Parquet for the next to read."""
-    docs = tables.documents(spark, data_dir)
-    for name, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
