@@ -70,7 +70,7 @@ def test_lower_threshold_gets_more_probes(spark):
 
 def test_lists_outgrow_the_sample_and_probes_keep_the_recall():
     rng = np.random.default_rng(4)
-    seen, unseen, base = unit(rng.normal(size=(3, 2000, 64)))
+    seen, unseen, base = map(unit, rng.normal(size=(3, 2000, 64)))
     quantizer = fit_quantizer(seen, lists=10_000, subspace_width=4)
     assert quantizer.n_lists == 10_000
 
