@@ -40,6 +40,7 @@ _KEYWORDS = (
     "permission",
     "redistribut",
     "warrant",
+    "advertising",
     "commons",
     "domain",
     "gpl",
@@ -56,6 +57,9 @@ _UNDER = (
 )
 _VERSION = "(?:version |v ?)?"
 
+# The date that tells the title of a whole licence text from a mere mention.
+_DATED = r" (?:\d\d? )?[a-z]{3,9} \d{4}"
+
 # The GNU licences: identifier, name and versions.
 _GNU = (
     ("AGPL", "affero general public license", ("3.0",)),
@@ -99,6 +103,8 @@ def _gnu_grants() -> list[Rule]:
             later = "(?: of the license)? or(?: at your option)?(?: any)? later"
             grants.append(Rule(f"{family}-{version}-or-later", COPYLEFT, exact + later))
             grants.append(Rule(f"{family}-{version}-only", COPYLEFT, exact))
+            title = f"^gnu {name} version {_number(version)}{_DATED}"
+            grants.append(Rule(f"{family}-{version}", COPYLEFT, title))
         grants.append(Rule(family, COPYLEFT, named))
     return grants
 
@@ -115,17 +121,27 @@ def _creative_commons_grants() -> list[Rule]:
     return grants
 
 
+def _mozilla_grant(version: str) -> Rule:
+    named = f"{_UNDER}(?:mozilla public license|mpl) {_VERSION}{_number(version)}"
+    title = f"^mozilla public license version {_number(version)}$"
+    return Rule(f"MPL-{version}", COPYLEFT, f"{named}|{title}")
+
+
+_APACHE = f"apache (?:license )?{_VERSION}{_number('2.0')}"
+
 # Sentences that name a licence outright, with their patterns. The licence is their identifier.
 _GRANTS = (
-    Rule("Apache-2.0", PERMISSIVE, f"{_UNDER}apache (?:license )?{_VERSION}{_number('2.0')}"),
+    Rule("Apache-2.0", PERMISSIVE, f"{_UNDER}{_APACHE}|^{_APACHE}{_DATED}"),
+    Rule("MIT-0", PERMISSIVE, rf"{_UNDER}mit 0(?!\.)"),
     Rule("MIT", PERMISSIVE, f"{_UNDER}mit"),
     Rule("ISC", PERMISSIVE, f"{_UNDER}isc"),
     Rule("Zlib", PERMISSIVE, f"{_UNDER}zlib"),
+    Rule("BSD-4-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 4 clause|(?:4 clause|original) bsd)"),
     Rule("BSD-3-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     Rule("BSD-2-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     Rule("BSD", PERMISSIVE, f"{_UNDER}bsd"),
     Rule("BSL-1.0", PERMISSIVE, rf"{_UNDER}(?:boost software license|bsl 1\.0)"),
-    Rule("MPL-2.0", COPYLEFT, f"{_UNDER}(?:mozilla public license|mpl) {_VERSION}{_number('2.0')}"),
+    *map(_mozilla_grant, ("1.1", "2.0")),
     Rule("EPL-2.0", COPYLEFT, f"{_UNDER}(?:eclipse public license|epl) {_VERSION}{_number('2.0')}"),
     Rule("CC0-1.0", PUBLIC, f"{_UNDER}(?:creative commons (?:zero|cc0)|cc0)"),
     Rule("Unlicense", PUBLIC, f"{_UNDER}unlicense"),
@@ -142,6 +158,7 @@ _CLAUSES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-endorsement": "to endorse or promote products derived from this software",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
@@ -153,15 +170,18 @@ _CLAUSES = {
     "unencumbered": "free and unencumbered software released into the public domain",
     "public-domain": "(?<!not )(?:is in|placed in|released into|dedicated to) the public domain",
     "all-rights-reserved": "all rights reserved",
-    "copyright": r"copyright(?: c| copyright)? \d{4}",
+    "copyright": r"copyright(?: c| copyright)? \d{4}|copyright (?:c|copyright)|^copyright the",
 }
 
 # An open licence overrides the reservation of rights in the copyright lines that lead up to it.
 _HEADING = "(?:<copyright>(?:<all-rights-reserved>)?){0,50}"
 
+_BSD = "<bsd-grant><bsd-source><bsd-binary>"
+
 _OPEN_RULES = (
-    Rule("BSD-3-Clause", PERMISSIVE, "<bsd-grant><bsd-source><bsd-binary><bsd-endorsement>"),
-    Rule("BSD-2-Clause", PERMISSIVE, "<bsd-grant><bsd-source><bsd-binary>"),
+    Rule("BSD-4-Clause", PERMISSIVE, f"{_BSD}<bsd-advertising><bsd-endorsement>"),
+    Rule("BSD-3-Clause", PERMISSIVE, f"{_BSD}<bsd-endorsement>"),
+    Rule("BSD-2-Clause", PERMISSIVE, _BSD),
     Rule("MIT", PERMISSIVE, "<mit-grant><mit-notice>"),
     Rule("MIT-0", PERMISSIVE, "<mit-grant><no-warranty>"),
     Rule("ISC", PERMISSIVE, "<isc-grant><no-warranty>"),

@@ -28,8 +28,11 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"[.!?\n](?:(?<!\n)(?<!\bv\.)\s|(?<=\n)[ \t\r#*/;-]*+\n)"
 
 # Patterns and their replacements, in the order in which they normalise a lower-cased sentence.
+# Each licence of an SPDX expression becomes a statement of its own.
 _NORMAL_FORMS = (
     ("licenc", "licens"),
+    (r" (?:and|or) (?!later)(?<=spdx-license-identifier:.{0,200})", " spdx-license-identifier: "),
+    (r"(?<=\d)\+", " or later "),
     ("©", " copyright "),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\d.]+", " "),
@@ -41,7 +44,8 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
 
     Gives the distinct ``licenses`` in order of appearance, the most restrictive of their ``terms``,
     the ``sentence_ids`` as evidence, and ``n_unknown``, the number of sentences with legal wording
-    that were not recognised and may deserve a look.
+    that were not recognised and may deserve a look. Where an SPDX line offers a choice of licences,
+    all are listed and the most restrictive counts.
 
     A text that is null, empty or without a notice has no licences and null terms. Of rules that
     match at the same place the earlier wins. Every row gives one row, also if it is repeated or has

@@ -19,6 +19,7 @@ BSD = (
 )
 SOURCE = "1. Redistributions of source code must retain the above copyright notice. "
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice. "
+ADVERTISING = "All advertising materials mentioning features or use of this software name us. "
 ENDORSEMENT = (
     "3. The name of the author may not be used to endorse or promote products derived from this "
     "software without specific prior written permission. "
@@ -48,6 +49,15 @@ CASES = {
         ["CC-BY-NC-ND-4.0", "MIT"],
         "non-commercial",
     ),
+    BSD + SOURCE + BINARY + ADVERTISING + ENDORSEMENT: (["BSD-4-Clause"], "permissive"),
+    HEADING.replace("2001 ", "") + BSD + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
+    "SPDX-License-Identifier: (MIT AND GPL-3.0-only)": (["MIT", "GPL-3.0-only"], "copyleft"),
+    "SPDX-License-Identifier: MIT-0 OR GPL-2.0+": (["MIT-0", "GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: MIT\nIt links with BSD or GPL code": (["MIT"], "permissive"),
+    "  Apache License\n Version 2.0, January 2004\n\nTERMS": (["Apache-2.0"], "permissive"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "MOZILLA PUBLIC LICENSE\n  Version 1.1\n\n1. Definitions.": (["MPL-1.1"], "copyleft"),
+    "Apache License version 2.0 is popular. GNU General Public License version 3 too.": ([], None),
     HEADING: (["All-Rights-Reserved"], "reserved"),
     "This is not licensed under the MIT License.": ([], None),
     "Taxis are licensed under the Mitchell Act. We studied at MIT.": ([], None),
