@@ -26,11 +26,16 @@ ROLES = ("user", "assistant", "system", "tool")
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
-# An optional time, then a name as in "Name:", "### Name:", "**Name:**", "[Name]" or "<|Name|>".
+# An optional time, then a name as in "Name:", "### Name:", "**Name:**", "[Name]", "<|Name|>" or
+# "<|im_start|>Name". A full-width colon needs no blank after it.
 _MARKER = re.compile(
-    r"(?P<time>\[?\d\d?:\d\d(?::\d\d)?\]? )?(?P<open>#{1,4} |\*\*|\[|<\|?|)"
-    r"(?P<name>[^\W\d_][\w.-]{0,23}(?: \w{1,16})?)(?P<close>:\*\*|\*\*:|\]:?|\|?>|:)(?: |$)"
+    r"(?P<time>\[?\d\d?:\d\d(?::\d\d)?\]? )?"
+    r"(?P<open>(?P<chatml><\|im_start\|>)|#{1,4} |\*\*|\[|<\|?(?!im_end)|)"
+    r"(?P<name>[^\W\d_][\w.-]{0,23}(?: \w{1,16})?)"
+    r"(?P<close>(?(chatml)$|(?::\*\*|\*\*:|\]:?|\|?>|[:：])))(?: |$|(?<=：))"
 )
+_START, _END = "<|im_start|>", "<|im_end|>"
+_FENCE = "```"
 
 # Transitions are counted like a feature, whose value is the state before.
 _AFTER = "after"
@@ -118,7 +123,7 @@ def fit_transcript_model(
 def parse_transcript(transcript: Column | str, model: TranscriptModel) -> Column:
     """The turns of a whole transcript, as an array of ``role`` and ``text``.
 
-    Only the markers that open turns are taken off, and the blank lines around each turn. A
+    Only the markers that open or end turns are taken off, and the blank lines around each turn. A
     transcript that is null or blank has no turns, and the first line opens a turn even without a
     marker. Of equally probable roles the one listed first wins. Each row is parsed by itself,
     however long, so repeated rows, other columns and empty tables need no care.
@@ -145,7 +150,7 @@ def render_chat(turns: Column | str) -> Column:
 
     def render(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<\|(?=im_(?:start|end)\|>)", "< |")
-        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn["role"], text)
+        return F.format_string(f"{_START}%s\n%s{_END}\n", turn["role"], text)
 
     return F.array_join(F.transform(turns, render), "")
 
@@ -161,11 +166,13 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
 
 def _read_lines(transcript: str) -> list[Line]:
     texts = transcript.replace("\r\n", "\n").split("\n") if transcript.strip() else []
-    lines, first_style, in_code, before = [], None, False, "start"
-    for text in texts:
+    if transcript.startswith(_START):
+        texts = [text.removesuffix(_END) for text in texts]
+    lines, first_style, in_code, before = [], None, _lines_in_code(texts), "start"
+    for number, text in enumerate(texts):
         shape = _shape(text)
         features = [("shape", shape), ("length", str(len(text).bit_length()))]
-        if marker := None if in_code else _MARKER.match(text):
+        if marker := None if number in in_code else _MARKER.match(text):
             style = bool(marker["time"]), marker["open"], marker["close"]
             first_style = first_style or style
             features += [
@@ -176,11 +183,25 @@ def _read_lines(transcript: str) -> list[Line]:
         else:
             features.append(("marker", "none"))
         lines.append(Line(text, marker.end() if marker else 0, features))
-        in_code ^= text.startswith("```", lines[-1].marker_length) and text.count("```") == 1
         before = shape
     return lines
 
 
+def _lines_in_code(texts: Sequence[str]) -> set[int]:
+    """The lines between two fences. Only a bare fence closes, and an unclosed one hides nothing."""
+    inside, opened = set(), None
+    for number, text in enumerate(texts):
+        if text.count(_FENCE) != 1:
+            continue
+        marker = _MARKER.match(text)
+        if opened is not None and not text.strip("` \t"):
+            inside.update(range(opened + 1, number))
+            opened = None
+        elif text.startswith(_FENCE, marker.end() if marker else 0):
+            opened = number
+    return inside
+
+
 def _shape(line: str) -> str:
     ending = line.rstrip()[-1:]
     return ending if ending in ".?!:" else "other"

@@ -63,6 +63,25 @@ def test_rendering_is_canonical_and_text_cannot_forge_a_turn(spark, model):
     assert [row.chat for row in formatted(spark, model, styles)] == [chat] * 2
 
 
+def test_unclosed_fence_does_not_swallow_later_turns(spark, model):
+    question, answer = "Why?\n```python\nprint(1", "Like so.\n```python\nUser: int = 1\n```"
+    turns = [("user", question), ("assistant", answer), ("user", question), ("assistant", "Oh.")]
+    (row,) = formatted(spark, model, ["\n".join(f"{role}: {text}" for role, text in turns)])
+    assert row.turns == turns
+
+
+def test_canonical_chat_is_left_as_it_is(spark, model):
+    (first,) = formatted(spark, model, ["System: Be brief.\nUser: Hi.\nAssistant: Yes.\nNote: no."])
+    loose = first.chat.replace("<|im_end|>", "\n<|im_end|>")
+    assert len(first.turns) == 3
+    assert [row.chat for row in formatted(spark, model, [first.chat, loose])] == [first.chat] * 2
+
+
+def test_full_width_colon_marks_a_speaker(spark, model):
+    (row,) = formatted(spark, model, ["甲：你好吗？\n乙：很好。"])
+    assert row.turns == [("user", "你好吗？"), ("assistant", "很好。")]
+
+
 def test_odd_transcripts_have_defined_turns(spark, model):
     very_long = "User: Once more, please.\nAssistant: Here it is again.\n" * 10_000
     *blank, bare, twice, long = formatted(spark, model, [None, "", " \n", "Hm.", "Hm.", very_long])
