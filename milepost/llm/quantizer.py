@@ -27,6 +27,9 @@ _POINTS_PER_OFFSET = 256
 _POINTS_PER_CODEWORD = 32
 _POINTS_PER_STEP = 512
 
+# When cells are parted, each side gets at least this share, which bounds the depth of the parting.
+_LEAST_SIDE = 0.125
+
 # The number of probes grows by this factor until it is sufficient.
 _PROBE_GROWTH = 1.25
 
@@ -35,7 +38,7 @@ _PROBE_GROWTH = 1.25
 class Quantizer:
     """There is a list for each row of ``cells`` with each row of ``offsets``.
 
-    ``codebooks`` has a matrix of codewords per subspace.
+    Lists with close numbers tend to lie close. ``codebooks`` holds each subspace's codewords.
     """
 
     cells: np.ndarray
@@ -97,7 +100,8 @@ class InvertedLists:
     def scan(self, queries: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each query with each member of the lists that it probes, and their squared distance.
 
-        A query's products with all codewords form lookup tables that serve for every list.
+        A query's products with all codewords form lookup tables that serve for every list. A probe
+        of a list that has no members here, or of a negative number, gives nothing.
         """
         queries, codebooks = self._quantizer.fitted(queries), self._quantizer.codebooks
         first = np.searchsorted(self._homes, probes)
@@ -105,7 +109,9 @@ class InvertedLists:
         rows = np.repeat(np.arange(len(queries), dtype=np.int32), sizes.sum(axis=1))
         members = ranges(first.ravel(), sizes.ravel())
 
-        dots = np.repeat(self._quantizer.centroids(probes) @ queries[..., None], sizes.ravel())
+        met = np.nonzero(sizes)
+        with_centroids = np.vecdot(self._quantizer.centroids(probes[met]), queries[met[0]])
+        dots = np.repeat(with_centroids, sizes[met])
         tables = _subspaces(queries, len(codebooks)) @ codebooks.transpose(0, 2, 1)
         starts = rows * tables.shape[2]
         for table, codes in zip(tables, self._codes):
@@ -120,7 +126,7 @@ def fit_quantizer(sample: np.ndarray, lists: int, subspace_width: int) -> Quanti
     sample = _to_width(sample, subspaces * subspace_width)
     most = max(1, len(sample) // _POINTS_PER_CELL)
     per_cell = min(ceil(lists / most), most)
-    cells = _kmeans(sample, min(ceil(lists / per_cell), most))
+    cells = _by_neighbourhood(_kmeans(sample, min(ceil(lists / per_cell), most)))
     in_cell = _residuals(sample, cells)
     offsets = _kmeans(in_cell[: per_cell * _POINTS_PER_OFFSET], per_cell)
     in_list = _residuals(in_cell[: CODEWORDS * _POINTS_PER_CODEWORD], offsets)
@@ -163,6 +169,19 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _by_neighbourhood(points: np.ndarray) -> np.ndarray:
+    """Order points by parting them again and again across the direction of their widest spread."""
+    if len(points) < 3:
+        return points
+    centred = points - points.mean(axis=0)
+    along = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(_KMEANS_STEPS):
+        along = centred @ (np.sign(along) @ centred)
+    fewest = ceil(len(points) * _LEAST_SIDE)
+    cut = np.clip(np.count_nonzero(along < 0), fewest, len(points) - fewest)
+    return np.vstack(list(map(_by_neighbourhood, np.split(points[np.argsort(along)], [cut]))))
+
+
 def _residuals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return points - centres[_nearest(points, centres)]
 

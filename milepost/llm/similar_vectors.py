@@ -5,7 +5,7 @@ nearest lists. There, table lookups give its distance to every code; whatever co
 allowing for the error of that code, is reranked by exact cosine. Only the choice of lists can thus
 miss a pair, and a pair is found if either vector probes the list of the other.
 
-The lists of a label are dealt over shards, and a vector travels once to each shard that it probes.
+Neighbouring lists of a label form a shard, and a vector travels once to each shard that it probes.
 Crowded shards are cut into tiles. Tiles return counts and spanning links, never pairs.
 """
 
@@ -18,16 +18,17 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import slices
 from milepost.llm.quantizer import InvertedLists, Quantizer, fit_quantizer, sufficient_probes
 from milepost.operators.components import connected_components, join_roots, with_component
-from milepost.operators.joins import look_up
+from milepost.operators.joins import fits_broadcast, look_up
+from milepost.operators.ordering import cuts_passed
 from milepost.sources.scratch import materialize
 
-_INDEXED = "probes array<int>, code array<tinyint>, error float"
+_INDEXED = "width int, probes array<int>, code array<tinyint>, error float"
 _FOUND = "node bigint, other bigint, n_links bigint"
 
 # One in so many sampled vectors is kept from the fit, to measure the recall with.
@@ -38,6 +39,9 @@ _HELD_OUT = 16
 _QUERIES_PER_FILED = 8
 _SHARD_FILL = 0.75
 
+# A vector counts as one more for every so many components, so that blocks of long ones are smaller.
+_COMPONENTS_PER_UNIT = 256
+
 # Bounds the lookup tables and the candidates that a task holds at a time.
 _QUERIES_PER_STEP = 64
 
@@ -52,7 +56,8 @@ class VectorIndex:
     It is fitted on at most ``sample_size`` distinct vectors, chosen by hash, and then holds all.
     It has as many lists as the root of their number. A vector probes ``min_probes`` of them, or as
     many more as it takes to find the share ``recall`` of the pairs right at the threshold. A task
-    compares up to about ``block_size`` filed vectors with up to eight times as many probing ones.
+    compares up to about ``block_size`` filed vectors with up to eight times as many probing ones,
+    and fewer of both if they have more than 256 components.
     """
 
     recall: float = 0.995
@@ -142,7 +147,8 @@ def _search(vectors: DataFrame, min_cosine: float, index: VectorIndex) -> DataFr
                 yield _indexed(batch.filter(pc.equal(widths, width)), quantizer, probes)
 
     indexed = vectors.mapInArrow(file_in_lists, f"{vectors.schema.toDDL()}, {_INDEXED}")
-    tiles = _in_tiles(materialize(indexed, "index"), index.block_size)
+    visits = _visit_shards(materialize(indexed, "index"), quantizer.n_lists, index.block_size)
+    tiles = _in_tiles(visits, index.block_size)
     return tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, min_cosine), _FOUND)
 
 
@@ -160,26 +166,59 @@ def _indexed(batch: pa.RecordBatch, quantizer: Quantizer, probes: int) -> pa.Rec
     lists = quantizer.nearest_lists(directions, probes)
     codes, errors = quantizer.encode(directions, lists[:, 0])
     return (
-        batch.append_column("probes", pa.array(list(lists)))
+        batch.append_column("width", pc.list_value_length(batch["embedding"]))
+        .append_column("probes", pa.array(list(lists)))
         .append_column("code", pa.array(list(codes.view(np.int8))))
         .append_column("error", pa.array(errors))
     )
 
 
-def _in_tiles(indexed: DataFrame, block_size: int) -> GroupedData:
-    """Let every vector meet, as a query, all that are filed in the shards that it probes."""
-    needed = F.ceil(F.count("*") / (block_size * _SHARD_FILL))
-    sizes = indexed.groupBy("group").agg(needed.alias("shards"))
-    shards = F.transform("probes", lambda probe: probe % F.col("shards"))
-    visits = look_up(indexed, materialize(sizes, "shards"), ["group"]).select(
-        *indexed.columns, F.posexplode(F.array_distinct(shards)).alias("visit", "shard")
+def _visit_shards(indexed: DataFrame, n_lists: int, block_size: int) -> DataFrame:
+    """A copy of each vector for every ``shard`` that it probes.
+
+    Only the copy that ``is_home`` is complete. The others have no code, and of their ``probes``
+    only their own list and those in the shard.
+    """
+    shards = F.transform("probes", lambda n: cuts_passed("cuts", [n.alias("list")], n_lists))
+    is_home = F.col("shard") == F.col("shards")[0]
+
+    def is_needed(_: Column, place: Column) -> Column:
+        return is_home | (place == 0) | (F.get("shards", place) == F.col("shard"))
+
+    return (
+        indexed.join(_cut_into_shards(indexed, block_size), "group")
+        .withColumn("shards", shards)
+        .withColumn("shard", F.explode(F.array_distinct("shards")))
+        .withColumn("is_home", is_home)
+        .withColumn("probes", F.filter("probes", is_needed))
+        .withColumn("code", F.when(is_home, F.col("code")))
+        .drop("cuts", "shards")
     )
-    is_home = F.col("visit") == 0
+
+
+def _cut_into_shards(indexed: DataFrame, block_size: int) -> DataFrame:
+    """Each group's ``cuts``: the lists at which a new shard begins, so that all weigh alike."""
+    lists = indexed.groupBy("group", F.col("probes")[0].alias("list")).agg(_weight().alias("own"))
+    earlier = F.sum("own").over(Window.partitionBy("group").orderBy("list")) - F.col("own")
+    dealt = lists.withColumn("shard", F.floor(earlier / (block_size * _SHARD_FILL)))
+    starts = materialize(dealt.groupBy("group", "shard").agg(F.min("list").alias("list")), "shards")
+    listed = F.sort_array(F.collect_list(F.when(F.col("shard") > 0, F.struct("list"))))
+    cuts = starts.groupBy("group").agg(listed.alias("cuts"))
+    return F.broadcast(cuts) if fits_broadcast(starts) else cuts
+
+
+def _weight(counted: Column | bool = True) -> Column:
+    return F.sum(F.when(F.lit(counted), F.ceil(F.col("width") / _COMPONENTS_PER_UNIT)))
+
+
+def _in_tiles(visits: DataFrame, block_size: int) -> GroupedData:
+    """Let every vector meet, as a query, all that are filed in the shards that it probes."""
+    is_home = F.col("is_home")
     grids = visits.groupBy("group", "shard").agg(
-        F.ceil(F.count("*") / (block_size * _QUERIES_PER_FILED)).alias("rows"),
-        F.ceil(F.count_if(is_home) / block_size).alias("columns"),
+        F.ceil(_weight() / (block_size * _QUERIES_PER_FILED)).alias("rows"),
+        F.ceil(_weight(is_home) / block_size).alias("columns"),
     )
-    placed = look_up(visits, materialize(grids.where("columns > 0"), "grids"), ["group", "shard"])
+    placed = look_up(visits, materialize(grids, "grids"), ["group", "shard"])
 
     # In a shard's grid of tiles, a query takes one row and a filed vector one column.
     row, column = (F.pmod(F.xxhash64("node"), F.col(side)) for side in ("rows", "columns"))
@@ -190,7 +229,7 @@ def _in_tiles(indexed: DataFrame, block_size: int) -> GroupedData:
     return (
         placed.withColumn("tile", F.explode(tiles))
         .withColumns({"is_query": tile[0] == row, "is_filed": is_home & (tile[1] == column)})
-        .drop("visit", "rows", "columns")
+        .drop("is_home", "width", "rows", "columns")
         .groupBy("group", "shard", "tile")
     )
 
@@ -211,9 +250,12 @@ def _similar_pairs(
     tile: pa.RecordBatch, quantizer: Quantizer, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked rows, one step of queries at a time, with no pair given twice."""
-    directions, probes = _directions(tile["embedding"]), _matrix(tile["probes"])
     queries, filed = (np.flatnonzero(tile[role]) for role in ("is_query", "is_filed"))
-    lists = InvertedLists(quantizer, probes[filed, 0], _matrix(tile["code"])[filed].view(np.uint8))
+    if not len(filed):
+        return
+    directions, probes = _directions(tile["embedding"]), _padded(tile["probes"])
+    codes = _matrix(tile["code"].take(filed)).view(np.uint8)
+    lists = InvertedLists(quantizer, probes[filed, 0], codes)
     reach = (np.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[filed]) ** 2 + _ROUNDING
 
     for start in range(0, len(queries), _QUERIES_PER_STEP):
@@ -236,6 +278,14 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _padded(lists: pa.Array) -> np.ndarray:
+    """Lists of unequal lengths as a matrix, filled up with -1."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    matrix = np.full((len(lists), lengths.max()), -1, np.int32)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
 def _directions(vectors: pa.Array) -> np.ndarray:
     """The vectors at length 1 in double precision, scaled first so that squares cannot overflow."""
     values = _matrix(vectors).astype(np.float64)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from milepost.llm import similar_vectors
 from milepost.llm.quantizer import InvertedLists, fit_quantizer, sufficient_probes
 from milepost.llm.queries import near_duplicate_embeddings
 from milepost.llm.similar_vectors import VectorIndex, group_similar_vectors
@@ -35,6 +38,14 @@ def links_by_hand(vectors, labels):
     return linked
 
 
+def grouped_with_visits(spark, vectors, index):
+    """The result for vectors of one label, and the copies of them that went to the shards."""
+    with patch.object(similar_vectors, "_in_tiles", wraps=similar_vectors._in_tiles) as tiling:
+        rows = as_table(spark, vectors, np.zeros(len(vectors), int))
+        found = group_similar_vectors(rows, index=index).toPandas().sort_values("vec_id")
+    return found, tiling.call_args.args[0].drop("embedding").toPandas()
+
+
 def test_recall_is_high_for_pairs_just_above_the_threshold_and_none_below_is_linked(spark):
     rng = np.random.default_rng(0)
     base = unit(rng.normal(size=(2400, 64)))
@@ -60,6 +71,27 @@ def test_counts_and_groups_are_exact_with_crowds_and_copies(spark, sample_size,
     assert_rows(group_similar_vectors(as_table(spark, vectors, labels), index=index), expected)
 
 
+def test_vectors_of_a_topic_travel_to_few_shards_and_each_probe_travels_once(spark):
+    rng = np.random.default_rng(7)
+    base = turned(rng, unit(rng.normal(size=(4, 32)))[rng.integers(4, size=2000)], 0.8)
+    vectors = np.vstack([base, turned(rng, base, 0.99)])
+    found, visits = grouped_with_visits(spark, vectors, VectorIndex(block_size=500))
+    assert found.n_links.tolist() == links_by_hand(vectors, np.zeros(4000)).sum(axis=1).tolist()
+    assert visits.shard.nunique() >= 10 and len(visits) < 5 * len(vectors)
+    at_home, away = visits[visits.is_home], visits[~visits.is_home]
+    assert (away.probes.map(len) - 1).sum() < at_home.probes.map(len).sum()
+    assert away.code.isna().all()
+
+
+def test_long_vectors_get_smaller_shards(spark):
+    rng = np.random.default_rng(8)
+    base = unit(rng.normal(size=(150, 1024)))
+    index = VectorIndex(block_size=400, subspace_width=64)
+    found, visits = grouped_with_visits(spark, np.vstack([base, turned(rng, base, 0.99)]), index)
+    assert (found.n_links == 1).all()
+    assert visits[visits.is_home].shard.value_counts().max() <= 150
+
+
 def test_lower_threshold_gets_more_probes(spark):
     rng = np.random.default_rng(3)
     base = unit(rng.normal(size=(3000, 64)))
@@ -91,6 +123,12 @@ def test_lists_are_probed_from_the_nearest_on():
     assert (np.sort(lists) == np.arange(40)).all() and (np.diff(distances) > -1e-5).all()
 
 
+def test_cells_that_are_all_equally_far_apart_are_still_ordered():
+    vectors = np.tile(np.eye(40), (16, 1))
+    quantizer = fit_quantizer(vectors, lists=40, subspace_width=4)
+    assert sorted(quantizer.nearest_lists(vectors[:40], 1)[:, 0]) == list(range(40))
+
+
 def test_table_lookups_give_the_distance_to_the_decoded_vector():
     vectors = unit(np.random.default_rng(2).normal(size=(1000, 16)))
     quantizer = fit_quantizer(vectors, lists=4, subspace_width=4)
