@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pyarrow as pa
@@ -11,12 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from milepost.functions.fields import BYTE_ORDER_MARK
-from milepost.sources.storage import FileHeads
+from milepost.sources.marks import files_opening_with_mark
 
 LINES = "delivery int, file_name string, line string"
 
-_FILES_PROBED_AT_ONCE = 32
-
 
 def read_lines(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """Read files, folders or globs of text.
@@ -33,7 +30,7 @@ def read_lines(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
-    if not (marked := _files_opening_with_mark(files)):
+    if not (marked := files_opening_with_mark(files)):
         return files.select(*columns)
     is_marked = F.col("_metadata.file_path").isin(marked)
     stripped = files.where(is_marked).select(*columns, "_metadata.file_block_start")
@@ -50,15 +47,6 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).csv(path)
 
 
-def _files_opening_with_mark(files: DataFrame) -> list[str]:
-    """Spark's reader skips such a mark without a trace, so each file's first bytes are read."""
-    heads, mark = FileHeads(files.sparkSession), BYTE_ORDER_MARK.encode()
-    uris = files.inputFiles()
-    with ThreadPoolExecutor(_FILES_PROBED_AT_ONCE) as pool:
-        found = pool.map(lambda uri: heads.read(uri, len(mark)), uris)
-        return [heads.scanned_name(uri) for uri, head in zip(uris, found) if head == mark]
-
-
 def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Restore the mark to the first line of the first block of each file."""
     blocks = [None]
