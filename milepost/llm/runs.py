@@ -27,12 +27,15 @@ def run_stages(
     """Apply named stages to the documents, storing each result as Parquet for the next to read.
 
     The results go to ``work_dir``, or else to scratch space. Given the same folder again, the run
-    goes on after its last finished stage. A folder that was used with other stages or other files
-    of documents is refused; after changing labels or settings, take a new one.
+    goes on after its last finished stage. A folder that was used with other stages, or other files
+    of documents or labels, is refused; after changing a stage's settings, take a new one.
     """
     work_dir = work_dir or scratch_folder(spark, "stages")
     docs = tables.documents(spark, data_dir)
-    _claim(work_dir, docs, [name for name, _ in stages])
+    run = {"stages": [name for name, _ in stages], "documents": _files_digest(docs)}
+    if tables.has_labels(spark, data_dir):
+        run["labels"] = _files_digest(tables.labels(spark, data_dir))
+    _claim(spark, work_dir, run)
     for number, (name, stage) in enumerate(stages, start=1):
         finished = Location(spark, f"{work_dir}/_finished-{number}")
         if not finished.exists():
@@ -43,9 +46,12 @@ def run_stages(
     return docs
 
 
-def _claim(work_dir: str, docs: DataFrame, names: list[str]) -> None:
-    run = {"stages": names, "documents": table_digest(docs.select(*_FILE_FACTS).distinct())}
-    record = Location(docs.sparkSession, f"{work_dir}/_run.json")
+def _files_digest(table: DataFrame) -> str:
+    return table_digest(table.select(*_FILE_FACTS).distinct())
+
+
+def _claim(spark: SparkSession, work_dir: str, run: dict) -> None:
+    record = Location(spark, f"{work_dir}/_run.json")
     record.write_once(json.dumps(run))
     if json.loads(record.read_text()) != run:
-        raise FileExistsError(f"{work_dir} belongs to a run with other stages or documents")
+        raise FileExistsError(f"{work_dir} belongs to a run with other stages, documents or labels")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.sources.storage import Location
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain texts: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
@@ -16,6 +18,11 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def has_labels(spark: SparkSession, data_dir: str) -> bool:
+    """Tell whether the corpus comes with judgements."""
+    return Location(spark, f"{data_dir}/labels.parquet").exists()
+
+
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors: ``vec_id``, ``embedding``, ``label``."""
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")

@@ -43,5 +43,15 @@ def test_folder_of_another_run_is_refused(spark, tmp_path):
         run_stages(spark, keeping("true"), write_documents(tmp_path, 3), work_dir)
 
 
+def test_changed_labels_are_refused(spark, tmp_path):
+    folders = write_documents(tmp_path, 2), str(tmp_path / "work")
+    pd.DataFrame({"doc_id": [0], "quality": [1]}).to_parquet(tmp_path / "labels.parquet")
+    for _ in range(2):
+        run_stages(spark, keeping("true"), *folders)
+    pd.DataFrame({"doc_id": [0, 1], "quality": [0, 1]}).to_parquet(tmp_path / "labels.parquet")
+    with pytest.raises(FileExistsError):
+        run_stages(spark, keeping("true"), *folders)
+
+
 def test_stage_that_keeps_nothing_passes_on_its_columns(spark, tmp_path):
     assert_rows(run_stages(spark, keeping("false", "doc_id > 0"), write_documents(tmp_path, 2)), [])
