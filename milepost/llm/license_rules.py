@@ -51,8 +51,9 @@ _KEYWORDS = (
 
 # How a grant begins, as in "released under the terms of the".
 _UNDER = (
-    "(?:(?<!not )(?<!no longer )(?:licensed|released|distributed|available|published|provided"
-    "|modify it) under|governed by|subject to|spdx license identifier|^license)"
+    "(?:(?<!not |no longer |previously |formerly )"
+    "(?:licensed|released|distributed|available|published|provided|modify it) under"
+    "|governed by|subject to|spdx license identifier|^license)"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
 _VERSION = "(?:version |v ?)?"
@@ -64,10 +65,25 @@ _DATED = r" (?:\d\d? )?[a-z]{3,9} \d{4}"
 _GNU = (
     ("AGPL", "affero general public license", ("3.0",)),
     ("LGPL", "(?:lesser|library) general public license", ("2.1", "2.0", "3.0")),
-    ("GPL", "general public license", ("2.0", "3.0")),
+    ("GPL", "general public license", ("1.0", "2.0", "3.0")),
     ("GFDL", "free documentation license", ("1.2", "1.3")),
 )
 
+# Other licences with numbered versions: identifier, name, terms and versions.
+_VERSIONED = (
+    ("AFL", "academic free license", PERMISSIVE, ("2.1", "3.0")),
+    ("Artistic", "(?<!subject to )artistic license", PERMISSIVE, ("1.0", "2.0")),
+    ("BUSL", "business source license", NON_COMMERCIAL, ("1.1",)),
+    ("CDDL", "common development and distribution license", COPYLEFT, ("1.0", "1.1")),
+    ("EPL", "eclipse public license", COPYLEFT, ("1.0", "2.0")),
+    ("EUPL", "european union public license", COPYLEFT, ("1.1", "1.2")),
+    ("MPL", "mozilla public license", COPYLEFT, ("1.1", "2.0")),
+    ("ODbL", "(?:open data commons )?open database license", COPYLEFT, ("1.0",)),
+    ("OFL", "(?:sil )?open font license", COPYLEFT, ("1.1",)),
+    ("PSF", "python software foundation license", PERMISSIVE, ("2.0",)),
+    ("SSPL", "server side public license", COPYLEFT, ("1.0",)),
+)
+
 # The Creative Commons conditions with their long names, their combinations, and the versions.
 _CC_CONDITIONS = {
     "BY": "attribution",
@@ -85,6 +101,9 @@ _CC_KINDS = {
 }
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+# Web pages often give nothing but the address of the licence.
+_CC_SITE = "creativecommons org"
+
 
 def _number(version: str) -> str:
     """A version number, whose ".0" may be left out."""
@@ -113,7 +132,8 @@ def _creative_commons_grants() -> list[Rule]:
     grants = []
     for kind, terms in _CC_KINDS.items():
         conditions = (f"(?:{part.lower()}|{_CC_CONDITIONS[part]})" for part in kind.split("-"))
-        named = f"{_UNDER}(?:cc|creative commons) {' '.join(conditions)}"
+        opening = f"(?:{_UNDER}(?:cc|creative commons)|{_CC_SITE} licenses)"
+        named = f"{opening} {' '.join(conditions)}"
         for version in _CC_VERSIONS:
             exact = f"{named}(?: license)? {_VERSION}{_number(version)}"
             grants.append(Rule(f"CC-{kind}-{version}", terms, exact))
@@ -121,13 +141,23 @@ def _creative_commons_grants() -> list[Rule]:
     return grants
 
 
-def _mozilla_grant(version: str) -> Rule:
-    named = f"{_UNDER}(?:mozilla public license|mpl) {_VERSION}{_number(version)}"
-    title = f"^mozilla public license version {_number(version)}$"
-    return Rule(f"MPL-{version}", COPYLEFT, f"{named}|{title}")
+def _versioned_grants() -> list[Rule]:
+    grants = []
+    for family, name, terms, versions in _VERSIONED:
+        short = family.lower()
+        in_full = f"{name}(?: {short})?"
+        for version in versions:
+            number = f"{_VERSION}{_number(version)}"
+            exact = f"{_UNDER}(?:{in_full}|{short}) ?{number}"
+            title = f"^(?:the )?{in_full} {number}(?:{_DATED})?$"
+            grants.append(Rule(f"{family}-{version}", terms, f"{exact}|{title}"))
+        grants.append(Rule(family, terms, _UNDER + name))
+    return grants
 
 
 _APACHE = f"apache (?:license )?{_VERSION}{_number('2.0')}"
+_CC0 = f"{_UNDER}(?:creative commons (?:zero|cc0)|cc0)"
+_USE_AND_COPY = "permission to use copy modify and(?: or)? distribute this software"
 
 # Sentences that name a licence outright, with their patterns. The licence is their identifier.
 _GRANTS = (
@@ -136,15 +166,15 @@ _GRANTS = (
     Rule("MIT", PERMISSIVE, f"{_UNDER}mit"),
     Rule("ISC", PERMISSIVE, f"{_UNDER}isc"),
     Rule("Zlib", PERMISSIVE, f"{_UNDER}zlib"),
+    Rule("0BSD", PERMISSIVE, f"{_UNDER}(?:0bsd|zero clause bsd|bsd zero clause)"),
     Rule("BSD-4-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 4 clause|(?:4 clause|original) bsd)"),
     Rule("BSD-3-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     Rule("BSD-2-Clause", PERMISSIVE, f"{_UNDER}(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     Rule("BSD", PERMISSIVE, f"{_UNDER}bsd"),
     Rule("BSL-1.0", PERMISSIVE, rf"{_UNDER}(?:boost software license|bsl 1\.0)"),
-    *map(_mozilla_grant, ("1.1", "2.0")),
-    Rule("EPL-2.0", COPYLEFT, f"{_UNDER}(?:eclipse public license|epl) {_VERSION}{_number('2.0')}"),
-    Rule("CC0-1.0", PUBLIC, f"{_UNDER}(?:creative commons (?:zero|cc0)|cc0)"),
+    Rule("CC0-1.0", PUBLIC, rf"{_CC0}|^cc0 1\.0 universal|{_CC_SITE} publicdomain zero"),
     Rule("Unlicense", PUBLIC, f"{_UNDER}unlicense"),
+    *_versioned_grants(),
     *_gnu_grants(),
     *_creative_commons_grants(),
 )
@@ -153,7 +183,14 @@ _GRANTS = (
 _CLAUSES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice.{0,40} shall be included",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any",
+    "0bsd-grant": f"{_USE_AND_COPY} for any purpose with or without fee is hereby granted$",
+    "isc-grant": f"{_USE_AND_COPY} for any",
+    "hpnd-grant": f"{_USE_AND_COPY} and its (?:associated )?documentation for any purpose",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization",
+    "boost-notice": "the copyright notices in the software and this entire statement",
+    "artistic-intent": "the copyright holder maintains some semblance of artistic control",
+    "artistic-title": "^the artistic license$",
+    "other-work": "other (?:software|programs?|works?)(?: that is| that are)? [a-z]+ed under",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain",
@@ -169,6 +206,7 @@ _CLAUSES = {
     "no-liability": "in no event (?:shall|will)",
     "unencumbered": "free and unencumbered software released into the public domain",
     "public-domain": "(?<!not )(?:is in|placed in|released into|dedicated to) the public domain",
+    "quoted-notice": "notice of copyright.{0,250}? all rights reserved",
     "all-rights-reserved": "all rights reserved",
     "copyright": r"copyright(?: c| copyright)? \d{4}|copyright (?:c|copyright)|^copyright the",
 }
@@ -185,6 +223,10 @@ _OPEN_RULES = (
     Rule("MIT", PERMISSIVE, "<mit-grant><mit-notice>"),
     Rule("MIT-0", PERMISSIVE, "<mit-grant><no-warranty>"),
     Rule("ISC", PERMISSIVE, "<isc-grant><no-warranty>"),
+    Rule("0BSD", PERMISSIVE, "<0bsd-grant><no-warranty>"),
+    Rule("HPND", PERMISSIVE, "<hpnd-grant>"),
+    Rule("BSL-1.0", PERMISSIVE, "<boost-grant><boost-notice>"),
+    Rule("Artistic-1.0", PERMISSIVE, "<artistic-title><artistic-intent>"),
     Rule("Zlib", PERMISSIVE, "<no-warranty><zlib-grant>"),
     Rule("Unlicense", PUBLIC, "<unencumbered>"),
     Rule("Public-Domain", PUBLIC, "<public-domain>"),

@@ -27,6 +27,10 @@ ENDORSEMENT = (
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this work. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
+ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted"
+)
 GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the GNU Lesser General Public License as published by the Free Software Foundation; either "
@@ -58,6 +62,19 @@ CASES = {
     "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
     "MOZILLA PUBLIC LICENSE\n  Version 1.1\n\n1. Definitions.": (["MPL-1.1"], "copyleft"),
     "Apache License version 2.0 is popular. GNU General Public License version 3 too.": ([], None),
+    f"{ISC}, provided that this notice appear in all copies. {AS_IS}": (["ISC"], "permissive"),
+    f"{ISC}. {AS_IS}": (["0BSD"], "permissive"),
+    "Photo: https://creativecommons.org/licenses/by-nd/2.5/": (["CC-BY-ND-2.5"], "no-derivatives"),
+    "<https://creativecommons.org/publicdomain/zero/1.0/>": (["CC0-1.0"], "public-domain"),
+    "Eclipse Public License - v 1.0\n\n1. DEFINITIONS": (["EPL-1.0"], "copyleft"),
+    "SPDX-License-Identifier: PSF-2.0 AND BUSL-1.1": (["PSF-2.0", "BUSL-1.1"], "non-commercial"),
+    "The maps are available under the Open Database License.": (["ODbL"], "copyleft"),
+    "Licensed under the EUPL v1.2 or later.": (["EUPL-1.2"], "copyleft"),
+    "Released under the Artistic License 2.0.": (["Artistic-2.0"], "permissive"),
+    "The dates in this novel are subject to artistic licence.": ([], None),
+    "You may combine it with other software that is released under the GPL.": ([], None),
+    "It was previously distributed under the GPL. License: MIT": (["MIT"], "permissive"),
+    HEADING + ISC.replace("software", "software and its documentation"): (["HPND"], "permissive"),
     HEADING: (["All-Rights-Reserved"], "reserved"),
     "This is not licensed under the MIT License.": ([], None),
     "Taxis are licensed under the Mitchell Act. We studied at MIT.": ([], None),
