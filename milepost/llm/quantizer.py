@@ -11,6 +11,7 @@ Datasets of Deep Descriptors", 2016).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,6 +28,12 @@ _POINTS_PER_OFFSET = 256
 _POINTS_PER_CODEWORD = 32
 _POINTS_PER_STEP = 512
 
+# Bounds the lookup tables and the candidates that a search holds at a time.
+_QUERIES_PER_STEP = 64
+
+# A list with so many members repays building lookup tables for it alone.
+_LONG_LIST = 48
+
 # When cells are parted, each side gets at least this share, which bounds the depth of the parting.
 _LEAST_SIDE = 0.125
 
@@ -97,6 +104,44 @@ class InvertedLists:
         self._codes = codes.T.astype(np.int32, order="C")
         self._squares = np.square(quantizer.decode(codes, self._homes)).sum(axis=1)
 
+    def search(
+        self, queries: np.ndarray, probes: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of query and member whose squared distance is within the member's ``reach``.
+
+        They come a few queries at a time. Long lists are scanned one by one, short ones together.
+        """
+        lists, sizes = np.unique(self._homes, return_counts=True)
+        long, short = lists[sizes >= _LONG_LIST], lists[sizes < _LONG_LIST]
+        asking, place = np.nonzero(np.isin(probes, long))
+        asked = probes[asking, place]
+        for number in np.unique(asked):
+            for step in _steps(asking[asked == number], _QUERIES_PER_STEP):
+                members, distances = self.scan_list(queries[step], number)
+                near, rows = np.nonzero(distances <= reach[members, None])
+                yield step[rows], members[near]
+
+        rest = np.where(np.isin(probes, short), probes, -1)
+        if len(asking := np.flatnonzero((rest >= 0).any(axis=1))):
+            for step in _steps(asking, _QUERIES_PER_STEP):
+                rows, members, distances = self.scan(queries[step], rest[step])
+                near = distances <= reach[members]
+                yield step[rows[near]], members[near]
+
+    def scan_list(self, queries: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The members of one list, and for each a row of squared distances to all the queries.
+
+        The tables have a row per codeword, so one lookup serves every query.
+        """
+        queries, codebooks = self._quantizer.fitted(queries), self._quantizer.codebooks
+        members = slice(*np.searchsorted(self._homes, [number, number + 1]))
+        tables = codebooks @ _subspaces(-2 * queries, len(codebooks)).transpose(0, 2, 1)
+        of_queries = np.vecdot(queries, queries - 2 * self._quantizer.centroids(number))
+        distances = self._squares[members, None] + of_queries
+        for table, codes in zip(tables, self._codes):
+            distances += table.take(codes[members], axis=0)
+        return self._order[members], distances
+
     def scan(self, queries: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each query with each member of the lists that it probes, and their squared distance.
 
@@ -197,8 +242,8 @@ def _least(values: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1)
 
 
-def _steps(points: np.ndarray) -> list[np.ndarray]:
-    return np.split(points, range(_POINTS_PER_STEP, len(points), _POINTS_PER_STEP))
+def _steps(points: np.ndarray, size: int = _POINTS_PER_STEP) -> list[np.ndarray]:
+    return np.split(points, range(size, len(points), size))
 
 
 def _relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -42,9 +43,6 @@ _SHARD_FILL = 0.75
 # A vector counts as one more for every so many components, so that blocks of long ones are smaller.
 _COMPONENTS_PER_UNIT = 256
 
-# Bounds the lookup tables and the candidates that a task holds at a time.
-_QUERIES_PER_STEP = 64
-
 # Covers the rounding of distances in single precision.
 _ROUNDING = 1e-4
 
@@ -250,30 +248,30 @@ def _similar_pairs(
     tile: pa.RecordBatch, quantizer: Quantizer, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked rows, one step of queries at a time, with no pair given twice."""
-    queries, filed = (np.flatnonzero(tile[role]) for role in ("is_query", "is_filed"))
-    if not len(filed):
+    if not len(filed := np.flatnonzero(tile["is_filed"])):
         return
     directions, probes = _directions(tile["embedding"]), _padded(tile["probes"])
     codes = _matrix(tile["code"].take(filed)).view(np.uint8)
     lists = InvertedLists(quantizer, probes[filed, 0], codes)
     reach = (np.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[filed]) ** 2 + _ROUNDING
+    asked = np.where(np.asarray(tile["is_query"])[:, None], probes, -1)
 
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = queries[start : start + _QUERIES_PER_STEP]
-        rows, members, distances = lists.scan(directions[step], probes[step])
-        near = (distances <= reach[members]) & (step[rows] != filed[members])
-        rows, members = rows[near], members[near]
-        wanted = np.bincount(members, minlength=len(filed)) > 0
-        cosines = directions[step] @ directions[filed[wanted]].T
-        linked = cosines[rows, wanted.cumsum()[members] - 1] >= min_cosine
+    for rows, members in lists.search(directions, asked, reach):
+        linked = _cosines(directions, rows, filed[members]) >= min_cosine
         if linked.any():
-            left, right = step[rows[linked]], filed[members[linked]]
+            left, right = rows[linked], filed[members[linked]]
             # If each probes the list of the other, the pair is left to the one with the lower id.
             own = left < right
             own[~own] = (probes[left[~own], :1] != probes[right[~own]]).all(axis=1)
             yield left[own], right[own]
 
 
+def _cosines(directions: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact cosines of pairs of rows, from one product of the rows that occur on each side."""
+    (left, left_rows), (right, right_rows) = pd.factorize(left), pd.factorize(right)
+    return (directions[left_rows] @ directions[right_rows].T)[left, right]
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -144,6 +144,20 @@ def test_table_lookups_give_the_distance_to_the_decoded_vector():
     assert (to_decoded <= exact + errors + 1e-5).all() and errors.mean() < 0.4
 
 
+def test_long_and_short_lists_give_each_candidate_once():
+    vectors = unit(np.random.default_rng(9).normal(size=(1000, 16)))
+    quantizer = fit_quantizer(vectors, lists=21, subspace_width=4)
+    probes = quantizer.nearest_lists(vectors, 3)
+    lists = InvertedLists(quantizer, probes[:, 0], quantizer.encode(vectors, probes[:, 0])[0])
+    with patch.object(lists, "scan_list", wraps=lists.scan_list) as one_by_one:
+        steps = lists.search(vectors, probes, np.ones(1000))
+        found = [pair for step in steps for pair in zip(*step)]
+    assert 0 < len({call.args[1] for call in one_by_one.call_args_list}) < 21
+    rows, members, distances = lists.scan(vectors, probes)
+    sure, possible = (set(zip(rows[distances < d], members[distances < d])) for d in (0.999, 1.001))
+    assert sure <= set(found) <= possible and len(found) == len(set(found))
+
+
 def test_lists_without_members_give_no_candidates():
     vectors = unit(np.random.default_rng(6).normal(size=(64, 8)))
     quantizer = fit_quantizer(vectors, lists=4, subspace_width=4)
