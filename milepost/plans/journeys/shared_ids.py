@@ -4,6 +4,9 @@ Sightings that follow each other directly are first joined into fragments by a w
 which is all that an ordinary vehicle needs. The loose ends of the fragments are then paired up, and
 chains of fragments become tracks. All of it happens within tiles of time and road, so no task gets
 more of an id than one tile can hold.
+
+Reports are shuffled twice: to their tile, and to the track of their fragment. Of a sighting that
+floods the feed only the first report goes that way, and the others look up its track.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from milepost.catalog import query
 from milepost.functions.predicates import eastbound, in_valid_range, present
 from milepost.operators.components import connected_components, with_component
+from milepost.operators.dealing import deal_by
+from milepost.operators.joins import look_up
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import position_reports
 
@@ -42,6 +47,11 @@ _STEP_BITS = {"time_s": 11, "position": 7}
 
 _ENDS_PER_BATCH = 10_000
 
+# A sighting that turns up this often in a sample of this share of the reports is a flood. The
+# sample only decides which way a report takes to its track, never which track that is.
+_FLOOD_SAMPLES = 5
+_SAMPLED_SHARE = 0.002
+
 
 def separate_tracks(reports: DataFrame) -> DataFrame:
     """Give each report, once, the ``track_id`` of a track that could be a single vehicle.
@@ -51,37 +61,76 @@ def separate_tracks(reports: DataFrame) -> DataFrame:
     """
     usable = reports.where(in_valid_range("dir") & present(*_SIGHTING))
     usable = usable.select("report_id", *_SIGHTING)
-    sightings = materialize(_in_fragments(usable), "sightings")
-    links = _link_fragments(sightings)
-    tracks = with_component(sightings, "fragment", connected_components(links), "track_id")
-    located = usable.distinct().join(tracks.select(*_SIGHTING, "track_id"), list(_SIGHTING))
-    return located.select(*usable.columns, "track_id")
+    floods = _find_floods(usable)
+    if floods.isEmpty():
+        return _in_tracks(*_trace(usable))
+    flooding, others = _split(usable, floods)
+    firsts = flooding.groupBy(*_SIGHTING).agg(F.min("report_id").alias("report_id"))
+    placed, chains = _trace(others.unionByName(firsts))
+    firsts, others = _split(placed, floods)
+    known = with_component(firsts, "fragment", chains, "track_id").select(*_SIGHTING, "track_id")
+    looked_up = look_up(flooding.distinct(), materialize(known, "tracks"), _SIGHTING)
+    return _in_tracks(others, chains).unionByName(looked_up)
 
 
-def _tiled(rows: DataFrame, grid: int) -> DataFrame:
-    def tile(column: str) -> Column:
-        step = F.shiftright(column, _STEP_BITS[column]) + grid + 1
+def _find_floods(reports: DataFrame) -> DataFrame:
+    """The sightings that were repeated or sent again thousands of times."""
+    sampled = reports.sample(_SAMPLED_SHARE, seed=0).groupBy(*_SIGHTING).count()
+    return materialize(sampled.where(F.col("count") >= _FLOOD_SAMPLES).drop("count"), "floods")
+
+
+def _split(reports: DataFrame, floods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return look_up(reports, floods, _SIGHTING, "semi"), look_up(reports, floods, _SIGHTING, "anti")
+
+
+def _trace(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports with their fragments, and the chains that those fragments form."""
+    placed = materialize(_in_fragments(reports), "sightings")
+    return placed, connected_components(_link_fragments(placed))
+
+
+def _in_tracks(placed: DataFrame, chains: DataFrame) -> DataFrame:
+    # A hash join leaves the reports unsorted, and holds only the fragments of its task.
+    dealt = deal_by(placed, "fragment")
+    tracks = with_component(dealt, "fragment", chains.hint("shuffle_hash"), "track_id")
+    return tracks.select("report_id", *_SIGHTING, "track_id")
+
+
+def _tile(grid: int, position: str | Column = "position") -> dict[str, Column]:
+    def start(value: str | Column, axis: str) -> Column:
+        step = F.shiftright(value, _STEP_BITS[axis]) + (grid + 1)
         return step - F.pmod(step, F.lit(_GRIDS))
 
-    return rows.withColumns({"period": tile("time_s"), "stretch": tile("position")})
+    return {"period": start("time_s", "time_s"), "stretch": start(position, "position")}
+
+
+def _tiled(rows: DataFrame, grid: int) -> DataFrame:
+    return rows.withColumns(_tile(grid))
 
 
 def _in_fragments(reports: DataFrame) -> DataFrame:
-    """Each sighting with its ``fragment``, and whether it ``begins`` or ``ends`` that."""
+    """Each report once, with its ``fragment`` and whether it ``begins`` or ``ends`` that."""
     seg = F.col("seg").cast("bigint")
-    in_time = Window.partitionBy(*_TILE).orderBy("time_s", "position")
-    later, ahead = (F.col(name) - F.lag(name).over(in_time) for name in ("time_s", "position"))
+    position = F.when(eastbound(), seg).otherwise(-seg)
+    tile = _tile(0, position)
+    order = ("time_s", "position", "report_id")
+    in_time = Window.partitionBy(*_TILE).orderBy(*order)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = {f"previous_{name}": F.lag(name).over(in_time) for name in order}
+    later, ahead = (F.col(name) - F.col(f"previous_{name}") for name in ("time_s", "position"))
     follows = later.between(1, MAX_FOLLOW_SECONDS) & ahead.between(0, MAX_FOLLOW_SEGMENTS)
+    same_sighting = later.eqNullSafe(0) & ahead.eqNullSafe(0)
+    is_copy = same_sighting & F.col("report_id").eqNullSafe(F.col("previous_report_id"))
     return (
-        reports.groupBy(*_SIGHTING)
-        .agg(F.min("report_id").alias("first_id"))
-        .withColumn("position", F.when(eastbound(), seg).otherwise(-seg))
-        .transform(_tiled, 0)
-        .withColumn("begins", ~F.coalesce(follows, F.lit(False)))
-        .withColumn("run", F.count_if("begins").over(in_time))
+        deal_by(reports, *_CARRIAGEWAY, *tile.values())
+        .withColumns({"position": position, **tile})
+        .withColumns(previous)
+        .where(~is_copy)
+        .withColumn("begins", ~F.coalesce(same_sighting | follows, F.lit(False)))
+        .withColumn("run", F.count_if("begins").over(so_far))
         .withColumn("ends", F.lead("begins", default=True).over(in_time))
-        .withColumn("fragment", F.min("first_id").over(Window.partitionBy(*_TILE, "run")))
-        .select(*_SIGHTING, "position", "fragment", "begins", "ends")
+        .withColumn("fragment", F.min("report_id").over(Window.partitionBy(*_TILE, "run")))
+        .select("report_id", *_SIGHTING, "position", "fragment", "begins", "ends")
     )
 
 
@@ -109,7 +158,7 @@ def _pair_within_tiles(ends: DataFrame) -> DataFrame:
         while some := list(islice(swept, _ENDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    tiles = ends.repartition(*_TILE).sortWithinPartitions(*_TILE, "time_s", "is_last", "position")
+    tiles = deal_by(ends, *_TILE).sortWithinPartitions(*_TILE, "time_s", "is_last", "position")
     return tiles.mapInArrow(sweep_partition, ends.schema)
 
 

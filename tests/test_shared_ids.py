@@ -6,9 +6,10 @@ import random
 
 import pytest
 
+from milepost.plans.journeys import shared_ids
 from milepost.plans.journeys.shared_ids import separate_shared_ids, separate_tracks
 from tests.support.comparing import assert_rows
-from tests.support.recordings import Report, read_reports, reports_frame
+from tests.support.recordings import Report, read_reports, reports_frame, write_recording
 
 CARRIAGEWAY = ["vid", "xway", "dir"]
 SIGHTING = [*CARRIAGEWAY, "time_s", "seg"]
@@ -53,3 +54,29 @@ def test_two_vehicles_under_one_id_come_apart_for_hours(spark):
     reports = [Report(time_s=15 * n, seg=n // 8 + 50 * (n % 2)) for n in range(1000)]
     tracks = separate_tracks(reports_frame(spark, reports)).select("report_id", "track_id")
     assert_rows(tracks, [(n + 1, n % 2 + 1) for n in range(1000)])
+
+
+def test_copies_and_resends_get_their_track_without_a_join_to_the_input(spark, tmp_path):
+    times = {7: 0, 9: 0, 5: 30, 3: 30, 8: 60, 6: 60, 4: 200, 2: 200}
+    reports = [Report(report_id, time_s=time_s) for report_id, time_s in times.items()]
+    elsewhere = Report(1, time_s=45, seg=90)
+    recording = write_recording(tmp_path, position_reports=[*reports, elsewhere, *reports])
+    tracks = separate_shared_ids(spark, recording).select("report_id", "track_id")
+    assert_rows(tracks, [(1, 1), (2, 2), (4, 2), *((n, 3) for n in (3, 5, 6, 7, 8, 9))])
+    assert not any("position_reports" in file for file in tracks.inputFiles())
+
+
+def test_a_flooding_sighting_sends_one_report_to_its_tile(spark, monkeypatch):
+    in_fragments, tiled = shared_ids._in_fragments, []
+
+    def counting(reports):
+        tiled.append(reports.count())
+        return in_fragments(reports)
+
+    monkeypatch.setattr(shared_ids, "_in_fragments", counting)
+    resent = range(10, 20_010)
+    reports = [Report(4, time_s=0), Report(1, time_s=15, seg=90), Report(3, time_s=90)]
+    reports += [Report(n, time_s=30) for n in resent] + [Report(2, time_s=60)] * 20_000
+    tracks = separate_tracks(reports_frame(spark, reports)).select("report_id", "track_id")
+    assert_rows(tracks, [(1, 1), *((n, 2) for n in (2, 3, 4, *resent))])
+    assert tiled == [5]
