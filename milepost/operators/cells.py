@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import measures_flow, present
+from milepost.functions.times import window_start
+from milepost.operators.dealing import deal_by
 from milepost.operators.windows import per_window
 from milepost.road import ROAD_SEGMENT
 
@@ -14,8 +16,13 @@ def flow_cells(reports: DataFrame, seconds: int, *more: Column) -> DataFrame:
     """Per cell: ``n_reports``, their exact ``mean_speed``, and any further aggregates.
 
     Only sound speeds from travel lanes count, so ramps and faulty sensors do not distort it.
+
+    Further aggregates, such as a count of distinct vehicles, can take memory for nearly every
+    report. For those, a batch of reports is first dealt by cell to tasks of bounded size.
     """
     flowing = reports.where(measures_flow() & present("time_s", *ROAD_SEGMENT))
+    if more and not reports.isStreaming:
+        flowing = deal_by(flowing, window_start(seconds), *ROAD_SEGMENT)
     return per_window(flowing, seconds, *ROAD_SEGMENT).agg(
         F.count("*").alias("n_reports"), F.avg("speed").alias("mean_speed"), *more
     )
