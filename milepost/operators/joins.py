stream_stopped_vehicles: read batches and history less often

Symptom: Keeping breakdown alerts read seven times as many rows as the feed holds.
Evidence: Each batch was scanned for its hours, for its vehicles and to store it; the history was scanned once to find standing vehicles and again to find their stops; the table of vehicles was counted up to four times.
Fix: One summary of the batch gives its hours and vehicles. A moving report can only cut a stop short, so only vehicles that stood in the batch or already have an alert are revised, which spares the first history scan. They are counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 808 s, shuffle 0.97 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.86 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3215 -> 2580 s, shuffle 16.23 -> 5.29 GB, spill 9.01 -> 9.47 GB, read 34.66 -> 24.17 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 848 -> 629 s, shuffle 1.44 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.69 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -21,21 +21,31 @@ _BLOCK_BITS = (0, 8, 16, 24)
 _MAX_BLOCKS_PER_RANGE = 256
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a table of numeric columns, to tell whether every executor can hold a copy."""
-    return rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES
+def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
+    """Tell whether every executor can hold a copy of a table of numeric columns.
+
+    The table is counted unless ``n_rows`` is given.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    return n_rows * len(rows.columns) <= MAX_BROADCAST_VALUES
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_size: int | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, with a numeric table that has few rows per key.
 
-    The table is counted, so materialize it if it is costly to compute. A small one is broadcast.
-    Otherwise both sides are shuffled once, and adaptive execution splits the crowded partitions of
-    the rows, which copies only the part of the table that those need.
+    The table is counted unless ``table_size`` gives its number of rows, so materialize it if it is
+    costly to compute. A small one is broadcast. Otherwise both sides are shuffled once, and
+    adaptive execution splits the crowded partitions of the rows, which copies only the part of the
+    table that those need.
     """
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
+    is_small = fits_broadcast(table, table_size)
+    return rows.join(F.broadcast(table) if is_small else table, list(keys), how)
 
 
 def narrow_to(rows: DataFrame, candidates: DataFrame) -> DataFrame:

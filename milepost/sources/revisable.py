@@ -70,18 +70,20 @@ class RevisableTable(StoredTable):
         rewrite: Rewrite,
         arrivals: DataFrame | None = None,
         inputs: Sequence[str] = (),
+        n_arrivals: int | None = None,
     ) -> None:
         """Replace rows of some partitions with ``rewrite`` of them, within those partitions.
 
         If ``arrivals`` are given, only the rows of their keys may come out differently, and the
-        others need not be looked at. A revision that would do harm if made twice names its
-        ``inputs``, which are recorded along with the rows; see :meth:`applied_inputs`.
+        others need not be looked at. They are counted unless ``n_arrivals`` is given. A revision
+        that would do harm if made twice names its ``inputs``, which are recorded along with the
+        rows; see :meth:`applied_inputs`.
         """
         partitions = sorted(set(partitions))
         number = len(self.applied_inputs())
         if not partitions:
             return
-        is_patch = arrivals is not None and self._takes_patch(partitions, arrivals)
+        is_patch = arrivals is not None and self._takes_patch(partitions, arrivals, n_arrivals)
         if is_patch:
             rows = self._patch(partitions, rewrite, arrivals).withColumn("_number", F.lit(number))
         else:
@@ -121,10 +123,13 @@ class RevisableTable(StoredTable):
         unpatched = rows.join(newest, self._unit, "left_anti")
         return patched.select(*self.columns).unionByName(unpatched)
 
-    def _takes_patch(self, partitions: list[int], arrivals: DataFrame) -> bool:
+    def _takes_patch(
+        self, partitions: list[int], arrivals: DataFrame, n_arrivals: int | None
+    ) -> bool:
         if set(partitions).isdisjoint(self.partitions()):
             return False
-        room = MAX_PATCH_SHARE * super().read(partitions).count() - arrivals.count()
+        n_arrivals = arrivals.count() if n_arrivals is None else n_arrivals
+        room = MAX_PATCH_SHARE * super().read(partitions).count() - n_arrivals
         if room <= 0 or (patches := self._patches(partitions)) is None:
             return room > 0
         rows, revisions = patches.agg(F.count("*"), F.count_distinct("_number")).first()

@@ -73,41 +73,54 @@ def keep_breakdown_alerts(spark: SparkSession, feed: Feed, table_path: str) -> D
     alerts = RevisableTable(spark, table_path, _ALERTS, "end_hour", keys=VEHICLE)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = history.partitions_of(batch)
+        stood = F.bool_or(F.col("speed") == 0).alias("stood")
+        sightings = materialize(batch.groupBy(*VEHICLE, "hour_start").agg(stood), "sightings")
+        hours = history.partitions_of(sightings)
         if hours:
             history.append(batch, batch_id)
-            _revise_alerts(alerts, history, batch, hours)
+            _revise_alerts(alerts, history, sightings, hours)
 
     run_available(reports, take_batch, f"{feed.checkpoint}/query")
     return alerts.read().drop("end_hour")
 
 
 def _revise_alerts(
-    alerts: RevisableTable, history: AppendTable, batch: DataFrame, hours: list[int]
+    alerts: RevisableTable, history: AppendTable, sightings: DataFrame, hours: list[int]
 ) -> None:
     """Work out anew every stop of the batch's vehicles that its hours could have changed.
 
     Such a stop may stretch beyond those hours: as far as a stored alert does, or by a run too
     short to have raised one, which ends within a neighbouring hour.
+
+    ``sightings`` has a row per vehicle and hour of the batch. A report of movement can only cut a
+    stop short, so a vehicle matters only if it ``stood`` in this batch or already has an alert.
     """
     alerts.recover()
     affected = within_reach_of(hours, MAX_SILENCE_SECONDS)
-    spanned = alerts.read().where(affected).select(F.explode(hours_spanned()).alias("hour_start"))
+    raised = alerts.read().where(affected)
+    spanned = history.partitions_of(raised.select(F.explode(hours_spanned()).alias("hour_start")))
     neighbouring = [hour + step for hour in hours for step in (-HOUR, 0, HOUR)]
-    needed = {*neighbouring, *history.partitions_of(spanned)}
-
-    vehicles = materialize(batch.select(*VEHICLE).distinct(), "vehicles")
-    reports = look_up(history.read(needed), vehicles, VEHICLE, "left_semi")
-    ever_standing = reports.where(F.col("speed") == 0).select(*VEHICLE).distinct()
-    stops = find_stops(narrow_to(reports, ever_standing)).where(affected)
+    needed = {*neighbouring, *spanned}
+
+    relevant = sightings.where("stood")
+    if spanned:
+        relevant = relevant.unionByName(narrow_to(sightings, raised.select(*VEHICLE)))
+    vehicles = materialize(relevant.select(*VEHICLE).distinct(), "vehicles")
+    n_vehicles = vehicles.count()
+    if not n_vehicles:
+        return
+
+    reports = look_up(history.read(needed), vehicles, VEHICLE, "left_semi", n_vehicles)
+    stops = find_stops(reports).where(affected)
     filed = stops.withColumn("end_hour", hour_start("end_time"))
 
     def exchange(stored: DataFrame, _: Transform) -> DataFrame:
-        marked = look_up(stored, vehicles.withColumn("reported", F.lit(True)), VEHICLE, "left")
+        reported = vehicles.withColumn("reported", F.lit(True))
+        marked = look_up(stored, reported, VEHICLE, "left", n_vehicles)
         unchanged = marked.where(~(affected & present("reported")))
         return unchanged.drop("reported").unionByName(filed)
 
-    alerts.revise(needed, exchange, vehicles)
+    alerts.revise(needed, exchange, vehicles, n_arrivals=n_vehicles)
 
 
 @query

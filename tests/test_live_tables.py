@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.catalog import plain_sql
+from milepost.functions.fields import REPORT_COLUMNS
 from milepost.functions.numbers import hash_bucket
 from milepost.sources import revisable
 from milepost.sources.replay import deliver_reports
@@ -25,10 +26,12 @@ from milepost.sources.tables import (
     watched_segments,
 )
 from milepost.streaming import breakdowns, loading, ramps, stragglers, totals, vehicles
+from milepost.streaming.feed import Feed
 from milepost.streaming.ownership import MixedRunsError
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.failures import Crash, crashing
 from tests.support.files import rows_written
+from tests.support.reading import rows_read
 from tests.support.recordings import Report, frame, numbered, reports_frame
 from tests.support.worked_example import write_lines
 
@@ -153,6 +156,47 @@ def test_stop_that_lasts_for_hours_is_split_by_a_report_from_its_middle(arrive):
     assert_rows(alerts, [(0, 18_000, 151), (18_120, 35_880, 149)])
 
 
+def test_alerts_take_two_passes_over_a_batch_and_one_over_the_history(spark, arrive):
+    run = partial(arrive, breakdowns.keep_breakdown_alerts)
+    run(*(Report(time_s=time, speed=0) for time in (0, 30, 60, 90)))
+    with rows_read(spark, Feed, "reports") as batch, rows_read(spark, AppendTable, "read") as kept:
+        alerts = run(Report(time_s=120, speed=0), Report(vid=2), Report(vid=3))
+    assert_rows(alerts.select("vid", "n_reports"), [(1, 5)])
+    assert (batch.value, kept.value) == (2 * 3, 4 + 3)
+
+
+def test_moving_vehicles_without_an_alert_need_no_history(spark, arrive):
+    run = partial(arrive, breakdowns.keep_breakdown_alerts)
+    run(Report(vid=2, speed=0), *(Report(time_s=time, speed=0) for time in (0, 30, 60, 90)))
+    with rows_read(spark, AppendTable, "read") as kept:
+        alerts = run(Report(vid=2, time_s=30), Report(vid=1, xway=5))
+    assert_rows(alerts.select("xway", "vid", "n_reports"), [(0, 1, 4)])
+    assert kept.value == 0
+
+
+def test_alerts_ignore_copies_outdated_versions_and_incomplete_reports(arrive):
+    def run(*reports):
+        return arrive(breakdowns.keep_breakdown_alerts, *reports).select("start_time", "n_reports")
+
+    incomplete = [Report(time_s=3590)._replace(**{name: None}) for name in REPORT_COLUMNS]
+    stop = [Report(50 + n, time_s=3540 + 30 * n, speed=0) for n in range(4)]
+    assert_rows(run(*incomplete), [])
+    assert_rows(run(*stop[:3], *stop[:3]), [])
+    assert_rows(run(*stop, *incomplete), [(3540, 4)])
+    assert_rows(run(Report(49, time_s=3570)), [(3540, 4)])
+    assert_rows(run(Report(time_s=3570, speed=-1), Report(time_s=3700)), [])
+
+
+@pytest.mark.parametrize("step", ["revise", "_publish"])
+def test_alert_is_withdrawn_though_the_first_attempt_died(arrive, step):
+    run = partial(arrive, breakdowns.keep_breakdown_alerts)
+    run(*(Report(vid=vid, time_s=time, speed=0) for vid in (1, 2) for time in (0, 30, 60, 90)))
+    with crashing(revisable.RevisableTable, step, before_call=1):
+        with pytest.raises(StreamingQueryException, match=Crash.__name__):
+            run(Report(vid=1, time_s=45))
+    assert_rows(run(Report(vid=3)).select("vid"), [(2,)])
+
+
 def test_very_late_report_finds_its_long_stay_and_leaves_later_hours_alone(arrive, tmp_path):
     run = partial(arrive, vehicles.keep_sessions)
     run(*(Report(time_s=time) for time in [*range(0, 12_000, 120), 36_000]))
