@@ -45,16 +45,20 @@ class RevisableTable(StoredTable):
         rows, patches = super().read(among), self._patches(among)
         if patches is not None:
             rows = rows.unionByName(patches.where("NOT _is_void").select(*self.columns))
-        return self.partitions_of(rows.where(condition))
+        return list(self.partitions_of(rows.where(condition)))
 
     def merge(self, changes: DataFrame, combine: Transform, inputs: Sequence[str] = ()) -> None:
         """Pool changes with the stored rows of their keys, and keep ``combine`` of that."""
-        self.revise(
-            self.partitions_of(changes),
-            lambda stored, _: combine(stored.unionByName(changes, allowMissingColumns=True)),
-            changes,
-            inputs,
-        )
+
+        def pool(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(changes, allowMissingColumns=True))
+
+        if self.applied_inputs() or self.partitions():
+            sizes = self.partitions_of(changes)
+            n_changes = sum(sizes.values())
+            self.revise(sizes, lambda stored, _: pool(stored), changes, inputs, n_changes)
+        else:
+            self._fill(pool(self.read([])), inputs)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored rows with the same keys. The keys fix the partition."""
@@ -88,13 +92,8 @@ class RevisableTable(StoredTable):
             rows = self._patch(partitions, rewrite, arrivals).withColumn("_number", F.lit(number))
         else:
             rows = rewrite(self.read(partitions), lambda others: others).select(*self.columns)
-        staging = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        staging.partitionBy(self.partition_column).parquet(self._staging)
-
-        receipts = [*inputs, f"revision-{number}"]
-        revision = {"partitions": partitions, "receipts": receipts, "is_patch": is_patch}
-        self._manifest.write_once(json.dumps(revision))
-        self._publish(**revision)
+        self._stage(rows)
+        self._commit(partitions, inputs, number, is_patch)
 
     def compact(self) -> None:
         """Rewrite the partitions that have patches, so that plain readers see the current rows."""
@@ -159,6 +158,25 @@ class RevisableTable(StoredTable):
         kind = patches.schema[self.partition_column].dataType
         return patches.withColumn(self.partition_column, F.col("_partition").cast(kind))
 
+    def _fill(self, rows: DataFrame, inputs: Sequence[str]) -> None:
+        """Make the first revision. With nothing to look up, the write can find the partitions."""
+        self._stage(rows.select(*self.columns))
+        partitions = Location(self.spark, self._staging).numbered_folders(self.partition_column)
+        if partitions:
+            self._commit(partitions, inputs, number=0, is_patch=False)
+
+    def _stage(self, rows: DataFrame) -> None:
+        staging = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        staging.partitionBy(self.partition_column).parquet(self._staging)
+
+    def _commit(
+        self, partitions: list[int], inputs: Sequence[str], number: int, is_patch: bool
+    ) -> None:
+        receipts = [*inputs, f"revision-{number}"]
+        revision = {"partitions": partitions, "receipts": receipts, "is_patch": is_patch}
+        self._manifest.write_once(json.dumps(revision))
+        self._publish(**revision)
+
     def _publish(self, partitions: Sequence[int], receipts: Sequence[str], is_patch: bool) -> None:
         if is_patch:
             described = [self.schema, self.partition_column, list(self.keys)]

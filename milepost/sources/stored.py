@@ -37,9 +37,9 @@ class StoredTable:
         """The partitions that exist, ascending."""
         return Location(self.spark, self.path).numbered_folders(self.partition_column)
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that some rows belong in: one number per folder, ascending."""
-        return sorted(row[0] for row in rows.select(self.partition_column).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
+        """The partitions that some rows belong in, ascending, each with its number of the rows."""
+        return dict(sorted(rows.groupBy(self.partition_column).count().collect()))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The stored rows. If partitions are named, no other folder is even listed."""

@@ -75,7 +75,7 @@ def keep_breakdown_alerts(spark: SparkSession, feed: Feed, table_path: str) -> D
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         stood = F.bool_or(F.col("speed") == 0).alias("stood")
         sightings = materialize(batch.groupBy(*VEHICLE, "hour_start").agg(stood), "sightings")
-        hours = history.partitions_of(sightings)
+        hours = list(history.partitions_of(sightings))
         if hours:
             history.append(batch, batch_id)
             _revise_alerts(alerts, history, sightings, hours)

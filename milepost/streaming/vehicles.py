@@ -93,7 +93,7 @@ def keep_sessions(
     table = RevisableTable(spark, table_path, _SESSIONS, "end_hour", keys=VEHICLE)
 
     def join_sessions(batch: DataFrame, batch_id: int) -> None:
-        hours = table.partitions_of(batch.select(hour_start().alias("end_hour")))
+        hours = list(table.partitions_of(batch.select(hour_start().alias("end_hour"))))
         if not hours or f"batch-{batch_id}" in table.applied_inputs():
             return
         not_earlier = [hour for hour in table.partitions() if hour + HOUR + max_gap > hours[0]]

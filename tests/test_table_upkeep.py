@@ -19,6 +19,7 @@ from milepost.sources.text import read_lines
 from tests.support.comparing import assert_rows, assert_same_table, run_sql
 from tests.support.failures import Crash, crashing
 from tests.support.files import rows_written
+from tests.support.reading import tallied
 from tests.support.recordings import Report, frame, reports_frame
 
 
@@ -60,6 +61,38 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_re
     assert_same_table(table, run_sql(plain_sql(merge_resent_reports), awkward_recording))
 
 
+def test_merge_reads_the_first_delivery_once_and_a_later_one_twice(spark, tmp_path):
+    for passes, first_id in [(1, 1), (2, 3)]:
+        total = spark.sparkContext.accumulator(0)
+        reports = [Report(first_id, time_s=-1), Report(first_id + 1, time_s=3600)]
+        table = merge_deliveries(tallied(reports_frame(spark, reports), total), str(tmp_path))
+        assert total.value == passes * len(reports)
+    assert_rows(table.select("time_s", "first_report_id", "report_id"), [(-1, 1, 3), (3600, 2, 4)])
+
+
+def test_merge_takes_empty_deliveries_null_fields_and_copies(spark, tmp_path):
+    def merge(*reports):
+        table = merge_deliveries(reports_frame(spark, reports), str(tmp_path / "table"))
+        return table.select("first_report_id", "report_id", "speed")
+
+    unidentified = [Report(7, xway=None), Report(8, vid=None), Report(9, time_s=None)]
+    resent = Report(2, speed=None)
+    assert_rows(merge(), [])
+    assert_rows(merge(*unidentified), [])
+    assert_rows(merge(Report(1), resent, resent, *unidentified), [(1, 2, None)])
+    assert_rows(merge(resent, *unidentified), [(1, 2, None)])
+    assert_rows(merge(), [(1, 2, None)])
+
+
+@pytest.mark.parametrize("hours_moved", [0, 1])
+def test_first_merge_that_died_is_completed_by_the_next(spark, tmp_path, hours_moved):
+    first = reports_frame(spark, [Report(1), Report(2, time_s=3600)])
+    with crashing(Location, "move_files_to", before_call=hours_moved + 1), pytest.raises(Crash):
+        merge_deliveries(first, str(tmp_path))
+    table = merge_deliveries(reports_frame(spark, [Report(3)]), str(tmp_path))
+    assert_rows(table.select("first_report_id", "report_id"), [(1, 3), (2, 2)])
+
+
 def test_merge_leaves_untouched_hours_alone(spark, tmp_path):
     merge_deliveries(reports_frame(spark, [Report(time_s=0), Report(time_s=3600)]), str(tmp_path))
     files = sorted((tmp_path / "hour_start=0").iterdir())
