@@ -77,13 +77,15 @@ class AppendTable(StoredTable):
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Store one copy of each row that no earlier batch stored; nulls count as equal.
 
-        Copies always share a partition, so only the partitions that the batch touches are read.
-        If the batch fits a broadcast, only the stored rows that look like its own are shuffled.
+        The table must be partitioned. Copies always share a partition, so only the partitions that
+        the batch touches are read. If the batch fits a broadcast, only the stored rows that look
+        like its own are shuffled. One pass over the batch tells both; an empty table needs neither.
         """
-        stored = self._scan(f"{self.schema}, batch bigint", self.partitions_of(rows))
+        sizes = self.partitions_of(rows) if self.partitions() else {}
+        stored = self._scan(f"{self.schema}, batch bigint", sizes)
         seen = stored.where(F.col("batch") < batch_id).select(*self.columns, "batch")
         hashes = rows.select(F.xxhash64(*self.columns).alias("_hash"))
-        if self.partitions() and fits_broadcast(hashes):
+        if sizes and fits_broadcast(hashes, sum(sizes.values())):
             looks_alike = F.xxhash64(*self.columns) == F.col("_hash")
             seen = seen.join(F.broadcast(hashes), looks_alike, "left_semi")
         unseen = (

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.catalog import plain_sql
 from milepost.functions.fields import REPORT_COLUMNS
 from milepost.functions.numbers import hash_bucket
+from milepost.operators import joins
 from milepost.sources import revisable
 from milepost.sources.replay import deliver_reports
 from milepost.sources.stored import AppendTable
@@ -116,6 +117,41 @@ def test_backlog_can_be_taken_in_portions(spark, feed, tmp_path):
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
 
 
+@pytest.fixture
+def deduplicate(spark, feed, tmp_path):
+    """Deliver some reports, and return the table of distinct ones."""
+
+    def deliver_and_run(*reports):
+        deliver_reports(reports_frame(spark, reports), feed.folder)
+        return loading.keep_distinct_reports(spark, feed, str(tmp_path / "table"))
+
+    return deliver_and_run
+
+
+@pytest.mark.parametrize(("limit", "passes"), [(2, 2), (3, 3)], ids=["shuffled", "broadcast"])
+def test_removing_copies_takes_no_pass_to_count_a_batch(
+    spark, deduplicate, monkeypatch, limit, passes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", limit)
+    with rows_read(spark, Feed, "reports") as first:
+        deduplicate(Report(time_s=0))
+    with rows_read(spark, Feed, "reports") as second:
+        table = deduplicate(Report(time_s=0), Report(time_s=30), Report(time_s=3600))
+    assert_rows(table.select("time_s"), [(0,), (30,), (3600,)])
+    assert (first.value, second.value) == (1, passes * 3)
+
+
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_VALUES], ids=["shuffled", "broadcast"])
+def test_copies_with_null_fields_are_removed_around_empty_batches(deduplicate, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", limit)
+    skipped = [Report(time_s=None), Report(vid=None)]
+    sparse = Report(time_s=-1, speed=None, xway=None, lane=None, dir=None, seg=None)
+    assert_rows(deduplicate(*skipped), [])
+    assert_rows(deduplicate(*[sparse._replace(report_id=9)] * 2).select("speed"), [(None,)])
+    assert_rows(deduplicate(*skipped).select("speed"), [(None,)])
+    assert_rows(deduplicate(sparse, sparse._replace(speed=5)).select("speed"), [(None,), (5,)])
+
+
 def test_leader_whose_average_falls_is_replaced(arrive):
     run = partial(arrive, vehicles.keep_fastest_vehicles)
     assert_rows(run(Report(vid=1, speed=90), Report(vid=2, speed=70)), [(0, 0, 1, 90, 2)])
